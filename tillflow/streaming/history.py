@@ -1,0 +1,81 @@
+"""Running a streaming job to the end of a stored table, for backfills and trials."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tillflow.schemas import TABLE_SCHEMAS
+from tillflow.sinks.tables import UpsertTable
+from tillflow.sinks.topics import TopicSink
+from tillflow.sources.replay import Replay
+from tillflow.sources.tables import read_table, stream_table
+from tillflow.storage import work_folder
+from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, stopping
+
+# In a replay the next slice follows at once and releases old state, so batches that only do that are wasted.
+REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+class HistoryRun:
+    """The input, outputs and checkpoints of one job over a stored table.
+
+    Everything the job writes lies in ``work_dir``, or in a new scratch folder without one. Given the same
+    ``work_dir`` again, the job resumes where it stopped, and adds nothing if it had finished.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None):
+        self.spark = spark
+        self.folder = work_folder(spark, work_dir)
+        self._data_dir = data_dir
+        self._replay: Replay | None = None
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._data_dir, name)
+
+    def in_any_order(self, name: str = "event_records") -> DataFrame:
+        """The table as a stream, read in place. This suits jobs that look at one record at a time."""
+        return stream_table(self.spark, self._data_dir, name)
+
+    def in_arrival_order(self, name: str = "event_records", **options) -> DataFrame:
+        """The table as a stream of several consecutive batches. ``options`` are those of ``Replay``."""
+        return self.replay(name, **options).stream()
+
+    def replay(self, name: str = "event_records", **options) -> Replay:
+        self._replay = Replay(self.table(name).select(*TABLE_SCHEMAS[name].names), self.folder / "input", **options)
+        return self._replay
+
+    def run(self, name: str = "job") -> Run:
+        """How to run a query of this job. Each name has its own checkpoint."""
+        checkpoint = (self.folder / "checkpoints" / name).path
+        if self._replay is None:
+            return Run(checkpoint, AVAILABLE_NOW)
+        return Run(checkpoint, BACK_TO_BACK, settings=REPLAY_SETTINGS)
+
+    def sink(self, name: str) -> TopicSink:
+        return TopicSink(path=(self.folder / name).make_folder().path)
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Wait until the query has handled the rest of the table, and stop it."""
+        with stopping(query):
+            if self._replay is None:
+                query.awaitTermination()
+            else:
+                self._replay.play([query])
+
+    def output(self, name: str, schema: T.StructType) -> DataFrame:
+        """What the job has appended to its output of that name."""
+        plain = T.StructType([T.StructField(column.name, column.dataType) for column in schema])
+        return self.spark.read.schema(plain).parquet((self.folder / name).make_folder().path).select(*schema.names)
+
+    def append_all(self, rows: DataFrame, name: str) -> DataFrame:
+        """Append a stream to the table ``name`` until the input ends, and return the table."""
+        self.finish(self.run().to_table(rows, self.folder / name))
+        return self.output(name, rows.schema)
+
+    def upsert_all(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+        """Upsert the changed rows of a streaming aggregate into the table ``name``, and return the final table."""
+        table = UpsertTable(self.folder / name, rows.schema, key)
+        self.finish(self.run().each_batch(rows, table.upsert, "update"))
+        return table.read()
