@@ -1,4 +1,4 @@
-"""The command line: run the streaming application, run one job over stored tables, or watch a topic."""
+"""The command line: run the streaming application, run one job, or watch a topic."""
 
 import argparse
 import inspect
@@ -15,8 +15,9 @@ from tillflow.sinks.topics import TopicSink
 from tillflow.sources.topics import START_POLICIES, TopicSource
 from tillflow.storage import clear_scratch, scratch_folder
 from tillflow.streaming.app import run_application
-from tillflow.streaming.config import load_config
+from tillflow.streaming.config import load_config, load_source
 from tillflow.streaming.consumers import start_consumer
+from tillflow.streaming.job import Setup
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, stopping
 
 
@@ -39,11 +40,17 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", help="run one job over stored tables")
+    run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--work-dir", help="keep the job's tables and checkpoints here, and resume from them")
+    streaming = run.add_argument_group("streaming jobs")
+    streaming.add_argument("--batches", type=int, help="replay the stored table in at least this many batches")
+    streaming.add_argument("--stop-after", type=int, help="stop after this many batches")
+    streaming.add_argument("--follow", metavar="CONFIG", help="run live from the [source] of this TOML file")
+    streaming.add_argument("--trigger", help="the pace when live, such as '10 seconds' or available-now")
     run.set_defaults(command=_run_job)
 
     tail = commands.add_parser("tail", help="print the records of a topic as they come")
@@ -72,7 +79,7 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    parameters = job_parameters(job, options.set)
+    parameters = job_parameters(job, options.set) | _work_place(job, options)
     try:
         result = job(get_session(f"tillflow {options.job}"), options.data, **parameters)
         if options.output:
@@ -83,6 +90,19 @@ def _run_job(options: argparse.Namespace) -> None:
         clear_scratch()
 
 
+def _work_place(job: Callable, options: argparse.Namespace) -> dict:
+    """The ``setup`` of a streaming job, or the ``work_dir`` of a batch job that stores something."""
+    accepted = inspect.signature(job).parameters
+    if "setup" in accepted:
+        source = load_source(options.follow) if options.follow else None
+        return {"setup": Setup(options.work_dir, options.batches, options.stop_after, source, options.trigger)}
+    if options.batches or options.stop_after or options.follow or options.trigger:
+        raise SystemExit(f"{job.__name__} takes none of the options for streaming jobs")
+    if options.work_dir and "work_dir" not in accepted:
+        raise SystemExit(f"{job.__name__} stores nothing, so it takes no --work-dir")
+    return {"work_dir": options.work_dir} if options.work_dir else {}
+
+
 def _tail_topic(options: argparse.Namespace) -> None:
     if options.brokers:
         brokers = {"kafka.bootstrap.servers": options.brokers}
@@ -101,8 +121,9 @@ def _tail_topic(options: argparse.Namespace) -> None:
 
 
 def _optional_parameters(job: Callable) -> dict[str, type]:
-    """The type of each parameter after the session and the data folder."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
+    """The type of each parameter that ``--set`` can give a value."""
+    fixed = ("spark", "data_dir", "setup", "work_dir")
+    parameters = (one for one in inspect.signature(job).parameters.values() if one.name not in fixed)
     return {one.name: (typing.get_args(one.annotation) or [one.annotation])[0] for one in parameters}
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import digest_of, field, may_spell, members_of
+from tillflow.operators.copies import thin_copies
 from tillflow.schemas import ORDER, PAYMENT, RECORD_SCHEMA, SHIPMENT, check_schema
 
 HEADER_FIELDS = ("event_type", "customer_id", "product_id", "event_time")
@@ -24,14 +25,12 @@ def with_fields(records: DataFrame, *names: str, typed: bool = True) -> DataFram
 
     Without ``typed``, times and numbers stay the text that the payload gives.
     """
-
-    def pick(members: Column) -> Column:
-        fields = ((field(members, name) if typed else members[name]).alias(name) for name in names)
-        return F.struct(members.isNotNull().alias("readable"), *fields)
-
-    # Catalyst copies a projected expression into every filter on it, but never looks inside a generator.
+    members = F.col("_members")
+    fields = ((field(members, name) if typed else members[name]).alias(name) for name in names)
+    # Catalyst copies a projected expression into every filter on it, but never looks through a generator.
     # Going through inline therefore parses each payload exactly once.
-    return records.select("*", F.inline(F.transform(F.array(members_of(F.col("record_value"))), pick)))
+    picked = F.inline(F.array(F.struct(members.isNotNull().alias("readable"), *fields)))
+    return records.withColumn("_members", members_of(F.col("record_value"))).select(*records.columns, picked)
 
 
 def events_of(records: DataFrame, event_types: Iterable[str], *names: str) -> DataFrame:
@@ -48,7 +47,7 @@ def distinct_events(records: DataFrame, event_types: Iterable[str], *names: str)
     """
     events = events_of(records, event_types, *names)
     events = events.select(digest_of("record_value").alias("digest"), "event_type", *names)
-    return events.dropDuplicates(["digest"]) if events.isStreaming else events.distinct()
+    return thin_copies(events, "digest").dropDuplicates(["digest"]) if events.isStreaming else events.distinct()
 
 
 def order_milestones(records: DataFrame, *names: str) -> DataFrame:

@@ -29,10 +29,16 @@ def ascii_string(text: Column) -> Column:
 
 def _ascii_json(value: Column) -> Column:
     text = F.to_json(value, {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "true"})
+    # Passing through transform gives the text a name, so it is rendered once however often it is looked at.
+    lowered = F.transform(F.array(text), _lower_escapes)[0]
+    return F.replace(lowered, F.lit("\x7f"), F.lit("\\u007f"))
+
+
+def _lower_escapes(text: Column) -> Column:
     # Cutting at every escape keeps an escaped backslash before a plain "u" from passing for a \u escape.
     pieces = F.regexp_extract_all(text, F.lit(r"\\u[0-9A-F]{4}|\\.|[^\\]+"), 0)
     lowered = F.transform(pieces, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece))
-    return F.replace(F.array_join(lowered, ""), F.lit("\x7f"), F.lit("\\u007f"))
+    return F.when(text.contains("\\u"), F.array_join(lowered, "")).otherwise(text)
 
 
 def indented(json_object: Column) -> Column:

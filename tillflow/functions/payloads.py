@@ -61,26 +61,29 @@ def digest_of(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
-def member_types(payload: Column) -> Column:
-    """An array of (member_name, json_type) for the first occurrence of each top-level member."""
-    # Parsing into texts loses the difference between 1 and "1", so every string first gets the prefix s.
-    tagged = members_of(F.regexp_replace(payload.cast("string"), r'"((?:[^"\\]++|\\.)*+"?)', '"s$1'))
+def shape_of(payload: Column) -> Column:
+    """A JSON text with every string value emptied and every number cut to one digit. Most payloads share a few."""
+    string_rest = r'(?:[^"\\]++|\\.)*+'
+    name, text, number = rf'("{string_rest}"\s*+:)', rf'("){string_rest}("?)', r"-?(\d)[\d.eE+-]*+"
+    return F.regexp_replace(payload.cast("string"), f"{name}|{text}|{number}", "$1$2$3$4")
 
-    def describe(members: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(members)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("member_name"), _json_type(members[name]).alias("json_type")
-            ),
-        )
 
-    return F.transform(F.array(tagged), describe)[0]
+def member_types(shape: Column) -> Column:
+    """An array of (member_name, json_type) for the first occurrence of each top-level member in a ``shape_of``."""
+    return F.transform(F.array(members_of(shape)), _describe_members)[0]
 
 
-def _json_type(tagged_text: Column) -> Column:
-    first = F.substring(tagged_text, 1, 1)
+def _describe_members(members: Column) -> Column:
+    return F.transform(
+        F.array_distinct(F.map_keys(members)),
+        lambda name: F.struct(name.alias("member_name"), _json_type(members[name]).alias("json_type")),
+    )
+
+
+def _json_type(value: Column) -> Column:
+    first = F.substring(value, 1, 1)
     return (
-        F.when(first == "s", "string")
+        F.when(first == "", "string")
         .when(first.isNull(), "null")
         .when(first == "{", "object")
         .when(first == "[", "array")

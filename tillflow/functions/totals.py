@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.schemas import MONEY_TOTAL
+
 
 def money_sum(amount: Column | str) -> Column:
     """The sum of the non-null amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(22,2)")
+    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
 def count_sum(number: Column | str) -> Column:
@@ -16,4 +18,8 @@ def count_sum(number: Column | str) -> Column:
 
 def order_totals() -> list[Column]:
     """order_count, units and revenue of a group of orders."""
-    return [F.count("*").alias("order_count"), count_sum("quantity").alias("units"), money_sum("amount").alias("revenue")]
+    return [
+        F.count("*").alias("order_count"),
+        count_sum("quantity").alias("units"),
+        money_sum("amount").alias("revenue"),
+    ]

@@ -26,7 +26,7 @@ from tillflow.schemas import (
 )
 from tillflow.sinks.tables import BatchTable
 from tillflow.storage import Location
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run
 
 MEMORY_SECONDS = 28 * DAY
@@ -149,13 +149,13 @@ def start_anomaly_watch(records: DataFrame, model: TrafficModel, run: Run) -> St
 
 
 def traffic_anomaly_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: float = 4.0
+    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, threshold: float = 4.0
 ) -> DataFrame:
     """Learn each partition's usual volume, event mix and delay while streaming, and flag hours that depart from it.
 
     ``signal`` and ``departure`` are null during a partition's first three days, while the model is still learning.
     """
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     model = TrafficModel(job.folder / "traffic_model")
     job.finish(start_anomaly_watch(job.in_arrival_order(close=True), model, job.run()))
     return model.verdicts(threshold)

@@ -17,8 +17,8 @@ HISTORY_HOURS = 28 * 24
 
 def hourly_arrivals(records: DataFrame) -> DataFrame:
     """(topic, hour_start, actual_records) for each hour in which a routed topic received anything."""
-    routed = route(records, list(ROUTES))
-    return routed.groupBy("topic", utc_hour("broker_time").alias("hour_start")).agg(F.count("*").alias("actual_records"))
+    hours = route(records, list(ROUTES)).groupBy("topic", utc_hour("broker_time").alias("hour_start"))
+    return hours.agg(F.count("*").alias("actual_records"))
 
 
 def forecast_arrivals(arrivals: DataFrame, cutoff: datetime, hours: int) -> DataFrame:

@@ -11,24 +11,29 @@ from pyspark.sql import functions as F
 
 from tillflow.events import events_of, is_type
 from tillflow.models.training import CUTOFF, HASHED_FEATURES, arrived_before, load_model, save_model
+from tillflow.operators.copies import count_copies
 from tillflow.operators.intervals import Nearby, with_nearby
 from tillflow.operators.lookup import lookup
-from tillflow.schemas import ARRIVAL, CONVERSION_KEY, CONVERSION_SECONDS, ORDER, POSITION, VIEW
+from tillflow.schemas import CONVERSION_KEY, CONVERSION_SECONDS, INSTANT, ORDER, POSITION, VIEW
 from tillflow.storage import materialize
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 
-FIELDS = (*CONVERSION_KEY, "event_time", "device", "page")
+FIELDS = (*INSTANT, "device", "page")
 FEATURES = ("device", "page", "tier", "category", "has_price", "log_price")
 
 
 def labelled_views(records: DataFrame, cutoff: datetime) -> DataFrame:
-    """The view records with ``converted``, and with ``label``: the same as far as it was known at the cutoff."""
+    """The views with their ``copies``, whether they ``converted``, and ``label``: whether that was known at the cutoff.
+
+    ``is_training`` marks those that arrived before it.
+    """
     events = events_of(records, [VIEW, ORDER], *FIELDS).dropna(subset=["event_time"])
+    events = count_copies(events.select("event_type", *FIELDS, arrived_before(cutoff).alias("is_training")))
     orders = {
         "converted": Nearby(is_type(ORDER), after=CONVERSION_SECONDS),
-        "label": Nearby(is_type(ORDER) & arrived_before(cutoff), after=CONVERSION_SECONDS),
+        "label": Nearby(is_type(ORDER) & F.col("is_training"), after=CONVERSION_SECONDS),
     }
-    views = with_nearby(events.select(*ARRIVAL, "event_type", *FIELDS), CONVERSION_KEY, orders).where(is_type(VIEW))
+    views = with_nearby(events, CONVERSION_KEY, orders).where(is_type(VIEW))
     return views.withColumns({name: F.col(name) > 0 for name in orders})
 
 
@@ -46,7 +51,7 @@ def fit_propensity(views: DataFrame) -> PipelineModel:
     Views with equal features are merged into one weighted row first, so the optimiser's passes cost the same for
     any amount of history. One featureless view of each outcome is added as a prior, which keeps the fit finite.
     """
-    cells = views.groupBy(*FEATURES, F.col("label").cast("double")).agg(F.count("*").alias("weight"))
+    cells = views.groupBy(*FEATURES, F.col("label").cast("double")).agg(F.sum("copies").alias("weight"))
     prior = views.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("weight"))
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
@@ -56,22 +61,23 @@ def fit_propensity(views: DataFrame) -> PipelineModel:
 
 
 def score_views(records: DataFrame, model: PipelineModel, shoppers: DataFrame, products: DataFrame) -> DataFrame:
-    """The position and conversion ``probability`` of each view record with a valid time."""
+    """Each view record with a valid time, and the ``probability`` that it converts."""
     views = events_of(records, [VIEW], *FIELDS).dropna(subset=["event_time"])
     scored = model.transform(with_features(views, shoppers, products))
-    return scored.select(*POSITION, vector_to_array("probability")[1].alias("probability"))
+    return scored.select(*POSITION, *INSTANT, vector_to_array("probability")[1].alias("probability"))
 
 
 def conversion_propensity_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = CUTOFF
+    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Learn which views convert, score later views as a stream with the saved model, and add what really happened."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     shoppers, products = job.table("shoppers"), job.table("products")
     views = materialize(labelled_views(job.table("event_records"), cutoff))
-    training = with_features(views.where(arrived_before(cutoff)), shoppers, products)
+    training = with_features(views.where("is_training"), shoppers, products)
     save_model(fit_propensity(training), job.folder / "model")
 
     later = job.in_any_order().where(~arrived_before(cutoff))
     scores = job.append_all(score_views(later, load_model(job.folder / "model"), shoppers, products), "scores")
-    return scores.join(views, list(POSITION)).select(*POSITION, "converted", "probability")
+    converted = views.where(~F.col("is_training") & F.col("converted")).select(*INSTANT, "converted").distinct()
+    return lookup(scores, converted, INSTANT).fillna({"converted": False}).select(*POSITION, "converted", "probability")

@@ -45,7 +45,8 @@ def suggestions(touches: DataFrame, count: int = 5, passes: int = 2) -> DataFram
     touches = materialize(lookup(touches, products, ["product_id"]))
     members = _taste_groups(touches, passes)
 
-    candidates = lookup(_places_to_try(members, count), _rankings(touches, members, products), ["list", "place"], "inner")
+    rankings = _rankings(touches, members, products)
+    candidates = lookup(_places_to_try(members, count), rankings, ["list", "place"], "inner")
     untouched = (
         candidates.unionByName(touches, allowMissingColumns=True)
         .groupBy(*CONVERSION_KEY)
@@ -61,8 +62,8 @@ def _taste_groups(touches: DataFrame, passes: int) -> DataFrame:
     strength = F.sqrt("touches")
     # A product that everyone touches says nothing about taste.
     evidence = strength * -F.log("share")
-    reach = F.col("reach")
-    members = _elect(touches.withColumn("taste", F.col("product_id")), "customer_id", evidence * reach / (reach + SEED_REACH))
+    first_guess = evidence * F.col("reach") / (F.col("reach") + SEED_REACH)
+    members = _elect(touches.withColumn("taste", F.col("product_id")), "customer_id", first_guess)
     for _ in range(passes):
         product_tastes = _elect(lookup(touches, members, ["customer_id"]), "product_id", strength)
         members = _elect(lookup(touches, product_tastes, ["product_id"]), "customer_id", evidence)

@@ -38,7 +38,10 @@ def segment_customers(activity: DataFrame, model_folder: Location, segments: int
     means, deviations = activity.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     if None in means:
         return activity.withColumn("segment", F.lit(0))
-    scaled = ((log - mean) / spread if spread > 1e-9 else F.lit(0.0) for log, mean, spread in zip(logs, means, deviations))
+    scaled = (
+        (log - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+        for log, mean, deviation in zip(logs, means, deviations, strict=True)
+    )
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
 
     model = _best_clustering(points, segments)

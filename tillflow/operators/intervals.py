@@ -1,6 +1,6 @@
 """Relating events that share a key and lie close together in event time.
 
-Time is cut into slots as long as the interval, and the slot becomes part of the shuffle key. A hot key is
+Time is cut into slots of about the interval's length, and the slot becomes part of the shuffle key. A hot key is
 thereby spread over as many tasks as it has slots, and an event only ever meets those of two or three slots.
 Only ``interval_join`` forms pairs; the other operators take linear time however dense a key is.
 """
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import MICROS, floor_div, plus_seconds, slot_of
 
+# A join copies the rows that reach into the previous slot. With slots of four intervals, that is one row in four.
+JOIN_SLOT_INTERVALS = 4
+
 
 def interval_join(
     first: DataFrame, second: DataFrame, keys: Sequence[str], times: tuple[str, str], seconds: int
@@ -25,10 +28,10 @@ def interval_join(
     are streams with a watermark on those columns, Spark releases a row once it can no longer pair.
     """
     first_time, second_time = (F.col(name) for name in times)
-    width = max(seconds, 1)
-    own_slot = slot_of(second_time, width)
+    width = JOIN_SLOT_INTERVALS * max(seconds, 1)
+    reached = F.sequence(slot_of(plus_seconds(second_time, -seconds), width), slot_of(second_time, width))
     left = first.withColumn("_slot", slot_of(first_time, width))
-    right = second.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
+    right = second.withColumn("_slot", F.explode(reached))
     in_interval = (second_time >= first_time) & (second_time <= plus_seconds(first_time, seconds))
     return left.join(right, [*keys, "_slot"]).where(in_interval).drop("_slot")
 
@@ -72,7 +75,8 @@ def with_followed(events: DataFrame, followers: DataFrame, keys: Sequence[str],
 class Nearby:
     """The rows that satisfy ``where`` from ``before`` seconds before a row to ``after`` seconds after it.
 
-    The measure is their count or, if ``latest`` is given, that value of the latest one (ties: the greatest value).
+    The measure is the sum of their ``copies`` or, if ``latest`` is given, that value of the latest one (ties: the
+    greatest value).
     """
 
     where: Column
@@ -84,6 +88,7 @@ class Nearby:
 def with_nearby(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Nearby]) -> DataFrame:
     """Add to every row of a batch some measures of the rows near it in event_time that have equal, non-null keys.
 
+    Each row stands for a number of ``copies``, as from ``count_copies``; no slot could split events of one instant.
     All measures share one shuffle and one sort. A count is the difference of two running counts, since a
     sliding frame would be added up anew for each row.
     """
@@ -104,8 +109,8 @@ def with_nearby(events: DataFrame, keys: Sequence[str], measures: Mapping[str, N
         counted = usable & measure.where
         until_end = in_slot.rangeBetween(Window.unboundedPreceding, measure.after * MICROS)
         until_start = in_slot.rangeBetween(Window.unboundedPreceding, -measure.before * MICROS - 1)
-        tally = F.count(F.when(counted, 1))
-        count = tally.over(until_end) - tally.over(until_start)
+        tally = F.sum(F.when(counted, F.col("copies")).otherwise(0))
+        count = tally.over(until_end) - F.coalesce(tally.over(until_start), F.lit(0))
         if measure.latest is None:
             return count
         latest = F.max(F.when(counted, F.struct(micros, measure.latest.alias("value")))).over(until_end)

@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.hot_keys import may_be_hot
-from tillflow.storage import Location
+from tillflow.session import broadcast_limit, shuffle_partitions
+from tillflow.storage import Location, materialize
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+# Salts are dealt to tasks by hash, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
+MOST_SALTS = 1000
 
 
-def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to ``table``, which has few rows per key and is no larger than the files it is read from.
 
-    The table is broadcast if those files fit in ``broadcast_bytes``. Beyond that the join shuffles, and the hot
-    keys of ``facts`` are salted. A stream cannot be examined in advance, so there the splitting of hot keys is
-    left to adaptive execution. ``how`` is left, inner, left_semi or left_anti.
+    The table is broadcast if those files are within the session's broadcast limit. Beyond that the join shuffles,
+    and the hot keys of ``facts`` are salted. A stream cannot be examined in advance, so there the splitting of hot
+    keys is left to adaptive execution. ``how`` is left, inner, left_semi or left_anti.
     """
-    if _fits(table, broadcast_bytes):
+    if _fits(table, broadcast_limit(facts.sparkSession)):
         return facts.join(F.broadcast(table), list(keys), how)
     if facts.isStreaming:
         return facts.join(table, list(keys), how)
-    return _salted_join(facts, table, keys, how)
+    # Finding the hot keys takes a pass of its own, which should not parse payloads or repeat earlier joins.
+    return _salted_join(materialize(facts), table, keys, how)
 
 
 def _fits(table: DataFrame, limit: int) -> bool:
@@ -36,9 +38,10 @@ def _fits(table: DataFrame, limit: int) -> bool:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    ways = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1000)
+    ways = min(SALTS_PER_TASK * shuffle_partitions(facts.sparkSession), MOST_SALTS)
     hot = may_be_hot(facts, keys, share=1 / ways)
-    # The salt depends only on the row, so a retried task sends it to the same place.
-    salted = facts.withColumn("_salt", F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(ways))).otherwise(0))
+    # The salt comes from the row's place in its file: equal rows are spread too, and a retry gives the same salt.
+    place = F.hash("_metadata.file_name", "_metadata.row_index")
+    salted = facts.withColumn("_salt", F.when(hot, F.pmod(place, F.lit(ways))).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark plans this as a group limit: no task sends more than ``count`` rows per group.

@@ -1,38 +1,44 @@
 """Running sums, minima and maxima over groups of any size, or over a whole table.
 
-A plain window sorts each group in a single task. Here the rows are range-partitioned into even chunks, so a
-large group spans many of them. Each chunk is scanned on its own, and a group that crosses a border gets the
-total of its earlier chunks as a carry.
+A plain window sorts each group in a single task. Here a group is cut into consecutive blocks that are scanned
+independently. Each block is preceded by one extra row, which carries the aggregate of the blocks before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.storage import cached, materialize
 
+# A block holds up to 2^16 rows.
+BLOCK_BITS = 16
+
 
 @dataclass(frozen=True)
 class Running:
-    """A value, how to aggregate it, and how to combine two such aggregates, either of which may be null."""
+    """A value, and an aggregate that can also be applied to its own partial results."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
 
 
 def running_sum(value: Column) -> Running:
-    return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    return Running(value, F.sum)
 
 
 def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
+    return Running(value, F.min)
 
 
 def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
+
+
+def block_of(serial_number: Column | str) -> Column:
+    """The block of a row whose place in its group is given by a number of its own, such as an offset."""
+    return F.shiftright(serial_number, BLOCK_BITS)
 
 
 def with_running(
@@ -41,44 +47,42 @@ def with_running(
     order: Sequence[Column | str],
     measures: Mapping[str, Running],
     include_current: bool = True,
-    chunks: int | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same group that come before each row, and by default the row itself.
 
     Null is a key like any other, and no keys make the whole table one group. Rows that tie in ``order`` are
-    taken in any order. ``chunks`` defaults to the number of shuffle partitions.
+    taken in any order.
+
+    ``block`` must never fall along the order, and must bound the rows per value. With it, the rows are read twice
+    and shuffled once. Without it, they are first sorted into a scratch table to find blocks of even size.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
-    sizing = [chunks] if chunks else []
-    # Range borders come from a sample, so the chunks are stored to keep them fixed for the passes below.
-    with cached(frame) as rows:
-        chunked = materialize(rows.repartitionByRange(*sizing, *keys, *order).withColumn("_chunk", F.spark_partition_id()))
-    chunked = chunked.withColumn("_group", group)
-
-    so_far = Window.partitionBy("_chunk", *keys).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    local = chunked.withColumns({name: one.aggregate(one.value).over(so_far) for name, one in measures.items()})
-    carried = local.join(F.broadcast(_carries(chunked, measures)), ["_chunk", "_group"], "left")
-    return carried.select(
-        *frame.columns, *(one.combine(F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, one in measures.items())
+    blocks = _sorted_blocks(frame, [*keys, *order]) if block is None else frame.withColumn("_block", block)
+    rows = blocks.withColumns({name: one.value for name, one in measures.items()} | {"_is_row": F.lit(True)})
+
+    def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: one.aggregate(name).over(so_far) for name, one in measures.items()}
+
+    totals = rows.groupBy(*keys, "_block").agg(*(one.aggregate(name).alias(name) for name, one in measures.items()))
+    carries = totals.withColumns(over(Window.partitionBy(*keys).orderBy("_block"), -1))
+    carries = carries.dropna(how="all", subset=list(measures)).withColumn("_is_row", F.lit(False))
+
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)
+    return (
+        rows.unionByName(carries, allowMissingColumns=True)
+        .withColumns(over(in_block, Window.currentRow if include_current else -1))
+        .where("_is_row")
+        .drop("_block", "_is_row")
     )
 
 
-def _carries(chunked: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
-    """What earlier chunks hold of the first and the last group of each chunk: two rows per chunk at most."""
-    borders = chunked.groupBy("_chunk").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-    borders = borders.select("_chunk", F.explode("ends").alias("_group"))
-    totals = (
-        chunked.join(F.broadcast(borders), ["_chunk", "_group"], "left_semi")
-        .groupBy("_chunk", "_group")
-        .agg(*(one.aggregate(one.value).alias(name) for name, one in measures.items()))
-    )
-    earlier = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        "_chunk",
-        "_group",
-        *(one.aggregate(F.col(name)).over(earlier).alias(f"_carry_{name}") for name, one in measures.items()),
-    )
+def _sorted_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # Range borders come from a sample, so the blocks are stored to keep them fixed, also across lost executors.
+    # The hash lets a border fall between different rows that tie in the order.
+    with cached(frame) as rows:
+        in_order = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+        return materialize(in_order.withColumn("_block", block_of(F.monotonically_increasing_id())))
 
 
 def with_row_number(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.events import distinct_events, events_of, is_successful_payment, is_type, with_fields
 from tillflow.functions.times import cut_to_millis
 from tillflow.functions.totals import count_sum
+from tillflow.operators.copies import copies_where, count_copies
 from tillflow.operators.hot_keys import may_be_hot
 from tillflow.operators.intervals import Nearby, with_nearby
 from tillflow.operators.lookup import lookup
@@ -16,6 +17,7 @@ from tillflow.schemas import (
     CONVERSION_SECONDS,
     CONVERSIONS_TOPIC,
     EVENT_FIELDS,
+    INSTANT,
     ORDER,
     POSITION,
     SHIPMENT,
@@ -36,22 +38,26 @@ def conversions_backfill(spark: SparkSession, data_dir: str, window_seconds: int
 def last_touch(records: DataFrame, window_seconds: int = CONVERSION_SECONDS) -> DataFrame:
     """Every order record with the number of views that could explain it, and the latest of those views."""
     context = ("session_id", "device", "page")
-    fields = ("order_id", *CONVERSION_KEY, "event_time", "event_id", *context)
-    events = events_of(records, [VIEW, ORDER], *fields).select(*POSITION, "event_type", *fields)
+    orders = events_of(records, [ORDER], "order_id", *INSTANT)
+    orders = materialize(orders.select(*POSITION, "event_type", "order_id", *INSTANT))
+    events = events_of(records, [VIEW], *INSTANT, "event_id", *context).unionByName(orders, allowMissingColumns=True)
+
     # Among views of the same time, the lowest position wins.
     lowest_first = (F.bitwise_not(name).alias(name) for name in POSITION)
-    view = F.struct(*lowest_first, "event_id", "event_time", *context)
+    view = F.when(is_type(VIEW), F.struct(*lowest_first, "event_id", "event_time", *context))
+    instants = events.dropna(subset=list(INSTANT)).groupBy(*INSTANT, "event_type")
+    instants = instants.agg(F.count("*").alias("copies"), F.max(view).alias("best_view"))
     measures = {
         "candidate_views": Nearby(is_type(VIEW), before=window_seconds),
-        "view": Nearby(is_type(VIEW), before=window_seconds, latest=view),
+        "view": Nearby(is_type(VIEW), before=window_seconds, latest=F.col("best_view")),
     }
-    orders = with_nearby(events, CONVERSION_KEY, measures).where(is_type(ORDER))
-    return orders.select(
+    credits = with_nearby(instants, CONVERSION_KEY, measures).where(is_type(ORDER)).select(*INSTANT, *measures)
+    return lookup(orders, credits, INSTANT).select(
         *POSITION,
         "order_id",
         *CONVERSION_KEY,
         F.col("event_time").alias("order_time"),
-        "candidate_views",
+        F.coalesce("candidate_views", F.lit(0)).alias("candidate_views"),
         F.col("view.event_id").alias("view_event_id"),
         F.col("view.event_time").alias("view_time"),
         *(f"view.{name}" for name in context),
@@ -65,23 +71,23 @@ def conversion_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_sweep(records: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Pairs, converted views and attributed orders under each window length, all from one pass."""
-    fields = (*CONVERSION_KEY, "event_time")
-    events = events_of(records, [VIEW, ORDER], *fields).select(*fields, is_type(VIEW).alias("is_view")).dropna()
+    events = events_of(records, [VIEW, ORDER], *INSTANT).select(*INSTANT, is_type(VIEW).alias("is_view")).dropna()
     is_view = F.col("is_view")
     measures = {f"views_{seconds}": Nearby(is_view, before=seconds) for seconds in windows}
     measures |= {f"orders_{seconds}": Nearby(~is_view, after=seconds) for seconds in windows}
     rows = (
         F.struct(
             F.lit(seconds).alias("window_seconds"),
-            F.count_if(is_view).alias("view_count"),
-            F.count_if(~is_view).alias("order_count"),
-            count_sum(F.when(is_view, F.col(f"orders_{seconds}"))).alias("pairs"),
-            F.count_if(is_view & (F.col(f"orders_{seconds}") > 0)).alias("converted_views"),
-            F.count_if(~is_view & (F.col(f"views_{seconds}") > 0)).alias("attributed_orders"),
+            copies_where(is_view).alias("view_count"),
+            copies_where(~is_view).alias("order_count"),
+            count_sum(F.when(is_view, F.col("copies") * F.col(f"orders_{seconds}"))).alias("pairs"),
+            copies_where(is_view & (F.col(f"orders_{seconds}") > 0)).alias("converted_views"),
+            copies_where(~is_view & (F.col(f"views_{seconds}") > 0)).alias("attributed_orders"),
         )
         for seconds in windows
     )
-    return with_nearby(events, CONVERSION_KEY, measures).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    measured = with_nearby(count_copies(events), CONVERSION_KEY, measures)
+    return measured.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def conversion_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +97,16 @@ def conversion_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_discrepancies(records: DataFrame) -> DataFrame:
     """The conversions of which the conversions topic holds more or fewer than the views and orders topics imply."""
-    topic, fields = F.col("topic"), (*CONVERSION_KEY, "event_time")
-    events = with_fields(records.where(topic.isin("views", "orders", CONVERSIONS_TOPIC)), *fields)
+    topic = F.col("topic")
+    events = with_fields(records.where(topic.isin("views", "orders", CONVERSIONS_TOPIC)), *INSTANT)
     views_before = {"views": Nearby(topic == "views", before=CONVERSION_SECONDS)}
     counts = (
-        with_nearby(events.select(topic, *fields).dropna(), CONVERSION_KEY, views_before)
+        with_nearby(count_copies(events.select(topic, *INSTANT).dropna()), CONVERSION_KEY, views_before)
         .where(topic != "views")
         .groupBy(*CONVERSION_KEY, cut_to_millis("event_time").alias("event_time"))
         .agg(
-            count_sum(F.when(topic == "orders", F.col("views"))).alias("expected"),
-            F.count_if(topic == CONVERSIONS_TOPIC).alias("stored"),
+            count_sum(F.when(topic == "orders", F.col("copies") * F.col("views"))).alias("expected"),
+            copies_where(topic == CONVERSIONS_TOPIC).alias("stored"),
         )
     )
     expected, stored = F.col("expected"), F.col("stored")
@@ -125,6 +131,7 @@ def funnel(records: DataFrame, products: DataFrame) -> DataFrame:
     )
     orders = lookup(events.where(is_type(ORDER)), materialize(paid_orders), ["order_id"])
     timeline = events.where(is_type(VIEW)).unionByName(orders, allowMissingColumns=True).dropna(subset=["product_id"])
+    timeline = count_copies(timeline.select(*INSTANT, "event_type", "is_paid", "is_shipped"))
 
     steps = {"ordered": is_type(ORDER), "paid": F.col("is_paid"), "shipped": F.col("is_shipped")}
     measures = {name: Nearby(reached, after=CONVERSION_SECONDS) for name, reached in steps.items()}
@@ -132,7 +139,7 @@ def funnel(records: DataFrame, products: DataFrame) -> DataFrame:
         with_nearby(timeline, CONVERSION_KEY, measures)
         .where(is_type(VIEW))
         .groupBy("product_id")
-        .agg(F.count("*").alias("viewed"), *(F.count_if(F.col(name) > 0).alias(name) for name in steps))
+        .agg(F.sum("copies").alias("viewed"), *(copies_where(F.col(name) > 0).alias(name) for name in steps))
     )
     named = lookup(counts, products.select("product_id", "category"), ["product_id"])
     return named.select("product_id", "category", "viewed", *steps)

@@ -9,7 +9,7 @@ from tillflow.functions.totals import count_sum
 from tillflow.operators.graphs import connected_components, page_rank
 from tillflow.operators.lookup import lookup
 from tillflow.operators.running import running_max, with_running
-from tillflow.schemas import VIEW
+from tillflow.schemas import POSITION, VIEW
 from tillflow.sinks.tables import publish
 from tillflow.sources.tables import read_table
 from tillflow.storage import materialize, work_folder
@@ -79,7 +79,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_rank(records: DataFrame) -> DataFrame:
     """Each viewed product with the moves to and from it within sessions, and its PageRank over those moves."""
     order = ("event_time", "product_id")
-    views = events_of(records, [VIEW], "session_id", *order).select("session_id", *order).dropna()
+    views = events_of(records, [VIEW], "session_id", *order).select("session_id", *order, *POSITION).dropna()
     steps = materialize(
         with_running(views, ["session_id"], order, {"previous": running_max(F.struct(*order))}, include_current=False)
         .groupBy(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))

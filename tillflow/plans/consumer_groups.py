@@ -10,7 +10,7 @@ from tillflow.events import with_fields
 from tillflow.functions.times import floor_div, micros_between, utc_date
 from tillflow.operators.lookup import lookup
 from tillflow.operators.ranking import latest_per_group
-from tillflow.operators.running import running_min, with_running
+from tillflow.operators.running import block_of, running_min, with_running
 from tillflow.schemas import PARTITION
 from tillflow.sources.tables import read_all_topics, read_table
 from tillflow.storage import materialize
@@ -86,9 +86,11 @@ def commit_latency(records: DataFrame, commits: DataFrame) -> DataFrame:
     reads = _for_each_group(
         records.select(*PARTITION, F.col("record_offset").alias("offset"), "broker_time"), current_positions(commits)
     )
-    line = reads.unionByName(commits.withColumnRenamed("next_offset", "offset"), allowMissingColumns=True)
+    reached = commits.groupBy(*READER, F.col("next_offset").alias("offset"))
+    line = reads.unionByName(reached.agg(F.min("committed_at").alias("committed_at")), allowMissingColumns=True)
     is_commit = F.col("committed_at").isNotNull()
-    done = with_running(line, READER, [F.desc("offset"), is_commit], {"done_at": running_min(F.col("committed_at"))})
+    first_past = {"done_at": running_min(F.col("committed_at"))}
+    done = with_running(line, READER, [F.desc("offset"), is_commit], first_past, block=-block_of("offset"))
 
     wait = floor_div(micros_between("broker_time", "done_at"), 1000)
     waits = done.where(~is_commit).withColumn("wait_ms", F.when(wait < 0, 0).otherwise(wait))

@@ -1,22 +1,22 @@
 """Turning the raw log into tables for analysis: decoded records, typed tables, a daily summary, a schema profile."""
 
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillflow.events import HEADER_FIELDS, decode, is_type, with_fields
-from tillflow.functions.payloads import digest_of, member_types
+from tillflow.functions.payloads import digest_of, member_types, shape_of
 from tillflow.functions.times import utc_date
 from tillflow.operators.lookup import lookup
-from tillflow.schemas import BYTES, EVENT_FIELDS, LONG, POSITION, ROUTES, TEXT, struct_of
+from tillflow.schemas import BYTES, DATE, EVENT_FIELDS, LONG, POSITION, ROUTES, TEXT, struct_of
 from tillflow.sinks.tables import BatchTable, UpsertTable, publish
 from tillflow.sources.tables import read_table
 from tillflow.storage import Location, cached, materialize, work_folder
 
 ALL_FIELDS = tuple(dict.fromkeys(name for fields in EVENT_FIELDS.values() for name in fields))
+SUMMARY_KEY = {"event_date": DATE, "event_type": TEXT}
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,64 +50,80 @@ class DailySummary:
     event date, and a load reads and restates only the dates on which its own events fall.
     """
 
-    _KEY = {"event_date": T.DateType(), "event_type": TEXT}
-
     def __init__(self, folder: Location):
-        events = struct_of(**self._KEY, customer_id=TEXT, digest=BYTES, arrival_date=T.DateType())
-        summary = struct_of(**self._KEY, event_count=LONG, customers=LONG, late_events=LONG)
+        events = struct_of(**SUMMARY_KEY, customer_id=TEXT, digest=BYTES, arrival_date=DATE)
+        summary = struct_of(**SUMMARY_KEY, event_count=LONG, customers=LONG, late_events=LONG, last_arrival=DATE)
         self._events = BatchTable(folder / "events", events, partition_by=["event_date"])
-        self._summary = UpsertTable(folder / "summary", summary, list(self._KEY), partition_by=["event_date"])
+        self._summary = UpsertTable(folder / "summary", summary, list(SUMMARY_KEY), partition_by=["event_date"])
 
-    def load(self, records: DataFrame, load_no: int) -> None:
-        """Add some raw records. Load numbers must rise; repeating a load, under any number, changes nothing."""
+    def load(self, records: DataFrame) -> None:
+        """Add some raw records. Loading a record again changes nothing, so a failed load is simply repeated."""
         events = with_fields(records, "event_type", "event_time", "customer_id").dropna(subset=["event_time"])
         derived = {
             "event_date": utc_date("event_time"),
             "arrival_date": utc_date("broker_time"),
             "digest": digest_of("record_value"),
         }
-        self._events.commit(events.withColumns(derived), load_no)
+        load_no = self._events.append(events.withColumns(derived))
 
         # One value per calendar day, however large the load is.
         dates = [row.event_date for row in self._events.read_batch(load_no).select("event_date").distinct().collect()]
         restated = (
             self._events.read()
             .where(F.col("event_date").isin(dates))
-            .groupBy(*self._KEY, "customer_id", "digest")
+            .groupBy(*SUMMARY_KEY, "customer_id", "digest")
             .agg(F.min("arrival_date").alias("arrival_date"))
-            .groupBy(*self._KEY)
+            .groupBy(*SUMMARY_KEY)
             .agg(
                 F.count("*").alias("event_count"),
                 F.count_distinct("customer_id").alias("customers"),
                 F.count_if(F.col("arrival_date") > F.col("event_date")).alias("late_events"),
+                F.max("arrival_date").alias("last_arrival"),
             )
         )
         self._summary.upsert(restated, load_no)
 
+    def last_arrival(self) -> date | None:
+        """The day on which the newest summarised event arrived; None before the first load."""
+        return self._summary.read().agg(F.max("last_arrival")).first()[0] if self._events.batch_ids() else None
+
     def read(self) -> DataFrame:
-        return self._summary.read()
+        return self._summary.read().drop("last_arrival")
+
+
+def _arrived_since(day: date) -> Column:
+    return F.col("broker_time") >= datetime.combine(day, time.min, UTC)
 
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the daily summary in two loads, the history and then the latest day, whose late events restate it."""
+    """Keep a daily summary by incremental loads, in which late events restate earlier days.
+
+    The first run loads the history and then the latest day. A later run with the same ``work_dir`` loads only
+    what has arrived since the start of the last day that it knows.
+    """
     records = read_table(spark, data_dir, "event_records")
-    latest_date = records.agg(utc_date(F.max("broker_time"))).first()[0]
     summary = DailySummary(work_folder(spark, work_dir))
-    if latest_date is not None:
-        is_history = F.col("broker_time") < datetime.combine(latest_date, time.min, UTC)
-        summary.load(records.where(is_history), 0)
-        summary.load(records.where(~is_history), 1)
+    day = summary.last_arrival()
+    if day is None:
+        day = records.agg(utc_date(F.max("broker_time"))).first()[0]
+        if day is None:
+            return summary.read()
+        summary.load(records.where(~_arrived_since(day)))
+    summary.load(records.where(_arrived_since(day)))
     return summary.read()
 
 
 def schema_profile(records: DataFrame) -> DataFrame:
     """How often, and from when to when, each member occurs with each JSON type in the payloads of each event type."""
     events = with_fields(records, "event_type").where("readable")
+    shapes = events.groupBy("event_type", shape_of(F.col("record_value")).alias("shape")).agg(
+        F.count("*").alias("records"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last")
+    )
     # The null entry counts the payload itself, which gives each type's total in the same pass.
-    entries = F.concat(member_types(F.col("record_value")), F.array(F.lit(None)))
-    members = events.select("event_type", "broker_time", F.inline(entries))
+    entries = F.concat(member_types(F.col("shape")), F.array(F.lit(None)))
+    members = shapes.select("*", F.inline(entries))
     counts = members.groupBy("event_type", "member_name", "json_type").agg(
-        F.count("*").alias("records"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
+        F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
     )
     # Inside a struct, the null type joins like any other.
     counts = materialize(counts).withColumn("type_key", F.struct("event_type"))

@@ -45,7 +45,7 @@ def recover_sources(letters: DataFrame, records: DataFrame, replay_output: Locat
     """
     pointers = with_fields(letters, "partition", "offset").select("partition", "offset").toDF(*POSITION).dropna()
     pointers = materialize(pointers.groupBy(*POSITION).agg(F.count("*").alias("letters")))
-    recovered = publish(lookup(records, pointers, POSITION, "left_semi"), replay_output)
+    recovered = publish(records.join(pointers, list(POSITION), "left_semi"), replay_output)
 
     oldest = materialize(records.groupBy("partition_no").agg(F.min("record_offset").alias("oldest_offset")))
     traced = lookup(pointers, oldest, ["partition_no"]).join(with_fields(recovered, "event_id"), list(POSITION), "left")

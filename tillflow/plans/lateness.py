@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillflow.events import events_of, is_type, with_fields
 from tillflow.functions.times import MICROS, micros_between, utc_date
 from tillflow.functions.totals import count_sum
+from tillflow.operators.copies import copies_where, count_copies
 from tillflow.operators.intervals import Nearby, with_nearby
 from tillflow.operators.running import running_max, with_running
-from tillflow.schemas import ARRIVAL, CONVERSION_KEY, CONVERSION_SECONDS, ORDER, POSITION, VIEW
+from tillflow.schemas import ARRIVAL, CONVERSION_KEY, CONVERSION_SECONDS, INSTANT, ORDER, POSITION, VIEW
 from tillflow.sources.tables import read_table
 from tillflow.streaming.conversions import LATENESS_SECONDS
 
@@ -45,23 +46,28 @@ def late_records(spark: SparkSession, data_dir: str, allowance_seconds: int = LA
 
 def allowance_sweep(records: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
     """For each allowance, the records that would be late and the conversions that involve one of them."""
-    is_late = {seconds: F.col("behind_micros") >= seconds * MICROS for seconds in allowances}
+    exceeded = (F.when(F.col("behind_micros") >= seconds * MICROS, seconds) for seconds in allowances)
+    arrivals = with_frontier(records, *CONVERSION_KEY)
+    events = count_copies(arrivals.select(*INSTANT, "event_type", F.greatest(F.lit(-1), *exceeded).alias("late_up_to")))
+
+    is_late = {seconds: F.col("late_up_to") >= seconds for seconds in allowances}
     measures = {"views": Nearby(is_type(VIEW), before=CONVERSION_SECONDS)}
     for seconds, late in is_late.items():
         measures[f"late_views_{seconds}"] = Nearby(is_type(VIEW) & late, before=CONVERSION_SECONDS)
+    orders = F.when(is_type(ORDER), F.col("copies"))
 
     def figures(seconds: int) -> Column:
         # A late order puts all its pairs at risk; any other, only those with a late view.
         at_risk = F.when(is_late[seconds], F.col("views")).otherwise(F.col(f"late_views_{seconds}"))
         return F.struct(
             F.lit(seconds).alias("allowance_seconds"),
-            F.count("*").alias("records"),
-            F.count_if(is_late[seconds]).alias("late_records"),
-            count_sum(F.when(is_type(ORDER), F.col("views"))).alias("pairs"),
-            count_sum(F.when(is_type(ORDER), at_risk)).alias("pairs_at_risk"),
+            count_sum("copies").alias("records"),
+            copies_where(is_late[seconds]).alias("late_records"),
+            count_sum(orders * F.col("views")).alias("pairs"),
+            count_sum(orders * at_risk).alias("pairs_at_risk"),
         )
 
-    measured = with_nearby(with_frontier(records, *CONVERSION_KEY), CONVERSION_KEY, measures)
+    measured = with_nearby(events, CONVERSION_KEY, measures)
     return measured.agg(F.array(*map(figures, allowances)).alias("rows")).select(F.inline("rows"))
 
 

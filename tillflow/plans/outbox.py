@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_text import ascii_object, ascii_string
 from tillflow.functions.times import iso_text
-from tillflow.schemas import EVENTS_TOPIC
-from tillflow.sinks.topics import TopicSink
+from tillflow.schemas import BYTES, EVENTS_TOPIC, LONG, TEXT, struct_of
+from tillflow.sinks.tables import BatchTable
 from tillflow.sources.tables import read_table
 from tillflow.storage import work_folder
 
+SENT_SCHEMA = struct_of(outbox_no=LONG, partition_no=LONG, record_key=BYTES, record_value=BYTES, topic=TEXT)
+
 
 def encode_events(outbox: DataFrame, partitions: int = 3) -> DataFrame:
     """One record per distinct outbox row: its non-null columns as a JSON object, keyed by the quoted customer id.
@@ -34,11 +36,15 @@ def encode_events(outbox: DataFrame, partitions: int = 3) -> DataFrame:
 def publish_outbox_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = 3
 ) -> DataFrame:
-    """Write the outbox to the raw events topic as keyed JSON records, and return what was written as text."""
-    records = encode_events(read_table(spark, data_dir, "outbox_events"), partitions)
-    output = work_folder(spark, work_dir) / EVENTS_TOPIC
-    TopicSink(path=output.path).write_batch(records, batch_id=0)
-    written = spark.read.schema(records.schema).parquet(output.path)
-    return written.select(
+    """Write the outbox to the raw events topic as keyed JSON records, and return what the topic holds as text.
+
+    A later run with the same ``work_dir`` writes only the rows that have been queued since.
+    """
+    outbox = read_table(spark, data_dir, "outbox_events")
+    topic = BatchTable(work_folder(spark, work_dir) / EVENTS_TOPIC, SENT_SCHEMA)
+    if topic.batch_ids():
+        outbox = outbox.join(topic.read(), "outbox_no", "left_anti")
+    topic.append(encode_events(outbox, partitions))
+    return topic.read().select(
         "outbox_no", "topic", "partition_no", F.col("record_key").cast("string"), F.col("record_value").cast("string")
     )

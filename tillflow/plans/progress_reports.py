@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.ranking import latest_per_group
-from tillflow.operators.running import running_sum, with_running
+from tillflow.operators.running import block_of, running_sum, with_running
 from tillflow.schemas import OUTPUTS
 from tillflow.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def run_summary(reports: DataFrame) -> DataFrame:
     # Each batch that keeps up starts a new spell; the rest of that spell is one streak.
     spell = running_sum((~F.col("is_behind")).cast("long"))
     spells = (
-        with_running(batches, QUERY, ["batch_id"], {"spell": spell})
+        with_running(batches, QUERY, ["batch_id"], {"spell": spell}, block=block_of("batch_id"))
         .groupBy(*QUERY, "spell")
         .agg(
             F.count("*").alias("batches"),

@@ -8,8 +8,8 @@ from tillflow.functions.keys import key_customer, key_form, normal_id, position_
 from tillflow.functions.payloads import as_text
 from tillflow.functions.totals import count_sum
 from tillflow.operators.ranking import top_per_group
-from tillflow.operators.running import running_max, with_row_number, with_running
-from tillflow.schemas import ARRIVAL, CONVERSION_KEY, CONVERSIONS_TOPIC, PARTITION, POSITION
+from tillflow.operators.running import block_of, running_max, with_row_number, with_running
+from tillflow.schemas import ARRIVAL, CONVERSIONS_TOPIC, INSTANT, PARTITION, POSITION
 from tillflow.sources.tables import read_all_topics, read_table
 
 
@@ -34,9 +34,9 @@ def missing_offsets(records: DataFrame) -> DataFrame:
     offset = F.col("record_offset")
     places = records.select(*PARTITION, offset, "broker_time")
     # Of several records at one offset, the earliest arrival speaks for it on both sides of a gap.
-    place = F.struct(offset, (-F.unix_micros("broker_time")).alias("earliness"))
+    before = {"previous": running_max(F.struct(offset, (-F.unix_micros("broker_time")).alias("earliness")))}
     neighbours = with_running(
-        places, PARTITION, [offset, "broker_time"], {"previous": running_max(place)}, include_current=False
+        places, PARTITION, [offset, "broker_time"], before, include_current=False, block=block_of(offset)
     )
     previous = F.col("previous.record_offset")
     return neighbours.where(offset - 1 > previous).select(
@@ -79,12 +79,16 @@ def partition_hot_keys(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 
 def key_encodings(records: DataFrame) -> DataFrame:
     """Per topic and key form: records, keys that contradict their payload, and keys spread over partitions."""
+    customer = F.col("customer_id")
+    # Nearly every key is the payload's id in quotes, and needs no parsing.
+    is_usual = F.col("record_key").cast("string") == F.concat(F.lit('"'), customer, F.lit('"'))
+    is_mismatch = ~(is_usual & customer.rlike(r"^[\w-]*\z")) & (key_customer("record_key") != customer)
     per_key = (
         with_fields(records, "customer_id")
         .groupBy("topic", "record_key")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(key_customer("record_key") != F.col("customer_id")).alias("mismatches"),
+            F.count_if(is_mismatch).alias("mismatches"),
             (F.min("partition_no") < F.max("partition_no")).alias("is_split"),
         )
     )
@@ -103,7 +107,10 @@ def key_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_records(records: DataFrame, customer_id: str) -> DataFrame:
     """One row per record whose payload names the customer, whatever the case or padding of the id."""
-    found = with_fields(records, "customer_id").where(normal_id("customer_id") == normal_id(F.lit(customer_id)))
+    wanted, text = normal_id(F.lit(customer_id)), F.col("record_value").cast("string")
+    # Only a payload that holds the id as it is, or an escape, is worth parsing.
+    candidates = records.where(F.upper(text).contains(wanted) | text.contains("\\"))
+    found = with_fields(candidates, "customer_id").where(normal_id("customer_id") == wanted)
     return found.select("topic", *POSITION, position_label(*POSITION).alias("label"))
 
 
@@ -145,9 +152,8 @@ def event_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_conversions(records: DataFrame) -> DataFrame:
     """The records of the conversions topic as typed rows, with the customer that each key names."""
-    fields = (*CONVERSION_KEY, "event_time")
-    conversions = with_fields(records.where(F.col("topic") == CONVERSIONS_TOPIC), *fields)
-    keyed = conversions.select(*POSITION, *fields, key_customer("record_key").alias("key_customer"))
+    conversions = with_fields(records.where(F.col("topic") == CONVERSIONS_TOPIC), *INSTANT)
+    keyed = conversions.select(*POSITION, *INSTANT, key_customer("record_key").alias("key_customer"))
     return keyed.withColumn("key_matches", F.coalesce(F.col("key_customer") == F.col("customer_id"), F.lit(False)))
 
 

@@ -30,6 +30,7 @@ PARTITION = ("topic", "partition_no")
 POSITION = ("partition_no", "record_offset")
 ARRIVAL = ("broker_time", *POSITION)
 CONVERSION_KEY = ("customer_id", "product_id")
+INSTANT = (*CONVERSION_KEY, "event_time")
 
 # The payload members of each event type, besides event_type itself.
 COMMON_FIELDS = ("event_id", "event_time", "customer_id", "product_id")
@@ -40,8 +41,10 @@ EVENT_FIELDS = {
     SHIPMENT: (*COMMON_FIELDS, "shipment_id", "order_id", "carrier", "warehouse_id", "shipping_method"),
 }
 
-TEXT, LONG, INT, DOUBLE = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
-TIME, BYTES, FLAG, MONEY = T.TimestampType(), T.BinaryType(), T.BooleanType(), T.DecimalType(12, 2)
+TEXT, BYTES, FLAG = T.StringType(), T.BinaryType(), T.BooleanType()
+INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
+TIME, DATE = T.TimestampType(), T.DateType()
+MONEY, MONEY_TOTAL = T.DecimalType(12, 2), T.DecimalType(22, 2)
 
 
 def struct_of(**columns: T.DataType) -> T.StructType:
@@ -49,6 +52,11 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def plain_schema(schema: T.StructType) -> T.StructType:
+    """The same columns, nullable and without metadata such as a stream's watermark."""
+    return struct_of(**{column.name: column.dataType for column in schema})
+
+
 # topic comes last because Spark puts it there when a folder is divided by topic.
 RECORD_SCHEMA = struct_of(
     partition_no=LONG,

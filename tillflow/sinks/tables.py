@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.operators.ranking import latest_per_group
+from tillflow.schemas import plain_schema
 from tillflow.storage import Location
 
 
@@ -15,17 +16,22 @@ class BatchTable:
 
     def __init__(self, folder: Location, schema: T.StructType, partition_by: Sequence[str] = ()):
         self.folder = folder
-        self.schema = T.StructType([T.StructField(column.name, column.dataType) for column in schema])
+        self.schema = plain_schema(schema)
         self._partition_by = list(partition_by)
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. If one with that id is stored already, as after a retry, nothing happens."""
-        writer = rows.select(*self.schema.names).write.partitionBy(self._partition_by)
-        self._batch_folder(batch_id).create_once(writer.parquet)
-
-    def append(self, rows: DataFrame) -> None:
-        """Store a batch under the next free id."""
-        self.commit(rows, max(self.batch_ids(), default=-1) + 1)
+        rows = rows.select(*self.schema.names)
+        if self._partition_by:
+            # Keeps every task from writing a file into every folder. A large folder is still split over tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        self._batch_folder(batch_id).create_once(rows.write.partitionBy(self._partition_by).parquet)
+
+    def append(self, rows: DataFrame) -> int:
+        """Store a batch under the next free id, and return that id."""
+        batch_id = max(self.batch_ids(), default=-1) + 1
+        self.commit(rows, batch_id)
+        return batch_id
 
     def batch_ids(self) -> list[int]:
         return self.folder.numbers("batch_id")

@@ -19,14 +19,17 @@ def capped_backlog(records: DataFrame, folder: Location, batch_cap: int) -> Topi
     enough that a batch holds one for every core. All partitions advance at the same relative pace.
     """
     spark = records.sparkSession
-    segment_records = max(1, batch_cap // spark.sparkContext.defaultParallelism)
+    # After a restart the segments keep their size, even if the cap or the cluster has changed.
+    fitting = max(1, batch_cap // spark.sparkContext.defaultParallelism)
+    segment_records = min(folder.numbers("segment_records"), default=fitting)
+    segments = folder / f"segment_records={segment_records}"
 
     def write_segments(path: str) -> None:
         _in_admission_order(records).write.option("maxRecordsPerFile", segment_records).parquet(path)
         _date_in_writing_order(Location(spark, path))
 
-    folder.create_once(write_segments)
-    return TopicSource(path=folder.path, batch_cap=batch_cap, segment_records=segment_records)
+    segments.create_once(write_segments)
+    return TopicSource(path=segments.path, batch_cap=batch_cap, segment_records=segment_records)
 
 
 def _in_admission_order(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running a streaming job over stored history, in the order in which the rows first arrived."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class Replay:
     """
 
     def __init__(
-        self, table: DataFrame, folder: Location, order_by: str = "broker_time", slices: int = 3, close: bool = False
+        self, table: DataFrame, folder: Location, slices: int, order_by: str = "broker_time", close: bool = False
     ):
         self._spark = table.sparkSession
         self._schema = table.schema
@@ -56,17 +56,17 @@ class Replay:
             (self._waiting / f"slice={waiting[0]}").move_to(self._delivered / f"slice-{waiting[0]}")
         return bool(waiting)
 
-    def play(self, queries: Iterable[StreamingQuery], slices: int | None = None) -> None:
-        """Deliver that many slices, or all, each as soon as the running queries are done with the one before."""
-        queries = list(queries)
+    def play(self, queries: Sequence[StreamingQuery], slices: int | None = None) -> int:
+        """Deliver that many slices, or all, each once the queries are done with the one before. Returns how many."""
         _catch_up(queries)
         delivered = 0
         while delivered != slices and self.deliver():
             _catch_up(queries)
             delivered += 1
+        return delivered
 
 
-def _catch_up(queries: list[StreamingQuery]) -> None:
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         # The first call can be answered by a look at the folder that began before the delivery.
         query.processAllAvailable()

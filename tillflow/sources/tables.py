@@ -8,17 +8,19 @@ from tillflow.storage import Location
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, data_dir) / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table, checked against its declared schema."""
-    return check_schema(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLE_SCHEMAS[name], name)
+    return check_schema(spark.read.parquet(table_location(spark, data_dir, name).path), TABLE_SCHEMAS[name], name)
 
 
 def read_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the raw topic and of the downstream topics together."""
-    raw, downstream = (
-        read_table(spark, data_dir, name).select(*RECORD_SCHEMA.names) for name in ("event_records", "downstream_records")
-    )
-    return raw.unionByName(downstream)
+    raw, downstream = read_table(spark, data_dir, "event_records"), read_table(spark, data_dir, "downstream_records")
+    return raw.select(*RECORD_SCHEMA.names).union(downstream.select(*RECORD_SCHEMA.names))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files come in no particular order. Jobs that depend on arrival order use a ``Replay`` instead.
     """
     read_table(spark, data_dir, name)
-    table = Location(spark, data_dir) / f"{name}.parquet"
+    table = table_location(spark, data_dir, name)
     # A file stream takes a folder or a pattern but not a file, so a single file is spelled as a pattern.
     path = f"{data_dir}/{{{name}}}.parquet" if table.is_file() else table.path
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

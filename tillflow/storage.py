@@ -41,8 +41,8 @@ class Location:
         return self._file_system.isFile(self._hadoop_path)
 
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""

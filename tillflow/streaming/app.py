@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.payloads import as_text
-from tillflow.schemas import MESSAGE_SCHEMA, PROGRESS_SCHEMA
+from tillflow.functions.totals import count_sum
+from tillflow.schemas import MESSAGE_SCHEMA, OUTPUTS, PROGRESS_SCHEMA
 from tillflow.storage import Location
 from tillflow.streaming.config import AppConfig
 from tillflow.streaming.conversions import start_conversions
 from tillflow.streaming.dead_letters import start_dead_letters
-from tillflow.streaming.history import REPLAY_SETTINGS, HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog, batch_figures, counted
 from tillflow.streaming.routing import route
 from tillflow.streaming.runtime import BACK_TO_BACK, Run
@@ -124,41 +125,45 @@ def run_application(spark: SparkSession, config: AppConfig, timeout_seconds: flo
     _raise_failures(application)
 
 
-def _replay_application(job: HistoryRun, stints: Iterable[int | None]) -> AppConfig:
-    """Start the application once per stint and feed it that many slices of the raw table; None means the rest."""
-    replay = job.replay(slices=2)
+def _replay_application(job: StreamJob, stints: Iterable[int | None]) -> AppConfig:
+    """Start the application once per stint and feed it that many batches of the raw table; None means the rest."""
+    replay = job.replay()
     config = AppConfig(
         source=replay.source(),
         sink=job.sink("outputs"),
         checkpoint_root=(job.folder / "checkpoints").path,
         progress_log=(job.folder / "progress").path,
         trigger=BACK_TO_BACK,
-        settings=REPLAY_SETTINGS,
+        settings=job.run().settings,
     )
-    for slices in stints:
+    for batches in stints:
         with Application(job.spark, config) as application:
-            replay.play(application.queries.values(), slices)
+            job.feed(*application.queries.values(), batches=batches)
         _raise_failures(application)
     return config
 
 
-def event_streaming_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def event_streaming_app(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Run the whole application, with a stop and a restart on the way, and count what each output holds per key."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     config = _replay_application(job, stints=[1, None])
     written = reduce(DataFrame.unionByName, (job.output(f"outputs/{name}", MESSAGE_SCHEMA) for name in config.queries))
     return written.groupBy("topic", as_text("record_key").alias("record_key")).agg(F.count("*").alias("records"))
 
 
-def live_progress_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the application and sum up, for each of its six outputs, the batches in its progress log."""
-    job = HistoryRun(spark, data_dir, work_dir)
+def live_progress_log(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
+    """Run the application and sum up, for each of its six outputs, the batches in its progress log.
+
+    An output that has not finished a batch shows 0 batches and no last batch.
+    """
+    job = StreamJob(spark, data_dir, setup)
     _replay_application(job, stints=[None])
-    log = job.output("progress", PROGRESS_SCHEMA)
+    outputs = spark.tvf.explode(F.lit(list(OUTPUTS))).toDF("query_name")
+    log = job.output("progress", PROGRESS_SCHEMA).unionByName(outputs, allowMissingColumns=True)
     return log.groupBy("query_name").agg(
-        F.sum("num_input_rows").alias("input_records"),
-        F.count("*").alias("batches"),
+        count_sum("num_input_rows").alias("input_records"),
+        F.count("batch_id").alias("batches"),
         F.max("batch_id").alias("last_batch_id"),
-        F.sum("duration_ms.trigger_execution").alias("total_duration_ms"),
+        count_sum("duration_ms.trigger_execution").alias("total_duration_ms"),
         *(F.max_by(rate, "batch_id").alias(rate) for rate in ("input_rows_per_second", "processed_rows_per_second")),
     )

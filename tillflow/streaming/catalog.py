@@ -7,7 +7,7 @@ from tillflow.operators.ranking import latest_per_group
 from tillflow.schemas import TABLE_SCHEMAS
 from tillflow.sinks.tables import UpsertTable
 from tillflow.storage import Location
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 
 CHANGE_ORDER = ("changed_at", "change_no")
 
@@ -35,11 +35,11 @@ class Catalog:
         return present.select("product_id", "title", "category", "list_price", "change_no", "changed_at")
 
 
-def product_catalog_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def product_catalog_merge(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Merge the catalog's change feed, in order of delivery, into the product table, and return the final table."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     catalog = Catalog(job.folder / "catalog")
     catalog.initialize(job.table("products"))
-    changes = job.in_arrival_order("product_changes", order_by="change_no")
+    changes = job.replay("product_changes", order_by="change_no").stream()
     job.finish(job.run().each_batch(changes, catalog.merge))
     return catalog.read()

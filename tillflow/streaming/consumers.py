@@ -18,7 +18,7 @@ from tillflow.sinks.topics import TopicSink
 from tillflow.sources.backlog import capped_backlog
 from tillflow.sources.topics import START_POLICIES
 from tillflow.storage import Location
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run, stopping
 
 # The consumer groups and the topic that each one reads.
@@ -39,9 +39,9 @@ def start_consumer(records: DataFrame, topic: str, sink: TopicSink, run: Run) ->
     return run.to_topics(records.where(F.col("topic") == topic), sink)
 
 
-def orders_readback_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def orders_readback_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Read the orders topic from its oldest offsets, and show each record's bytes in hexadecimal."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     job.finish(start_consumer(job.in_any_order("downstream_records"), "orders", job.sink("readback"), job.run()))
     return job.output("readback", RECORD_SCHEMA).select(
         "topic",
@@ -54,14 +54,14 @@ def orders_readback_stream(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def consumer_group_fanout_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, paused_group: str = "CG-B"
+    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, paused_group: str = "CG-B"
 ) -> DataFrame:
     """Let two groups each read all of orders, payments and shipments, and sum up what each group received.
 
     ``paused_group`` is stopped after the first batch and restarted only when the others have finished.
     """
-    job = HistoryRun(spark, data_dir, work_dir)
-    replay = job.replay("downstream_records", slices=2)
+    job = StreamJob(spark, data_dir, setup)
+    replay = job.replay("downstream_records")
     with ExitStack() as running:
 
         def start(group: str) -> StreamingQuery:
@@ -69,10 +69,10 @@ def consumer_group_fanout_stream(
             return running.enter_context(stopping(query))
 
         readers = {group: start(group) for group in CONSUMER_GROUPS}
-        replay.play(readers.values(), slices=1)
+        job.feed(*readers.values(), batches=1)
         readers.pop(paused_group).stop()
-        replay.play(readers.values())
-        replay.play([start(paused_group)])
+        job.feed(*readers.values())
+        job.feed(start(paused_group))
 
     outputs = (job.output(group, RECORD_SCHEMA).withColumn("group_id", F.lit(group)) for group in CONSUMER_GROUPS)
     return (
@@ -112,12 +112,12 @@ def subscribe(stream: DataFrame, stored: DataFrame, saved: Location, policy: str
 def views_tail_stream(
     spark: SparkSession,
     data_dir: str,
-    work_dir: str | None = None,
+    setup: Setup = BACKFILL,
     policy: str = "latest",
     moment: datetime = datetime(2026, 2, 27, tzinfo=UTC),
 ) -> DataFrame:
     """Join the views topic at a given moment, and deliver only what is appended afterwards."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     in_topic = F.col("topic") == "views"
     stream, stored = job.in_any_order("downstream_records"), job.table("downstream_records")
     tail = subscribe(stream.where(in_topic), stored.where(in_topic), job.folder / "start_positions", policy, moment)
@@ -132,7 +132,7 @@ def rate_limited_catchup_stream(
 
     The cap defaults to an eighth of the backlog, and at least 5.
     """
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, Setup(work_dir))
     backlog = job.table("event_records")
     if batch_cap is None:
         batch_cap = max(5, math.ceil(backlog.count() / 8))

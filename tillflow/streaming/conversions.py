@@ -11,7 +11,7 @@ from tillflow.schemas import CONVERSION_KEY, CONVERSION_SECONDS, CONVERSIONS_TOP
 from tillflow.sinks.tables import BatchTable
 from tillflow.sinks.topics import TopicSink
 from tillflow.storage import cached
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run
 from tillflow.streaming.timely import timely_events
 
@@ -56,9 +56,9 @@ def start_conversions(records: DataFrame, sink: TopicSink, run: Run, **join_opti
     return run.to_topics(conversion_messages(conversion_pairs(records, **join_options)), sink)
 
 
-def conversions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def conversions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Detect conversions live, and return the key and value of each message that was published."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     job.finish(start_conversions(job.in_arrival_order(), job.sink(CONVERSIONS_TOPIC), job.run()))
     messages = job.output(CONVERSIONS_TOPIC, MESSAGE_SCHEMA)
     return messages.select(F.col("record_key").cast("string"), F.col("record_value").cast("string"))
@@ -67,23 +67,21 @@ def conversions_stream(spark: SparkSession, data_dir: str, work_dir: str | None
 def repair_conversions(history: DataFrame, streamed: DataFrame, repairs: BatchTable) -> DataFrame:
     """Add to ``repairs`` the pairs of the stored records that neither the stream nor an earlier repair found.
 
-    Returns the whole conversions table: the streamed pairs and all repairs, told apart by ``repaired``.
+    Returns the whole conversions table: the streamed pairs and all repairs, told apart by ``repaired``. A repair
+    can run ahead of the stream; a pair that the stream finds afterwards counts as streamed only.
     """
-
-    def whole_table() -> DataFrame:
-        repaired = repairs.read().drop("batch_id").withColumn("repaired", F.lit(True))
-        return streamed.withColumn("repaired", F.lit(False)).unionByName(repaired)
-
-    with cached(conversion_pairs(history).join(whole_table(), list(PAIR_KEY), "left_anti")) as missing:
+    known = streamed.select(*PAIR_KEY).union(repairs.read().select(*PAIR_KEY))
+    with cached(conversion_pairs(history).join(known, list(PAIR_KEY), "left_anti")) as missing:
         if missing.count():
             repairs.append(missing)
-    return whole_table()
+    repaired = repairs.read().drop("batch_id").join(streamed, list(PAIR_KEY), "left_anti")
+    return streamed.withColumn("repaired", F.lit(False)).unionByName(repaired.withColumn("repaired", F.lit(True)))
 
 
-def conversions_late_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds."""
-    job = HistoryRun(spark, data_dir, work_dir)
-    streamed = job.append_all(conversion_pairs(job.in_arrival_order()), "conversions/streamed")
+    job = StreamJob(spark, data_dir, setup)
+    streamed = job.append_all(conversion_pairs(job.in_arrival_order(slices=4)), "conversions/streamed")
     repairs = BatchTable(job.folder / "conversions/repaired", streamed.schema)
     table = repair_conversions(job.table("event_records"), streamed, repairs)
     return table.groupBy(*CONVERSION_KEY, "event_time").agg(
@@ -108,9 +106,9 @@ def abandoned_views(records: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_views_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def abandoned_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Emit each product view that no order followed within 30 seconds, as soon as that is certain."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     return job.append_all(abandoned_views(job.in_arrival_order(close=True)), "abandoned_views")
 
 
@@ -130,7 +128,7 @@ def hourly_conversion_rate(records: DataFrame) -> DataFrame:
     )
 
 
-def conversion_rate_hourly_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def conversion_rate_hourly_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the conversion rate per hour and device; an hour is added once all its views are decided."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     return job.append_all(hourly_conversion_rate(job.in_arrival_order(close=True)), "conversion_rate")

@@ -11,7 +11,7 @@ from tillflow.functions.json_text import MILLISECONDS, compact_object
 from tillflow.functions.payloads import as_text
 from tillflow.schemas import DEAD_LETTER_TOPIC, MESSAGE_SCHEMA, POISON
 from tillflow.sinks.topics import TopicSink
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run
 
 logger = logging.getLogger(__name__)
@@ -47,9 +47,9 @@ def start_dead_letters(records: DataFrame, sink: TopicSink, run: Run) -> Streami
     return run.each_batch(dead_letters(records), divert)
 
 
-def poison_dlq_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def poison_dlq_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Write a dead letter for every poison record, and return the letters both as text and decoded."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     job.finish(start_dead_letters(job.in_any_order(), job.sink(DEAD_LETTER_TOPIC), job.run()))
     fields = ("topic", "event_type", "customer_id", "event_time", "processing_time")
     letters = job.output(DEAD_LETTER_TOPIC, MESSAGE_SCHEMA).drop("topic")

@@ -11,7 +11,7 @@ from tillflow.events import HEADER_FIELDS, is_type, with_fields
 from tillflow.functions.times import utc_date
 from tillflow.schemas import ARRIVAL, EVENT_FIELDS, ORDER, PAYMENT, POISON, POSITION, SHIPMENT, VIEW
 from tillflow.sinks.tables import BatchTable
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run, stopping
 
 # The event types that need each id, and each number.
@@ -29,14 +29,13 @@ def archive_rows(records: DataFrame) -> DataFrame:
     return with_fields(records, *HEADER_FIELDS).drop("readable").withColumn("arrival_date", utc_date("broker_time"))
 
 
-def event_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def event_archive_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Archive the raw stream by arrival date, across one stop and restart, and list the archive with checksums."""
-    job = HistoryRun(spark, data_dir, work_dir)
-    replay = job.replay(slices=2)
-    rows = archive_rows(replay.stream())
-    for slices in (1, None):
+    job = StreamJob(spark, data_dir, setup)
+    rows = archive_rows(job.in_arrival_order())
+    for batches in (1, None):
         with stopping(job.run().to_table(rows, job.folder / "archive", partition_by=["arrival_date"])) as query:
-            replay.play([query], slices)
+            job.feed(query, batches=batches)
     return job.output("archive", rows.schema).select(
         *POSITION,
         "broker_time",
@@ -67,16 +66,15 @@ def validate(records: DataFrame) -> DataFrame:
     return judged.withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
 
 
-def validate_quarantine_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def validate_quarantine_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Split the raw stream into accepted and quarantined records, and list the quarantine with reasons.
 
     The two outputs are the folders ``verdict=accepted`` and ``verdict=quarantined``. One commit covers both, so
     no record is ever in both or in neither.
     """
-    job = HistoryRun(spark, data_dir, work_dir)
-    judged = validate(job.in_any_order())
-    job.finish(job.run().to_table(judged, job.folder / "validated", partition_by=["verdict"]))
-    quarantine = job.output("validated", judged.schema).where(F.col("verdict") == "quarantined")
+    job = StreamJob(spark, data_dir, setup)
+    judged = job.append_all(validate(job.in_any_order()), "validated", partition_by=["verdict"])
+    quarantine = judged.where(F.col("verdict") == "quarantined")
     return quarantine.select(*POSITION, "reason", "event_type", F.hex("record_value").alias("value_hex"))
 
 
@@ -104,9 +102,9 @@ def start_deduplication(records: DataFrame, output: BatchTable, run: Run) -> Str
     return run.each_batch(events.unionByName(firsts.select("first"), allowMissingColumns=True), keep_firsts, "update")
 
 
-def dedup_events_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedup_events_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Remove resends from the raw stream, however late they come, and list the records that were passed on."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     records = job.in_arrival_order()
     output = BatchTable(job.folder / "first_arrivals", identified_records(records).schema)
     job.finish(start_deduplication(records, output, job.run()))
@@ -141,7 +139,7 @@ def bad_record_windows(records: DataFrame, fewest_bad: int = 3, one_in: int = 5)
     )
 
 
-def bad_record_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def bad_record_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the share of poison and unreadable records per ten minutes in a table, and flag bursts."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     return job.upsert_all(bad_record_windows(job.in_arrival_order()), "bad_record_windows", ["window_start"])

@@ -9,9 +9,9 @@ from tillflow.operators.intervals import interval_join, with_followed
 from tillflow.operators.lookup import lookup
 from tillflow.schemas import ORDER, PAYMENT, PAYMENT_SECONDS, POSITION, SHIPMENT, SHIPMENT_SECONDS
 from tillflow.sources.topics import TopicSource
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.routing import route
-from tillflow.streaming.runtime import stopping
+from tillflow.streaming.runtime import AVAILABLE_NOW, stopping
 from tillflow.streaming.timely import timely_events
 
 _ROLES = {ORDER: "order", PAYMENT: "payment", SHIPMENT: "shipment"}
@@ -27,9 +27,9 @@ def enrich_orders(records: DataFrame, shoppers: DataFrame, products: DataFrame,
     return orders.select(*POSITION, *fields, "tier", "title", "category", "list_price", "store_name", "store_region")
 
 
-def enrich_orders_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def enrich_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Append each order to a table, enriched with customer, product and store details."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     enriched = enrich_orders(job.in_any_order(), job.table("shoppers"), job.table("products"), job.table("stores"))
     return job.append_all(enriched, "enriched_orders")
 
@@ -60,9 +60,9 @@ def order_payments(records: DataFrame) -> DataFrame:
     return _join_payments(orders, payments).select(*positions, *order, *payment)
 
 
-def order_payment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def order_payment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the order and payment streams on order id within 15 minutes."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     return job.append_all(order_payments(job.in_arrival_order()), "order_payments")
 
 
@@ -76,9 +76,9 @@ def payment_shipments(records: DataFrame) -> DataFrame:
     return _join_shipments(payments, shipments).select(*positions, *payment, *shipment)
 
 
-def payment_shipment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def payment_shipment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the payment and shipment streams on order id within 24 hours."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     return job.append_all(payment_shipments(job.in_arrival_order()), "payment_shipments")
 
 
@@ -100,16 +100,19 @@ def fulfilments(
     return chains.select(*ids, "amount", "currency", *times, "carrier", "store_region", "warehouse_region")
 
 
-def order_fulfilment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def order_fulfilment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Route raw events to three topics, and join these, in a second stage, into a table of fulfilled orders."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     topics = ("orders", "payments", "shipments")
-    replay, routed = job.replay(), job.sink("routed")
-    with stopping(job.run("router").to_topics(route(replay.stream(), topics), routed)) as router:
+    records, routed = job.in_arrival_order(), job.sink("routed")
+    with stopping(job.run("router").to_topics(route(records, topics), routed)) as router:
+        if job.run().trigger == AVAILABLE_NOW:
+            # The join would otherwise end on what was routed before this run.
+            router.awaitTermination()
         streams = (TopicSource(path=routed.path, topics=(topic,)).stream(spark) for topic in topics)
         chains = fulfilments(*streams, job.table("stores"), job.table("warehouses"))
         with stopping(job.run("join").to_table(chains, job.folder / "fulfilments")) as join:
-            replay.play([router, join])
+            job.feed(router, join)
     return job.output("fulfilments", chains.schema)
 
 
@@ -123,7 +126,7 @@ def unpaid_orders(records: DataFrame) -> DataFrame:
     return unpaid.select(*fields, time.alias("order_time"), plus_seconds(time, PAYMENT_SECONDS).alias("due_time"))
 
 
-def unpaid_orders_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def unpaid_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Raise an alert for each order that is not paid within 15 minutes, once no payment can still arrive."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     return job.append_all(unpaid_orders(job.in_arrival_order(close=True)), "unpaid_orders")

@@ -11,8 +11,8 @@ from tillflow.functions.payloads import as_text
 from tillflow.schemas import DEAD_LETTER_TOPIC, LONG, POISON, RECORD_SCHEMA, ROUTES, TEXT, UNROUTED_TOPIC, struct_of
 from tillflow.sinks.tables import VersionedTable
 from tillflow.sinks.topics import TopicSink
-from tillflow.streaming.history import HistoryRun
-from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
+from tillflow.streaming.runtime import BACK_TO_BACK, Run
 
 # When each route starts a batch while it runs continuously.
 ROUTE_TRIGGERS = {"orders": "5 seconds", "payments": BACK_TO_BACK, "shipments": BACK_TO_BACK, "views": BACK_TO_BACK}
@@ -37,13 +37,6 @@ def route_everything(records: DataFrame) -> DataFrame:
     return routed.select("event_type", *RECORD_SCHEMA.names)
 
 
-def start_route(
-    records: DataFrame, topic: str, sink: TopicSink, checkpoint: str, trigger: str | None = None
-) -> StreamingQuery:
-    """Start one route on its own. Without a trigger, it runs continuously at the pace in ``ROUTE_TRIGGERS``."""
-    return Run(checkpoint, trigger or ROUTE_TRIGGERS[topic]).to_topics(route(records, [topic]), sink)
-
-
 def start_counting_router(records: DataFrame, sink: TopicSink, counts: VersionedTable, run: Run) -> StreamingQuery:
     """Write every record to its destination, and keep the records per destination so far in ``counts``."""
 
@@ -55,8 +48,9 @@ def start_counting_router(records: DataFrame, sink: TopicSink, counts: Versioned
     return run.each_batch(route_everything(records), write)
 
 
-def _route_history(job: HistoryRun, topic: str) -> DataFrame:
-    job.finish(start_route(job.in_any_order(), topic, job.sink(topic), job.run().checkpoint, AVAILABLE_NOW))
+def _run_route(job: StreamJob, topic: str) -> DataFrame:
+    routed = route(job.in_any_order(), [topic])
+    job.finish(job.run(pace=ROUTE_TRIGGERS[topic]).to_topics(routed, job.sink(topic)))
     return job.output(topic, RECORD_SCHEMA).select(
         "topic",
         "partition_no",
@@ -66,36 +60,36 @@ def _route_history(job: HistoryRun, topic: str) -> DataFrame:
     )
 
 
-def route_orders_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every order event to the orders topic, and return what the topic then holds."""
-    return _route_history(HistoryRun(spark, data_dir, work_dir), "orders")
+    return _run_route(StreamJob(spark, data_dir, setup), "orders")
 
 
-def route_payments_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_payments_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every payment event to the payments topic, and return what the topic then holds."""
-    return _route_history(HistoryRun(spark, data_dir, work_dir), "payments")
+    return _run_route(StreamJob(spark, data_dir, setup), "payments")
 
 
-def route_shipments_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_shipments_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every shipment event to the shipments topic, and return what the topic then holds."""
-    return _route_history(HistoryRun(spark, data_dir, work_dir), "shipments")
+    return _run_route(StreamJob(spark, data_dir, setup), "shipments")
 
 
-def route_views_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every product view to the views topic, and return what the topic then holds."""
-    return _route_history(HistoryRun(spark, data_dir, work_dir), "views")
+    return _run_route(StreamJob(spark, data_dir, setup), "views")
 
 
-def _route_and_count(job: HistoryRun) -> tuple[DataFrame, DataFrame]:
+def _route_and_count(job: StreamJob) -> tuple[DataFrame, DataFrame]:
     records = job.in_any_order()
     counts = VersionedTable(job.folder / "counts", COUNTS_SCHEMA)
     job.finish(start_counting_router(records, job.sink("routed"), counts, job.run()))
     return job.output("routed", route_everything(records).schema), counts.current()
 
 
-def route_all_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_all_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Send every record to exactly one of six destinations, so that none vanishes, and list where each went."""
-    routed, _ = _route_and_count(HistoryRun(spark, data_dir, work_dir))
+    routed, _ = _route_and_count(StreamJob(spark, data_dir, setup))
     return routed.select(
         "partition_no",
         F.col("record_offset").alias("source_offset"),
@@ -105,7 +99,7 @@ def route_all_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def route_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_counts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Route every record and return the router's own running count per destination, to reconcile with the source."""
-    _, counts = _route_and_count(HistoryRun(spark, data_dir, work_dir))
+    _, counts = _route_and_count(StreamJob(spark, data_dir, setup))
     return counts

@@ -16,6 +16,9 @@ from tillflow.storage import Location, cached
 BACK_TO_BACK = "0 seconds"
 AVAILABLE_NOW = "available-now"
 
+# Counting the rows in the state costs a read before every write, so it is off unless a query asks for it.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +26,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    COUNT_STATE_ROWS: "false",
 }
 
 # On a local disk a plain rename is atomic and Hadoop keeps checksums itself, so the slower defaults add nothing.
@@ -90,3 +94,10 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         yield query
     finally:
         query.stop()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. The failure of any one is raised at once."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]

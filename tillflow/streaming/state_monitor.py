@@ -1,28 +1,35 @@
 """Watching the state of the live conversion join, to see that it stays bounded and what lateness costs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import LONG, TIME, struct_of
+from tillflow.storage import Location
 from tillflow.streaming.conversions import conversion_pairs
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog
+from tillflow.streaming.runtime import COUNT_STATE_ROWS
 
 STATE_SCHEMA = struct_of(
     batch_id=LONG,
     watermark=TIME,
     conversions=LONG,
-    added_rows=LONG,
-    released_rows=LONG,
-    held_rows=LONG,
-    late_rows=LONG,
+    added_entries=LONG,
+    released_entries=LONG,
+    late_entries=LONG,
+    held_entries=LONG,
     state_bytes=LONG,
 )
 
+# Reading the state of a batch back takes a pass over it, so this is done for the most recent batches only.
+INSPECTED_BATCHES = 10
+
 
 def state_figures(progress: Mapping) -> list[dict]:
     """The log row for one batch of a query over ``conversion_pairs``."""
@@ -33,23 +40,48 @@ def state_figures(progress: Mapping) -> list[dict]:
             "batch_id": progress["batchId"],
             "watermark": datetime.fromisoformat(progress["eventTime"]["watermark"]),
             "conversions": observed.get("conversions", 0),
-            "added_rows": join["numRowsUpdated"],
-            "released_rows": join["numRowsRemoved"],
-            "held_rows": join["numRowsTotal"],
-            "late_rows": join["numRowsDroppedByWatermark"],
+            "added_entries": join["numRowsUpdated"],
+            "released_entries": join["numRowsRemoved"],
+            "late_entries": join["numRowsDroppedByWatermark"],
+            "held_entries": join["numRowsTotal"],
             "state_bytes": join["memoryUsedBytes"],
         }
     ]
 
 
-def conversion_state_monitor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 5
-) -> DataFrame:
-    """Log per batch how many views and orders the conversion join holds, releases and drops as late."""
-    job = HistoryRun(spark, data_dir, work_dir)
-    pairs = conversion_pairs(job.in_arrival_order(slices=batches)).observe("conversions", F.count("*").alias("rows"))
+def held_records(checkpoint: Location, batch_ids: Sequence[int]) -> DataFrame:
+    """How many views and how many orders the join held after each of some batches, read from its checkpoint."""
+
+    def side(batch_id: int, join_side: str, role: str) -> DataFrame:
+        reader = checkpoint.spark.read.format("statestore").options(joinSide=join_side, batchId=batch_id)
+        entries = reader.load(checkpoint.path).select(f"value.{role}_partition", f"value.{role}_offset")
+        return entries.withColumns({"batch_id": F.lit(batch_id).cast("long"), "role": F.lit(role)})
+
+    roles = {"left": "view", "right": "order"}
+    sides = (side(batch_id, *one) for batch_id in batch_ids for one in roles.items())
+    counts = (F.count_if(F.col("role") == role).alias(f"held_{role}s") for role in roles.values())
+    return reduce(DataFrame.union, sides).distinct().groupBy("batch_id").agg(*counts)
+
+
+def conversion_state_monitor(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
+    """Log per batch how many views and orders the conversion join holds, releases and drops as late.
+
+    Spark reports entries: one per view, and one or two per order, which may reach into a second time slot.
+    ``held_views`` and ``held_orders`` count the records themselves, for the most recent batches.
+    """
+    job = StreamJob(spark, data_dir, setup)
+    pairs = conversion_pairs(job.in_arrival_order(slices=4)).observe("conversions", F.count("*").alias("rows"))
+    run = job.run()
     with closing(ProgressLog(job.folder / "state_log", STATE_SCHEMA)) as log:
-        query = job.run().to_table(pairs, job.folder / "conversions")
+        counting = replace(run, settings={**run.settings, COUNT_STATE_ROWS: "true"})
+        query = counting.to_table(pairs, job.folder / "conversions")
         log.watch(query, state_figures)
         job.finish(query)
-    return job.output("state_log", STATE_SCHEMA)
+
+    batches = job.output("state_log", STATE_SCHEMA)
+    recent = [row.batch_id for row in batches.orderBy(F.desc("batch_id")).take(INSPECTED_BATCHES)]
+    held = {name: F.when(F.col("batch_id").isin(recent), F.lit(0).cast(LONG)) for name in ("held_views", "held_orders")}
+    if recent:
+        batches = batches.join(held_records(Location(spark, run.checkpoint), recent), "batch_id", "left")
+        held = {name: F.coalesce(name, nothing) for name, nothing in held.items()}
+    return batches.withColumns(held)

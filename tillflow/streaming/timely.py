@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.events import is_type, with_fields
 from tillflow.functions.payloads import digest_of, may_spell
 from tillflow.functions.times import HOUR, MICROS, micros_between
+from tillflow.operators.copies import thin_copies
 from tillflow.schemas import HEARTBEAT_TOPIC, POSITION
 
 TIMELY_SECONDS = HOUR
@@ -41,6 +42,9 @@ def timely_events(records: DataFrame, event_types: Sequence[str], *names: str, o
             *names,
             is_heartbeat.alias("is_heartbeat"),
         )
+    )
+    events = (
+        (thin_copies(events, "digest") if once else events)
         .withWatermark("event_time", WATERMARK_DELAY)
         # Catalyst moves no filter below an observation, so heartbeats do reach the watermark.
         .observe("timely " + " ".join(event_types), F.count_if(~F.col("is_heartbeat")).alias("events"))

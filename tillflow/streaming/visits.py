@@ -15,7 +15,7 @@ from tillflow.operators.lookup import lookup
 from tillflow.schemas import FLAG, LONG, ORDER, TEXT, TIME, VIEW, struct_of
 from tillflow.sinks.tables import BatchTable
 from tillflow.storage import Location, cached
-from tillflow.streaming.history import HistoryRun
+from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run
 from tillflow.streaming.timely import TIMELY_SECONDS, timely_events
 
@@ -89,9 +89,9 @@ def start_visits(records: DataFrame, visits: VisitTable, run: Run) -> StreamingQ
     return run.each_batch(events.dropna(subset=["customer_id"]), visits.add)
 
 
-def browse_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def browse_sessions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Group each customer's views and orders, live, into visits separated by 30 idle minutes."""
-    job = HistoryRun(spark, data_dir, work_dir)
+    job = StreamJob(spark, data_dir, setup)
     visits = VisitTable(job.folder / "visits")
     job.finish(start_visits(job.in_arrival_order(), visits, job.run()))
     return visits.read()
