@@ -22,6 +22,7 @@ from tillflow.streaming.app import event_streaming_app, live_progress_log
 from tillflow.streaming.consumers import rate_limited_catchup_stream
 from tillflow.streaming.conversions import conversions_late_repair, conversions_stream
 from tillflow.streaming.dead_letters import poison_dlq_stream
+from tillflow.streaming.routing import rekey_events_stream
 from tillflow.streaming.state_monitor import conversion_state_monitor
 
 # These jobs estimate, or have columns that SQL cannot state. Each has a test of its own below.
@@ -38,6 +39,7 @@ OPEN_JOBS = (
     product_browse_rank,
     publish_outbox_events,
     rate_limited_catchup_stream,
+    rekey_events_stream,
     unique_viewers_approx,
 )
 
@@ -139,6 +141,17 @@ def test_published_records_parse_back_into_the_outbox_rows(outcome):
     assert all(len(used) == 1 for key, used in partitions.items() if key is not None)
 
 
+@outcomes_of(rekey_events_stream)
+def test_rekeying_puts_each_customer_into_one_partition(outcome):
+    facts = ["source_partition", "source_offset", "record_key", "value_bytes"]
+    expected = outcome.stated()
+    for row in expected:
+        row["record_key"] = None if row["key_customer"] is None else json.dumps(row["key_customer"])
+    assert tally(outcome.rows, facts) == tally(expected, facts)
+    keyed = [row for row in outcome.rows if row["record_key"]]
+    assert len(tally(keyed, ["record_key", "partition_no"])) == len(tally(keyed, ["record_key"]))
+
+
 @outcomes_of(rate_limited_catchup_stream)
 def test_catching_up_respects_the_cap_and_the_order_of_each_partition(outcome):
     outcome.assert_as_stated()

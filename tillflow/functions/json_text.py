@@ -24,7 +24,8 @@ def ascii_object(*members: Column | str) -> Column:
 
 def ascii_string(text: Column) -> Column:
     """A text as a JSON string, quotes included and escaped like ``ascii_object``. Null stays null."""
-    return F.when(text.isNotNull(), F.btrim(_ascii_json(F.array(text)), F.lit("[]")))
+    quoted, escaped = F.concat(F.lit('"'), text, F.lit('"')), F.btrim(_ascii_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r"^[\w-]*\z"), quoted).when(text.isNotNull(), escaped)
 
 
 def _ascii_json(value: Column) -> Column:

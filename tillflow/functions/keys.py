@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.json_text import ascii_string
 from tillflow.functions.payloads import as_text, members_of
 
 # A whole text that is one JSON string, and the start of a JSON object.
@@ -35,6 +36,18 @@ def key_customer(key: Column | str) -> Column:
     )
 
 
+def keyed_by(customer: Column, serial_number: Column, partitions: int) -> list[Column]:
+    """partition_no and record_key in the form of the raw topic: the customer id as a JSON string.
+
+    A customer's records share a partition. Those without a customer are spread by their serial number.
+    """
+    spread_by = F.coalesce(customer, serial_number.cast("string"))
+    return [
+        F.pmod(F.xxhash64(spread_by), F.lit(partitions)).alias("partition_no"),
+        ascii_string(customer).cast("binary").alias("record_key"),
+    ]
+
+
 def normal_id(text: Column | str) -> Column:
     """An id in upper case and without surrounding white space, for forgiving searches."""
     return F.upper(F.regexp_replace(text, r"(?U)^\s+|(?<!\s)\s++\z", ""))

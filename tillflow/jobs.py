@@ -22,6 +22,7 @@ from tillflow.plans.fulfilment import order_sequence_anomalies, shipping_time_re
 from tillflow.plans.lateness import ingest_delay_quantiles_approx, late_records, lateness_allowance_sweep
 from tillflow.plans.outbox import publish_outbox_events
 from tillflow.plans.progress_reports import latest_progress_snapshot, progress_run_summary
+from tillflow.plans.resends import event_id_conflicts, resend_horizon_sweep
 from tillflow.plans.sales import orders_price_as_of, payment_method_daily, payment_reconciliation, revenue_rollup
 from tillflow.plans.topics import (
     conversions_readback,
@@ -68,6 +69,7 @@ from tillflow.streaming.order_flow import (
     unpaid_orders_stream,
 )
 from tillflow.streaming.routing import (
+    rekey_events_stream,
     route_all_stream,
     route_counts_stream,
     route_orders_stream,
@@ -111,6 +113,7 @@ STREAMING_JOBS = (
     route_views_stream,
     route_all_stream,
     route_counts_stream,
+    rekey_events_stream,
     conversion_state_monitor,
     browse_sessions_stream,
 )
@@ -140,6 +143,8 @@ BATCH_JOBS = (
     late_records,
     lateness_allowance_sweep,
     ingest_delay_quantiles_approx,
+    resend_horizon_sweep,
+    event_id_conflicts,
     publish_outbox_events,
     latest_progress_snapshot,
     progress_run_summary,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.json_text import ascii_object, ascii_string
+from tillflow.functions.json_text import ascii_object
+from tillflow.functions.keys import keyed_by
 from tillflow.functions.times import iso_text
-from tillflow.schemas import BYTES, EVENTS_TOPIC, LONG, TEXT, struct_of
+from tillflow.schemas import BYTES, EVENTS_TOPIC, LONG, TEXT, TOPIC_PARTITIONS, struct_of
 from tillflow.sinks.tables import BatchTable
 from tillflow.sources.tables import read_table
 from tillflow.storage import work_folder
@@ -13,28 +14,22 @@ from tillflow.storage import work_folder
 SENT_SCHEMA = struct_of(outbox_no=LONG, partition_no=LONG, record_key=BYTES, record_value=BYTES, topic=TEXT)
 
 
-def encode_events(outbox: DataFrame, partitions: int = 3) -> DataFrame:
-    """One record per distinct outbox row: its non-null columns as a JSON object, keyed by the quoted customer id.
-
-    A customer's records share a partition. Those without a customer are spread evenly.
-    """
+def encode_events(outbox: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """One record per distinct outbox row: its non-null columns as a JSON object, keyed by its customer."""
     amount = F.col("amount")
     events = outbox.distinct().withColumns(
         {"event_time": iso_text("event_time"), "amount": F.when(F.abs(amount) < float("inf"), amount)}
     )
-    key = ascii_string(F.col("customer_id"))
-    spread_by = F.coalesce("customer_id", F.col("outbox_no").cast("string"))
     return events.select(
         "outbox_no",
-        F.pmod(F.xxhash64(spread_by), F.lit(partitions)).alias("partition_no"),
-        key.cast("binary").alias("record_key"),
+        *keyed_by(F.col("customer_id"), F.col("outbox_no"), partitions),
         ascii_object(*events.drop("outbox_no").columns).cast("binary").alias("record_value"),
         F.lit(EVENTS_TOPIC).alias("topic"),
     )
 
 
 def publish_outbox_events(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = 3
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
     """Write the outbox to the raw events topic as keyed JSON records, and return what the topic holds as text.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.events import HEADER_FIELDS, with_fields
+from tillflow.functions.json_text import ascii_string
 from tillflow.functions.keys import key_customer, key_form, normal_id, position_label
 from tillflow.functions.payloads import as_text
 from tillflow.functions.totals import count_sum
@@ -81,8 +82,8 @@ def key_encodings(records: DataFrame) -> DataFrame:
     """Per topic and key form: records, keys that contradict their payload, and keys spread over partitions."""
     customer = F.col("customer_id")
     # Nearly every key is the payload's id in quotes, and needs no parsing.
-    is_usual = F.col("record_key").cast("string") == F.concat(F.lit('"'), customer, F.lit('"'))
-    is_mismatch = ~(is_usual & customer.rlike(r"^[\w-]*\z")) & (key_customer("record_key") != customer)
+    is_unusual = F.col("record_key").cast("string") != ascii_string(customer)
+    is_mismatch = is_unusual & (key_customer("record_key") != customer)
     per_key = (
         with_fields(records, "customer_id")
         .groupBy("topic", "record_key")

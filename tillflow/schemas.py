@@ -15,9 +15,13 @@ EVENTS_TOPIC = "events"
 CONVERSIONS_TOPIC = "conversions"
 DEAD_LETTER_TOPIC = "events-dlq"
 UNROUTED_TOPIC = "unrouted"
+REKEYED_TOPIC = "events-by-customer"
 HEARTBEAT_TOPIC = "events-heartbeat"
 ROUTES = {"orders": ORDER, "payments": PAYMENT, "shipments": SHIPMENT, "views": VIEW}
 
+# The partitions of a topic that a job fills, unless it is told otherwise.
+TOPIC_PARTITIONS = 3
+
 # The outputs of the application, under the names that progress reports use.
 OUTPUTS = (*ROUTES, "conversions", "poisons")
 

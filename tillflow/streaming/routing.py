@@ -7,8 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.events import events_of, with_fields
+from tillflow.functions.keys import key_customer, keyed_by
 from tillflow.functions.payloads import as_text
-from tillflow.schemas import DEAD_LETTER_TOPIC, LONG, POISON, RECORD_SCHEMA, ROUTES, TEXT, UNROUTED_TOPIC, struct_of
+from tillflow.schemas import (
+    DEAD_LETTER_TOPIC,
+    LONG,
+    POISON,
+    RECORD_SCHEMA,
+    REKEYED_TOPIC,
+    ROUTES,
+    TEXT,
+    TOPIC_PARTITIONS,
+    UNROUTED_TOPIC,
+    struct_of,
+)
 from tillflow.sinks.tables import VersionedTable
 from tillflow.sinks.topics import TopicSink
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
@@ -103,3 +115,31 @@ def route_counts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKF
     """Route every record and return the router's own running count per destination, to reconcile with the source."""
     _, counts = _route_and_count(StreamJob(spark, data_dir, setup))
     return counts
+
+
+def rekey(records: DataFrame, topic: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """The records for ``topic``, all with one form of key. It names the payload's customer, or else the old key's."""
+    named = with_fields(records, "customer_id").select(
+        F.col("partition_no").alias("source_partition"),
+        F.col("record_offset").alias("source_offset"),
+        F.coalesce("customer_id", key_customer("record_key")).alias("customer"),
+        "record_value",
+    )
+    placement = keyed_by(F.col("customer"), F.col("source_offset"), partitions)
+    return named.select("source_partition", "source_offset", *placement, "record_value", F.lit(topic).alias("topic"))
+
+
+def rekey_events_stream(
+    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, partitions: int = TOPIC_PARTITIONS
+) -> DataFrame:
+    """Copy the raw stream with one form of key, so that each customer lies in one partition, and list the copy."""
+    job = StreamJob(spark, data_dir, setup)
+    records = rekey(job.in_any_order(), REKEYED_TOPIC, partitions)
+    job.finish(job.run().to_topics(records, job.sink(REKEYED_TOPIC)))
+    return job.output(REKEYED_TOPIC, records.schema).select(
+        "source_partition",
+        "source_offset",
+        "partition_no",
+        as_text("record_key").alias("record_key"),
+        F.octet_length("record_value").cast("long").alias("value_bytes"),
+    )
