@@ -83,7 +83,7 @@ def _payload(random: Random, event_type: str | None, time: datetime, **members)
         time.astimezone(timezone(timedelta(hours=5, minutes=30))).isoformat(),
         time.replace(tzinfo=None).isoformat(" "),
         time.date().isoformat(),
-        "2026-02-30T10:00:00Z",
+        random.choice(["2026-02-30T10:00:00Z", "0001-01-01", "1969-12-31T23:59:59.5Z"]),
         None,
     ]
     event_id = random.choice([*[f"E{random.randrange(10**6)}"] * 12, "shared", "", None])

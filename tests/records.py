@@ -65,6 +65,11 @@ def values_of(frame: DataFrame, *names: str) -> list:
     return [one[0] for one in tuples] if len(names) == 1 else tuples
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def _nulls_first(values: tuple) -> list[tuple]:
     return [(value is not None, value) for value in values]
 

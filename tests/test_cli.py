@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.records import event, values_of
-from tillflow import cli
+from tillflow import cli, storage
 from tillflow.jobs import JOBS
 from tillflow.schemas import ORDER, VIEW
 
@@ -19,6 +19,8 @@ FILES_EXAMPLE = str(ROOT / "conf/files.toml")
 @pytest.fixture(autouse=True)
 def environment(spark, topic, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda *name: spark)
+    # A command clears the scratch folders of its process, which here include those of other tests.
+    monkeypatch.setattr(storage, "_scratch_made", [])
     monkeypatch.setenv("EVENTS_DIR", topic.source.path)
     monkeypatch.setenv("STATE_DIR", str(tmp_path / "state"))
     topic.send(event(VIEW, 0), event(ORDER, 45))
@@ -52,6 +54,20 @@ def test_tail_prints_what_the_application_has_routed(tmp_path):
     assert ORDER in subprocess.check_output([sys.executable, "-m", "tillflow", *tail], cwd=ROOT, text=True, timeout=300)
 
 
+def test_offsets_shows_the_range_of_each_partition(topic, capsys):
+    cli.main(["offsets", "events", "--path", topic.source.path])
+    heading, partition = (line.split() for line in capsys.readouterr().out.splitlines())
+    assert (heading[2:4], partition) == (["oldest_offset", "next_offset"], ["events", "0", "0", "2", "2", "2"])
+
+
+def test_a_run_removes_its_own_scratch_folders_only(spark, topic):
+    other = Path(spark.conf.get("spark.checkpoint.dir"), "of another run")
+    other.mkdir()
+    own = storage.scratch_folder(spark)
+    cli.main(["run", "event_log_lines", "--data", topic.data_dir])
+    assert other.exists() and not own.exists()
+
+
 @pytest.mark.parametrize("option", [["--set", "colour=red"], ["--batches", "2"], ["--work-dir", "somewhere"]])
 def test_an_option_that_the_job_does_not_take_is_refused(topic, option):
     with pytest.raises(SystemExit, match="decode_events"):

@@ -17,8 +17,8 @@ from tillflow.streaming.consumers import views_tail_stream
 from tillflow.streaming.conversions import abandoned_views_stream, conversions_stream
 from tillflow.streaming.dashboards import customer_profiles, store_revenue_hourly_stream
 from tillflow.streaming.dead_letters import poison_dlq_stream
-from tillflow.streaming.intake import dedup_events_stream
-from tillflow.streaming.job import StreamJob
+from tillflow.streaming.intake import bad_record_alerts_stream, dedup_events_stream
+from tillflow.streaming.job import Setup, StreamJob
 from tillflow.streaming.order_flow import (
     order_fulfilment_stream,
     order_payments,
@@ -142,12 +142,26 @@ def test_dead_letters_are_counted_per_batch_and_written_only_if_there_are_any(af
     assert caplog.messages == ["batch 0 holds 0 poison records", "batch 1 holds 2 poison records"]
 
 
+def test_an_alert_is_raised_and_withdrawn_as_its_window_fills(after):
+    bad = [event(POISON, 0), event(POISON, 1), record(None, 2)]
+    assert values_of(after(bad_record_alerts_stream, *bad), "records", "alert") == [(3, True)]
+    good = [event(VIEW, 599.999999)] * 12
+    windows = after(bad_record_alerts_stream, event(VIEW, 600), *good)
+    assert values_of(windows, "window_start", "records", "alert") == [(at(0), 15, False), (at(600), 1, False)]
+
+
 def test_route_counts_run_on_across_restarts(after):
     after(route_counts_stream, event(VIEW, 0), event(POISON, 0))
     counts = after(route_counts_stream, event(VIEW, 0), event("order_created", 0), record(None))
     assert values_of(counts, "topic", "records") == [("events-dlq", 1), ("unrouted", 2), ("views", 2)]
 
 
+def test_a_job_resumes_only_on_the_kind_of_input_that_it_began_with(spark, topic, after):
+    after(route_counts_stream, event(VIEW, 0))
+    with pytest.raises(ValueError, match="began on a source and cannot resume on a replay"):
+        route_counts_stream(spark, topic.data_dir, Setup(topic.catch_up.work_dir, batches=2))
+
+
 def test_live_orders_are_routed_every_five_seconds_and_the_rest_at_once(spark, topic):
     job = StreamJob(spark, topic.data_dir, replace(topic.catch_up, trigger=None))
     triggers = {name: job.run(pace=pace).trigger for name, pace in ROUTE_TRIGGERS.items()}

@@ -1,11 +1,11 @@
 """Storage, tables and the database: whole batches, each once, whatever fails or is repeated."""
 
-import uuid
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.records import event, frame_of, rows_of, values_of
@@ -96,22 +96,41 @@ def test_kafka_gets_the_partition_only_of_records_that_have_one(spark):
     assert to_kafka_columns(records.drop("partition_no")).columns == ["topic", "key", "value"]
 
 
-def test_database_totals_count_each_batch_once_and_tell_similar_keys_apart(spark):
-    database = Database.in_process(spark, uuid.uuid4().hex)
-    categories = [None, "", "a", "a ", "A", "é'\"" * 20_000]
+def add_orders(folder, batch_id: int, categories: list, checkpoint: str = "first") -> TotalsTable:
+    """Connect anew, as after a restart, and add one order per category."""
+    database = Database.in_process(folder, durable=False)
+    totals = TotalsTable(folder.spark, database, "totals", DAILY_TOTALS_SCHEMA, DAILY_TOTALS_KEY)
+    totals.prepare(checkpoint)
+    increments = [(date(2026, 3, 8), category, None, 1, 2, Decimal("-0.25")) for category in categories]
+    totals.add(folder.spark.createDataFrame(increments, DAILY_TOTALS_SCHEMA), batch_id)
+    return totals
 
-    def add(batch_id: int, chosen: list) -> TotalsTable:
-        totals = TotalsTable(spark, database, "totals", DAILY_TOTALS_SCHEMA, DAILY_TOTALS_KEY)
-        totals.create_if_missing()
-        increments = [(date(2026, 3, 8), category, None, 1, 2, Decimal("-0.25")) for category in chosen]
-        totals.add(spark.createDataFrame(increments, DAILY_TOTALS_SCHEMA), batch_id)
-        return totals
 
-    add(0, categories[:3])
-    add(1, categories)
-    stored = {row["category"]: (row["order_count"], row["revenue"]) for row in rows_of(add(1, categories).read())}
+def test_database_totals_count_each_batch_once_and_tell_similar_keys_apart(folder):
+    categories = [None, "", "a", "a ", "A", "é'\"" * 20_000]
+    add_orders(folder, 0, categories[:3])
+    add_orders(folder, 1, categories)
+    stored = rows_of(add_orders(folder, 1, categories).read())
     twice, once = (2, Decimal("-0.50")), (1, Decimal("-0.25"))
-    assert stored == dict(zip(categories, [twice] * 3 + [once] * 3, strict=True))
+    expected = dict(zip(categories, [twice] * 3 + [once] * 3, strict=True))
+    assert {row["category"]: (row["order_count"], row["revenue"]) for row in stored} == expected
+
+
+def test_rows_that_a_retried_task_loads_again_count_once(folder, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*arguments, **options):
+        write(*arguments, **options)
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    assert values_of(add_orders(folder, 0, ["a", "b"]).read(), "category", "order_count") == [("a", 1), ("b", 1)]
+
+
+def test_database_totals_refuse_a_second_stream(folder):
+    add_orders(folder, 0, ["a"])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        add_orders(folder, 0, ["a"], checkpoint="second")
 
 
 def test_database_names_must_be_plain(spark):
@@ -119,6 +138,6 @@ def test_database_names_must_be_plain(spark):
         TotalsTable(spark, Database("jdbc:derby:memory:unused"), 'a"b', SCHEMA, ["key"])
 
 
-def test_an_in_process_database_is_refused_on_a_cluster(spark, on_a_cluster):
+def test_an_in_process_database_is_refused_on_a_cluster(folder, on_a_cluster):
     with pytest.raises(ValueError, match="JDBC URL"):
-        Database.in_process(spark, "unused")
+        Database.in_process(folder, durable=False)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.records import rows_of
+from tests.records import plan_of, rows_of
 from tillflow.schemas import TABLE_SCHEMAS
 from tillflow.sql_specs import spec_sql
 from tillflow.streaming.job import Setup
@@ -50,6 +50,7 @@ class Outcome:
     shop: str
     data_dir: Path
     columns: list[str]
+    plan: str
     rows: list[dict]
 
     def stated(self, job: Callable | None = None) -> list[dict]:
@@ -79,9 +80,9 @@ class Trial:
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
             if "setup" in inspect.signature(self.job).parameters:
                 self.job(spark, str(data_dir), Setup(str(work_dir), batches=4, stop_after=2))
-                arguments = {"setup": Setup(str(work_dir), batches=4)}
+                arguments = {"setup": Setup(str(work_dir))}
         result = self.job(spark, str(data_dir), **arguments)
-        return Outcome(self.job, self.shop, data_dir, result.columns, rows_of(result))
+        return Outcome(self.job, self.shop, data_dir, result.columns, plan_of(result), rows_of(result))
 
 
 def outcomes_of(*jobs: Callable, shops: Sequence[str] = SHOPS):

@@ -1,4 +1,4 @@
-"""The command line: run the streaming application, run one job, or watch a topic."""
+"""The command line: run the streaming application, run one job, or look into a topic."""
 
 import argparse
 import inspect
@@ -10,13 +10,13 @@ from datetime import UTC, datetime
 
 from tillflow.functions.payloads import as_text
 from tillflow.jobs import JOBS
+from tillflow.plans.topics import partition_offsets
 from tillflow.session import get_session
 from tillflow.sinks.topics import TopicSink
 from tillflow.sources.topics import START_POLICIES, TopicSource
 from tillflow.storage import clear_scratch, scratch_folder
 from tillflow.streaming.app import run_application
 from tillflow.streaming.config import load_config, load_source
-from tillflow.streaming.consumers import start_consumer
 from tillflow.streaming.job import Setup
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, stopping
 
@@ -25,7 +25,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except KeyboardInterrupt:
+        raise SystemExit("stopped") from None
+    finally:
+        clear_scratch()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,12 +58,18 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--trigger", help="the pace when live, such as '10 seconds' or available-now")
     run.set_defaults(command=_run_job)
 
-    tail = commands.add_parser("tail", help="print the records of a topic as they come")
-    tail.add_argument("topic")
-    place = tail.add_mutually_exclusive_group(required=True)
+    topic = argparse.ArgumentParser(add_help=False)
+    topic.add_argument("topic")
+    place = topic.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--path", help="a folder that a file sink writes to")
+
+    offsets = commands.add_parser("offsets", parents=[topic], help="show the offset range of each partition of a topic")
+    offsets.set_defaults(command=_show_offsets, start="earliest")
+
+    tail = commands.add_parser("tail", parents=[topic], help="print the records of a topic as they come")
     tail.add_argument("--start", choices=START_POLICIES, default="earliest")
+    tail.add_argument("--rows", type=int, default=100, help="the most records to print of each batch")
     tail.add_argument("--available-now", action="store_true", help="print what is there, then stop")
     tail.set_defaults(command=_tail_topic)
     return parser
@@ -80,14 +91,11 @@ def _list_jobs(options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     parameters = job_parameters(job, options.set) | _work_place(job, options)
-    try:
-        result = job(get_session(f"tillflow {options.job}"), options.data, **parameters)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=60)
-    finally:
-        clear_scratch()
+    result = job(get_session(f"tillflow {options.job}"), options.data, **parameters)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
 
 
 def _work_place(job: Callable, options: argparse.Namespace) -> dict:
@@ -103,21 +111,29 @@ def _work_place(job: Callable, options: argparse.Namespace) -> dict:
     return {"work_dir": options.work_dir} if options.work_dir else {}
 
 
-def _tail_topic(options: argparse.Namespace) -> None:
+def _topic_source(options: argparse.Namespace) -> TopicSource:
     if options.brokers:
         brokers = {"kafka.bootstrap.servers": options.brokers}
-        source = TopicSource("kafka", topics=(options.topic,), start=options.start, options=brokers)
-    else:
-        source = TopicSource(path=options.path, start=options.start)
+        return TopicSource("kafka", topics=(options.topic,), start=options.start, options=brokers)
+    return TopicSource(path=options.path, topics=(options.topic,), start=options.start)
+
+
+def _show_offsets(options: argparse.Namespace) -> None:
+    records = _topic_source(options).read(get_session(f"tillflow offsets {options.topic}"))
+    report = partition_offsets(records).orderBy("partition_no")
+    print(*report.columns, sep="\t")
+    for partition in report.toLocalIterator():
+        print(*partition, sep="\t")
+
+
+def _tail_topic(options: argparse.Namespace) -> None:
     spark = get_session(f"tillflow tail {options.topic}")
-    records = source.stream(spark).withColumns({name: as_text(name) for name in ("record_key", "record_value")})
-    console = TopicSink("console", options={"truncate": "false"})
+    as_texts = {name: as_text(name) for name in ("record_key", "record_value")}
+    records = _topic_source(options).stream(spark).withColumns(as_texts)
+    console = TopicSink("console", options={"truncate": "false", "numRows": str(options.rows)})
     run = Run(scratch_folder(spark).path, AVAILABLE_NOW if options.available_now else BACK_TO_BACK)
-    try:
-        with stopping(start_consumer(records, options.topic, console, run)) as query:
-            query.awaitTermination()
-    finally:
-        clear_scratch()
+    with stopping(run.to_topics(records, console)) as query:
+        query.awaitTermination()
 
 
 def _optional_parameters(job: Callable) -> dict[str, type]:

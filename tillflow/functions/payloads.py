@@ -1,5 +1,9 @@
 """Reading typed fields out of JSON payloads, without ever failing on a bad one."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,16 +48,13 @@ def _parse_number(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(spelling), text.try_cast(data_type))
 
 
-def may_spell(payload: Column, words: list[str]) -> Column:
+def may_spell(payload: Column, words: Iterable[str]) -> Column:
     """A cheap test that is false only if no JSON string in the payload can equal one of the words.
 
     A word of letters and underscores appears either as it is or with a ``\\u`` escape in it.
     """
     text = payload.cast("string")
-    found = text.contains("\\u")
-    for word in words:
-        found = text.contains(word) | found
-    return found
+    return reduce(or_, (text.contains(piece) for piece in (*words, "\\u")))
 
 
 def digest_of(payload: Column | str) -> Column:

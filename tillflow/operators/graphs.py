@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.lookup import lookup
+from tillflow.session import shuffle_partitions
 from tillflow.storage import cached, materialize
 
 EDGES_PER_SHARD = 100_000
@@ -31,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
     components = renamings.pop()
     for renaming in reversed(renamings):
-        components = materialize(_rename(renaming, "component", components))
-    return components
+        components = _rename(renaming, "component", components)
+    return materialize(components)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -73,7 +74,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         "target",
         (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
-    with cached(links.repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
+    # Adaptive execution does not merge the partitions of a cached table, so they are sized here.
+    partitions = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // EDGES_PER_SHARD)
+    with cached(links.repartition(partitions, "node", "shard").sortWithinPartitions("node", "shard")) as links:
         state = _walk(nodes.withColumn("mass", F.lit(1.0)), links, STEPS_PER_CHECK - 1)
         state = materialize(state.withColumn("unit", F.col("mass")).withColumn("previous", F.lit(0.0)))
         while True:
@@ -94,11 +97,10 @@ def _walk(state: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     """``state`` with its mass after that many steps; its other columns stay."""
     restart = state.withColumn("mass", F.lit(1.0))
     kept = [F.max(name).alias(name) for name in state.columns if name not in ("node", "mass")]
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    sent = [F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")]
     for _ in range(steps):
-        senders = state.select("node", "mass", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-        inflow = links.join(senders.hint("merge"), ["node", "shard"]).select(
-            F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
-        )
+        inflow = links.join(state.select("node", "mass", each_shard).hint("merge"), ["node", "shard"]).select(*sent)
         arrivals = restart.unionByName(inflow, allowMissingColumns=True)
         state = arrivals.groupBy("node").agg(F.sum("mass").alias("mass"), *kept)
     return state

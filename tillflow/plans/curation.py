@@ -67,10 +67,11 @@ class DailySummary:
         load_no = self._events.append(events.withColumns(derived))
 
         # One value per calendar day, however large the load is.
-        dates = [row.event_date for row in self._events.read_batch(load_no).select("event_date").distinct().collect()]
+        day = F.unix_date("event_date")
+        touched_days = [row[0] for row in self._events.read_batch(load_no).select(day).distinct().collect()]
         restated = (
             self._events.read()
-            .where(F.col("event_date").isin(dates))
+            .where(day.isin(touched_days))
             .groupBy(*SUMMARY_KEY, "customer_id", "digest")
             .agg(F.min("arrival_date").alias("arrival_date"))
             .groupBy(*SUMMARY_KEY)

@@ -8,8 +8,8 @@ from tillflow.functions.json_text import indented
 from tillflow.functions.keys import position_label
 from tillflow.functions.payloads import as_text
 from tillflow.operators.lookup import lookup
-from tillflow.schemas import DEAD_LETTER_TOPIC, POSITION
-from tillflow.sinks.tables import publish
+from tillflow.schemas import DEAD_LETTER_TOPIC, POSITION, RECORD_SCHEMA
+from tillflow.sinks.tables import BatchTable
 from tillflow.sources.tables import read_table
 from tillflow.storage import Location, materialize, work_folder
 from tillflow.streaming.dead_letters import dead_letters
@@ -39,13 +39,16 @@ def dlq_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_sources(letters: DataFrame, records: DataFrame, replay_output: Location) -> DataFrame:
-    """Publish the raw records that the letters point to, unchanged, and give the outcome for each position.
+    """Add to ``replay_output`` the raw records that the letters point to, each once, and give each position's outcome.
 
     The outcome is FOUND, EXPIRED if the partition no longer reaches back that far, or MISSING.
     """
     pointers = with_fields(letters, "partition", "offset").select("partition", "offset").toDF(*POSITION).dropna()
     pointers = materialize(pointers.groupBy(*POSITION).agg(F.count("*").alias("letters")))
-    recovered = publish(records.join(pointers, list(POSITION), "left_semi"), replay_output)
+    output = BatchTable(replay_output, RECORD_SCHEMA)
+    new_pointers = pointers.join(output.read(), list(POSITION), "left_anti")
+    output.append(records.join(new_pointers, list(POSITION), "left_semi"))
+    recovered = output.read()
 
     oldest = materialize(records.groupBy("partition_no").agg(F.min("record_offset").alias("oldest_offset")))
     traced = lookup(pointers, oldest, ["partition_no"]).join(with_fields(recovered, "event_id"), list(POSITION), "left")

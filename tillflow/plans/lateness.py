@@ -17,6 +17,8 @@ from tillflow.streaming.conversions import LATENESS_SECONDS
 
 ALLOWANCES = (5, 30, 300, 3600, 86400)
 QUANTILES = {"p50_delay": 0.5, "p95_delay": 0.95, "p99_delay": 0.99}
+# With a KLL sketch of this size, a quantile's rank is typically off by less than 0.05% of the group.
+SKETCH_SIZE = 8192
 
 
 def with_frontier(records: DataFrame, *names: str) -> DataFrame:
@@ -77,10 +79,12 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_delays(records: DataFrame) -> DataFrame:
-    """Microseconds from event to arrival per day and type. A quantile's rank is off by 0.05% of the group at most."""
+    """Microseconds from event to arrival per day and type. Each estimated quantile is a delay that did occur."""
     events = with_fields(records, "event_type", "event_time").dropna(subset=["event_time"])
     delay = micros_between("event_time", "broker_time")
-    quantiles = F.percentile_approx(delay, list(QUANTILES.values()), 2000)
+    # Unlike percentile_approx, this sketch keeps whole numbers, so it does not round the delay of a wrong clock.
+    sketch = F.kll_sketch_agg_bigint(delay, SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     return events.groupBy(utc_date("broker_time").alias("arrival_date"), "event_type").agg(
         F.count("*").alias("records"),
         F.min(delay).alias("min_delay"),

@@ -37,9 +37,7 @@ def publish_outbox_events(
     """
     outbox = read_table(spark, data_dir, "outbox_events")
     topic = BatchTable(work_folder(spark, work_dir) / EVENTS_TOPIC, SENT_SCHEMA)
-    if topic.batch_ids():
-        outbox = outbox.join(topic.read(), "outbox_no", "left_anti")
-    topic.append(encode_events(outbox, partitions))
+    topic.append(encode_events(outbox.join(topic.read(), "outbox_no", "left_anti"), partitions))
     return topic.read().select(
         "outbox_no", "topic", "partition_no", F.col("record_key").cast("string"), F.col("record_value").cast("string")
     )

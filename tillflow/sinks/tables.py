@@ -42,7 +42,8 @@ class BatchTable:
         schema = T.StructType([*self.schema, T.StructField("batch_id", T.LongType())])
         paths = [self._batch_folder(one).path for one in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not paths:
-            return spark.range(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
+            # The limit tells Catalyst that the table is empty, so joins and unions with it are planned away.
+            return spark.range(0).limit(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.payloads import may_spell
 from tillflow.functions.times import DAY, MICROS
-from tillflow.schemas import HEARTBEAT_TOPIC
+from tillflow.schemas import HEARTBEAT_TOPIC, TIME
 from tillflow.sources.topics import TopicSource
 from tillflow.storage import Location
 
@@ -26,20 +26,35 @@ class Replay:
     A file stream knows nothing about the order of the rows in its files, and a watermark drops rows that come
     out of order. So the table is copied once, without a shuffle, into slices of about equal size along
     ``order_by``. There are at least ``slices`` of them if the values allow it, and more for a large table, which
-    bounds the size of a batch. A replay that finds its folder filled goes on where the last one stopped.
+    bounds the size of a batch. A replay that finds its folder filled goes on where the last one stopped; rows
+    added to the table since then are not part of it.
+
+    With ``event_types``, records that cannot be of those types are left out of the copy.
 
     With ``close``, the records are followed by heartbeats from well after the last arrival. They move the
     watermark past every event, so that jobs give their verdict on the newest events too.
     """
 
     def __init__(
-        self, table: DataFrame, folder: Location, slices: int, order_by: str = "broker_time", close: bool = False
+        self,
+        table: DataFrame,
+        folder: Location,
+        slices: int,
+        order_by: str = "broker_time",
+        event_types: Sequence[str] = (),
+        close: bool = False,
     ):
         self._spark = table.sparkSession
         self._schema = table.schema
         self._waiting = folder / "waiting"
         self._delivered = (folder / "delivered").make_folder()
-        self._waiting.create_once(lambda path: _write_slices(table, path, order_by, slices, close))
+
+        def write_slices(path: str) -> None:
+            slicing = _Slicing(table, order_by, slices)
+            needed = table.where(may_spell(F.col("record_value"), event_types)) if event_types else table
+            slicing.write(needed, path, close)
+
+        self._waiting.create_once(write_slices)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far, and those to come."""
@@ -73,28 +88,37 @@ def _catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def _write_slices(table: DataFrame, path: str, order_by: str, fewest: int, close: bool) -> None:
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    place = F.unix_micros(order_by) if table.schema[order_by].dataType == T.TimestampType() else F.col(order_by)
-    rows = table.count()
-    slices = max(fewest, math.ceil(rows / (SLICE_ROWS_PER_CORE * cores)))
-    shares = [(number + 1) / slices for number in range(slices)]
-    ends, last = table.agg(F.percentile_approx(place, shares, max(100, 10 * slices)), F.max(place)).first()
-    # Keeping every cut below the last value leaves the last slice something, however many rows tie there.
-    cuts = sorted({min(end, last - 1) for end in (ends or [])[:-1]})
-
-    sliced = table.withColumn("slice", _slice_number(place, cuts))
-    if close and rows:
-        # A watermark takes effect one batch after the row that moved it, hence two heartbeats.
-        heartbeats = spark.range(len(cuts), len(cuts) + 2, numPartitions=1).select(
+class _Slicing:
+    """Where to cut a table along one column. Finding that out reads no other column."""
+
+    def __init__(self, table: DataFrame, order_by: str, fewest: int):
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        rows = table.count()
+        slices = max(fewest, math.ceil(rows / (SLICE_ROWS_PER_CORE * cores)))
+        self._file_rows = max(SMALLEST_FILE_ROWS, math.ceil(rows / (slices * cores)))
+        self._place = F.unix_micros(order_by) if table.schema[order_by].dataType == TIME else F.col(order_by)
+
+        shares = [(number + 1) / slices for number in range(slices)]
+        quantiles = F.percentile_approx(self._place, shares, max(100, 10 * slices))
+        ends, self._last = table.agg(quantiles, F.max(self._place)).first()
+        # Keeping every cut below the last value leaves the last slice something, however many rows tie there.
+        self._cuts = sorted({min(end, self._last - 1) for end in (ends or [])[:-1]})
+
+    def write(self, rows: DataFrame, path: str, close: bool) -> None:
+        sliced = rows.withColumn("slice", _slice_number(self._place, self._cuts))
+        if close and self._last is not None:
+            sliced = sliced.unionByName(self._heartbeats(rows.sparkSession), allowMissingColumns=True)
+        # Payloads hardly ever repeat, so Parquet need not try a dictionary for them.
+        options = {"maxRecordsPerFile": self._file_rows, "parquet.enable.dictionary#record_value": "false"}
+        sliced.write.partitionBy("slice").options(**options).parquet(path)
+
+    def _heartbeats(self, spark: SparkSession) -> DataFrame:
+        """One in the last slice and one after it: a watermark takes effect a batch after the row that moved it."""
+        return spark.range(len(self._cuts), len(self._cuts) + 2, numPartitions=1).select(
             F.col("id").alias("slice"),
             F.lit(HEARTBEAT_TOPIC).alias("topic"),
-            F.timestamp_micros(F.lit(last + CLOSING_SECONDS * MICROS)).alias("broker_time"),
+            F.timestamp_micros(F.lit(self._last + CLOSING_SECONDS * MICROS)).alias("broker_time"),
         )
-        sliced = sliced.unionByName(heartbeats, allowMissingColumns=True)
-    file_rows = max(SMALLEST_FILE_ROWS, math.ceil(rows / (slices * cores)))
-    sliced.write.partitionBy("slice").option("maxRecordsPerFile", file_rows).parquet(path)
 
 
 def _slice_number(place: Column, cuts: list[int], first: int = 0) -> Column:

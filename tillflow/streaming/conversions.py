@@ -59,7 +59,8 @@ def start_conversions(records: DataFrame, sink: TopicSink, run: Run, **join_opti
 def conversions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Detect conversions live, and return the key and value of each message that was published."""
     job = StreamJob(spark, data_dir, setup)
-    job.finish(start_conversions(job.in_arrival_order(), job.sink(CONVERSIONS_TOPIC), job.run()))
+    records = job.in_arrival_order(event_types=[VIEW, ORDER])
+    job.finish(start_conversions(records, job.sink(CONVERSIONS_TOPIC), job.run()))
     messages = job.output(CONVERSIONS_TOPIC, MESSAGE_SCHEMA)
     return messages.select(F.col("record_key").cast("string"), F.col("record_value").cast("string"))
 
@@ -81,7 +82,8 @@ def repair_conversions(history: DataFrame, streamed: DataFrame, repairs: BatchTa
 def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds."""
     job = StreamJob(spark, data_dir, setup)
-    streamed = job.append_all(conversion_pairs(job.in_arrival_order(slices=4)), "conversions/streamed")
+    records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
+    streamed = job.append_all(conversion_pairs(records), "conversions/streamed")
     repairs = BatchTable(job.folder / "conversions/repaired", streamed.schema)
     table = repair_conversions(job.table("event_records"), streamed, repairs)
     return table.groupBy(*CONVERSION_KEY, "event_time").agg(
@@ -109,7 +111,8 @@ def abandoned_views(records: DataFrame) -> DataFrame:
 def abandoned_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Emit each product view that no order followed within 30 seconds, as soon as that is certain."""
     job = StreamJob(spark, data_dir, setup)
-    return job.append_all(abandoned_views(job.in_arrival_order(close=True)), "abandoned_views")
+    records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
+    return job.append_all(abandoned_views(records), "abandoned_views")
 
 
 def hourly_conversion_rate(records: DataFrame) -> DataFrame:
@@ -131,4 +134,5 @@ def hourly_conversion_rate(records: DataFrame) -> DataFrame:
 def conversion_rate_hourly_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the conversion rate per hour and device; an hour is added once all its views are decided."""
     job = StreamJob(spark, data_dir, setup)
-    return job.append_all(hourly_conversion_rate(job.in_arrival_order(close=True)), "conversion_rate")
+    records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
+    return job.append_all(hourly_conversion_rate(records), "conversion_rate")

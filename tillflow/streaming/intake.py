@@ -114,13 +114,11 @@ def dedup_events_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKF
 def bad_record_windows(records: DataFrame, fewest_bad: int = 3, one_in: int = 5) -> DataFrame:
     """Poison and unreadable records per ten minutes of arrival time.
 
-    ``alert`` is set if they number at least ``fewest_bad`` and more than one in ``one_in`` of the records.
+    ``alert`` is set if they number at least ``fewest_bad`` and more than one in ``one_in`` of the records. On a
+    stream, old windows are released if ``records`` has a watermark on broker_time.
     """
     windows = (
         with_fields(records, "event_type")
-        .select("broker_time", "readable", "event_type")
-        # The partitions of a live topic are not read in step, so a window stays open for stragglers.
-        .withWatermark("broker_time", "1 day")
         .groupBy(F.window("broker_time", "10 minutes"))
         .agg(
             F.count("*").alias("records"),
@@ -142,4 +140,9 @@ def bad_record_windows(records: DataFrame, fewest_bad: int = 3, one_in: int = 5)
 def bad_record_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the share of poison and unreadable records per ten minutes in a table, and flag bursts."""
     job = StreamJob(spark, data_dir, setup)
-    return job.upsert_all(bad_record_windows(job.in_arrival_order()), "bad_record_windows", ["window_start"])
+    records = job.in_any_order()
+    if setup.source:
+        # The partitions of a live topic are not read in step, so a window stays open for stragglers. A backfill
+        # keeps all its windows, 144 per day, and so can take the files of the table in any order.
+        records = records.withWatermark("broker_time", "7 days")
+    return job.upsert_all(bad_record_windows(records), "bad_record_windows", ["window_start"])

@@ -15,7 +15,7 @@ from tillflow.sinks.topics import TopicSink
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_table, stream_table, table_location
 from tillflow.sources.topics import TopicSource
-from tillflow.storage import work_folder
+from tillflow.storage import Location, work_folder
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, await_all, stopping
 
 # How much of a stored table justifies one more partition of state.
@@ -64,6 +64,7 @@ class StreamJob:
         self.folder = work_folder(spark, setup.work_dir)
         self._data_dir = data_dir
         self._setup = setup
+        self._inputs = self.folder / "input"
         self._replay: Replay | None = None
         self._batches_left = setup.stop_after
         self._settings: dict[str, str] = {}
@@ -73,21 +74,25 @@ class StreamJob:
 
     def in_any_order(self, name: str = "event_records") -> DataFrame:
         """The input of a job whose result does not depend on order. A stored table is read in place."""
-        if self._setup.source or self._setup.batches or self._setup.stop_after:
+        if self._setup.source or self._setup.batches or self._setup.stop_after or "replay" in self._inputs.names():
             return self.in_arrival_order(name)
+        self._claim_input("table")
         self._fit_state_to(name)
         return stream_table(self.spark, self._data_dir, name)
 
     def in_arrival_order(self, name: str = "event_records", **options) -> DataFrame:
         """The input of a job with a watermark. A stored table is replayed, with the ``options`` of ``Replay``."""
-        return self._setup.source.stream(self.spark) if self._setup.source else self.replay(name, **options).stream()
+        if self._setup.source is None:
+            return self.replay(name, **options).stream()
+        self._claim_input("source")
+        return self._setup.source.stream(self.spark)
 
     def replay(self, name: str = "event_records", slices: int = 2, **options) -> Replay:
         """Make a replay of the stored table the job's input."""
         if self._setup.source:
             raise ValueError(f"this job reads the stored table {name} and cannot follow a source")
         rows = self.table(name).select(*TABLE_SCHEMAS[name].names)
-        self._replay = Replay(rows, self.folder / "input", self._setup.batches or slices, **options)
+        self._replay = Replay(rows, self._claim_input("replay"), self._setup.batches or slices, **options)
         self._fit_state_to(name)
         # The next slice follows at once and releases old state, so batches that only do that would be wasted.
         self._settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
@@ -134,6 +139,12 @@ class StreamJob:
         self.finish(self.run().each_batch(rows, table.upsert, "update"))
         return table.read()
 
+    def _claim_input(self, kind: str) -> Location:
+        """The folder that ties the job to one kind of input. Positions in one kind mean nothing in another."""
+        if others := set(self._inputs.names()) - {kind}:
+            raise ValueError(f"the job in {self.folder.path} began on a {others.pop()} and cannot resume on a {kind}")
+        return (self._inputs / kind).make_folder()
+
     def _fit_state_to(self, name: str) -> None:
         """Adaptive execution cannot merge partitions of state, so a small table gets no more than it can fill."""
         needed = math.ceil(table_location(self.spark, self._data_dir, name).size() / TABLE_BYTES_PER_PARTITION)

@@ -63,7 +63,8 @@ def order_payments(records: DataFrame) -> DataFrame:
 def order_payment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the order and payment streams on order id within 15 minutes."""
     job = StreamJob(spark, data_dir, setup)
-    return job.append_all(order_payments(job.in_arrival_order()), "order_payments")
+    records = job.in_arrival_order(event_types=[ORDER, PAYMENT])
+    return job.append_all(order_payments(records), "order_payments")
 
 
 def payment_shipments(records: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def payment_shipments(records: DataFrame) -> DataFrame:
 def payment_shipment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the payment and shipment streams on order id within 24 hours."""
     job = StreamJob(spark, data_dir, setup)
-    return job.append_all(payment_shipments(job.in_arrival_order()), "payment_shipments")
+    records = job.in_arrival_order(event_types=[PAYMENT, SHIPMENT])
+    return job.append_all(payment_shipments(records), "payment_shipments")
 
 
 def fulfilments(
@@ -104,7 +106,7 @@ def order_fulfilment_stream(spark: SparkSession, data_dir: str, setup: Setup = B
     """Route raw events to three topics, and join these, in a second stage, into a table of fulfilled orders."""
     job = StreamJob(spark, data_dir, setup)
     topics = ("orders", "payments", "shipments")
-    records, routed = job.in_arrival_order(), job.sink("routed")
+    records, routed = job.in_arrival_order(event_types=list(_ROLES)), job.sink("routed")
     with stopping(job.run("router").to_topics(route(records, topics), routed)) as router:
         if job.run().trigger == AVAILABLE_NOW:
             # The join would otherwise end on what was routed before this run.
@@ -129,4 +131,5 @@ def unpaid_orders(records: DataFrame) -> DataFrame:
 def unpaid_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Raise an alert for each order that is not paid within 15 minutes, once no payment can still arrive."""
     job = StreamJob(spark, data_dir, setup)
-    return job.append_all(unpaid_orders(job.in_arrival_order(close=True)), "unpaid_orders")
+    records = job.in_arrival_order(event_types=[ORDER, PAYMENT], close=True)
+    return job.append_all(unpaid_orders(records), "unpaid_orders")

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import LONG, TIME, struct_of
+from tillflow.schemas import LONG, ORDER, TIME, VIEW, struct_of
 from tillflow.storage import Location
 from tillflow.streaming.conversions import conversion_pairs
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog
-from tillflow.streaming.runtime import COUNT_STATE_ROWS
+from tillflow.streaming.runtime import COUNT_STATE_ROWS, stopping
 
 STATE_SCHEMA = struct_of(
     batch_id=LONG,
@@ -29,6 +29,7 @@ STATE_SCHEMA = struct_of(
 
 # Reading the state of a batch back takes a pass over it, so this is done for the most recent batches only.
 INSPECTED_BATCHES = 10
+FLUSH_SECONDS = 5
 
 
 def state_figures(progress: Mapping) -> list[dict]:
@@ -70,13 +71,18 @@ def conversion_state_monitor(spark: SparkSession, data_dir: str, setup: Setup =
     ``held_views`` and ``held_orders`` count the records themselves, for the most recent batches.
     """
     job = StreamJob(spark, data_dir, setup)
-    pairs = conversion_pairs(job.in_arrival_order(slices=4)).observe("conversions", F.count("*").alias("rows"))
+    records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
+    pairs = conversion_pairs(records).observe("conversions", F.count("*").alias("rows"))
     run = job.run()
     with closing(ProgressLog(job.folder / "state_log", STATE_SCHEMA)) as log:
         counting = replace(run, settings={**run.settings, COUNT_STATE_ROWS: "true"})
         query = counting.to_table(pairs, job.folder / "conversions")
         log.watch(query, state_figures)
-        job.finish(query)
+        with stopping(query):
+            # A live run may never end, so its log is written as it goes.
+            while setup.source and not query.awaitTermination(FLUSH_SECONDS):
+                log.flush()
+            job.feed(query)
 
     batches = job.output("state_log", STATE_SCHEMA)
     recent = [row.batch_id for row in batches.orderBy(F.desc("batch_id")).take(INSPECTED_BATCHES)]

@@ -31,7 +31,7 @@ def timely_events(records: DataFrame, event_types: Sequence[str], *names: str, o
     is_timely = F.abs(micros_between("event_time", "broker_time")) <= TIMELY_SECONDS * MICROS
     identity = [digest_of("record_value").alias("digest")] if once else POSITION
 
-    candidates = records.where(may_spell(F.col("record_value"), list(event_types)) | is_heartbeat)
+    candidates = records.where(may_spell(F.col("record_value"), event_types) | is_heartbeat)
     events = (
         with_fields(candidates, "event_type", "event_time", *names)
         .where((is_type(*event_types) & is_timely) | is_heartbeat)

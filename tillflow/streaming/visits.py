@@ -93,5 +93,5 @@ def browse_sessions_stream(spark: SparkSession, data_dir: str, setup: Setup = BA
     """Group each customer's views and orders, live, into visits separated by 30 idle minutes."""
     job = StreamJob(spark, data_dir, setup)
     visits = VisitTable(job.folder / "visits")
-    job.finish(start_visits(job.in_arrival_order(), visits, job.run()))
+    job.finish(start_visits(job.in_arrival_order(event_types=[VIEW, ORDER]), visits, job.run()))
     return visits.read()
