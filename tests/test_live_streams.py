@@ -76,6 +76,15 @@ def test_one_view_from_next_year_makes_no_conversion_late(after):
     assert after(conversions_stream, event(VIEW, 10), event(ORDER, 20)).count() == 1
 
 
+def test_a_backfill_splits_a_burst_of_resends_and_pairs_it_across_a_restart(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillflow.streaming.job.TABLE_BYTES_PER_PARTITION", 1)
+    topic.send(*[event(VIEW, 0)] * 300, event(ORDER, 10))
+    assert conversions_stream(spark, topic.data_dir, Setup(str(tmp_path), stop_after=1)).isEmpty()
+    monkeypatch.undo()
+    messages = conversions_stream(spark, topic.data_dir, Setup(str(tmp_path)))
+    assert (messages.count(), len(messages.inputFiles())) == (300, 3)
+
+
 def test_a_view_is_abandoned_only_once_no_order_can_match(after):
     views = [event(VIEW, 0, customer_id=customer) for customer in ("buys", "leaves")]
     # The clock of these two is an hour ahead, and the order below arrives an hour late: the widest spread allowed.

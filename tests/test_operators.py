@@ -13,7 +13,7 @@ from tillflow.operators import graphs, running
 from tillflow.operators.as_of import with_version_in_force
 from tillflow.operators.copies import count_copies, thin_copies
 from tillflow.operators.hot_keys import may_be_hot
-from tillflow.operators.intervals import Nearby, interval_join, with_followed, with_nearby
+from tillflow.operators.intervals import Crowds, IntervalJoin, Nearby, with_followed, with_nearby
 from tillflow.operators.lookup import lookup
 from tillflow.operators.ranking import latest_per_group, top_per_group
 from tillflow.storage import materialize
@@ -44,19 +44,33 @@ def sixteen_tasks(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-@pytest.mark.parametrize("seconds", [0, 30])
-def test_interval_join_gives_each_pair_once(spark, seconds):
-    firsts, seconds_rows = timed_rows(1), timed_rows(2)
-    first = spark.createDataFrame(firsts, TIMED_SCHEMA)
-    second = spark.createDataFrame(seconds_rows, TIMED_SCHEMA).toDF("other_id", "key", "other_time")
-    pairs = interval_join(first, second, ["key"], ("event_time", "other_time"), seconds)
-    expected = [(one[0], two[0]) for one in firsts for two in seconds_rows if lies_within(one, two, 0, seconds)]
-    assert expected and values_of(pairs, "id", "other_id") == expected
+def crowds_of(join: IntervalJoin, fewest_rows: int) -> Crowds:
+    cells = values_of(join.crowded_cells(fewest_rows), "side", "cell")
+    return Crowds(*(tuple(cell for side, cell in cells if side == name) for name in ("first", "second")))
+
+
+@pytest.mark.parametrize("seconds, crowd_size", [(0, 1000), (30, 1000), (30, 20)])
+def test_interval_join_gives_each_pair_once(spark, seconds, crowd_size):
+    earlier, later = timed_rows(1), timed_rows(2)
+    first = spark.createDataFrame(earlier, TIMED_SCHEMA)
+    second = spark.createDataFrame(later, TIMED_SCHEMA).toDF("other_id", "key", "other_time")
+    join = IntervalJoin(first, second, ["key"], ("event_time", "other_time"), seconds)
+    expected = [(one[0], two[0]) for one in earlier for two in later if lies_within(one, two, 0, seconds)]
+    assert expected and values_of(join.pairs(crowds_of(join, crowd_size)), "id", "other_id") == expected
 
 
 def test_interval_join_spreads_one_key_over_tasks(spark, sixteen_tasks):
     first = spark.range(20_000).select(F.lit("hot").alias("key"), F.timestamp_seconds(F.col("id") * 60).alias("a"))
-    assert largest_task(interval_join(first, first.toDF("key", "b"), ["key"], ("a", "b"), 30)) < 2_000
+    assert largest_task(IntervalJoin(first, first.toDF("key", "b"), ["key"], ("a", "b"), 30).pairs()) < 2_000
+
+
+@pytest.mark.parametrize("sizes", [(20_000, 1), (1, 20_000)])
+def test_interval_join_spreads_a_crowd_of_one_instant_over_tasks(spark, sixteen_tasks, sizes):
+    first, second = (spark.range(size).select("id", F.lit("hot"), F.lit(at(60))) for size in sizes)
+    first, second = materialize(first.toDF("id", "key", "a")), materialize(second.toDF("other_id", "key", "b"))
+    join = IntervalJoin(first, second, ["key"], ("a", "b"), 30)
+    assert largest_task(join.pairs()) == 20_000
+    assert largest_task(join.pairs(crowds_of(join, 100))) < 3_000
 
 
 def test_followed_tells_whether_any_follower_is_in_the_interval(spark):

@@ -2,7 +2,7 @@
 
 Time is cut into slots of about the interval's length, and the slot becomes part of the shuffle key. A hot key is
 thereby spread over as many tasks as it has slots, and an event only ever meets those of two or three slots.
-Only ``interval_join`` forms pairs; the other operators take linear time however dense a key is.
+Only ``IntervalJoin`` forms pairs; the other operators take linear time however dense a key is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,23 +17,77 @@ from tillflow.functions.times import MICROS, floor_div, plus_seconds, slot_of
 
 # A join copies the rows that reach into the previous slot. With slots of four intervals, that is one row in four.
 JOIN_SLOT_INTERVALS = 4
+CROWD_SALTS = 256
 
 
-def interval_join(
-    first: DataFrame, second: DataFrame, keys: Sequence[str], times: tuple[str, str], seconds: int
-) -> DataFrame:
-    """Every pair of rows with equal, non-null keys where the second is timed 0 to ``seconds`` after the first.
+@dataclass(frozen=True)
+class Crowds:
+    """The cells of a join in which its first or its second side has too many rows for one task.
+
+    A cell is a key in a time slot, given by its hash. A burst of resends makes such a crowd.
+    """
+
+    first: tuple[int, ...] = ()
+    second: tuple[int, ...] = ()
+
+
+NO_CROWDS = Crowds()
+
+
+@dataclass(frozen=True)
+class IntervalJoin:
+    """Two sides whose rows pair if they have equal, non-null keys and the second is timed 0 to ``seconds`` later.
 
     ``times`` names the time column of each side; apart from the keys, the sides share no column name. If both
     are streams with a watermark on those columns, Spark releases a row once it can no longer pair.
     """
-    first_time, second_time = (F.col(name) for name in times)
-    width = JOIN_SLOT_INTERVALS * max(seconds, 1)
-    reached = F.sequence(slot_of(plus_seconds(second_time, -seconds), width), slot_of(second_time, width))
-    left = first.withColumn("_slot", slot_of(first_time, width))
-    right = second.withColumn("_slot", F.explode(reached))
-    in_interval = (second_time >= first_time) & (second_time <= plus_seconds(first_time, seconds))
-    return left.join(right, [*keys, "_slot"]).where(in_interval).drop("_slot")
+
+    first: DataFrame
+    second: DataFrame
+    keys: Sequence[str]
+    times: tuple[str, str]
+    seconds: int
+
+    def pairs(self, crowds: Crowds = NO_CROWDS) -> DataFrame:
+        """Every pair, once. ``crowds`` changes only how the work is spread, but a stream must keep it on a restart."""
+        left, right = self._with_slots()
+        cell = [*self.keys, "_slot"]
+        if crowds != NO_CROWDS:
+            left = _with_salts(left, cell, dealt=crowds.first, copied=crowds.second)
+            right = _with_salts(right, cell, dealt=crowds.second, copied=crowds.first)
+            cell.append("_salt")
+        first_time, second_time = map(F.col, self.times)
+        in_interval = (second_time >= first_time) & (second_time <= plus_seconds(first_time, self.seconds))
+        return left.join(right, cell).where(in_interval).drop("_slot", "_salt")
+
+    def crowded_cells(self, fewest_rows: int) -> DataFrame:
+        """Of two batches, each ``cell`` with at least that many rows, and the ``side`` that has most of them."""
+        left, right = (side.select(*self.keys, "_slot").dropna() for side in self._with_slots())
+        rows = left.withColumn("lead", F.lit(1)).union(right.withColumn("lead", F.lit(-1)))
+        cells = rows.groupBy(F.xxhash64(*left.columns).alias("cell")).agg(
+            F.count("*").alias("rows"), F.when(F.sum("lead") > 0, "first").otherwise("second").alias("side")
+        )
+        return cells.where(F.col("rows") >= fewest_rows)
+
+    def _with_slots(self) -> tuple[DataFrame, DataFrame]:
+        first_time, second_time = map(F.col, self.times)
+        width = JOIN_SLOT_INTERVALS * max(self.seconds, 1)
+        reached = F.sequence(slot_of(plus_seconds(second_time, -self.seconds), width), slot_of(second_time, width))
+        return (
+            self.first.withColumn("_slot", slot_of(first_time, width)),
+            self.second.withColumn("_slot", F.explode(reached)),
+        )
+
+
+def _with_salts(side: DataFrame, cell: Sequence[str], dealt: Sequence[int], copied: Sequence[int]) -> DataFrame:
+    """Deal the rows of some cells out over all salts, and copy the rows of others to every salt."""
+    cell_hash = F.xxhash64(*cell)
+    salts = (
+        F.when(cell_hash.isin(*dealt), F.array(F.pmod(F.hash(*side.columns), F.lit(CROWD_SALTS))))
+        .when(cell_hash.isin(*copied), F.sequence(F.lit(0), F.lit(CROWD_SALTS - 1)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return side.withColumn("_salt", F.explode(salts))
 
 
 def with_followed(events: DataFrame, followers: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tillflow.functions.totals import count_sum
 from tillflow.schemas import MESSAGE_SCHEMA, OUTPUTS, PROGRESS_SCHEMA
 from tillflow.storage import Location
 from tillflow.streaming.config import AppConfig
-from tillflow.streaming.conversions import start_conversions
+from tillflow.streaming.conversions import conversion_join, conversion_messages, conversion_pairs
 from tillflow.streaming.dead_letters import start_dead_letters
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog, batch_figures, counted
@@ -83,9 +83,8 @@ class Application:
         records, sink = counted(config.source.stream(self._spark)), config.sink_of(name)
         run = Run(config.checkpoint_of(name), config.trigger or query.trigger, name, config.settings)
         if "conversions" in query.outputs:
-            return start_conversions(
-                records, sink, run, window_seconds=config.conversion_seconds, lateness_seconds=config.lateness_seconds
-            )
+            pairs = conversion_pairs(records, config.conversion_seconds, config.lateness_seconds, config.crowds)
+            return run.to_topics(conversion_messages(pairs), sink)
         if "poisons" in query.outputs:
             return start_dead_letters(records, sink, run)
         return run.to_topics(route(records, query.outputs), sink)
@@ -134,6 +133,7 @@ def _replay_application(job: StreamJob, stints: Iterable[int | None]) -> AppConf
         checkpoint_root=(job.folder / "checkpoints").path,
         progress_log=(job.folder / "progress").path,
         trigger=BACK_TO_BACK,
+        crowds=job.crowds(conversion_join),
         settings=job.run().settings,
     )
     for batches in stints:

@@ -2,31 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.events import events_of
 from tillflow.functions.json_text import MILLISECONDS, compact_object
-from tillflow.operators.intervals import interval_join, with_followed
+from tillflow.operators.intervals import NO_CROWDS, Crowds, IntervalJoin, with_followed
 from tillflow.schemas import CONVERSION_KEY, CONVERSION_SECONDS, CONVERSIONS_TOPIC, MESSAGE_SCHEMA, ORDER, VIEW
 from tillflow.sinks.tables import BatchTable
-from tillflow.sinks.topics import TopicSink
 from tillflow.storage import cached
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
-from tillflow.streaming.runtime import Run
 from tillflow.streaming.timely import timely_events
 
 LATENESS_SECONDS = 5
 PAIR_KEY = ("view_partition", "view_offset", "order_partition", "order_offset")
 
 
-def conversion_pairs(
+def conversion_join(
     records: DataFrame, window_seconds: int = CONVERSION_SECONDS, lateness_seconds: int = LATENESS_SECONDS
-) -> DataFrame:
-    """One row per view record and order record that make a conversion, with both positions.
-
-    A batch gives every pair. A stream may miss the pairs of a late record: one that arrives after both a view and
-    an order timed ``lateness_seconds`` or more after it. That limit is what lets the stream release old rows.
-    """
+) -> IntervalJoin:
+    """The view records and the order records, to be paired by customer, product and time."""
 
     def side(event_type: str, role: str, time: str) -> DataFrame:
         events = events_of(records, [event_type], *CONVERSION_KEY, "event_time").select(
@@ -38,7 +31,21 @@ def conversion_pairs(
         return events.withWatermark(time, f"{lateness_seconds} seconds")
 
     views, orders = side(VIEW, "view", "view_time"), side(ORDER, "order", "event_time")
-    pairs = interval_join(views, orders, CONVERSION_KEY, ("view_time", "event_time"), window_seconds)
+    return IntervalJoin(views, orders, CONVERSION_KEY, ("view_time", "event_time"), window_seconds)
+
+
+def conversion_pairs(
+    records: DataFrame,
+    window_seconds: int = CONVERSION_SECONDS,
+    lateness_seconds: int = LATENESS_SECONDS,
+    crowds: Crowds = NO_CROWDS,
+) -> DataFrame:
+    """One row per view record and order record that make a conversion, with both positions.
+
+    A batch gives every pair. A stream may miss the pairs of a late record: one that arrives after both a view and
+    an order timed ``lateness_seconds`` or more after it. That limit is what lets the stream release old rows.
+    """
+    pairs = conversion_join(records, window_seconds, lateness_seconds).pairs(crowds)
     return pairs.select(*PAIR_KEY, *CONVERSION_KEY, "event_time", "view_time")
 
 
@@ -51,16 +58,12 @@ def conversion_messages(pairs: DataFrame, time_format: str = MILLISECONDS) -> Da
     )
 
 
-def start_conversions(records: DataFrame, sink: TopicSink, run: Run, **join_options: int) -> StreamingQuery:
-    """Publish conversions as they happen. ``join_options`` are those of ``conversion_pairs``."""
-    return run.to_topics(conversion_messages(conversion_pairs(records, **join_options)), sink)
-
-
 def conversions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Detect conversions live, and return the key and value of each message that was published."""
     job = StreamJob(spark, data_dir, setup)
     records = job.in_arrival_order(event_types=[VIEW, ORDER])
-    job.finish(start_conversions(records, job.sink(CONVERSIONS_TOPIC), job.run()))
+    pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
+    job.finish(job.run().to_topics(conversion_messages(pairs), job.sink(CONVERSIONS_TOPIC)))
     messages = job.output(CONVERSIONS_TOPIC, MESSAGE_SCHEMA)
     return messages.select(F.col("record_key").cast("string"), F.col("record_value").cast("string"))
 
@@ -83,7 +86,7 @@ def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = B
     """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds."""
     job = StreamJob(spark, data_dir, setup)
     records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
-    streamed = job.append_all(conversion_pairs(records), "conversions/streamed")
+    streamed = job.append_all(conversion_pairs(records, crowds=job.crowds(conversion_join)), "conversions/streamed")
     repairs = BatchTable(job.folder / "conversions/repaired", streamed.schema)
     table = repair_conversions(job.table("event_records"), streamed, repairs)
     return table.groupBy(*CONVERSION_KEY, "event_time").agg(

@@ -1,13 +1,14 @@
 """Running a streaming job: to the end of a stored table for a backfill, or live from a topic."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.operators.intervals import Crowds, IntervalJoin
 from tillflow.schemas import TABLE_SCHEMAS, plain_schema
 from tillflow.session import shuffle_partitions
 from tillflow.sinks.tables import UpsertTable
@@ -15,12 +16,16 @@ from tillflow.sinks.topics import TopicSink
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_table, stream_table, table_location
 from tillflow.sources.topics import TopicSource
-from tillflow.storage import Location, work_folder
+from tillflow.storage import Location, materialize, work_folder
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, await_all, stopping
 
 # How much of a stored table justifies one more partition of state.
 TABLE_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
+# A crowd is a thousandth of the records or more, as seen in a sample. That also bounds the number of crowds.
+SAMPLE_RECORDS = 100_000
+CROWD_IN_SAMPLE = 100
+
 
 @dataclass(frozen=True)
 class Setup:
@@ -98,6 +103,23 @@ class StreamJob:
         self._settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         return self._replay
 
+    def crowds(self, join_of: Callable[[DataFrame], IntervalJoin]) -> Crowds:
+        """The crowds of a join over the stored raw records. They are saved, so a restart finds the same ones."""
+        saved = self.folder / "crowds"
+
+        def find(path: str) -> None:
+            # A live topic cannot be examined in advance, and a small table fits into any task.
+            if self._setup.source or self._table_bytes("event_records") <= TABLE_BYTES_PER_PARTITION:
+                Location(self.spark, path).make_folder()
+                return
+            records = self.table("event_records")
+            sample = materialize(records.sample(min(1.0, SAMPLE_RECORDS / records.count()), seed=0))
+            join_of(sample).crowded_cells(CROWD_IN_SAMPLE).write.parquet(path)
+
+        saved.create_once(find)
+        cells = self.spark.read.parquet(saved.path).collect() if saved.names() else []
+        return Crowds(*(tuple(row.cell for row in cells if row.side == side) for side in ("first", "second")))
+
     def run(self, name: str = "job", pace: str = BACK_TO_BACK) -> Run:
         """How to run a query over the job's input. Each name has its own checkpoint; ``pace`` applies when live."""
         if self._setup.source:
@@ -145,8 +167,11 @@ class StreamJob:
             raise ValueError(f"the job in {self.folder.path} began on a {others.pop()} and cannot resume on a {kind}")
         return (self._inputs / kind).make_folder()
 
+    def _table_bytes(self, name: str) -> int:
+        return table_location(self.spark, self._data_dir, name).size()
+
     def _fit_state_to(self, name: str) -> None:
         """Adaptive execution cannot merge partitions of state, so a small table gets no more than it can fill."""
-        needed = math.ceil(table_location(self.spark, self._data_dir, name).size() / TABLE_BYTES_PER_PARTITION)
+        needed = math.ceil(self._table_bytes(name) / TABLE_BYTES_PER_PARTITION)
         partitions = min(shuffle_partitions(self.spark), max(needed, self.spark.sparkContext.defaultParallelism))
         self._settings["spark.sql.shuffle.partitions"] = str(partitions)

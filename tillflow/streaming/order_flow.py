@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.events import events_of, is_successful_payment
 from tillflow.functions.times import plus_seconds
-from tillflow.operators.intervals import interval_join, with_followed
+from tillflow.operators.intervals import NO_CROWDS, Crowds, IntervalJoin, with_followed
 from tillflow.operators.lookup import lookup
 from tillflow.schemas import ORDER, PAYMENT, PAYMENT_SECONDS, POSITION, SHIPMENT, SHIPMENT_SECONDS
 from tillflow.sources.topics import TopicSource
@@ -42,46 +42,54 @@ def _step(records: DataFrame, event_type: str, *names: str, once: bool = False)
     return events.withColumnsRenamed({name: f"{role}_{suffix}" for name, suffix in own_names.items()})
 
 
-def _join_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    return interval_join(orders, payments, ["order_id"], ("order_time", "payment_time"), PAYMENT_SECONDS)
+def _join_payments(orders: DataFrame, payments: DataFrame) -> IntervalJoin:
+    return IntervalJoin(orders, payments, ["order_id"], ("order_time", "payment_time"), PAYMENT_SECONDS)
 
 
-def _join_shipments(payments: DataFrame, shipments: DataFrame) -> DataFrame:
-    return interval_join(payments, shipments, ["order_id"], ("payment_time", "shipment_time"), SHIPMENT_SECONDS)
+def _join_shipments(payments: DataFrame, shipments: DataFrame) -> IntervalJoin:
+    return IntervalJoin(payments, shipments, ["order_id"], ("payment_time", "shipment_time"), SHIPMENT_SECONDS)
 
 
-def order_payments(records: DataFrame) -> DataFrame:
-    """Each timely order record paired with each payment record, of any status, of the next 15 minutes."""
+def _orders_and_payments(records: DataFrame) -> IntervalJoin:
     orders = _step(records, ORDER, "customer_id", "amount")
     payments = _step(records, PAYMENT, "payment_id", "amount", "payment_method", "status")
+    return _join_payments(orders, payments)
+
+
+def order_payments(records: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
+    """Each timely order record paired with each payment record, of any status, of the next 15 minutes."""
     positions = ("order_partition", "order_offset", "payment_partition", "payment_offset")
     order = ("order_id", "customer_id", "order_time", "order_amount")
     payment = ("payment_id", "payment_time", "payment_amount", "payment_method", "status")
-    return _join_payments(orders, payments).select(*positions, *order, *payment)
+    return _orders_and_payments(records).pairs(crowds).select(*positions, *order, *payment)
 
 
 def order_payment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the order and payment streams on order id within 15 minutes."""
     job = StreamJob(spark, data_dir, setup)
     records = job.in_arrival_order(event_types=[ORDER, PAYMENT])
-    return job.append_all(order_payments(records), "order_payments")
+    return job.append_all(order_payments(records, job.crowds(_orders_and_payments)), "order_payments")
 
 
-def payment_shipments(records: DataFrame) -> DataFrame:
-    """Each timely payment record, of any status, paired with each shipment record of the next 24 hours."""
+def _payments_and_shipments(records: DataFrame) -> IntervalJoin:
     payments = _step(records, PAYMENT, "payment_id", "status")
     shipments = _step(records, SHIPMENT, "shipment_id", "carrier", "warehouse_id", "shipping_method")
+    return _join_shipments(payments, shipments)
+
+
+def payment_shipments(records: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
+    """Each timely payment record, of any status, paired with each shipment record of the next 24 hours."""
     positions = ("payment_partition", "payment_offset", "shipment_partition", "shipment_offset")
     payment = ("order_id", "payment_id", "status", "payment_time")
     shipment = ("shipment_id", "shipment_time", "carrier", "warehouse_id", "shipping_method")
-    return _join_shipments(payments, shipments).select(*positions, *payment, *shipment)
+    return _payments_and_shipments(records).pairs(crowds).select(*positions, *payment, *shipment)
 
 
 def payment_shipment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the payment and shipment streams on order id within 24 hours."""
     job = StreamJob(spark, data_dir, setup)
     records = job.in_arrival_order(event_types=[PAYMENT, SHIPMENT])
-    return job.append_all(payment_shipments(records), "payment_shipments")
+    return job.append_all(payment_shipments(records, job.crowds(_payments_and_shipments)), "payment_shipments")
 
 
 def fulfilments(
@@ -92,9 +100,9 @@ def fulfilments(
     paid = _step(payments, PAYMENT, "payment_id", "status", once=True).where(F.col("status") == "SUCCESS")
     shipped = _step(shipments, SHIPMENT, "shipment_id", "carrier", "warehouse_id", once=True)
     # A join side may carry one watermark only, and the second join goes by the payment's time.
-    paid_orders = _join_payments(placed, paid).withMetadata("order_time", {})
+    paid_orders = _join_payments(placed, paid).pairs().withMetadata("order_time", {})
 
-    chains = _join_shipments(paid_orders, shipped).withColumnRenamed("order_amount", "amount")
+    chains = _join_shipments(paid_orders, shipped).pairs().withColumnRenamed("order_amount", "amount")
     chains = lookup(chains, stores.select("store_id", "store_region"), ["store_id"])
     chains = lookup(chains, warehouses.select("warehouse_id", "warehouse_region"), ["warehouse_id"])
     ids = ("order_id", "payment_id", "shipment_id", "customer_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import LONG, ORDER, TIME, VIEW, struct_of
 from tillflow.storage import Location
-from tillflow.streaming.conversions import conversion_pairs
+from tillflow.streaming.conversions import conversion_join, conversion_pairs
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog
 from tillflow.streaming.runtime import COUNT_STATE_ROWS, stopping
@@ -67,12 +67,13 @@ def held_records(checkpoint: Location, batch_ids: Sequence[int]) -> DataFrame:
 def conversion_state_monitor(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Log per batch how many views and orders the conversion join holds, releases and drops as late.
 
-    Spark reports entries: one per view, and one or two per order, which may reach into a second time slot.
+    Spark reports entries: one per record, and copies for those that reach into a second time slot or meet a crowd.
     ``held_views`` and ``held_orders`` count the records themselves, for the most recent batches.
     """
     job = StreamJob(spark, data_dir, setup)
     records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
-    pairs = conversion_pairs(records).observe("conversions", F.count("*").alias("rows"))
+    pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
+    pairs = pairs.observe("conversions", F.count("*").alias("rows"))
     run = job.run()
     with closing(ProgressLog(job.folder / "state_log", STATE_SCHEMA)) as log:
         counting = replace(run, settings={**run.settings, COUNT_STATE_ROWS: "true"})
