@@ -171,7 +171,7 @@ def _downstream_records(random: Random) -> list[dict]:
                 offset = random.choice([3, 12, "13", 50_000, 2**33 + 1, 1.5, None])
                 members = {**members, "partition": random.choice([0, 7, 9, None]), "offset": offset}
             value = _payload(random, event_type, time, **members)
-            for topic in topics.get(event_type, ["Orders"]):
+            for topic in topics.get(event_type, ["Orders", "events"]):
                 records += _deliveries(random, topic, value, time, members["customer_id"])
     return _with_offsets(random, records)
 

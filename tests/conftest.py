@@ -13,11 +13,19 @@ from tillflow.storage import Location
 pytest.register_assert_rewrite("tests.trials")
 
 
+def pytest_collection_modifyitems(items):
+    """Trials run in the background, so they come last, when no other test has anything patched."""
+    items.sort(key=lambda item: "outcome" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def shared_session(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        # Tiny jobs end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",

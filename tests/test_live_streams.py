@@ -171,6 +171,15 @@ def test_a_job_resumes_only_on_the_kind_of_input_that_it_began_with(spark, topic
         route_counts_stream(spark, topic.data_dir, Setup(topic.catch_up.work_dir, batches=2))
 
 
+def test_a_backfill_keeps_its_copy_of_the_input_only_in_a_work_folder(spark, topic, tmp_path):
+    topic.send(event(VIEW, 0))
+    for work_dir in (None, str(tmp_path / "work")):
+        with StreamJob(spark, topic.data_dir, Setup(work_dir)) as job:
+            copy = Path(job.replay().source().path)
+            assert copy.exists()
+        assert copy.exists() == bool(work_dir)
+
+
 def test_live_orders_are_routed_every_five_seconds_and_the_rest_at_once(spark, topic):
     job = StreamJob(spark, topic.data_dir, replace(topic.catch_up, trigger=None))
     triggers = {name: job.run(pace=pace).trigger for name, pace in ROUTE_TRIGGERS.items()}

@@ -2,17 +2,20 @@
 
 import re
 
-from tests.records import event
-from tests.trials import outcomes_of
+import pytest
+from pyspark.sql import functions as F
+
+from tests.records import event, rows_of
+from tests.trials import outcomes_of, tally
 from tillflow.jobs import JOBS
 from tillflow.operators.lookup import lookup
-from tillflow.plans.attribution import conversion_window_sweep
+from tillflow.plans.attribution import conversion_window_sweep, conversions_backfill
 from tillflow.plans.consumer_groups import commit_latency_report, consumer_group_lag
 from tillflow.plans.curation import decode_events
 from tillflow.plans.dead_letters import dlq_readback
 from tillflow.plans.sales import payment_reconciliation, revenue_rollup
 from tillflow.plans.topics import conversions_readback, offset_gaps, partition_hot_keys, partition_offset_report
-from tillflow.schemas import VIEW
+from tillflow.schemas import ORDER, VIEW
 from tillflow.storage import materialize
 from tillflow.streaming.runtime import AVAILABLE_NOW, Run
 
@@ -42,12 +45,24 @@ def test_a_ranking_is_cut_before_its_shuffle(outcome):
     assert re.search(r"row_number\(\), 5, Partial", outcome.plan)
 
 
-def test_adaptive_execution_splits_the_hot_key_of_a_stream_that_is_joined_to_a_large_table(spark, topic, folder):
+@pytest.fixture
+def burst_of_views(spark, topic):
+    """Four files of copies of one view, under settings by which they are large and each gets its own task."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     for _ in range(4):
-        topic.send(*(event(VIEW, seconds) for seconds in range(500)))
+        topic.send(*[event(VIEW, 0)] * 500)
+
+
+def test_adaptive_execution_splits_a_burst_in_the_batch_conversion_join(spark, topic, burst_of_views):
+    topic.send(event(ORDER, 30))
+    tasks = conversions_backfill(spark, topic.data_dir).withColumn("task", F.spark_partition_id())
+    assert list(tally(rows_of(tasks), ["task"]).values()) == [500] * 4
+
+
+def test_adaptive_execution_splits_a_burst_in_a_lookup_from_a_stream(spark, topic, folder, burst_of_views):
     joined = lookup(topic.source.stream(spark), materialize(spark.range(9).toDF("partition_no")), ["partition_no"])
     Run((folder / "checkpoint").path, AVAILABLE_NOW).to_table(joined, folder / "joined").awaitTermination()
 

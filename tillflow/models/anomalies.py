@@ -155,7 +155,7 @@ def traffic_anomaly_model(
 
     ``signal`` and ``departure`` are null during a partition's first three days, while the model is still learning.
     """
-    job = StreamJob(spark, data_dir, setup)
-    model = TrafficModel(job.folder / "traffic_model")
-    job.finish(start_anomaly_watch(job.in_arrival_order(close=True), model, job.run()))
+    with StreamJob(spark, data_dir, setup) as job:
+        model = TrafficModel(job.folder / "traffic_model")
+        job.finish(start_anomaly_watch(job.in_arrival_order(close=True), model, job.run()))
     return model.verdicts(threshold)

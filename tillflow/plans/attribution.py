@@ -51,8 +51,8 @@ def last_touch(records: DataFrame, window_seconds: int = CONVERSION_SECONDS) ->
         "candidate_views": Nearby(is_type(VIEW), before=window_seconds),
         "view": Nearby(is_type(VIEW), before=window_seconds, latest=F.col("best_view")),
     }
-    credits = with_nearby(instants, CONVERSION_KEY, measures).where(is_type(ORDER)).select(*INSTANT, *measures)
-    return lookup(orders, credits, INSTANT).select(
+    credited = with_nearby(instants, CONVERSION_KEY, measures).where(is_type(ORDER)).select(*INSTANT, *measures)
+    return lookup(orders, materialize(credited), INSTANT).select(
         *POSITION,
         "order_id",
         *CONVERSION_KEY,

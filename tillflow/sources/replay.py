@@ -14,7 +14,10 @@ from tillflow.sources.topics import TopicSource
 from tillflow.storage import Location
 
 SLICE_ROWS_PER_CORE = 1_000_000
+# A cluster that is still growing reports few cores, which must not lead to countless small slices.
+MOST_SLICES = 1000
 SMALLEST_FILE_ROWS = 5_000
+# Longer than any job waits for a partner of an event.
 CLOSING_SECONDS = 2 * DAY
 
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
@@ -92,9 +95,9 @@ class _Slicing:
     """Where to cut a table along one column. Finding that out reads no other column."""
 
     def __init__(self, table: DataFrame, order_by: str, fewest: int):
-        cores = table.sparkSession.sparkContext.defaultParallelism
         rows = table.count()
-        slices = max(fewest, math.ceil(rows / (SLICE_ROWS_PER_CORE * cores)))
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        slices = min(MOST_SLICES, max(fewest, math.ceil(rows / (SLICE_ROWS_PER_CORE * cores))))
         self._file_rows = max(SMALLEST_FILE_ROWS, math.ceil(rows / (slices * cores)))
         self._place = F.unix_micros(order_by) if table.schema[order_by].dataType == TIME else F.col(order_by)
 

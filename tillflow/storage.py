@@ -101,11 +101,17 @@ def work_folder(spark: SparkSession, path: str | None) -> Location:
     return Location(spark, path) if path else scratch_folder(spark)
 
 
+def discard(folder: Location) -> None:
+    """Remove a folder that this process got from ``scratch_folder``. Any other folder is left alone."""
+    if folder in _scratch_made:
+        _scratch_made.remove(folder)
+        folder._file_system.delete(folder._hadoop_path, True)
+
+
 def clear_scratch() -> None:
     """Remove the scratch folders that this process made. Results that read from them become unusable."""
-    while _scratch_made:
-        folder = _scratch_made.pop()
-        folder._file_system.delete(folder._hadoop_path, True)
+    for folder in list(_scratch_made):
+        discard(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -145,9 +145,9 @@ def _replay_application(job: StreamJob, stints: Iterable[int | None]) -> AppConf
 
 def event_streaming_app(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Run the whole application, with a stop and a restart on the way, and count what each output holds per key."""
-    job = StreamJob(spark, data_dir, setup)
-    config = _replay_application(job, stints=[1, None])
-    written = reduce(DataFrame.unionByName, (job.output(f"outputs/{name}", MESSAGE_SCHEMA) for name in config.queries))
+    with StreamJob(spark, data_dir, setup) as job:
+        config = _replay_application(job, stints=[1, None])
+        written = reduce(DataFrame.union, (job.output(f"outputs/{name}", MESSAGE_SCHEMA) for name in config.queries))
     return written.groupBy("topic", as_text("record_key").alias("record_key")).agg(F.count("*").alias("records"))
 
 
@@ -156,10 +156,10 @@ def live_progress_log(spark: SparkSession, data_dir: str, setup: Setup = BACKFIL
 
     An output that has not finished a batch shows 0 batches and no last batch.
     """
-    job = StreamJob(spark, data_dir, setup)
-    _replay_application(job, stints=[None])
-    outputs = spark.tvf.explode(F.lit(list(OUTPUTS))).toDF("query_name")
-    log = job.output("progress", PROGRESS_SCHEMA).unionByName(outputs, allowMissingColumns=True)
+    with StreamJob(spark, data_dir, setup) as job:
+        _replay_application(job, stints=[None])
+        outputs = spark.tvf.explode(F.lit(list(OUTPUTS))).toDF("query_name")
+        log = job.output("progress", PROGRESS_SCHEMA).unionByName(outputs, allowMissingColumns=True)
     return log.groupBy("query_name").agg(
         count_sum("num_input_rows").alias("input_records"),
         F.count("batch_id").alias("batches"),

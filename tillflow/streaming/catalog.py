@@ -37,9 +37,9 @@ class Catalog:
 
 def product_catalog_merge(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Merge the catalog's change feed, in order of delivery, into the product table, and return the final table."""
-    job = StreamJob(spark, data_dir, setup)
-    catalog = Catalog(job.folder / "catalog")
-    catalog.initialize(job.table("products"))
-    changes = job.replay("product_changes", order_by="change_no").stream()
-    job.finish(job.run().each_batch(changes, catalog.merge))
+    with StreamJob(spark, data_dir, setup) as job:
+        catalog = Catalog(job.folder / "catalog")
+        catalog.initialize(job.table("products"))
+        changes = job.replay("product_changes", order_by="change_no").stream()
+        job.finish(job.run().each_batch(changes, catalog.merge))
     return catalog.read()

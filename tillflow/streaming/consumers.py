@@ -15,7 +15,6 @@ from tillflow.operators.lookup import lookup
 from tillflow.schemas import LONG, POSITION, RECORD_SCHEMA, struct_of
 from tillflow.sinks.tables import BatchTable
 from tillflow.sinks.topics import TopicSink
-from tillflow.sources.backlog import capped_backlog
 from tillflow.sources.topics import START_POLICIES
 from tillflow.storage import Location
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
@@ -41,16 +40,16 @@ def start_consumer(records: DataFrame, topic: str, sink: TopicSink, run: Run) ->
 
 def orders_readback_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Read the orders topic from its oldest offsets, and show each record's bytes in hexadecimal."""
-    job = StreamJob(spark, data_dir, setup)
-    job.finish(start_consumer(job.in_any_order("downstream_records"), "orders", job.sink("readback"), job.run()))
-    return job.output("readback", RECORD_SCHEMA).select(
-        "topic",
-        *POSITION,
-        "broker_time",
-        "timestamp_type",
-        F.hex("record_key").alias("key_hex"),
-        F.hex("record_value").alias("value_hex"),
-    )
+    with StreamJob(spark, data_dir, setup) as job:
+        job.finish(start_consumer(job.in_any_order("downstream_records"), "orders", job.sink("readback"), job.run()))
+        return job.output("readback", RECORD_SCHEMA).select(
+            "topic",
+            *POSITION,
+            "broker_time",
+            "timestamp_type",
+            F.hex("record_key").alias("key_hex"),
+            F.hex("record_value").alias("value_hex"),
+        )
 
 
 def consumer_group_fanout_stream(
@@ -60,12 +59,11 @@ def consumer_group_fanout_stream(
 
     ``paused_group`` is stopped after the first batch and restarted only when the others have finished.
     """
-    job = StreamJob(spark, data_dir, setup)
-    replay = job.replay("downstream_records")
-    with ExitStack() as running:
+    with StreamJob(spark, data_dir, setup) as job, ExitStack() as running:
+        records = job.replay("downstream_records").stream()
 
         def start(group: str) -> StreamingQuery:
-            query = start_consumer(replay.stream(), CONSUMER_GROUPS[group], job.sink(group), job.run(group))
+            query = start_consumer(records, CONSUMER_GROUPS[group], job.sink(group), job.run(group))
             return running.enter_context(stopping(query))
 
         readers = {group: start(group) for group in CONSUMER_GROUPS}
@@ -73,17 +71,14 @@ def consumer_group_fanout_stream(
         readers.pop(paused_group).stop()
         job.feed(*readers.values())
         job.feed(start(paused_group))
-
-    outputs = (job.output(group, RECORD_SCHEMA).withColumn("group_id", F.lit(group)) for group in CONSUMER_GROUPS)
-    return (
-        reduce(DataFrame.unionByName, outputs)
-        .groupBy("group_id", "partition_no", "topic")
-        .agg(
-            F.count("*").alias("records"),
-            count_sum(F.octet_length("record_value")).alias("value_bytes"),
-            F.min("record_offset").alias("first_offset"),
-            (F.max("record_offset") + 1).alias("next_offset"),
-        )
+        outputs = [job.output(group, RECORD_SCHEMA).withColumn("group_id", F.lit(group)) for group in CONSUMER_GROUPS]
+
+    received = reduce(DataFrame.union, outputs)
+    return received.groupBy("group_id", "partition_no", "topic").agg(
+        F.count("*").alias("records"),
+        count_sum(F.octet_length("record_value")).alias("value_bytes"),
+        F.min("record_offset").alias("first_offset"),
+        (F.max("record_offset") + 1).alias("next_offset"),
     )
 
 
@@ -117,12 +112,12 @@ def views_tail_stream(
     moment: datetime = datetime(2026, 2, 27, tzinfo=UTC),
 ) -> DataFrame:
     """Join the views topic at a given moment, and deliver only what is appended afterwards."""
-    job = StreamJob(spark, data_dir, setup)
-    in_topic = F.col("topic") == "views"
-    stream, stored = job.in_any_order("downstream_records"), job.table("downstream_records")
-    tail = subscribe(stream.where(in_topic), stored.where(in_topic), job.folder / "start_positions", policy, moment)
-    fields = ("customer_id", "product_id", "session_id", "device", "event_time")
-    return job.append_all(with_fields(tail, *fields).select(*POSITION, "start_offset", *fields), "views_tail")
+    with StreamJob(spark, data_dir, setup) as job:
+        in_topic = F.col("topic") == "views"
+        stream, stored = job.in_any_order("downstream_records"), job.table("downstream_records")
+        tail = subscribe(stream.where(in_topic), stored.where(in_topic), job.folder / "start_positions", policy, moment)
+        fields = ("customer_id", "product_id", "session_id", "device", "event_time")
+        return job.append_all(with_fields(tail, *fields).select(*POSITION, "start_offset", *fields), "views_tail")
 
 
 def rate_limited_catchup_stream(
@@ -132,12 +127,10 @@ def rate_limited_catchup_stream(
 
     The cap defaults to an eighth of the backlog, and at least 5.
     """
-    job = StreamJob(spark, data_dir, Setup(work_dir))
-    backlog = job.table("event_records")
-    if batch_cap is None:
-        batch_cap = max(5, math.ceil(backlog.count() / 8))
-    records = capped_backlog(backlog, job.folder / "backlog", batch_cap).stream(spark)
-    rows = with_fields(records, "event_type").select(*POSITION, "event_type")
-    output = BatchTable(job.folder / "delivered", rows.schema)
-    job.finish(job.run().each_batch(rows, output.commit))
+    with StreamJob(spark, data_dir, Setup(work_dir)) as job:
+        if batch_cap is None:
+            batch_cap = max(5, math.ceil(job.table("event_records").count() / 8))
+        rows = with_fields(job.under_cap(batch_cap), "event_type").select(*POSITION, "event_type")
+        output = BatchTable(job.folder / "delivered", rows.schema)
+        job.finish(job.run().each_batch(rows, output.commit))
     return output.read().withColumnRenamed("batch_id", "batch_no")

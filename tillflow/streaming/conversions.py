@@ -60,11 +60,11 @@ def conversion_messages(pairs: DataFrame, time_format: str = MILLISECONDS) -> Da
 
 def conversions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Detect conversions live, and return the key and value of each message that was published."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[VIEW, ORDER])
-    pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
-    job.finish(job.run().to_topics(conversion_messages(pairs), job.sink(CONVERSIONS_TOPIC)))
-    messages = job.output(CONVERSIONS_TOPIC, MESSAGE_SCHEMA)
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[VIEW, ORDER])
+        pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
+        job.finish(job.run().to_topics(conversion_messages(pairs), job.sink(CONVERSIONS_TOPIC)))
+        messages = job.output(CONVERSIONS_TOPIC, MESSAGE_SCHEMA)
     return messages.select(F.col("record_key").cast("string"), F.col("record_value").cast("string"))
 
 
@@ -84,11 +84,11 @@ def repair_conversions(history: DataFrame, streamed: DataFrame, repairs: BatchTa
 
 def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
-    streamed = job.append_all(conversion_pairs(records, crowds=job.crowds(conversion_join)), "conversions/streamed")
-    repairs = BatchTable(job.folder / "conversions/repaired", streamed.schema)
-    table = repair_conversions(job.table("event_records"), streamed, repairs)
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
+        streamed = job.append_all(conversion_pairs(records, crowds=job.crowds(conversion_join)), "conversions/streamed")
+        repairs = BatchTable(job.folder / "conversions/repaired", streamed.schema)
+        table = repair_conversions(job.table("event_records"), streamed, repairs)
     return table.groupBy(*CONVERSION_KEY, "event_time").agg(
         F.count("*").alias("pairs"),
         F.count_if(~F.col("repaired")).alias("streamed_pairs"),
@@ -113,9 +113,9 @@ def abandoned_views(records: DataFrame) -> DataFrame:
 
 def abandoned_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Emit each product view that no order followed within 30 seconds, as soon as that is certain."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
-    return job.append_all(abandoned_views(records), "abandoned_views")
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
+        return job.append_all(abandoned_views(records), "abandoned_views")
 
 
 def hourly_conversion_rate(records: DataFrame) -> DataFrame:
@@ -136,6 +136,6 @@ def hourly_conversion_rate(records: DataFrame) -> DataFrame:
 
 def conversion_rate_hourly_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the conversion rate per hour and device; an hour is added once all its views are decided."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
-    return job.append_all(hourly_conversion_rate(records), "conversion_rate")
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
+        return job.append_all(hourly_conversion_rate(records), "conversion_rate")

@@ -31,19 +31,19 @@ def archive_rows(records: DataFrame) -> DataFrame:
 
 def event_archive_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Archive the raw stream by arrival date, across one stop and restart, and list the archive with checksums."""
-    job = StreamJob(spark, data_dir, setup)
-    rows = archive_rows(job.in_arrival_order())
-    for batches in (1, None):
-        with stopping(job.run().to_table(rows, job.folder / "archive", partition_by=["arrival_date"])) as query:
-            job.feed(query, batches=batches)
-    return job.output("archive", rows.schema).select(
-        *POSITION,
-        "broker_time",
-        "arrival_date",
-        *HEADER_FIELDS,
-        F.sha2("record_key", 256).alias("key_sha256"),
-        F.sha2("record_value", 256).alias("value_sha256"),
-    )
+    with StreamJob(spark, data_dir, setup) as job:
+        rows = archive_rows(job.in_arrival_order())
+        for batches in (1, None):
+            with stopping(job.run().to_table(rows, job.folder / "archive", partition_by=["arrival_date"])) as query:
+                job.feed(query, batches=batches)
+        return job.output("archive", rows.schema).select(
+            *POSITION,
+            "broker_time",
+            "arrival_date",
+            *HEADER_FIELDS,
+            F.sha2("record_key", 256).alias("key_sha256"),
+            F.sha2("record_value", 256).alias("value_sha256"),
+        )
 
 
 def _rejection_reason() -> Column:
@@ -72,8 +72,8 @@ def validate_quarantine_stream(spark: SparkSession, data_dir: str, setup: Setup
     The two outputs are the folders ``verdict=accepted`` and ``verdict=quarantined``. One commit covers both, so
     no record is ever in both or in neither.
     """
-    job = StreamJob(spark, data_dir, setup)
-    judged = job.append_all(validate(job.in_any_order()), "validated", partition_by=["verdict"])
+    with StreamJob(spark, data_dir, setup) as job:
+        judged = job.append_all(validate(job.in_any_order()), "validated", partition_by=["verdict"])
     quarantine = judged.where(F.col("verdict") == "quarantined")
     return quarantine.select(*POSITION, "reason", "event_type", F.hex("record_value").alias("value_hex"))
 
@@ -104,10 +104,10 @@ def start_deduplication(records: DataFrame, output: BatchTable, run: Run) -> Str
 
 def dedup_events_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Remove resends from the raw stream, however late they come, and list the records that were passed on."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order()
-    output = BatchTable(job.folder / "first_arrivals", identified_records(records).schema)
-    job.finish(start_deduplication(records, output, job.run()))
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order()
+        output = BatchTable(job.folder / "first_arrivals", identified_records(records).schema)
+        job.finish(start_deduplication(records, output, job.run()))
     return output.read().select(*POSITION, "broker_time", "event_id", "event_type", "customer_id", "event_time")
 
 
@@ -139,10 +139,10 @@ def bad_record_windows(records: DataFrame, fewest_bad: int = 3, one_in: int = 5)
 
 def bad_record_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the share of poison and unreadable records per ten minutes in a table, and flag bursts."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_any_order()
-    if setup.source:
-        # The partitions of a live topic are not read in step, so a window stays open for stragglers. A backfill
-        # keeps all its windows, 144 per day, and so can take the files of the table in any order.
-        records = records.withWatermark("broker_time", "7 days")
-    return job.upsert_all(bad_record_windows(records), "bad_record_windows", ["window_start"])
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_any_order()
+        if setup.source:
+            # The partitions of a live topic are not read in step, so a window stays open for stragglers. A backfill
+            # keeps all its windows, 144 per day, and so can take the files of the table in any order.
+            records = records.withWatermark("broker_time", "7 days")
+        return job.upsert_all(bad_record_windows(records), "bad_record_windows", ["window_start"])

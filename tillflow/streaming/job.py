@@ -13,10 +13,11 @@ from tillflow.schemas import TABLE_SCHEMAS, plain_schema
 from tillflow.session import shuffle_partitions
 from tillflow.sinks.tables import UpsertTable
 from tillflow.sinks.topics import TopicSink
+from tillflow.sources.backlog import capped_backlog
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_table, stream_table, table_location
 from tillflow.sources.topics import TopicSource
-from tillflow.storage import Location, materialize, work_folder
+from tillflow.storage import Location, discard, materialize, scratch_folder, work_folder
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, await_all, stopping
 
 # How much of a stored table justifies one more partition of state.
@@ -62,18 +63,27 @@ BACKFILL = Setup()
 
 
 class StreamJob:
-    """The input, outputs and checkpoints of one streaming job."""
+    """The input, outputs and checkpoints of one streaming job, which runs inside a ``with`` block.
+
+    A job without a work_dir cannot be resumed, so any copy of its input is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, setup: Setup):
         self.spark = spark
         self.folder = work_folder(spark, setup.work_dir)
         self._data_dir = data_dir
         self._setup = setup
-        self._inputs = self.folder / "input"
+        self._inputs = self.folder / "input" if setup.work_dir else scratch_folder(spark)
         self._replay: Replay | None = None
         self._batches_left = setup.stop_after
         self._settings: dict[str, str] = {}
 
+    def __enter__(self) -> "StreamJob":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        discard(self._inputs)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self._data_dir, name)
 
@@ -103,6 +113,10 @@ class StreamJob:
         self._settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         return self._replay
 
+    def under_cap(self, batch_cap: int) -> DataFrame:
+        """The stored raw records as a waiting backlog, of which a batch admits at most ``batch_cap``."""
+        return capped_backlog(self.table("event_records"), self._claim_input("backlog"), batch_cap).stream(self.spark)
+
     def crowds(self, join_of: Callable[[DataFrame], IntervalJoin]) -> Crowds:
         """The crowds of a join over the stored raw records. They are saved, so a restart finds the same ones."""
         saved = self.folder / "crowds"

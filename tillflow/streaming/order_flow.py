@@ -29,9 +29,9 @@ def enrich_orders(records: DataFrame, shoppers: DataFrame, products: DataFrame,
 
 def enrich_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Append each order to a table, enriched with customer, product and store details."""
-    job = StreamJob(spark, data_dir, setup)
-    enriched = enrich_orders(job.in_any_order(), job.table("shoppers"), job.table("products"), job.table("stores"))
-    return job.append_all(enriched, "enriched_orders")
+    with StreamJob(spark, data_dir, setup) as job:
+        enriched = enrich_orders(job.in_any_order(), job.table("shoppers"), job.table("products"), job.table("stores"))
+        return job.append_all(enriched, "enriched_orders")
 
 
 def _step(records: DataFrame, event_type: str, *names: str, once: bool = False) -> DataFrame:
@@ -66,9 +66,9 @@ def order_payments(records: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
 
 def order_payment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the order and payment streams on order id within 15 minutes."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[ORDER, PAYMENT])
-    return job.append_all(order_payments(records, job.crowds(_orders_and_payments)), "order_payments")
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[ORDER, PAYMENT])
+        return job.append_all(order_payments(records, job.crowds(_orders_and_payments)), "order_payments")
 
 
 def _payments_and_shipments(records: DataFrame) -> IntervalJoin:
@@ -87,9 +87,9 @@ def payment_shipments(records: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFra
 
 def payment_shipment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Join the payment and shipment streams on order id within 24 hours."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[PAYMENT, SHIPMENT])
-    return job.append_all(payment_shipments(records, job.crowds(_payments_and_shipments)), "payment_shipments")
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[PAYMENT, SHIPMENT])
+        return job.append_all(payment_shipments(records, job.crowds(_payments_and_shipments)), "payment_shipments")
 
 
 def fulfilments(
@@ -112,18 +112,18 @@ def fulfilments(
 
 def order_fulfilment_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Route raw events to three topics, and join these, in a second stage, into a table of fulfilled orders."""
-    job = StreamJob(spark, data_dir, setup)
-    topics = ("orders", "payments", "shipments")
-    records, routed = job.in_arrival_order(event_types=list(_ROLES)), job.sink("routed")
-    with stopping(job.run("router").to_topics(route(records, topics), routed)) as router:
-        if job.run().trigger == AVAILABLE_NOW:
-            # The join would otherwise end on what was routed before this run.
-            router.awaitTermination()
-        streams = (TopicSource(path=routed.path, topics=(topic,)).stream(spark) for topic in topics)
-        chains = fulfilments(*streams, job.table("stores"), job.table("warehouses"))
-        with stopping(job.run("join").to_table(chains, job.folder / "fulfilments")) as join:
-            job.feed(router, join)
-    return job.output("fulfilments", chains.schema)
+    with StreamJob(spark, data_dir, setup) as job:
+        topics = ("orders", "payments", "shipments")
+        records, routed = job.in_arrival_order(event_types=list(_ROLES)), job.sink("routed")
+        with stopping(job.run("router").to_topics(route(records, topics), routed)) as router:
+            if job.run().trigger == AVAILABLE_NOW:
+                # The join would otherwise end on what was routed before this run.
+                router.awaitTermination()
+            streams = (TopicSource(path=routed.path, topics=(topic,)).stream(spark) for topic in topics)
+            chains = fulfilments(*streams, job.table("stores"), job.table("warehouses"))
+            with stopping(job.run("join").to_table(chains, job.folder / "fulfilments")) as join:
+                job.feed(router, join)
+        return job.output("fulfilments", chains.schema)
 
 
 def unpaid_orders(records: DataFrame) -> DataFrame:
@@ -138,6 +138,6 @@ def unpaid_orders(records: DataFrame) -> DataFrame:
 
 def unpaid_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Raise an alert for each order that is not paid within 15 minutes, once no payment can still arrive."""
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[ORDER, PAYMENT], close=True)
-    return job.append_all(unpaid_orders(records), "unpaid_orders")
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[ORDER, PAYMENT], close=True)
+        return job.append_all(unpaid_orders(records), "unpaid_orders")

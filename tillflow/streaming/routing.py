@@ -74,22 +74,26 @@ def _run_route(job: StreamJob, topic: str) -> DataFrame:
 
 def route_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every order event to the orders topic, and return what the topic then holds."""
-    return _run_route(StreamJob(spark, data_dir, setup), "orders")
+    with StreamJob(spark, data_dir, setup) as job:
+        return _run_route(job, "orders")
 
 
 def route_payments_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every payment event to the payments topic, and return what the topic then holds."""
-    return _run_route(StreamJob(spark, data_dir, setup), "payments")
+    with StreamJob(spark, data_dir, setup) as job:
+        return _run_route(job, "payments")
 
 
 def route_shipments_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every shipment event to the shipments topic, and return what the topic then holds."""
-    return _run_route(StreamJob(spark, data_dir, setup), "shipments")
+    with StreamJob(spark, data_dir, setup) as job:
+        return _run_route(job, "shipments")
 
 
 def route_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every product view to the views topic, and return what the topic then holds."""
-    return _run_route(StreamJob(spark, data_dir, setup), "views")
+    with StreamJob(spark, data_dir, setup) as job:
+        return _run_route(job, "views")
 
 
 def _route_and_count(job: StreamJob) -> tuple[DataFrame, DataFrame]:
@@ -101,7 +105,8 @@ def _route_and_count(job: StreamJob) -> tuple[DataFrame, DataFrame]:
 
 def route_all_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Send every record to exactly one of six destinations, so that none vanishes, and list where each went."""
-    routed, _ = _route_and_count(StreamJob(spark, data_dir, setup))
+    with StreamJob(spark, data_dir, setup) as job:
+        routed, _ = _route_and_count(job)
     return routed.select(
         "partition_no",
         F.col("record_offset").alias("source_offset"),
@@ -113,7 +118,8 @@ def route_all_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL
 
 def route_counts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Route every record and return the router's own running count per destination, to reconcile with the source."""
-    _, counts = _route_and_count(StreamJob(spark, data_dir, setup))
+    with StreamJob(spark, data_dir, setup) as job:
+        _, counts = _route_and_count(job)
     return counts
 
 
@@ -133,13 +139,13 @@ def rekey_events_stream(
     spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
     """Copy the raw stream with one form of key, so that each customer lies in one partition, and list the copy."""
-    job = StreamJob(spark, data_dir, setup)
-    records = rekey(job.in_any_order(), REKEYED_TOPIC, partitions)
-    job.finish(job.run().to_topics(records, job.sink(REKEYED_TOPIC)))
-    return job.output(REKEYED_TOPIC, records.schema).select(
-        "source_partition",
-        "source_offset",
-        "partition_no",
-        as_text("record_key").alias("record_key"),
-        F.octet_length("record_value").cast("long").alias("value_bytes"),
-    )
+    with StreamJob(spark, data_dir, setup) as job:
+        records = rekey(job.in_any_order(), REKEYED_TOPIC, partitions)
+        job.finish(job.run().to_topics(records, job.sink(REKEYED_TOPIC)))
+        return job.output(REKEYED_TOPIC, records.schema).select(
+            "source_partition",
+            "source_offset",
+            "partition_no",
+            as_text("record_key").alias("record_key"),
+            F.octet_length("record_value").cast("long").alias("value_bytes"),
+        )

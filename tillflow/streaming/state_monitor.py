@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import LONG, ORDER, TIME, VIEW, struct_of
-from tillflow.storage import Location
+from tillflow.storage import Location, materialize
 from tillflow.streaming.conversions import conversion_join, conversion_pairs
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog
@@ -50,7 +50,7 @@ def state_figures(progress: Mapping) -> list[dict]:
     ]
 
 
-def held_records(checkpoint: Location, batch_ids: Sequence[int]) -> DataFrame:
+def _held_records(checkpoint: Location, batch_ids: Sequence[int]) -> DataFrame:
     """How many views and how many orders the join held after each of some batches, read from its checkpoint."""
 
     def side(batch_id: int, join_side: str, role: str) -> DataFrame:
@@ -64,31 +64,36 @@ def held_records(checkpoint: Location, batch_ids: Sequence[int]) -> DataFrame:
     return reduce(DataFrame.union, sides).distinct().groupBy("batch_id").agg(*counts)
 
 
+def with_held_records(log: DataFrame, checkpoint: Location) -> DataFrame:
+    """Add ``held_views`` and ``held_orders`` to the state log. They are null for all but its most recent batches."""
+    recent = [row.batch_id for row in log.orderBy(F.desc("batch_id")).take(INSPECTED_BATCHES)]
+    counts = ("held_views", "held_orders")
+    if not recent:
+        return log.withColumns({name: F.lit(None).cast(LONG) for name in counts})
+    if_empty = F.when(F.col("batch_id").isin(recent), 0)
+    inspected = log.join(_held_records(checkpoint, recent), "batch_id", "left")
+    return inspected.withColumns({name: F.coalesce(name, if_empty) for name in counts})
+
+
 def conversion_state_monitor(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Log per batch how many views and orders the conversion join holds, releases and drops as late.
 
     Spark reports entries: one per record, and copies for those that reach into a second time slot or meet a crowd.
     ``held_views`` and ``held_orders`` count the records themselves, for the most recent batches.
     """
-    job = StreamJob(spark, data_dir, setup)
-    records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
-    pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
-    pairs = pairs.observe("conversions", F.count("*").alias("rows"))
-    run = job.run()
-    with closing(ProgressLog(job.folder / "state_log", STATE_SCHEMA)) as log:
-        counting = replace(run, settings={**run.settings, COUNT_STATE_ROWS: "true"})
-        query = counting.to_table(pairs, job.folder / "conversions")
-        log.watch(query, state_figures)
-        with stopping(query):
+    with StreamJob(spark, data_dir, setup) as job:
+        records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
+        pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
+        pairs = pairs.observe("conversions", F.count("*").alias("rows"))
+        run = replace(job.run(), settings={**job.run().settings, COUNT_STATE_ROWS: "true"})
+        with (
+            closing(ProgressLog(job.folder / "state_log", STATE_SCHEMA)) as log,
+            stopping(run.to_table(pairs, job.folder / "conversions")) as query,
+        ):
+            log.watch(query, state_figures)
             # A live run may never end, so its log is written as it goes.
             while setup.source and not query.awaitTermination(FLUSH_SECONDS):
                 log.flush()
             job.feed(query)
-
-    batches = job.output("state_log", STATE_SCHEMA)
-    recent = [row.batch_id for row in batches.orderBy(F.desc("batch_id")).take(INSPECTED_BATCHES)]
-    held = {name: F.when(F.col("batch_id").isin(recent), F.lit(0).cast(LONG)) for name in ("held_views", "held_orders")}
-    if recent:
-        batches = batches.join(held_records(Location(spark, run.checkpoint), recent), "batch_id", "left")
-        held = {name: F.coalesce(name, nothing) for name, nothing in held.items()}
-    return batches.withColumns(held)
+        # Stored at once, because reading state is slow and a later run will prune it.
+        return materialize(with_held_records(job.output("state_log", STATE_SCHEMA), Location(spark, run.checkpoint)))

@@ -43,9 +43,10 @@ def timely_events(records: DataFrame, event_types: Sequence[str], *names: str, o
             is_heartbeat.alias("is_heartbeat"),
         )
     )
+    if once:
+        events = thin_copies(events, "digest")
     events = (
-        (thin_copies(events, "digest") if once else events)
-        .withWatermark("event_time", WATERMARK_DELAY)
+        events.withWatermark("event_time", WATERMARK_DELAY)
         # Catalyst moves no filter below an observation, so heartbeats do reach the watermark.
         .observe("timely " + " ".join(event_types), F.count_if(~F.col("is_heartbeat")).alias("events"))
         .where(~F.col("is_heartbeat"))

@@ -91,7 +91,7 @@ def start_visits(records: DataFrame, visits: VisitTable, run: Run) -> StreamingQ
 
 def browse_sessions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Group each customer's views and orders, live, into visits separated by 30 idle minutes."""
-    job = StreamJob(spark, data_dir, setup)
-    visits = VisitTable(job.folder / "visits")
-    job.finish(start_visits(job.in_arrival_order(event_types=[VIEW, ORDER]), visits, job.run()))
+    with StreamJob(spark, data_dir, setup) as job:
+        visits = VisitTable(job.folder / "visits")
+        job.finish(start_visits(job.in_arrival_order(event_types=[VIEW, ORDER]), visits, job.run()))
     return visits.read()
