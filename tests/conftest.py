@@ -3,12 +3,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.awkward_shop import awkward_tables, write_tables
 from tests.records import Topic
+from tillflow.schemas import PROGRESS_SCHEMA
 from tillflow.session import get_session
-from tillflow.storage import Location
+from tillflow.storage import Location, scratch_folder
+from tillflow.streaming.progress import ProgressLog
 
 pytest.register_assert_rewrite("tests.trials")
 
@@ -25,7 +26,6 @@ def shared_session(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tiny jobs end before the JVM's optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
@@ -70,8 +70,8 @@ def shops(tmp_path_factory):
 def running_trials(request, shared_session, shops, tmp_path_factory):
     """The trials of all selected tests. On small tables a job mostly waits for planning, so several run at once."""
     selected = (item.callspec.params["outcome"] for item in request.session.items if "outcome" in item.fixturenames)
-    # PySpark does this on the first foreachBatch, but not safely from several threads.
-    ensure_callback_server_started(shared_session.sparkContext._gateway)
+    # PySpark sets up calls from the JVM into Python on first use, which is not safe from several threads at once.
+    ProgressLog(scratch_folder(shared_session), PROGRESS_SCHEMA).close()
     pool = ThreadPoolExecutor(4)
     yield {
         trial: pool.submit(trial.run, shared_session.newSession(), shops[trial.shop], tmp_path_factory.mktemp("work"))

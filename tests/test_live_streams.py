@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.records import arrow_table, at, event, heartbeat, record, rows_of, values_of
 from tillflow.functions.times import DAY, HOUR
@@ -82,7 +83,8 @@ def test_a_backfill_splits_a_burst_of_resends_and_pairs_it_across_a_restart(spar
     assert conversions_stream(spark, topic.data_dir, Setup(str(tmp_path), stop_after=1)).isEmpty()
     monkeypatch.undo()
     messages = conversions_stream(spark, topic.data_dir, Setup(str(tmp_path)))
-    assert (messages.count(), len(messages.inputFiles())) == (300, 3)
+    assert messages.count() == 300
+    assert messages.select(F.input_file_name()).distinct().count() == 3
 
 
 def test_a_view_is_abandoned_only_once_no_order_can_match(after):
@@ -95,6 +97,21 @@ def test_a_view_is_abandoned_only_once_no_order_can_match(after):
     assert values_of(after(abandoned_views_stream, late_order, heartbeat(DAY)), "customer_id") == ["leaves"]
 
 
+def test_a_backfill_splits_bursts_of_views_and_still_decides_each_one(spark, topic, monkeypatch):
+    monkeypatch.setattr("tillflow.streaming.job.TABLE_BYTES_PER_PARTITION", 1)
+    bursts = [event(VIEW, 119, customer_id=customer) for customer in ("buys", "leaves")] * 200
+    topic.send(*bursts, event(ORDER, 149, customer_id="buys"))
+    abandoned = abandoned_views_stream(spark, topic.data_dir)
+    assert values_of(abandoned, "customer_id") == ["leaves"] * 200
+    assert abandoned.select(F.input_file_name()).distinct().count() == 3
+
+
+def test_a_session_may_choose_another_state_store(spark, after):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", on_heap)
+    assert after(conversions_stream, event(VIEW, 0), event(ORDER, 1)).count() == 1
+
+
 def test_an_order_is_reported_unpaid_only_once_no_payment_can_match(after):
     assert after(unpaid_orders_stream, *(event(ORDER, 0, order_id=name) for name in "ABCD")).isEmpty()
     payments = [

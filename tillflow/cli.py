@@ -102,8 +102,11 @@ def _work_place(job: Callable, options: argparse.Namespace) -> dict:
     """The ``setup`` of a streaming job, or the ``work_dir`` of a batch job that stores something."""
     accepted = inspect.signature(job).parameters
     if "setup" in accepted:
-        source = load_source(options.follow) if options.follow else None
-        return {"setup": Setup(options.work_dir, options.batches, options.stop_after, source, options.trigger)}
+        try:
+            source = load_source(options.follow) if options.follow else None
+            return {"setup": Setup(options.work_dir, options.batches, options.stop_after, source, options.trigger)}
+        except ValueError as problem:
+            raise SystemExit(f"{job.__name__}: {problem}") from None
     if options.batches or options.stop_after or options.follow or options.trigger:
         raise SystemExit(f"{job.__name__} takes none of the options for streaming jobs")
     if options.work_dir and "work_dir" not in accepted:

@@ -79,7 +79,9 @@ class IntervalJoin:
         )
 
 
-def _with_salts(side: DataFrame, cell: Sequence[str], dealt: Sequence[int], copied: Sequence[int]) -> DataFrame:
+def _with_salts(
+    side: DataFrame, cell: Sequence[Column | str], dealt: Sequence[int] = (), copied: Sequence[int] = ()
+) -> DataFrame:
     """Deal the rows of some cells out over all salts, and copy the rows of others to every salt."""
     cell_hash = F.xxhash64(*cell)
     salts = (
@@ -90,12 +92,15 @@ def _with_salts(side: DataFrame, cell: Sequence[str], dealt: Sequence[int], copi
     return side.withColumn("_salt", F.explode(salts))
 
 
-def with_followed(events: DataFrame, followers: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+def with_followed(
+    events: DataFrame, followers: DataFrame, keys: Sequence[str], seconds: int, crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """Add ``followed``: whether a follower with equal, non-null keys is timed 0 to ``seconds`` after the event.
 
     Only two followers can matter to an event: the last one of its own slot and the first one of the next. The
     followers are reduced to those two times before the join, so each event meets one row at most. On streams
-    with a watermark on event_time, an event comes out once no follower can change the answer.
+    with a watermark on event_time, an event comes out once no follower can change the answer. ``crowds`` are those
+    of an ``IntervalJoin`` of the same two sides.
     """
     time = F.col("event_time")
     in_first_half = time < plus_seconds(F.col("window.start"), seconds)
@@ -120,9 +125,13 @@ def with_followed(events: DataFrame, followers: DataFrame, keys: Sequence[str],
         F.col("_complete_at") <= plus_seconds(time, 2 * seconds),
     ]
     followed = (F.col("_last") >= time) | (F.col("_next") <= plus_seconds(time, seconds))
-    return events.join(edges, conditions, "left").select(
-        *events.columns, F.coalesce(followed, F.lit(False)).alias("followed")
-    )
+    result = [*events.columns, F.coalesce(followed, F.lit(False)).alias("followed")]
+    if crowds.first:
+        events = _with_salts(events, [*keys, slot_of(time, JOIN_SLOT_INTERVALS * seconds)], dealt=crowds.first)
+        cell = [*(f"_{key}" for key in keys), floor_div(F.col("_slot"), JOIN_SLOT_INTERVALS)]
+        edges = _with_salts(edges, cell, copied=crowds.first).withColumnRenamed("_salt", "_edge_salt")
+        conditions.append(F.col("_salt") == F.col("_edge_salt"))
+    return events.join(edges, conditions, "left").select(*result)
 
 
 @dataclass(frozen=True)

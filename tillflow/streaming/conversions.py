@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tillflow.events import events_of
 from tillflow.functions.json_text import MILLISECONDS, compact_object
 from tillflow.operators.intervals import NO_CROWDS, Crowds, IntervalJoin, with_followed
-from tillflow.schemas import CONVERSION_KEY, CONVERSION_SECONDS, CONVERSIONS_TOPIC, MESSAGE_SCHEMA, ORDER, VIEW
+from tillflow.schemas import (
+    CONVERSION_KEY,
+    CONVERSION_SECONDS,
+    CONVERSIONS_TOPIC,
+    MESSAGE_SCHEMA,
+    ORDER,
+    POSITION,
+    VIEW,
+)
 from tillflow.sinks.tables import BatchTable
 from tillflow.storage import cached
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
@@ -96,26 +104,25 @@ def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = B
     )
 
 
-def _decided_views(records: DataFrame, *names: str, once: bool) -> DataFrame:
+def _decided_views(records: DataFrame, *names: str, once: bool, crowds: Crowds = NO_CROWDS) -> DataFrame:
     """The timely views with ``followed``, each once no order can still convert it."""
     views = timely_events(records, [VIEW], *CONVERSION_KEY, *names, once=once).drop("event_type")
     orders = timely_events(records, [ORDER], *CONVERSION_KEY)
-    return with_followed(views, orders, CONVERSION_KEY, CONVERSION_SECONDS)
+    return with_followed(views, orders, CONVERSION_KEY, CONVERSION_SECONDS, crowds)
 
 
-def abandoned_views(records: DataFrame) -> DataFrame:
+def abandoned_views(records: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
     """The timely view records with both ids that no order converted."""
-    views = _decided_views(records, "session_id", "device", once=False).dropna(subset=list(CONVERSION_KEY))
-    return views.where(~F.col("followed")).select(
-        "partition_no", "record_offset", *CONVERSION_KEY, "session_id", "device", "event_time"
-    )
+    views = _decided_views(records, "session_id", "device", once=False, crowds=crowds)
+    abandoned = views.dropna(subset=list(CONVERSION_KEY)).where(~F.col("followed"))
+    return abandoned.select(*POSITION, *CONVERSION_KEY, "session_id", "device", "event_time")
 
 
 def abandoned_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Emit each product view that no order followed within 30 seconds, as soon as that is certain."""
     with StreamJob(spark, data_dir, setup) as job:
         records = job.in_arrival_order(event_types=[VIEW, ORDER], close=True)
-        return job.append_all(abandoned_views(records), "abandoned_views")
+        return job.append_all(abandoned_views(records, job.crowds(conversion_join)), "abandoned_views")
 
 
 def hourly_conversion_rate(records: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ AVAILABLE_NOW = "available-now"
 # Counting the rows in the state costs a read before every write, so it is off unless a query asks for it.
 COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
-# State lives on disk rather than on the heap, and each batch uploads only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State lives on disk rather than on the heap, each batch uploads only what it changed, and a join needs one store.
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     COUNT_STATE_ROWS: "false",
@@ -79,7 +80,9 @@ class Run:
             return writer.trigger(**trigger).start(queryName=self.name, checkpointLocation=self.checkpoint)
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
-        defaults = dict(_STATE_SETTINGS)
+        defaults = {}
+        if self.settings.get(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)) == _ROCKSDB:
+            defaults.update(_ROCKSDB_SETTINGS)
         if Location(spark, self.checkpoint).is_local():
             defaults.update(_LOCAL_DISK_SETTINGS)
         if runs_on_one_machine(spark):
