@@ -80,11 +80,15 @@ class TopicSource:
         """All records stored at this moment, as a batch. No position is saved."""
         return self._load(spark.read.options(**{**self._location(), **self.options}))
 
+    def read_files(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """The records in some of the files of a file source, as a batch."""
+        return self._load(spark.read.options(**{"basePath": self.path, **self.options}), files)
+
     def _location(self) -> dict[str, str]:
         return {"subscribe": ",".join(self.topics)} if self.format == "kafka" else {"path": self.path}
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader, files: list[str] | None = None) -> DataFrame:
         if self.format == "kafka":
             return from_kafka_columns(reader.format("kafka").load())
-        records = reader.format(self.format).schema(RECORD_SCHEMA).load()
+        records = reader.format(self.format).schema(RECORD_SCHEMA).load(files)
         return records.where(F.col("topic").isin(*self.topics)) if self.topics else records

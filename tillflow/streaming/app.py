@@ -18,7 +18,7 @@ from tillflow.streaming.config import AppConfig
 from tillflow.streaming.conversions import conversion_join, conversion_messages, conversion_pairs
 from tillflow.streaming.dead_letters import start_dead_letters
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
-from tillflow.streaming.progress import ProgressLog, batch_figures, counted
+from tillflow.streaming.progress import ProgressLog, batch_figures, counted, records_read
 from tillflow.streaming.routing import route
 from tillflow.streaming.runtime import BACK_TO_BACK, Run
 
@@ -80,7 +80,7 @@ class Application:
 
     def _start(self, name: str) -> StreamingQuery:
         config, query = self._config, self._config.queries[name]
-        records, sink = counted(config.source.stream(self._spark)), config.sink_of(name)
+        records, sink = counted(config.source.stream(self._spark), config.exact_counts), config.sink_of(name)
         run = Run(config.checkpoint_of(name), config.trigger or query.trigger, name, config.settings)
         if "conversions" in query.outputs:
             pairs = conversion_pairs(records, config.conversion_seconds, config.lateness_seconds, config.crowds)
@@ -90,7 +90,8 @@ class Application:
         return run.to_topics(route(records, query.outputs), sink)
 
     def _log_rows(self, outputs: Iterable[str], progress: Mapping) -> list[dict]:
-        return [{"run_id": self._run_id, "query_name": output, **batch_figures(progress)} for output in outputs]
+        figures = batch_figures(progress, records_read(self._spark, self._config.source, progress))
+        return [{"run_id": self._run_id, "query_name": output, **figures} for output in outputs]
 
     def _report(self, new_rows: Iterable[Mapping]) -> None:
         self._last_batches.update({row["query_name"]: row for row in new_rows})
@@ -124,7 +125,7 @@ def run_application(spark: SparkSession, config: AppConfig, timeout_seconds: flo
     _raise_failures(application)
 
 
-def _replay_application(job: StreamJob, stints: Iterable[int | None]) -> AppConfig:
+def _replay_application(job: StreamJob, stints: Iterable[int | None], exact_counts: bool = False) -> AppConfig:
     """Start the application once per stint and feed it that many batches of the raw table; None means the rest."""
     replay = job.replay()
     config = AppConfig(
@@ -133,6 +134,7 @@ def _replay_application(job: StreamJob, stints: Iterable[int | None]) -> AppConf
         checkpoint_root=(job.folder / "checkpoints").path,
         progress_log=(job.folder / "progress").path,
         trigger=BACK_TO_BACK,
+        exact_counts=exact_counts,
         crowds=job.crowds(conversion_join),
         settings=job.run().settings,
     )
@@ -157,7 +159,7 @@ def live_progress_log(spark: SparkSession, data_dir: str, setup: Setup = BACKFIL
     An output that has not finished a batch shows 0 batches and no last batch.
     """
     with StreamJob(spark, data_dir, setup) as job:
-        _replay_application(job, stints=[None])
+        _replay_application(job, stints=[None], exact_counts=True)
         outputs = spark.tvf.explode(F.lit(list(OUTPUTS))).toDF("query_name")
         log = job.output("progress", PROGRESS_SCHEMA).unionByName(outputs, allowMissingColumns=True)
     return log.groupBy("query_name").agg(

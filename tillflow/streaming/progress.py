@@ -5,14 +5,16 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from queue import SimpleQueue
 from threading import Condition
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from tillflow.sources.topics import TopicSource
 from tillflow.storage import Location
 
 # Spark's name for each phase of a batch.
@@ -25,14 +27,26 @@ _PHASES = {
 }
 
 
-def counted(records: DataFrame) -> DataFrame:
-    """The same stream, reporting its records per batch. Spark's own figure counts a self-join's input twice."""
-    return records.observe("source", F.count("*").alias("records"))
+def counted(records: DataFrame, by_files: bool) -> DataFrame:
+    """The same stream, reporting its records per batch. Spark's own figure counts a self-join's input twice.
+
+    A stage that runs again after a lost executor adds to a count once more, but not to a set. So ``by_files``, the
+    stream reports the set of its files, and the records in these are counted afterwards.
+    """
+    measure = F.collect_set("_metadata.file_path").alias("files") if by_files else F.count("*").alias("records")
+    return records.observe("source", measure)
+
+
+def records_read(spark: SparkSession, source: TopicSource, progress: Mapping) -> int:
+    """The records in one batch of a query whose source is ``counted``."""
+    observed = progress.get("observedMetrics", {}).get("source", {})
+    if observed.get("files"):
+        return source.read_files(spark, [unquote(file) for file in observed["files"]]).count()
+    return observed.get("records", 0)
 
 
-def batch_figures(progress: Mapping) -> dict:
-    """Id, start, input records, rates and durations from the progress of a query whose source is ``counted``."""
-    records = progress.get("observedMetrics", {}).get("source", {}).get("records", 0)
+def batch_figures(progress: Mapping, records: int) -> dict:
+    """Id, start, input records, rates and durations from the progress of a batch that read that many records."""
     share = records / progress["numInputRows"] if progress["numInputRows"] else 1.0
 
     def rate(name: str) -> float | None:
