@@ -60,6 +60,14 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
 
@@ -79,19 +87,20 @@ class Location:
             draft.move_to(self)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names. Only on a single machine may it be unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root
+        return Location(spark, root)
     if not runs_on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-    return spark.sparkContext.getCheckpointDir()
+    return Location(spark, spark.sparkContext.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, uniquely named folder below the shared folder that ``spark.checkpoint.dir`` names."""
-    folder = (Location(spark, _shared_root(spark)) / f"tillflow-{uuid.uuid4().hex}").make_folder()
+    """A new, uniquely named folder below the shared folder."""
+    folder = (shared_folder(spark) / f"tillflow-{uuid.uuid4().hex}").make_folder()
     _scratch_made.append(folder)
     return folder
 
@@ -119,7 +128,20 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors, and gives the result a measured size.
     """
-    table = scratch_folder(frame.sparkSession) / "rows"
+    return _stored(frame, scratch_folder(frame.sparkSession) / "rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a ``materialize`` for intermediate results, whose tables are removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda frame: _stored(frame, folder / uuid.uuid4().hex)
+    finally:
+        discard(folder)
+
+
+def _stored(frame: DataFrame, table: Location) -> DataFrame:
     frame.write.parquet(table.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(table.path)
 
