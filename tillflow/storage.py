@@ -1,16 +1,20 @@
 """Folders on the cluster's shared file system, and scratch tables that outlive any executor."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import runs_on_one_machine
 
 _scratch_made: list["Location"] = []
+_made_in_block: ContextVar[list["Location"]] = ContextVar("made_in_block")
 
 
 class Location:
@@ -23,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._hadoop_path.getParent().toString())
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -48,8 +56,12 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The listing crosses from the JVM as one text, not entry by entry.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def numbers(self, column: str) -> list[int]:
         """The rising numbers N of this folder's subfolders ``column=N``."""
@@ -62,14 +74,12 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
-        stream = self._file_system.create(self._hadoop_path, False)
-        try:
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
+    def read_bytes(self) -> bytes:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def move_to(self, target: "Location") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
@@ -82,9 +92,28 @@ class Location:
         complete, a failed attempt can simply be repeated, and nothing is ever overwritten.
         """
         if not self.exists():
-            draft = Location(self.spark, f"{self._hadoop_path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-            write(draft.path)
-            draft.move_to(self)
+            self._draft(write).move_to(self)
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Fill this folder anew through ``write(path)``. The old content is retired once the new one is complete."""
+        draft = self._draft(write)
+        self.retire()
+        draft.move_to(self)
+
+    def retire(self) -> None:
+        """Move this folder, if it exists, into ``_retired`` beside it. There it is kept, out of readers' sight."""
+        if self.exists():
+            self.move_to((self.parent / "_retired").make_folder() / f"{uuid.uuid4().hex}-{self._hadoop_path.getName()}")
+
+    def remember(self, compute: Callable[[], Any]) -> Any:
+        """The small JSON value that this folder holds. The first call computes and stores it."""
+        self.create_once(lambda path: Location(self.spark, f"{path}/value").write_bytes(json.dumps(compute()).encode()))
+        return json.loads((self / "value").read_bytes())
+
+    def _draft(self, write: Callable[[str], None]) -> "Location":
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        write(draft.path)
+        return draft
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -102,6 +131,7 @@ def scratch_folder(spark: SparkSession) -> Location:
     """A new, uniquely named folder below the shared folder."""
     folder = (shared_folder(spark) / f"tillflow-{uuid.uuid4().hex}").make_folder()
     _scratch_made.append(folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
@@ -123,6 +153,19 @@ def clear_scratch() -> None:
         discard(folder)
 
 
+@contextmanager
+def own_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread makes inside it."""
+    made: list[Location] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            discard(folder)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back.
 
