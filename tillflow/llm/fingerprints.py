@@ -8,8 +8,8 @@ and the union of two sketches is the sketch of the union. Compare and merge only
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.arrays import let
 from tillflow.llm.documents import WORD, text_or_empty
-from tillflow.llm.expressions import let
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillflow.llm.expressions import let
+from tillflow.functions.arrays import let
 from tillflow.session import shuffle_partitions
 
 # Ranges are dealt to tasks by hash, so it takes several per task to load them evenly.
