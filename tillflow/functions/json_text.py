@@ -1,15 +1,22 @@
 """Writing JSON text: compact for derived topics, pure ASCII for the raw topic, indented for people."""
 
-import json
-import re
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.arrays import let, prefix_sums
+
 # Time formats for payloads, like 2030-01-02T03:04:05.670Z.
 MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A string, an empty object or array, a sign of punctuation, or a number or literal.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|\{\s*+\}|\[\s*+\]|[{}\[\],:]|[^\s{}\[\],:]++'
+_SURROGATE = r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
+
 
 def compact_object(*members: Column | str, time_format: str = MILLISECONDS) -> Column:
     """A JSON object of the non-null members, with times in UTC."""
@@ -30,9 +37,7 @@ def ascii_string(text: Column) -> Column:
 
 def _ascii_json(value: Column) -> Column:
     text = F.to_json(value, {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "true"})
-    # Passing through transform gives the text a name, so it is rendered once however often it is looked at.
-    lowered = F.transform(F.array(text), _lower_escapes)[0]
-    return F.replace(lowered, F.lit("\x7f"), F.lit("\\u007f"))
+    return F.replace(let(text, _lower_escapes), F.lit("\x7f"), F.lit("\\u007f"))
 
 
 def _lower_escapes(text: Column) -> Column:
@@ -45,27 +50,60 @@ def _lower_escapes(text: Column) -> Column:
 def indented(json_object: Column) -> Column:
     """A valid JSON object laid out one member per line, in ASCII. Order, repeats and number spellings are kept.
 
-    Spark's own pretty printer needs a schema and respells numbers, so this one helper runs in Python.
+    Spark's own pretty printer needs a schema and respells numbers, so the text is cut into tokens instead.
     """
-    tokens = re.compile(r'"(?:[^"\\]|\\.)*+"|\{\s*\}|\[\s*\]|[{}\[\],:]|[^\s{}\[\],:]+')
-
-    def indent(text: str | None) -> str | None:
-        if text is None:
-            return None
-        pieces, depth = [], 0
-        for token in (match.group() for match in tokens.finditer(text)):
-            depth += (token in ("{", "[")) - (token in ("}", "]"))
-            new_line = "\n" + "  " * depth
-            if token.startswith('"'):
-                pieces.append(json.dumps(json.loads(token)))
-            elif token in ("{", "[", ","):
-                pieces.append(token + new_line)
-            elif token in ("}", "]"):
-                pieces.append(new_line + token)
-            else:
-                pieces.append(": " if token == ":" else "".join(token.split()))
-            if depth == 0:
-                break
-        return "".join(pieces)
-
-    return F.udf(indent, "string", useArrow=True)(json_object)
+    return _respelled(json_object, _placed)
+
+
+def with_members(json_object: Column, **members: Column) -> Column:
+    """A valid JSON object in which the given texts, where not null, replace all top-level members of their names."""
+
+    def apart(token: Column, depth: Column) -> Column:
+        # No JSON text holds a bare NUL, so that can stand between the members.
+        return F.when((depth == 0) | ((depth == 1) & token.isin("{", ",")), "\0").otherwise(token)
+
+    def stays(member: Column) -> Column:
+        name = F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0)
+        return reduce(and_, ((name != new) | value.isNull() for new, value in members.items()), member != "")
+
+    kept = F.filter(F.split(_respelled(json_object, apart), "\0"), stays)
+    added = F.btrim(compact_object(*(value.alias(name) for name, value in members.items())), F.lit("{}"))
+    return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(added, F.lit("")), kept), F.lit("}"))
+
+
+def _respelled(json_object: Column, spell: Callable[[Column, Column], Column]) -> Column:
+    """The object's tokens, each as ``spell(token, depth after it)`` gives it. Text after the object is left out."""
+
+    def joined(tokens: Column) -> Column:
+        def to_the_end(depths: Column) -> Column:
+            length = F.array_position(depths, 0).cast("int")
+            return F.zip_with(F.slice(tokens, 1, length), F.slice(depths, 1, length), spell)
+
+        steps = F.transform(tokens, lambda token: token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"))
+        return F.array_join(let(prefix_sums(steps), to_the_end), "")
+
+    return F.when(json_object.isNotNull(), let(F.regexp_extract_all(json_object, F.lit(_TOKEN), 0), joined))
+
+
+def _placed(token: Column, depth: Column) -> Column:
+    new_line = F.concat(F.lit("\n"), F.repeat(F.lit("  "), depth))
+    return (
+        F.when(token.isin("{", "[", ","), F.concat(token, new_line))
+        .when(token.isin("}", "]"), F.concat(new_line, token))
+        .when(token == ":", ": ")
+        .when(~token.startswith('"'), F.regexp_replace(token, r"\s+", ""))
+        .when(token.rlike(r"[^ -~]|\\"), _escaped_anew(token))
+        .otherwise(token)
+    )
+
+
+def _escaped_anew(json_string: Column) -> Column:
+    """A JSON string as ``ascii_string`` spells it. Escaped surrogates stay, since a lone one is no Spark text."""
+
+    def in_ascii(piece: Column) -> Column:
+        text = F.from_json(F.concat(F.lit('["'), piece, F.lit('"]')), "array<string>")
+        escaped = F.regexp_replace(_ascii_json(text), r'^\["|"\]\z', "")
+        return F.when(piece.rlike(f"^{_SURROGATE}"), F.lower(piece)).otherwise(escaped)
+
+    pieces = F.regexp_extract_all(json_string, F.lit(rf'{_SURROGATE}|(?:[^"\\]++|(?!{_SURROGATE})\\.)++'), 0)
+    return F.concat(F.lit('"'), F.array_join(F.transform(pieces, in_ascii), ""), F.lit('"'))
