@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from tillflow.functions.payloads import as_text
 from tillflow.jobs import JOBS
 from tillflow.plans.topics import partition_offsets
 from tillflow.session import get_session
@@ -16,7 +15,8 @@ from tillflow.sinks.topics import TopicSink
 from tillflow.sources.topics import START_POLICIES, TopicSource
 from tillflow.storage import clear_scratch, scratch_folder
 from tillflow.streaming.app import run_application
-from tillflow.streaming.config import load_config, load_source
+from tillflow.streaming.config import load_config, load_crowds, load_sink, load_source
+from tillflow.streaming.inspector import start_showing
 from tillflow.streaming.job import Setup
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, stopping
 
@@ -51,11 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--work-dir", help="keep the job's tables and checkpoints here, and resume from them")
+    run.add_argument("--publish", metavar="CONFIG", help="write the job's records to the [sink] of this TOML file")
     streaming = run.add_argument_group("streaming jobs")
     streaming.add_argument("--batches", type=int, help="replay the stored table in at least this many batches")
     streaming.add_argument("--stop-after", type=int, help="stop after this many batches")
-    streaming.add_argument("--follow", metavar="CONFIG", help="run live from the [source] of this TOML file")
+    streaming.add_argument("--follow", metavar="CONFIG", help="run live with the [source] and [crowds] of this file")
     streaming.add_argument("--trigger", help="the pace when live, such as '10 seconds' or available-now")
+    streaming.add_argument("--keep-open", action="store_true", help="the stored table will grow: decide nothing early")
     run.set_defaults(command=_run_job)
 
     topic = argparse.ArgumentParser(add_help=False)
@@ -67,9 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     offsets = commands.add_parser("offsets", parents=[topic], help="show the offset range of each partition of a topic")
     offsets.set_defaults(command=_show_offsets, start="earliest")
 
-    tail = commands.add_parser("tail", parents=[topic], help="print the records of a topic as they come")
+    tail = commands.add_parser("tail", parents=[topic], help="print every record of a topic, decoded, as it comes")
     tail.add_argument("--start", choices=START_POLICIES, default="earliest")
-    tail.add_argument("--rows", type=int, default=100, help="the most records to print of each batch")
     tail.add_argument("--available-now", action="store_true", help="print what is there, then stop")
     tail.set_defaults(command=_tail_topic)
     return parser
@@ -99,19 +100,23 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _work_place(job: Callable, options: argparse.Namespace) -> dict:
-    """The ``setup`` of a streaming job, or the ``work_dir`` of a batch job that stores something."""
+    """The ``setup`` of a streaming job, or the ``work_dir`` and ``sink`` of another job that stores something."""
     accepted = inspect.signature(job).parameters
+    places = {"work_dir": options.work_dir, "sink": load_sink(options.publish) if options.publish else None}
+    streaming = {name: getattr(options, name) for name in ("batches", "stop_after", "trigger", "keep_open")}
     if "setup" in accepted:
         try:
-            source = load_source(options.follow) if options.follow else None
-            return {"setup": Setup(options.work_dir, options.batches, options.stop_after, source, options.trigger)}
+            if options.follow:
+                streaming |= {"source": load_source(options.follow), "crowds": load_crowds(options.follow)}
+            return {"setup": Setup(**places, **streaming)}
         except ValueError as problem:
             raise SystemExit(f"{job.__name__}: {problem}") from None
-    if options.batches or options.stop_after or options.follow or options.trigger:
+    if options.follow or any(streaming.values()):
         raise SystemExit(f"{job.__name__} takes none of the options for streaming jobs")
-    if options.work_dir and "work_dir" not in accepted:
-        raise SystemExit(f"{job.__name__} stores nothing, so it takes no --work-dir")
-    return {"work_dir": options.work_dir} if options.work_dir else {}
+    given = {name: place for name, place in places.items() if place}
+    if unused := given.keys() - accepted.keys():
+        raise SystemExit(f"{job.__name__} has no use for a {' or a '.join(sorted(unused))}")
+    return given
 
 
 def _topic_source(options: argparse.Namespace) -> TopicSource:
@@ -131,17 +136,14 @@ def _show_offsets(options: argparse.Namespace) -> None:
 
 def _tail_topic(options: argparse.Namespace) -> None:
     spark = get_session(f"tillflow tail {options.topic}")
-    as_texts = {name: as_text(name) for name in ("record_key", "record_value")}
-    records = _topic_source(options).stream(spark).withColumns(as_texts)
-    console = TopicSink("console", options={"truncate": "false", "numRows": str(options.rows)})
     run = Run(scratch_folder(spark).path, AVAILABLE_NOW if options.available_now else BACK_TO_BACK)
-    with stopping(run.to_topics(records, console)) as query:
+    with stopping(start_showing(_topic_source(options).stream(spark), TopicSink("console"), run)) as query:
         query.awaitTermination()
 
 
 def _optional_parameters(job: Callable) -> dict[str, type]:
     """The type of each parameter that ``--set`` can give a value."""
-    fixed = ("spark", "data_dir", "setup", "work_dir")
+    fixed = ("spark", "data_dir", "setup", "work_dir", "sink")
     parameters = (one for one in inspect.signature(job).parameters.values() if one.name not in fixed)
     return {one.name: (typing.get_args(one.annotation) or [one.annotation])[0] for one in parameters}
 

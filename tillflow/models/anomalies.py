@@ -1,16 +1,17 @@
 """Learning what each partition's traffic usually looks like while it streams, and flagging hours that differ.
 
-Each finished hour of a partition gives a few signals. What is usual for a signal is the median, and the spread
-around it, of the same hour of the day over the previous four weeks. Only earlier hours count, so a flag never
-changes afterwards, and past bursts do not make new ones look normal.
+Each hour of a partition gives a few signals. What is usual for a signal is the median, and the spread around it, of
+the same hour of the day on all earlier days, of which the recent ones weigh more. Past bursts therefore do not make
+new ones look normal. No record is too late: when an hour changes, it and the hours after it are judged again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from tillflow.events import is_type, with_fields
 from tillflow.functions.times import DAY, HOUR, hour_of_day, micros_between
+from tillflow.models.training import HALF_LIFE_DAYS, recent_median
 from tillflow.schemas import (
     DOUBLE,
     HEARTBEAT_TOPIC,
@@ -24,23 +25,30 @@ from tillflow.schemas import (
     VIEW,
     struct_of,
 )
-from tillflow.sinks.tables import BatchTable
-from tillflow.storage import Location
+from tillflow.sinks.tables import UpsertTable
+from tillflow.storage import Location, scratch_tables
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
-from tillflow.streaming.runtime import Run
 
-MEMORY_SECONDS = 28 * DAY
 FEWEST_PAST_DAYS = 3
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_DEVIATION = 1.4826
 
 _HOUR_KEY = (*PARTITION, "window_start")
-_SIGNALS = {"topic": TEXT, "partition_no": LONG, "window_start": TIME, "records": LONG, "signal": TEXT}
-_SIGNALS |= {"value": DOUBLE, "noise": DOUBLE}
+_JUDGED_SIGNALS = struct_of(
+    topic=TEXT,
+    partition_no=LONG,
+    window_start=TIME,
+    signal=TEXT,
+    records=LONG,
+    **dict.fromkeys(("value", "usual", "spread", "departure"), DOUBLE),
+)
 
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
-    """Records, the share of each kind and the typical delay per partition and hour of arrival."""
+    """Records, the share of each kind and the typical delay per partition and hour of arrival.
+
+    A stream keeps the sums behind them for good, which is 24 small rows per partition and day.
+    """
     delay_ms = micros_between("event_time", "broker_time") / 1000
     log_delay = F.log1p(F.abs(delay_ms))
     kinds = {
@@ -50,9 +58,8 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
         "bad_share": is_type(POISON) | ~F.col("readable"),
     }
     return (
-        with_fields(records, "event_type", "event_time")
+        with_fields(records.where(F.col("topic") != HEARTBEAT_TOPIC), "event_type", "event_time")
         .select(*PARTITION, "broker_time", "readable", "event_type", log_delay.alias("log_delay"))
-        .withWatermark("broker_time", "10 minutes")
         .groupBy(*PARTITION, F.window("broker_time", "1 hour"))
         .agg(
             F.count("*").alias("records"),
@@ -82,80 +89,86 @@ def signals_of(hours: DataFrame) -> DataFrame:
     return hours.select(*_HOUR_KEY, records, F.inline(F.array(*rows))).dropna(subset=["value"])
 
 
-def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / 2
+def with_departure(signals: DataFrame, since_second: int, half_life_days: float) -> DataFrame:
+    """The signals from that second on, with their ``usual`` value, ``spread`` and ``departure`` in standard deviations.
 
-
-def with_departure(signals: DataFrame) -> DataFrame:
-    """Add each signal's ``usual`` value and ``spread``, and its ``departure`` from them in standard deviations."""
-    same_hour = Window.partitionBy(*PARTITION, "signal", hour_of_day("window_start"))
-    earlier_days = same_hour.orderBy(F.unix_seconds("window_start")).rangeBetween(-MEMORY_SECONDS, -1)
-    # The list holds one value per day of memory.
-    past, usual = F.col("past"), F.col("usual")
-    departure = (F.col("value") - usual) / F.sqrt((F.col("spread") ** 2 + F.col("noise")) * (1 + 2 / F.size(past)))
-    return (
-        signals.withColumn("past", F.collect_list("value").over(earlier_days))
-        .withColumn("usual", _median(past))
-        .withColumn("spread", MAD_TO_DEVIATION * _median(F.transform(past, lambda value: F.abs(value - usual))))
-        .withColumn("departure", F.when(F.size(past) >= FEWEST_PAST_DAYS, departure))
-        .drop("past")
+    Each signal meets one earlier value per day of history.
+    """
+    second, series = F.unix_seconds("window_start"), [*PARTITION, "signal", "hour"]
+    rows = signals.withColumn("hour", hour_of_day("window_start"))
+    days = rows.groupBy(*series).agg(F.collect_list(F.struct(second.alias("second"), "value")).alias("days"))
+    earlier = F.explode_outer(F.filter("days", lambda day: day["second"] < second))
+    met = rows.where(second >= since_second).join(days, series).select(*signals.columns, earlier.alias("past"))
+
+    past, age_days = F.col("past.value"), (second - F.col("past.second")) / DAY
+    centred = met.groupBy(*signals.columns).agg(
+        recent_median(past, age_days, half_life_days).alias("usual"), F.collect_list("past").alias("days")
     )
+    deviation = recent_median(F.abs(past - F.col("usual")), age_days, half_life_days)
+    baselines = (
+        centred.withColumn("past", F.explode_outer("days"))
+        .groupBy(*signals.columns, "usual")
+        .agg((MAD_TO_DEVIATION * deviation).alias("spread"), F.count("past").alias("days"))
+    )
+    variance = (F.col("spread") ** 2 + F.col("noise")) * (1 + 2 / F.col("days"))
+    departure = (F.col("value") - F.col("usual")) / F.sqrt(variance)
+    return baselines.withColumn("departure", F.when(F.col("days") >= FEWEST_PAST_DAYS, departure)).drop("days")
 
 
 class TrafficModel:
-    """The stored signals of all finished hours, each with the baseline that it was judged against."""
-
-    def __init__(self, folder: Location):
-        self._table = BatchTable(folder, struct_of(**_SIGNALS, usual=DOUBLE, spread=DOUBLE, departure=DOUBLE))
-
-    def learn(self, hours: DataFrame, batch_id: int) -> None:
-        """Judge a batch of finished hours against the earlier ones, and add it to the model."""
-        hours = hours.where(F.col("topic") != HEARTBEAT_TOPIC)
-        second = F.unix_seconds("window_start")
-        first, last = hours.agg(F.min(second), F.max(second)).first()
+    """The stored figures of all hours, and their signals, each with the baseline that it was judged against."""
+
+    def __init__(self, folder: Location, hour_schema: T.StructType, half_life_days: float = HALF_LIFE_DAYS):
+        self._hours = UpsertTable(folder / "hours", hour_schema, _HOUR_KEY)
+        self._signals = UpsertTable(folder / "signals", _JUDGED_SIGNALS, [*_HOUR_KEY, "signal"])
+        self._half_life_days = half_life_days
+
+    def learn(self, changed: DataFrame, batch_id: int) -> None:
+        """Take in the ``hourly_traffic`` that a batch changed, and judge every hour on which that can bear."""
+        self._hours.upsert(changed, batch_id)
+        hours, second = self._hours.read(), F.unix_seconds("window_start")
+        first = changed.agg(F.min(second)).first()[0]
         if first is None:
             return
-        # Every stored batch covers at least one more hour, so older ones than these lie beyond the memory.
-        recent = [one for one in self._table.batch_ids() if one < batch_id][-MEMORY_SECONDS // HOUR :]
-        known = self._table.read(recent).select(*_SIGNALS).withColumn("is_new", F.lit(False))
-        new = signals_of(_with_silent_hours(hours, known, last)).withColumn("is_new", F.lit(True))
-        self._table.commit(with_departure(known.unionByName(new)).where("is_new"), batch_id)
+        # The hour before may have been the running one, and silent hours may follow it.
+        before, newest = hours.agg(F.max(F.when(second < first, second)), F.max(second)).first()
+        with scratch_tables(changed.sparkSession) as store:
+            signals = store(signals_of(_with_silent_hours(hours, newest)))
+            judged = with_departure(signals, first if before is None else before, self._half_life_days)
+            still_filling = (second == newest) & (F.col("signal") == "volume") & (F.col("departure") < 0)
+            self._signals.upsert(judged.withColumn("departure", F.when(~still_filling, F.col("departure"))), batch_id)
 
     def verdicts(self, threshold: float = 4.0) -> DataFrame:
         """Per partition and hour, the signal that departs most, and whether that is ``threshold`` or more."""
         strength = F.abs("departure")
         strongest = F.max(F.when(strength.isNotNull(), F.struct(strength, "signal", "departure"))).alias("strongest")
-        hours = self._table.read().groupBy(*_HOUR_KEY, "records").agg(strongest)
+        hours = self._signals.read().groupBy(*_HOUR_KEY, "records").agg(strongest)
         judged = hours.select(*_HOUR_KEY, "records", "strongest.signal", "strongest.departure")
         return judged.withColumn("is_anomaly", F.coalesce(strength >= threshold, F.lit(False)))
 
 
-def _with_silent_hours(hours: DataFrame, known: DataFrame, last_second: int) -> DataFrame:
+def _with_silent_hours(hours: DataFrame, last_second: int) -> DataFrame:
     """Add a row without records for each hour, up to the last, in which a partition seen before had none."""
-    second = F.unix_seconds("window_start")
-    seen = known.select(*PARTITION, (second + HOUR).alias("next")).unionByName(
-        hours.select(*PARTITION, second.alias("first")), allowMissingColumns=True
-    )
-    starts = seen.groupBy(*PARTITION).agg(F.coalesce(F.max("next"), F.min("first")).alias("start"))
+    starts = hours.groupBy(*PARTITION).agg(F.min(F.unix_seconds("window_start")).alias("start"))
     seconds = starts.select(*PARTITION, F.explode(F.sequence("start", F.lit(last_second), F.lit(HOUR))).alias("second"))
     expected = seconds.select(*PARTITION, F.timestamp_seconds("second").alias("window_start"))
     return expected.join(hours, list(_HOUR_KEY), "left").fillna({"records": 0})
 
 
-def start_anomaly_watch(records: DataFrame, model: TrafficModel, run: Run) -> StreamingQuery:
-    """Feed each finished hour of the stream to the model."""
-    return run.each_batch(hourly_traffic(records), model.learn)
-
-
 def traffic_anomaly_model(
-    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, threshold: float = 4.0
+    spark: SparkSession,
+    data_dir: str,
+    setup: Setup = BACKFILL,
+    threshold: float = 4.0,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Learn each partition's usual volume, event mix and delay while streaming, and flag hours that depart from it.
 
     ``signal`` and ``departure`` are null during a partition's first three days, while the model is still learning.
+    The newest hour may not be over, so too few records do not count against it.
     """
     with StreamJob(spark, data_dir, setup) as job:
-        model = TrafficModel(job.folder / "traffic_model")
-        job.finish(start_anomaly_watch(job.in_arrival_order(close=True), model, job.run()))
+        hours = hourly_traffic(job.in_any_order())
+        model = TrafficModel(job.folder / "traffic_model", hours.schema, half_life_days)
+        job.finish(job.run().each_batch(hours, model.learn, "update"))
     return model.verdicts(threshold)

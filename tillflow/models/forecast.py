@@ -2,18 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR, hour_of_day, utc_date, utc_hour
-from tillflow.models.training import CUTOFF
+from tillflow.functions.times import DAY, HOUR, hour_of_day, utc_date, utc_hour
+from tillflow.models.training import CUTOFF, HALF_LIFE_DAYS, recent_median
 from tillflow.schemas import ROUTES
 from tillflow.sources.tables import read_table
 from tillflow.storage import materialize
 from tillflow.streaming.routing import route
 
-HISTORY_HOURS = 28 * 24
-
 
 def hourly_arrivals(records: DataFrame) -> DataFrame:
     """(topic, hour_start, actual_records) for each hour in which a routed topic received anything."""
@@ -21,16 +19,19 @@ def hourly_arrivals(records: DataFrame) -> DataFrame:
     return hours.agg(F.count("*").alias("actual_records"))
 
 
-def forecast_arrivals(arrivals: DataFrame, cutoff: datetime, hours: int) -> DataFrame:
-    """Actual and forecast records per topic for that many hours from ``cutoff``, learnt from the four weeks before.
+def forecast_arrivals(
+    arrivals: DataFrame, cutoff: datetime, hours: int, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Actual and forecast records per topic for that many hours from ``cutoff``, learnt from all hours before.
 
     A forecast is the topic's usual level on a weekday or a weekend day, times the usual weight of that hour of
-    the day. Both are medians, so one day with a sale or an outage does not bend them.
+    the day. Both are medians, so one day with a sale or an outage does not bend them. An hour's weight in them
+    halves with every ``half_life_days`` of its age.
     """
     arrivals = materialize(arrivals)
     start = int(cutoff.timestamp()) // HOUR
     first_seen = arrivals.agg(F.min(F.unix_seconds("hour_start"))).first()[0]
-    history = 0 if first_seen is None else min(HISTORY_HOURS, max(0, start - first_seen // HOUR))
+    history = 0 if first_seen is None else max(0, start - first_seen // HOUR)
     series = _every_hour(arrivals, start - history, start + hours)
     is_past, records = F.unix_seconds("hour_start") < start * HOUR, F.col("actual_records")
 
@@ -38,11 +39,15 @@ def forecast_arrivals(arrivals: DataFrame, cutoff: datetime, hours: int) -> Data
     past = series.where(is_past).withColumns(
         {"level": F.avg(records).over(Window.partitionBy("topic", "date")), "smooth": F.avg(records).over(neighbours)}
     )
-    weights = past.groupBy("topic", "hour").agg(F.median(F.try_divide("smooth", "level")).alias("weight"))
+
+    def usual(value: Column) -> Column:
+        return recent_median(value, (start * HOUR - F.unix_seconds("hour_start")) / DAY, half_life_days)
+
+    weights = past.groupBy("topic", "hour").agg(usual(F.try_divide("smooth", "level")).alias("weight"))
     is_weekend = F.col("is_weekend")
     levels = past.groupBy("topic").agg(
-        F.median(F.when(is_weekend, F.col("level"))).alias("weekend"),
-        F.median(F.when(~is_weekend, F.col("level"))).alias("weekday"),
+        usual(F.when(is_weekend, F.col("level"))).alias("weekend"),
+        usual(F.when(~is_weekend, F.col("level"))).alias("weekday"),
     )
     level = F.coalesce(F.when(is_weekend, F.col("weekend")), "weekday", "weekend")
     future = series.where(~is_past).join(levels, "topic", "left").join(weights, ["topic", "hour"], "left")
@@ -61,6 +66,13 @@ def _every_hour(arrivals: DataFrame, first_hour: int, end_hour: int) -> DataFram
     return grid.join(arrivals, ["topic", "hour_start"], "left").fillna(0).withColumns(calendar)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, hours: int = 72) -> DataFrame:
+def traffic_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = CUTOFF,
+    hours: int = 72,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """Forecast the hourly arrivals of each routed topic three days ahead, beside what really arrived."""
-    return forecast_arrivals(hourly_arrivals(read_table(spark, data_dir, "event_records")), cutoff, hours)
+    arrivals = hourly_arrivals(read_table(spark, data_dir, "event_records"))
+    return forecast_arrivals(arrivals, cutoff, hours, half_life_days)

@@ -1,4 +1,4 @@
-"""What the models share: the split by time, and storing a fitted pipeline."""
+"""What the models share: the split by time, weights that fade with age, and storing a fitted pipeline."""
 
 from datetime import UTC, datetime
 
@@ -14,6 +14,19 @@ CUTOFF = datetime(2026, 3, 13, tzinfo=UTC)
 # Categories are hashed into this many features, so unseen and null values need no dictionary.
 HASHED_FEATURES = 1024
 
+HALF_LIFE_DAYS = 28.0
+# Weighted medians take whole numbers. The newest value counts this often, and even the oldest once.
+NEWEST_WEIGHT = 1_000_000
+
+
+def recent_median(value: Column, age_days: Column, half_life_days: float) -> Column:
+    """An aggregate: the median of all values, where a value's weight halves with every half-life of its age.
+
+    Ages count in whole weeks, so that all days of the week weigh alike.
+    """
+    half_lives = F.floor(age_days / 7) * 7 / half_life_days
+    return F.percentile(value, 0.5, 1 + F.floor(NEWEST_WEIGHT * F.pow(F.lit(0.5), half_lives)))
+
 
 def arrived_before(cutoff: datetime) -> Column:
     return F.col("broker_time") < cutoff

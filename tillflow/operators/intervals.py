@@ -6,13 +6,14 @@ Only ``IntervalJoin`` forms pairs; the other operators take linear time however
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.arrays import is_among
 from tillflow.functions.times import MICROS, floor_div, plus_seconds, slot_of
 
 # A join copies the rows that reach into the previous slot. With slots of four intervals, that is one row in four.
@@ -24,11 +25,21 @@ CROWD_SALTS = 256
 class Crowds:
     """The cells of a join in which its first or its second side has too many rows for one task.
 
-    A cell is a key in a time slot, given by its hash. A burst of resends makes such a crowd.
+    A cell is a key in a time slot. A burst of resends makes such a crowd, and so can a shared account.
+
+    first, second: single cells by their hashes, as found in stored records.
+    first_ids, second_ids: all cells with one of these ids in their key, for crowds that are known to come.
+    salts: into how many parts a crowd is dealt. The other side's rows of that cell are copied to each.
     """
 
     first: tuple[int, ...] = ()
     second: tuple[int, ...] = ()
+    first_ids: tuple[str, ...] = ()
+    second_ids: tuple[str, ...] = ()
+    salts: int = CROWD_SALTS
+
+    def __bool__(self) -> bool:
+        return any((self.first, self.second, self.first_ids, self.second_ids))
 
 
 NO_CROWDS = Crowds()
@@ -52,22 +63,23 @@ class IntervalJoin:
         """Every pair, once. ``crowds`` changes only how the work is spread, but a stream must keep it on a restart."""
         left, right = self._with_slots()
         cell = [*self.keys, "_slot"]
-        if crowds != NO_CROWDS:
-            left = _with_salts(left, cell, dealt=crowds.first, copied=crowds.second)
-            right = _with_salts(right, cell, dealt=crowds.second, copied=crowds.first)
+        if crowds:
+            left = _with_salts(left, "first", self.keys, F.col("_slot"), crowds)
+            right = _with_salts(right, "second", self.keys, F.col("_slot"), crowds)
             cell.append("_salt")
         first_time, second_time = map(F.col, self.times)
         in_interval = (second_time >= first_time) & (second_time <= plus_seconds(first_time, self.seconds))
         return left.join(right, cell).where(in_interval).drop("_slot", "_salt")
 
-    def crowded_cells(self, fewest_rows: int) -> DataFrame:
-        """Of two batches, each ``cell`` with at least that many rows, and the ``side`` that has most of them."""
+    def crowds(self, fewest_rows: int) -> Crowds:
+        """Of two batches, the cells with at least that many rows, each under the side that has most of them."""
         left, right = (side.select(*self.keys, "_slot").dropna() for side in self._with_slots())
         rows = left.withColumn("lead", F.lit(1)).union(right.withColumn("lead", F.lit(-1)))
-        cells = rows.groupBy(F.xxhash64(*left.columns).alias("cell")).agg(
-            F.count("*").alias("rows"), F.when(F.sum("lead") > 0, "first").otherwise("second").alias("side")
+        sizes = rows.groupBy(F.xxhash64(*left.columns).alias("cell")).agg(
+            F.count("*").alias("rows"), (F.sum("lead") > 0).alias("in_first")
         )
-        return cells.where(F.col("rows") >= fewest_rows)
+        cells = sizes.where(F.col("rows") >= fewest_rows).collect()
+        return Crowds(*(tuple(row.cell for row in cells if row.in_first == wanted) for wanted in (True, False)))
 
     def _with_slots(self) -> tuple[DataFrame, DataFrame]:
         first_time, second_time = map(F.col, self.times)
@@ -79,17 +91,20 @@ class IntervalJoin:
         )
 
 
-def _with_salts(
-    side: DataFrame, cell: Sequence[Column | str], dealt: Sequence[int] = (), copied: Sequence[int] = ()
-) -> DataFrame:
-    """Deal the rows of some cells out over all salts, and copy the rows of others to every salt."""
-    cell_hash = F.xxhash64(*cell)
+def _with_salts(rows: DataFrame, side: str, keys: Sequence[str], slot: Column, crowds: Crowds) -> DataFrame:
+    """Deal this side's crowds out over all salts, and copy the rows that meet a crowd of the other to every salt."""
+
+    def is_crowded(cells: Sequence[int], ids: Sequence[str]) -> Column:
+        return reduce(or_, (F.col(key).isin(*ids) for key in keys), is_among("_cell", cells))
+
+    in_first, in_second = is_crowded(crowds.first, crowds.first_ids), is_crowded(crowds.second, crowds.second_ids)
+    crowded_side = F.when(in_first, "first").when(in_second, "second")
     salts = (
-        F.when(cell_hash.isin(*dealt), F.array(F.pmod(F.hash(*side.columns), F.lit(CROWD_SALTS))))
-        .when(cell_hash.isin(*copied), F.sequence(F.lit(0), F.lit(CROWD_SALTS - 1)))
-        .otherwise(F.array(F.lit(0)))
+        F.when(crowded_side.isNull(), F.array(F.lit(0)))
+        .when(crowded_side == side, F.array(F.pmod(F.hash(*rows.columns), F.lit(crowds.salts))))
+        .otherwise(F.sequence(F.lit(0), F.lit(crowds.salts - 1)))
     )
-    return side.withColumn("_salt", F.explode(salts))
+    return rows.withColumn("_cell", F.xxhash64(*keys, slot)).withColumn("_salt", F.explode(salts)).drop("_cell")
 
 
 def with_followed(
@@ -126,10 +141,10 @@ def with_followed(
     ]
     followed = (F.col("_last") >= time) | (F.col("_next") <= plus_seconds(time, seconds))
     result = [*events.columns, F.coalesce(followed, F.lit(False)).alias("followed")]
-    if crowds.first:
-        events = _with_salts(events, [*keys, slot_of(time, JOIN_SLOT_INTERVALS * seconds)], dealt=crowds.first)
-        cell = [*(f"_{key}" for key in keys), floor_div(F.col("_slot"), JOIN_SLOT_INTERVALS)]
-        edges = _with_salts(edges, cell, copied=crowds.first).withColumnRenamed("_salt", "_edge_salt")
+    if crowds := replace(crowds, second=(), second_ids=()):
+        events = _with_salts(events, "first", keys, slot_of(time, JOIN_SLOT_INTERVALS * seconds), crowds)
+        edge_keys, slot = [f"_{key}" for key in keys], floor_div(F.col("_slot"), JOIN_SLOT_INTERVALS)
+        edges = _with_salts(edges, "second", edge_keys, slot, crowds).withColumnRenamed("_salt", "_edge_salt")
         conditions.append(F.col("_salt") == F.col("_edge_salt"))
     return events.join(edges, conditions, "left").select(*result)
 

@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.events import HEADER_FIELDS, decode, is_type, with_fields
+from tillflow.events import HEADER_FIELDS, decode, events_of, is_type, with_fields
+from tillflow.functions.arrays import is_among
 from tillflow.functions.payloads import digest_of, member_types, shape_of
 from tillflow.functions.times import utc_date
 from tillflow.operators.lookup import lookup
 from tillflow.schemas import BYTES, DATE, EVENT_FIELDS, LONG, POSITION, ROUTES, TEXT, struct_of
-from tillflow.sinks.tables import BatchTable, UpsertTable, publish
+from tillflow.sinks.tables import BatchTable, DatedTable, dates_of, publish
 from tillflow.sources.tables import read_table
-from tillflow.storage import Location, cached, materialize, work_folder
+from tillflow.storage import Location, materialize, own_scratch, scratch_folder, scratch_tables, work_folder
 
 ALL_FIELDS = tuple(dict.fromkeys(name for fields in EVENT_FIELDS.values() for name in fields))
 SUMMARY_KEY = {"event_date": DATE, "event_type": TEXT}
@@ -26,11 +27,17 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_typed_tables(records: DataFrame, folder: Location) -> dict[str, DataFrame]:
-    """Publish the tables orders, payments, shipments and views from one pass, each with the fields of its type."""
-    events = with_fields(records, "event_type", *ALL_FIELDS).select(*POSITION, "event_type", *ALL_FIELDS)
-    with cached(events):
+    """Publish the tables orders, payments, shipments and views, each with the fields of its type.
+
+    The log is read and parsed once, into scratch files divided by type. Each table is a projection of its part.
+    """
+    events = events_of(records, ROUTES.values(), *ALL_FIELDS).select(*POSITION, *ALL_FIELDS, "event_type")
+    with own_scratch():
+        by_type = scratch_folder(folder.spark) / "events"
+        events.write.partitionBy("event_type").parquet(by_type.path)
+        parsed = folder.spark.read.schema(events.schema).parquet(by_type.path)
         return {
-            name: publish(events.where(is_type(event_type)).select(*POSITION, *EVENT_FIELDS[event_type]), folder / name)
+            name: publish(parsed.where(is_type(event_type)).select(*POSITION, *EVENT_FIELDS[event_type]), folder / name)
             for name, event_type in ROUTES.items()
         }
 
@@ -47,14 +54,14 @@ class DailySummary:
     """Distinct events, customers and late arrivals per event date and type, maintained by incremental loads.
 
     Distinct counts cannot be added up, so a narrow row per event is kept beside the summary. Both are divided by
-    event date, and a load reads and restates only the dates on which its own events fall.
+    event date. A load reads only the dates on which its events fall, and replaces those that gain a new one.
     """
 
     def __init__(self, folder: Location):
         events = struct_of(**SUMMARY_KEY, customer_id=TEXT, digest=BYTES, arrival_date=DATE)
-        summary = struct_of(**SUMMARY_KEY, event_count=LONG, customers=LONG, late_events=LONG, last_arrival=DATE)
+        summary = struct_of(**SUMMARY_KEY, event_count=LONG, customers=LONG, late_events=LONG)
         self._events = BatchTable(folder / "events", events, partition_by=["event_date"])
-        self._summary = UpsertTable(folder / "summary", summary, list(SUMMARY_KEY), partition_by=["event_date"])
+        self._summary = DatedTable(folder / "summary", summary, "event_date")
 
     def load(self, records: DataFrame) -> None:
         """Add some raw records. Loading a record again changes nothing, so a failed load is simply repeated."""
@@ -64,32 +71,37 @@ class DailySummary:
             "arrival_date": utc_date("broker_time"),
             "digest": digest_of("record_value"),
         }
-        load_no = self._events.append(events.withColumns(derived))
-
-        # One value per calendar day, however large the load is.
-        day = F.unix_date("event_date")
-        touched_days = [row[0] for row in self._events.read_batch(load_no).select(day).distinct().collect()]
-        restated = (
-            self._events.read()
-            .where(day.isin(touched_days))
-            .groupBy(*SUMMARY_KEY, "customer_id", "digest")
-            .agg(F.min("arrival_date").alias("arrival_date"))
-            .groupBy(*SUMMARY_KEY)
-            .agg(
-                F.count("*").alias("event_count"),
-                F.count_distinct("customer_id").alias("customers"),
-                F.count_if(F.col("arrival_date") > F.col("event_date")).alias("late_events"),
-                F.max("arrival_date").alias("last_arrival"),
-            )
-        )
-        self._summary.upsert(restated, load_no)
+        with scratch_tables(records.sparkSession) as store:
+            loaded = store(_first_arrivals(events.withColumns(derived)))
+            known = self._events_on(dates_of(loaded, "event_date"))
+            came_before = (known["digest"] == loaded["digest"]) & (known["arrival_date"] <= loaded["arrival_date"])
+            new = store(loaded.join(known, came_before, "left_anti"))
+            if touched := dates_of(new, "event_date"):
+                days = _first_arrivals(self._events_on(touched).unionByName(new)).groupBy(*SUMMARY_KEY)
+                restated = days.agg(
+                    F.count("*").alias("event_count"),
+                    F.count_distinct("customer_id").alias("customers"),
+                    F.count_if(F.col("arrival_date") > F.col("event_date")).alias("late_events"),
+                )
+                self._summary.replace_dates(restated)
+                # Last, so that the events of a load that fails halfway are still new to the next one.
+                self._events.append(new)
 
     def last_arrival(self) -> date | None:
-        """The day on which the newest summarised event arrived; None before the first load."""
-        return self._summary.read().agg(F.max("last_arrival")).first()[0] if self._events.batch_ids() else None
+        """The day on which the newest event of the last load arrived; None before the first load."""
+        last_load = self._events.batch_ids()[-1:]
+        return self._events.read(last_load).agg(F.max("arrival_date")).first()[0] if last_load else None
 
     def read(self) -> DataFrame:
-        return self._summary.read().drop("last_arrival")
+        return self._summary.read()
+
+    def _events_on(self, dates: list[date]) -> DataFrame:
+        days = [(day - date(1970, 1, 1)).days for day in dates]
+        return self._events.read().where(is_among("unix_date(event_date)", days)).drop("batch_id")
+
+
+def _first_arrivals(events: DataFrame) -> DataFrame:
+    return events.groupBy(*SUMMARY_KEY, "customer_id", "digest").agg(F.min("arrival_date").alias("arrival_date"))
 
 
 def _arrived_since(day: date) -> Column:

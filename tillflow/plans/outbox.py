@@ -8,8 +8,9 @@ from tillflow.functions.keys import keyed_by
 from tillflow.functions.times import iso_text
 from tillflow.schemas import BYTES, EVENTS_TOPIC, LONG, TEXT, TOPIC_PARTITIONS, struct_of
 from tillflow.sinks.tables import BatchTable
+from tillflow.sinks.topics import OrderedTopic, TopicSink
 from tillflow.sources.tables import read_table
-from tillflow.storage import work_folder
+from tillflow.storage import Location, work_folder
 
 SENT_SCHEMA = struct_of(outbox_no=LONG, partition_no=LONG, record_key=BYTES, record_value=BYTES, topic=TEXT)
 
@@ -28,16 +29,45 @@ def encode_events(outbox: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Data
     )
 
 
+class Producer:
+    """Sends outbox rows to the raw topic in a sink, each once, and within a partition by rising ``outbox_no``.
+
+    A batch is first stored in ``sent`` and then handed to the sink, so a failed run resends exactly that batch.
+    Files take it once; Kafka may then hold some of its records twice. Without a sink, ``sent`` is the topic.
+    """
+
+    def __init__(self, folder: Location, sink: TopicSink | None, partitions: int = TOPIC_PARTITIONS):
+        self.sent = BatchTable(folder / EVENTS_TOPIC, SENT_SCHEMA)
+        self._topic = OrderedTopic(sink, folder / "lengths", ["outbox_no"]) if sink else None
+        self._confirmed = folder / "confirmed"
+        self._partitions = partitions
+
+    def unsent(self, outbox: DataFrame) -> DataFrame:
+        return outbox.join(self.sent.read(), "outbox_no", "left_anti")
+
+    def send(self, outbox: DataFrame) -> None:
+        """Send the rows that have not been sent before."""
+        last = self.sent.append(encode_events(self.unsent(outbox), self._partitions))
+        if self._topic:
+            stamps = {"broker_time": F.current_timestamp(), "timestamp_type": F.lit(0)}
+            for batch_id in range(len(self._confirmed.names()), last + 1):
+                self._topic.append(self.sent.read_batch(batch_id).withColumns(stamps), batch_id)
+                (self._confirmed / str(batch_id)).make_folder()
+
+
 def publish_outbox_events(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = TOPIC_PARTITIONS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    partitions: int = TOPIC_PARTITIONS,
+    sink: TopicSink | None = None,
 ) -> DataFrame:
-    """Write the outbox to the raw events topic as keyed JSON records, and return what the topic holds as text.
+    """Write the outbox to the raw events topic as keyed JSON records, and return what has been sent as text.
 
     A later run with the same ``work_dir`` writes only the rows that have been queued since.
     """
-    outbox = read_table(spark, data_dir, "outbox_events")
-    topic = BatchTable(work_folder(spark, work_dir) / EVENTS_TOPIC, SENT_SCHEMA)
-    topic.append(encode_events(outbox.join(topic.read(), "outbox_no", "left_anti"), partitions))
-    return topic.read().select(
+    producer = Producer(work_folder(spark, work_dir), sink, partitions)
+    producer.send(read_table(spark, data_dir, "outbox_events"))
+    return producer.sent.read().select(
         "outbox_no", "topic", "partition_no", F.col("record_key").cast("string"), F.col("record_value").cast("string")
     )

@@ -1,8 +1,9 @@
-"""Parquet tables that take numbered batches. A batch appears whole or not at all, and only once."""
+"""Parquet tables that take changes in batches. A batch that fails or is repeated does no harm."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +12,11 @@ from tillflow.schemas import plain_schema
 from tillflow.storage import Location
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    # The limit tells Catalyst that the table is empty, so joins and unions with it are planned away.
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
+
+
 class BatchTable:
     """A table with one subfolder ``batch_id=N`` per batch. Any Parquet reader can read it."""
 
@@ -42,14 +48,18 @@ class BatchTable:
         schema = T.StructType([*self.schema, T.StructField("batch_id", T.LongType())])
         paths = [self._batch_folder(one).path for one in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not paths:
-            # The limit tells Catalyst that the table is empty, so joins and unions with it are planned away.
-            return spark.range(0).limit(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
+            return no_rows(spark, schema)
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it is not stored."""
         return self.read([batch_id] if self._batch_folder(batch_id).exists() else []).drop("batch_id")
 
+    def retire_before(self, batch_id: int) -> None:
+        for older in self.batch_ids():
+            if older < batch_id:
+                self._batch_folder(older).retire()
+
     def _batch_folder(self, batch_id: int) -> Location:
         return self.folder / f"batch_id={batch_id}"
 
@@ -62,10 +72,54 @@ class VersionedTable(BatchTable):
 
 
 def publish(rows: DataFrame, folder: Location) -> DataFrame:
-    """Store ``rows`` as the next version of the table in ``folder``, and return that table."""
-    table = VersionedTable(folder, rows.schema)
-    table.append(rows)
-    return table.current()
+    """Make ``rows`` the content of the plain Parquet table ``folder``, and return it. The old content is retired."""
+    folder.replace(rows.write.parquet)
+    return folder.spark.read.schema(plain_schema(rows.schema)).parquet(folder.path)
+
+
+class DatedTable:
+    """A plain Parquet table with one folder per value of a date column, in which whole dates are replaced.
+
+    The new folders are first completed under a hidden name, and then swapped in one by one. If that is interrupted,
+    opening the table finishes it. A date is never seen doubled or in part, but is absent between its two renames.
+    """
+
+    def __init__(self, folder: Location, schema: T.StructType, column: str):
+        self._folder = folder.make_folder()
+        self._schema = plain_schema(schema)
+        self._column = column
+        self._incoming = folder / "_incoming"
+        self._swap_in()
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the dates on which they fall. No other folder is touched or listed."""
+        clustered = rows.select(*self._schema.names).hint("rebalance", self._column)
+        self.replace_folders(clustered.write.partitionBy(self._column).parquet)
+
+    def replace_folders(self, write: Callable[[str], None]) -> None:
+        """Swap in the date folders that ``write(path)`` makes. If it raises an error, nothing changes."""
+        self._swap_in()
+        self._incoming.create_once(write)
+        self._swap_in()
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given dates, or of all."""
+        folders = [self._folder] if dates is None else (self._folder / f"{self._column}={day}" for day in dates)
+        if not (paths := [folder.path for folder in folders if folder.exists()]):
+            return no_rows(self._folder.spark, self._schema)
+        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(*self._schema.names)
+
+    def _swap_in(self) -> None:
+        for name in self._incoming.names():
+            (self._folder / name).retire()
+            (self._incoming / name).move_to(self._folder / name)
+        self._incoming.retire()
+
+
+def dates_of(rows: DataFrame, column: Column | str) -> list[date]:
+    """The distinct dates in a column: one value per calendar day, however many rows there are."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
 
 
 class UpsertTable:
@@ -74,7 +128,8 @@ class UpsertTable:
     A large batch touches every file of a table, so rewriting files would cost the whole table each time.
     Instead a batch is stored as it is and reading keeps the newest row per key: the greatest in the ``version``
     columns, then the one from the latest batch. Every ``compact_every`` batches, the changes are folded into a
-    snapshot, which bounds the work of a read. Null is a key value like any other.
+    snapshot, and what the snapshot before had folded is retired. That bounds the work of a read and leaves running
+    readers time to finish. Null is a key value like any other.
     """
 
     def __init__(
@@ -97,6 +152,8 @@ class UpsertTable:
         self._changes.commit(rows, batch_id)
         if (batch_id + 1) % self._compact_every == 0:
             self._snapshots.commit(self.read(), batch_id)
+            self._snapshots.retire_before(batch_id - self._compact_every)
+            self._changes.retire_before(batch_id - self._compact_every + 1)
 
     def read(self) -> DataFrame:
         """The current rows."""

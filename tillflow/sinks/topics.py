@@ -1,13 +1,18 @@
 """Topics as destinations of records: Kafka, a folder of files, or the console."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillflow.storage import Location
+from tillflow.operators.running import running_sum, with_running
+from tillflow.schemas import LONG, plain_schema, struct_of
+from tillflow.sinks.tables import BatchTable, no_rows
+from tillflow.sources.topics import TopicSource
+from tillflow.storage import Location, own_scratch
 
 
 def to_kafka_columns(records: DataFrame) -> DataFrame:
@@ -32,28 +37,70 @@ class TopicSink:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if self._writes_files() and not self.path:
+        if self.writes_files() and not self.path:
             raise ValueError(f"a {self.format} sink needs a path")
 
     def for_query(self, name: str) -> "TopicSink":
         """This sink for one of several queries: each gets its own subfolder."""
-        return replace(self, path=f"{self.path}/{name}") if self._writes_files() else self
+        return replace(self, path=f"{self.path}/{name}") if self.writes_files() else self
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         writer = self._shape(records).writeStream.format(self.format).outputMode("append").options(**self.options)
-        return writer.partitionBy("topic").option("path", self.path) if self._writes_files() else writer
+        return writer.partitionBy("topic").option("path", self.path) if self.writes_files() else writer
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         """Write a bounded batch. In a folder, a batch_id that was written before is skipped."""
         writer = self._shape(records).write.format(self.format).options(**self.options)
-        if self._writes_files():
+        if self.writes_files():
             batch_folder = Location(records.sparkSession, self.path) / f"batch_id={batch_id}"
             batch_folder.create_once(writer.partitionBy("topic").save)
         else:
             writer.mode("append").save()
 
-    def _writes_files(self) -> bool:
+    def read_back(self, spark: SparkSession, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+        """What a file sink holds, or one batch of it. Kafka and the console are not read back, and give no rows."""
+        if not self.writes_files():
+            return no_rows(spark, schema)
+        folder = Location(spark, self.path if batch_id is None else f"{self.path}/batch_id={batch_id}").make_folder()
+        return spark.read.format(self.format).schema(plain_schema(schema)).load(folder.path).select(*schema.names)
+
+    def as_source(self, *topics: str) -> TopicSource:
+        """Where readers find the given topics of this sink."""
+        if self.format == "console":
+            raise ValueError("what goes to the console cannot be read again")
+        connection = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
+        return TopicSource(self.format, self.path, topics, options=connection)
+
+    def writes_files(self) -> bool:
         return self.format not in ("kafka", "console")
 
     def _shape(self, records: DataFrame) -> DataFrame:
         return to_kafka_columns(records) if self.format == "kafka" else records
+
+
+class OrderedTopic:
+    """One topic of a sink, to whose partitions batches of new records are appended in a given order.
+
+    A broker numbers the records itself. For files that is done here, and ``counts`` keeps each partition's length.
+    """
+
+    def __init__(self, sink: TopicSink, counts: Location, order: Sequence[str]):
+        self._sink = sink
+        self._counts = BatchTable(counts, struct_of(partition_no=LONG, records=LONG))
+        self._order = order
+
+    def append(self, records: DataFrame, batch_id: int) -> None:
+        """Write the next batch. Ids count up from 0; ``order`` has no nulls and no ties within a partition."""
+        if not self._sink.writes_files():
+            in_order = records.repartition("partition_no").sortWithinPartitions(*self._order)
+            self._sink.write_batch(in_order, batch_id)
+            return
+        # The length so far enters as one row per partition, which has no place in the order and so comes first.
+        before, weight = self._counts.read_batch(batch_id - 1), F.coalesce("records", F.lit(1))
+        rows = records.unionByName(before, allowMissingColumns=True)
+        with own_scratch():
+            counted = with_running(rows, ["partition_no"], self._order, {"length": running_sum(weight)})
+            offset = (F.col("length") - 1).alias("record_offset")
+            self._sink.write_batch(counted.where(F.col("records").isNull()).select(*records.columns, offset), batch_id)
+        written = self._sink.read_back(records.sparkSession, self._counts.schema, batch_id)
+        self._counts.commit(before.union(written).groupBy("partition_no").agg(F.sum(weight).alias("records")), batch_id)

@@ -1,53 +1,47 @@
 """Stored records as a waiting backlog that a stream can work off under a cap on records per batch."""
 
-import re
-import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.lookup import lookup
-from tillflow.schemas import PARTITION, RECORD_SCHEMA
-from tillflow.sources.topics import TopicSource
-from tillflow.storage import Location, materialize
+from tillflow.functions.times import floor_div
+from tillflow.operators.running import with_row_number
+from tillflow.schemas import PARTITION
+from tillflow.sources.replay import write_slices
+from tillflow.storage import scratch_tables
 
 
-def capped_backlog(records: DataFrame, folder: Location, batch_cap: int) -> TopicSource:
-    """A source that admits at most ``batch_cap`` of the records per batch, each partition in offset order.
+@dataclass(frozen=True)
+class UnderCap:
+    """Slices for a ``Replay`` of ``batch_cap`` records each. All partitions advance at one pace, in offset order.
 
-    A file stream admits whole files, oldest first. So the records are written once as ordered segments, small
-    enough that a batch holds one for every core. All partitions advance at the same relative pace.
+    Only positions are sorted. That gives each slice's offset ranges, in pieces short enough to be joined to the
+    records by equality. Payloads then move once, in tasks sized by bytes, while the ranges can be broadcast.
     """
-    spark = records.sparkSession
-    # After a restart the segments keep their size, even if the cap or the cluster has changed.
-    fitting = max(1, batch_cap // spark.sparkContext.defaultParallelism)
-    segment_records = min(folder.numbers("segment_records"), default=fitting)
-    segments = folder / f"segment_records={segment_records}"
-
-    def write_segments(path: str) -> None:
-        _in_admission_order(records).write.option("maxRecordsPerFile", segment_records).parquet(path)
-        _date_in_writing_order(Location(spark, path))
-
-    segments.create_once(write_segments)
-    return TopicSource(path=segments.path, batch_cap=batch_cap, segment_records=segment_records)
-
-
-def _in_admission_order(records: DataFrame) -> DataFrame:
-    offset = F.col("record_offset")
-    ranges = materialize(records.groupBy(*PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high")))
-    progress = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    order = ["progress", *PARTITION, "record_offset"]
-    placed = lookup(records, ranges, PARTITION).withColumn("progress", progress)
-    # Each writing task ends on one short segment, so one task per core wastes one batch at most.
-    tasks = records.sparkSession.sparkContext.defaultParallelism
-    return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(*RECORD_SCHEMA.names)
-
-
-def _date_in_writing_order(folder: Location) -> None:
-    def task_and_file(name: str) -> tuple[int, ...]:
-        return tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()))
-
-    names = sorted(folder.names(), key=task_and_file)
-    now = int(time.time())
-    for age, name in enumerate(reversed(names)):
-        (folder / name).set_modified((now - age) * 1000)
+
+    batch_cap: int
+
+    def __post_init__(self):
+        if self.batch_cap < 1:
+            raise ValueError("batch_cap must be at least 1")
+
+    @property
+    def name(self) -> str:
+        return f"cap-{self.batch_cap}"
+
+    def write(self, rows: DataFrame, delivered: DataFrame | None, path: str) -> None:
+        offset = F.col("record_offset")
+        extent = (F.min(offset).alias("low"), F.max(offset).alias("high"))
+        with scratch_tables(rows.sparkSession) as store:
+            partitions = store(rows.groupBy(*PARTITION).agg(*extent))
+            progress = ((offset - F.col("low")) / (F.col("high") - F.col("low") + 1)).alias("progress")
+            positions = rows.join(partitions, list(PARTITION)).select(progress, *PARTITION, offset)
+            queue = with_row_number(positions, [], positions.columns, "turn")
+
+            piece = floor_div(offset, max(1, self.batch_cap // max(1, partitions.count()))).alias("piece")
+            batch = floor_div(F.col("turn") - 1, self.batch_cap).alias("slice")
+            ranges = store(queue.groupBy(*PARTITION, piece, batch).agg(*extent))
+            placed = rows.select("*", piece).join(ranges, [*PARTITION, "piece"])
+            sliced = placed.where(offset.between(F.col("low"), F.col("high"))).select(*rows.columns, "slice")
+            write_slices(sliced, self.batch_cap, path)

@@ -1,15 +1,19 @@
-"""Running a streaming job over stored history, in the order in which the rows first arrived."""
+"""Running a streaming job over a stored table that may grow, in the order in which the rows first arrived."""
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.arrays import is_among
 from tillflow.functions.payloads import may_spell
 from tillflow.functions.times import DAY, MICROS
-from tillflow.schemas import HEARTBEAT_TOPIC, TIME
+from tillflow.schemas import HEARTBEAT_TOPIC, POSITION, TIME
 from tillflow.sources.topics import TopicSource
 from tillflow.storage import Location
 
@@ -20,108 +24,157 @@ SMALLEST_FILE_ROWS = 5_000
 # Longer than any job waits for a partner of an event.
 CLOSING_SECONDS = 2 * DAY
 
+RECORD_IDENTITY = ("topic", *POSITION)
+
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 
-class Replay:
-    """A table cut into consecutive slices, which are handed to a file stream one at a time.
+class Slicing(Protocol):
+    """A way to cut rows into slices. Waiting slices are cut anew if they were made under another ``name``."""
+
+    name: str
 
-    A file stream knows nothing about the order of the rows in its files, and a watermark drops rows that come
-    out of order. So the table is copied once, without a shuffle, into slices of about equal size along
-    ``order_by``. There are at least ``slices`` of them if the values allow it, and more for a large table, which
-    bounds the size of a batch. A replay that finds its folder filled goes on where the last one stopped; rows
-    added to the table since then are not part of it.
+    def write(self, rows: DataFrame, delivered: DataFrame | None, path: str) -> None:
+        """Store ``rows`` as folders ``slice=N``, to follow those that earlier runs have ``delivered``, if any."""
 
-    With ``event_types``, records that cannot be of those types are left out of the copy.
 
-    With ``close``, the records are followed by heartbeats from well after the last arrival. They move the
-    watermark past every event, so that jobs give their verdict on the newest events too.
+class Replay:
+    """A stored table, copied into slices that are handed to a file stream one at a time.
+
+    A file stream knows nothing about the order of the rows in its files, and a watermark drops rows that come out
+    of order. Hence the copy. It notes which files it was made from. A replay that finds its folder filled goes on
+    where the last one stopped, and takes in the files that the table has gained since. If files were rewritten
+    meanwhile, the rows that it has seen are recognised by their ``identity``.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        folder: Location,
-        slices: int,
-        order_by: str = "broker_time",
-        event_types: Sequence[str] = (),
-        close: bool = False,
-    ):
+    def __init__(self, table: DataFrame, folder: Location, slicing: Slicing, identity: Sequence[str] = RECORD_IDENTITY):
         self._spark = table.sparkSession
-        self._schema = table.schema
-        self._waiting = folder / "waiting"
+        self._table = table
+        self._identity = list(identity)
         self._delivered = (folder / "delivered").make_folder()
-
-        def write_slices(path: str) -> None:
-            slicing = _Slicing(table, order_by, slices)
-            needed = table.where(may_spell(F.col("record_value"), event_types)) if event_types else table
-            slicing.write(needed, path, close)
-
-        self._waiting.create_once(write_slices)
+        self._copy_no = self._update_copy(folder, slicing)
+        self._slices = folder / f"copy={self._copy_no}/slices"
+        self._waiting = deque(self._slices.numbers("slice"))
 
     def stream(self) -> DataFrame:
         """The rows delivered so far, and those to come."""
-        return self._spark.readStream.schema(self._schema).options(**_READ_OPTIONS).parquet(self._delivered.path)
+        return self._spark.readStream.schema(self._table.schema).options(**_READ_OPTIONS).parquet(self._delivered.path)
 
     def source(self) -> TopicSource:
         """The same for a job that takes its source of records from configuration."""
         return TopicSource(path=self._delivered.path, options=_READ_OPTIONS)
 
-    def deliver(self) -> bool:
-        """Make the next slice visible, all of it at once. False if none is left."""
-        waiting = self._waiting.numbers("slice")
-        if waiting:
-            (self._waiting / f"slice={waiting[0]}").move_to(self._delivered / f"slice-{waiting[0]}")
-        return bool(waiting)
-
-    def play(self, queries: Sequence[StreamingQuery], slices: int | None = None) -> int:
+    def play(
+        self, queries: Sequence[StreamingQuery], slices: int | None = None, after_each: Callable[[], None] | None = None
+    ) -> int:
         """Deliver that many slices, or all, each once the queries are done with the one before. Returns how many."""
-        _catch_up(queries)
         delivered = 0
-        while delivered != slices and self.deliver():
-            _catch_up(queries)
+        while True:
+            catch_up(queries)
+            if after_each:
+                after_each()
+            if delivered == slices or not self._waiting:
+                return delivered
+            number = self._waiting.popleft()
+            (self._slices / f"slice={number}").move_to(self._delivered / f"slice-{self._copy_no}-{number}")
             delivered += 1
-        return delivered
-
 
-def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    def _update_copy(self, folder: Location, slicing: Slicing) -> int:
+        """The number of a copy that holds every row not yet delivered. A new copy supersedes the one before."""
+        fingerprint = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        files = self._table.selectExpr(f"{fingerprint} AS file").distinct()
+        last, rows, delivered = max(folder.numbers("copy"), default=-1), self._table, None
+        if last >= 0:
+            previous = folder / f"copy={last}"
+            known = self._spark.read.schema(files.schema).parquet((previous / "files").path)
+            added = [row.file for row in files.subtract(known).collect()]
+            if not added and (previous / slicing.name).exists():
+                return last
+            # Closing heartbeats have no identity, and those still waiting are called off.
+            waiting = self._read(previous / "slices").dropna(subset=self._identity)
+            rows, delivered = self._table.where(is_among(fingerprint, added)), self._read(self._delivered)
+            if not known.subtract(files).isEmpty():
+                rows = rows.join(delivered.union(waiting), self._identity, "left_anti")
+            rows = waiting.unionByName(rows)
+
+        def write_copy(path: str) -> None:
+            slicing.write(rows, delivered, f"{path}/slices")
+            files.write.parquet(f"{path}/files")
+            (Location(self._spark, path) / slicing.name).make_folder()
+
+        (folder / f"copy={last + 1}").create_once(write_copy)
+        return last + 1
+
+    def _read(self, folder: Location) -> DataFrame:
+        return self._spark.read.schema(self._table.schema).options(**_READ_OPTIONS).parquet(folder.path)
+
+
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until each of the running queries in turn has handled all that its source holds now."""
     for query in queries:
         # The first call can be answered by a look at the folder that began before the delivery.
         query.processAllAvailable()
         query.processAllAvailable()
 
 
-class _Slicing:
-    """Where to cut a table along one column. Finding that out reads no other column."""
+def write_slices(sliced: DataFrame, slice_rows: int, path: str) -> None:
+    """Store rows by their column ``slice``. Tasks are sized by bytes, and a slice gets a file for every core."""
+    file_rows = max(SMALLEST_FILE_ROWS, math.ceil(slice_rows / sliced.sparkSession.sparkContext.defaultParallelism))
+    # Payloads hardly ever repeat, so Parquet need not try a dictionary for them.
+    options = {"maxRecordsPerFile": file_rows, "parquet.enable.dictionary#record_value": "false"}
+    sliced.hint("rebalance", "slice").write.partitionBy("slice").options(**options).parquet(path)
 
-    def __init__(self, table: DataFrame, order_by: str, fewest: int):
-        rows = table.count()
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        slices = min(MOST_SLICES, max(fewest, math.ceil(rows / (SLICE_ROWS_PER_CORE * cores))))
-        self._file_rows = max(SMALLEST_FILE_ROWS, math.ceil(rows / (slices * cores)))
-        self._place = F.unix_micros(order_by) if table.schema[order_by].dataType == TIME else F.col(order_by)
 
+@dataclass(frozen=True)
+class InOrder:
+    """At least ``slices`` slices of about equal size along ``order_by``; more for a large table, to bound a batch.
+
+    event_types: records that cannot be of these types are left out.
+    close: end with heartbeats from well after the last arrival. They move the watermark past every event, so that
+        jobs give their verdict on the newest events too.
+    strict: refuse new rows that belong before delivered ones, since the job would drop or misjudge them.
+    """
+
+    slices: int
+    order_by: str = "broker_time"
+    event_types: Sequence[str] = ()
+    close: bool = False
+    strict: bool = True
+
+    @property
+    def name(self) -> str:
+        return "closed" if self.close else "open"
+
+    def write(self, rows: DataFrame, delivered: DataFrame | None, path: str) -> None:
+        spark, count = rows.sparkSession, rows.count()
+        place = F.unix_micros(self.order_by) if rows.schema[self.order_by].dataType == TIME else F.col(self.order_by)
+        needed = rows.where(may_spell(F.col("record_value"), self.event_types)) if self.event_types else rows
+        reached = None if delivered is None else delivered.agg(F.max(place)).first()[0]
+        if self.strict and reached is not None and (overtaken := needed.where(place < reached).count()):
+            raise ValueError(
+                f"{overtaken} new rows lie before the {self.order_by} that this job has reached, by its input or by "
+                "closing a backfill. Start it in a new work_dir, with keep_open if the table is still growing."
+            )
+
+        wanted = math.ceil(count / (SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
+        slices = min(MOST_SLICES, max(self.slices, wanted))
         shares = [(number + 1) / slices for number in range(slices)]
-        quantiles = F.percentile_approx(self._place, shares, max(100, 10 * slices))
-        ends, self._last = table.agg(quantiles, F.max(self._place)).first()
+        ends, last = rows.agg(F.percentile_approx(place, shares, max(100, 10 * slices)), F.max(place)).first()
         # Keeping every cut below the last value leaves the last slice something, however many rows tie there.
-        self._cuts = sorted({min(end, self._last - 1) for end in (ends or [])[:-1]})
-
-    def write(self, rows: DataFrame, path: str, close: bool) -> None:
-        sliced = rows.withColumn("slice", _slice_number(self._place, self._cuts))
-        if close and self._last is not None:
-            sliced = sliced.unionByName(self._heartbeats(rows.sparkSession), allowMissingColumns=True)
-        # Payloads hardly ever repeat, so Parquet need not try a dictionary for them.
-        options = {"maxRecordsPerFile": self._file_rows, "parquet.enable.dictionary#record_value": "false"}
-        sliced.write.partitionBy("slice").options(**options).parquet(path)
-
-    def _heartbeats(self, spark: SparkSession) -> DataFrame:
-        """One in the last slice and one after it: a watermark takes effect a batch after the row that moved it."""
-        return spark.range(len(self._cuts), len(self._cuts) + 2, numPartitions=1).select(
-            F.col("id").alias("slice"),
-            F.lit(HEARTBEAT_TOPIC).alias("topic"),
-            F.timestamp_micros(F.lit(self._last + CLOSING_SECONDS * MICROS)).alias("broker_time"),
-        )
+        cuts = sorted({min(end, last - 1) for end in (ends or [])[:-1]})
+        sliced = needed.withColumn("slice", _slice_number(place, cuts))
+        if self.close and (end := reached if last is None else last) is not None:
+            sliced = sliced.unionByName(_closing_heartbeats(spark, len(cuts), end), allowMissingColumns=True)
+        write_slices(sliced, math.ceil(count / slices), path)
+
+
+def _closing_heartbeats(spark: SparkSession, last_slice: int, last_micros: int) -> DataFrame:
+    """One in the last slice and one after it: a watermark takes effect a batch after the row that moved it."""
+    return spark.range(last_slice, last_slice + 2, numPartitions=1).select(
+        F.col("id").alias("slice"),
+        F.lit(HEARTBEAT_TOPIC).alias("topic"),
+        F.timestamp_micros(F.lit(last_micros + CLOSING_SECONDS * MICROS)).alias("broker_time"),
+    )
 
 
 def _slice_number(place: Column, cuts: list[int], first: int = 0) -> Column:

@@ -5,8 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillflow.schemas import RECORD_SCHEMA
+from tillflow.schemas import LONG, RECORD_SCHEMA
 
 START_POLICIES = ("earliest", "latest")
 
@@ -21,6 +22,9 @@ KAFKA_COLUMNS = {
     "topic": "topic",
 }
 
+# Sinks divide their folders by batch, then by topic. Declaring both lets a stream start before the first is there.
+_FILE_SCHEMA = T.StructType([*RECORD_SCHEMA[:-1], T.StructField("batch_id", LONG), RECORD_SCHEMA["topic"]])
+
 
 def from_kafka_columns(frame: DataFrame) -> DataFrame:
     """Rows of the Kafka connector in the declared record schema."""
@@ -90,5 +94,5 @@ class TopicSource:
     def _load(self, reader, files: list[str] | None = None) -> DataFrame:
         if self.format == "kafka":
             return from_kafka_columns(reader.format("kafka").load())
-        records = reader.format(self.format).schema(RECORD_SCHEMA).load(files)
+        records = reader.format(self.format).schema(_FILE_SCHEMA).load(files).select(*RECORD_SCHEMA.names)
         return records.where(F.col("topic").isin(*self.topics)) if self.topics else records

@@ -16,6 +16,7 @@ from tillflow.schemas import MESSAGE_SCHEMA, OUTPUTS, PROGRESS_SCHEMA
 from tillflow.storage import Location
 from tillflow.streaming.config import AppConfig
 from tillflow.streaming.conversions import conversion_join, conversion_messages, conversion_pairs
+from tillflow.streaming.crowds import pinned_crowds
 from tillflow.streaming.dead_letters import start_dead_letters
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog, batch_figures, counted, records_read
@@ -83,7 +84,8 @@ class Application:
         records, sink = counted(config.source.stream(self._spark), config.exact_counts), config.sink_of(name)
         run = Run(config.checkpoint_of(name), config.trigger or query.trigger, name, config.settings)
         if "conversions" in query.outputs:
-            pairs = conversion_pairs(records, config.conversion_seconds, config.lateness_seconds, config.crowds)
+            crowds = pinned_crowds(Location(self._spark, f"{run.checkpoint}-crowds"), config.crowds)
+            pairs = conversion_pairs(records, config.conversion_seconds, config.lateness_seconds, crowds)
             return run.to_topics(conversion_messages(pairs), sink)
         if "poisons" in query.outputs:
             return start_dead_letters(records, sink, run)
@@ -147,7 +149,7 @@ def _replay_application(job: StreamJob, stints: Iterable[int | None], exact_coun
 
 def event_streaming_app(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Run the whole application, with a stop and a restart on the way, and count what each output holds per key."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         config = _replay_application(job, stints=[1, None])
         written = reduce(DataFrame.union, (job.output(f"outputs/{name}", MESSAGE_SCHEMA) for name in config.queries))
     return written.groupBy("topic", as_text("record_key").alias("record_key")).agg(F.count("*").alias("records"))

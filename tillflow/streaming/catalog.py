@@ -1,10 +1,15 @@
 """Keeping the product table current from a change feed with late, repeated and deleting changes."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.keys import position_label
+from tillflow.functions.payloads import as_text
 from tillflow.operators.ranking import latest_per_group
-from tillflow.schemas import TABLE_SCHEMAS
+from tillflow.schemas import POSITION, TABLE_SCHEMAS
 from tillflow.sinks.tables import UpsertTable
 from tillflow.storage import Location
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
@@ -35,11 +40,19 @@ class Catalog:
         return present.select("product_id", "title", "category", "list_price", "change_no", "changed_at")
 
 
+def decode_changes(records: DataFrame) -> DataFrame:
+    """The changes in a topic whose payloads are rows of the change feed as JSON. Any other record stops the job."""
+    change = F.from_json(as_text("record_value"), TABLE_SCHEMAS["product_changes"], {"timeZone": "UTC"})
+    is_whole = reduce(and_, (change[name].isNotNull() for name in ("product_id", "is_delete", *CHANGE_ORDER)))
+    problem = F.raise_error(F.concat(F.lit("not a catalog change: record "), position_label(*POSITION)))
+    return records.select(F.inline(F.array(F.when(is_whole, change).otherwise(problem))))
+
+
 def product_catalog_merge(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Merge the catalog's change feed, in order of delivery, into the product table, and return the final table."""
     with StreamJob(spark, data_dir, setup) as job:
         catalog = Catalog(job.folder / "catalog")
         catalog.initialize(job.table("products"))
-        changes = job.replay("product_changes", order_by="change_no").stream()
-        job.finish(job.run().each_batch(changes, catalog.merge))
+        feed = job.in_arrival_order("product_changes", order_by="change_no", identity=["change_no"], strict=False)
+        job.finish(job.run().write_batches(decode_changes(feed) if setup.source else feed, catalog.merge))
     return catalog.read()

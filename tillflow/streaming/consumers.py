@@ -15,6 +15,7 @@ from tillflow.operators.lookup import lookup
 from tillflow.schemas import LONG, POSITION, RECORD_SCHEMA, struct_of
 from tillflow.sinks.tables import BatchTable
 from tillflow.sinks.topics import TopicSink
+from tillflow.sources.backlog import UnderCap
 from tillflow.sources.topics import START_POLICIES
 from tillflow.storage import Location
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
@@ -35,12 +36,14 @@ START_SCHEMA = struct_of(partition_no=LONG, start_offset=LONG)
 
 def start_consumer(records: DataFrame, topic: str, sink: TopicSink, run: Run) -> StreamingQuery:
     """Append the records of one topic to ``sink``, undecoded. The run's checkpoint is this reader's own position."""
+    if sink.format == "kafka":
+        raise ValueError(f"a consumer of {topic} would write back into that topic; give it files or the console")
     return run.to_topics(records.where(F.col("topic") == topic), sink)
 
 
 def orders_readback_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Read the orders topic from its oldest offsets, and show each record's bytes in hexadecimal."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         job.finish(start_consumer(job.in_any_order("downstream_records"), "orders", job.sink("readback"), job.run()))
         return job.output("readback", RECORD_SCHEMA).select(
             "topic",
@@ -57,10 +60,11 @@ def consumer_group_fanout_stream(
 ) -> DataFrame:
     """Let two groups each read all of orders, payments and shipments, and sum up what each group received.
 
-    ``paused_group`` is stopped after the first batch and restarted only when the others have finished.
+    In a backfill, ``paused_group`` is stopped after the first batch and restarted only when the others have
+    finished. With a source, all groups follow it until the job is stopped.
     """
-    with StreamJob(spark, data_dir, setup) as job, ExitStack() as running:
-        records = job.replay("downstream_records").stream()
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job, ExitStack() as running:
+        records = job.in_arrival_order("downstream_records", strict=False)
 
         def start(group: str) -> StreamingQuery:
             query = start_consumer(records, CONSUMER_GROUPS[group], job.sink(group), job.run(group))
@@ -130,7 +134,7 @@ def rate_limited_catchup_stream(
     with StreamJob(spark, data_dir, Setup(work_dir)) as job:
         if batch_cap is None:
             batch_cap = max(5, math.ceil(job.table("event_records").count() / 8))
-        rows = with_fields(job.under_cap(batch_cap), "event_type").select(*POSITION, "event_type")
+        rows = with_fields(job.replay_by(UnderCap(batch_cap)).stream(), "event_type").select(*POSITION, "event_type")
         output = BatchTable(job.folder / "delivered", rows.schema)
-        job.finish(job.run().each_batch(rows, output.commit))
+        job.finish(job.run().write_batches(rows, output.commit))
     return output.read().withColumnRenamed("batch_id", "batch_no")

@@ -68,7 +68,7 @@ def conversion_messages(pairs: DataFrame, time_format: str = MILLISECONDS) -> Da
 
 def conversions_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Detect conversions live, and return the key and value of each message that was published."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         records = job.in_arrival_order(event_types=[VIEW, ORDER])
         pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
         job.finish(job.run().to_topics(conversion_messages(pairs), job.sink(CONVERSIONS_TOPIC)))
@@ -91,12 +91,15 @@ def repair_conversions(history: DataFrame, streamed: DataFrame, repairs: BatchTa
 
 
 def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
-    """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds."""
+    """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds.
+
+    The repair looks only at records that the stream has been given, so it never takes a pair that is on time.
+    """
     with StreamJob(spark, data_dir, setup) as job:
         records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
         streamed = job.append_all(conversion_pairs(records, crowds=job.crowds(conversion_join)), "conversions/streamed")
         repairs = BatchTable(job.folder / "conversions/repaired", streamed.schema)
-        table = repair_conversions(job.table("event_records"), streamed, repairs)
+        table = repair_conversions(job.delivered(), streamed, repairs)
     return table.groupBy(*CONVERSION_KEY, "event_time").agg(
         F.count("*").alias("pairs"),
         F.count_if(~F.col("repaired")).alias("streamed_pairs"),

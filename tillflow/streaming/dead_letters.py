@@ -49,7 +49,7 @@ def start_dead_letters(records: DataFrame, sink: TopicSink, run: Run) -> Streami
 
 def poison_dlq_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Write a dead letter for every poison record, and return the letters both as text and decoded."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         job.finish(start_dead_letters(job.in_any_order(), job.sink(DEAD_LETTER_TOPIC), job.run()))
         fields = ("topic", "event_type", "customer_id", "event_time", "processing_time")
         letters = job.output(DEAD_LETTER_TOPIC, MESSAGE_SCHEMA).drop("topic")

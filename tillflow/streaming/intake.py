@@ -11,6 +11,7 @@ from tillflow.events import HEADER_FIELDS, is_type, with_fields
 from tillflow.functions.times import utc_date
 from tillflow.schemas import ARRIVAL, EVENT_FIELDS, ORDER, PAYMENT, POISON, POSITION, SHIPMENT, VIEW
 from tillflow.sinks.tables import BatchTable
+from tillflow.storage import materialize
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import Run, stopping
 
@@ -32,7 +33,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
 def event_archive_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Archive the raw stream by arrival date, across one stop and restart, and list the archive with checksums."""
     with StreamJob(spark, data_dir, setup) as job:
-        rows = archive_rows(job.in_arrival_order())
+        rows = archive_rows(job.in_arrival_order(strict=False))
         for batches in (1, None):
             with stopping(job.run().to_table(rows, job.folder / "archive", partition_by=["arrival_date"])) as query:
                 job.feed(query, batches=batches)
@@ -87,19 +88,23 @@ def identified_records(records: DataFrame) -> DataFrame:
 def start_deduplication(records: DataFrame, output: BatchTable, run: Run) -> StreamingQuery:
     """Append to ``output`` the first arrival of each event id, and every readable record without an id.
 
-    ``dropDuplicates`` would keep any one of the copies within a batch. Instead the state holds the earliest
-    arrival of each id, for good, and a record is kept if it is that arrival. Copies are reduced before the
-    shuffle, and the cost of a batch does not grow with the number of ids seen.
+    ``dropDuplicates`` would keep any one of the copies within a batch. Instead the state holds the first arrival
+    and the count of each id, for good. Copies are reduced before the shuffle, and the cost of a batch does not grow
+    with the number of ids seen. Only the ids that have repeated are joined back to the records. They are few, and
+    while they can be broadcast, no payload is shuffled.
     """
     events = identified_records(records)
-    firsts = events.dropna(subset=["event_id"]).groupBy("event_id").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+    # The batch's time leads, so an id that was passed on is not passed on again from a partition that lags.
+    arrival = F.struct("batch_time", F.struct(*ARRIVAL).alias("place"))
+    ids = events.dropna(subset=["event_id"]).withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
+    repeated = ids.agg(F.min(arrival)["place"].alias("first"), F.count("*").alias("copies")).where("copies > 1")
 
     def keep_firsts(batch: DataFrame, batch_id: int) -> None:
-        positions = batch.where(F.col("first").isNotNull()).select("first.*", F.lit(True).alias("is_first"))
-        arrived = batch.where(F.col("first").isNull()).join(positions, list(ARRIVAL), "left")
-        output.commit(arrived.where(F.col("is_first") | F.col("event_id").isNull()), batch_id)
+        firsts = materialize(batch.where(F.col("first").isNotNull()).select("event_id", "first"))
+        arrived = batch.where(F.col("first").isNull()).drop("first").join(firsts, "event_id", "left")
+        output.commit(arrived.where(F.col("first").isNull() | (F.col("first") == F.struct(*ARRIVAL))), batch_id)
 
-    return run.each_batch(events.unionByName(firsts.select("first"), allowMissingColumns=True), keep_firsts, "update")
+    return run.each_batch(events.unionByName(repeated.drop("copies"), allowMissingColumns=True), keep_firsts, "update")
 
 
 def dedup_events_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
@@ -114,8 +119,8 @@ def dedup_events_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKF
 def bad_record_windows(records: DataFrame, fewest_bad: int = 3, one_in: int = 5) -> DataFrame:
     """Poison and unreadable records per ten minutes of arrival time.
 
-    ``alert`` is set if they number at least ``fewest_bad`` and more than one in ``one_in`` of the records. On a
-    stream, old windows are released if ``records`` has a watermark on broker_time.
+    ``alert`` is set if they number at least ``fewest_bad`` and more than one in ``one_in`` of the records. A
+    stream keeps all its windows, 144 per day, so it counts a record however far its partition lags.
     """
     windows = (
         with_fields(records, "event_type")
@@ -140,9 +145,4 @@ def bad_record_windows(records: DataFrame, fewest_bad: int = 3, one_in: int = 5)
 def bad_record_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Keep the share of poison and unreadable records per ten minutes in a table, and flag bursts."""
     with StreamJob(spark, data_dir, setup) as job:
-        records = job.in_any_order()
-        if setup.source:
-            # The partitions of a live topic are not read in step, so a window stays open for stragglers. A backfill
-            # keeps all its windows, 144 per day, and so can take the files of the table in any order.
-            records = records.withWatermark("broker_time", "7 days")
-        return job.upsert_all(bad_record_windows(records), "bad_record_windows", ["window_start"])
+        return job.upsert_all(bad_record_windows(job.in_any_order()), "bad_record_windows", ["window_start"])

@@ -3,41 +3,44 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators.intervals import Crowds, IntervalJoin
-from tillflow.schemas import TABLE_SCHEMAS, plain_schema
+from tillflow.operators.intervals import NO_CROWDS, Crowds, IntervalJoin
+from tillflow.schemas import TABLE_SCHEMAS
 from tillflow.session import shuffle_partitions
 from tillflow.sinks.tables import UpsertTable
 from tillflow.sinks.topics import TopicSink
-from tillflow.sources.backlog import capped_backlog
-from tillflow.sources.replay import Replay
+from tillflow.sources.replay import RECORD_IDENTITY, InOrder, Replay, Slicing
 from tillflow.sources.tables import read_table, stream_table, table_location
 from tillflow.sources.topics import TopicSource
-from tillflow.storage import Location, discard, materialize, scratch_folder, work_folder
+from tillflow.storage import Location, discard, scratch_folder, work_folder
+from tillflow.streaming.crowds import CROWD_ROWS, find_crowds, pinned_crowds
+from tillflow.streaming.progress import DropReport
 from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, Run, await_all, stopping
 
 # How much of a stored table justifies one more partition of state.
 TABLE_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
-# A crowd is a thousandth of the records or more, as seen in a sample. That also bounds the number of crowds.
-SAMPLE_RECORDS = 100_000
-CROWD_IN_SAMPLE = 100
-
 
 @dataclass(frozen=True)
 class Setup:
     """What feeds a streaming job, and where the job keeps its results.
 
     work_dir: the folder for outputs and checkpoints, by default a new scratch folder. Given the same folder again,
-        the job resumes where it stopped.
+        the job resumes where it stopped, and takes in the rows that have been added meanwhile.
     batches: cut the stored table into at least this many batches, in arrival order.
     stop_after: stop after this many of those batches, leaving the rest for the next run.
     source: follow this topic instead of the stored table, until the job is stopped.
     trigger: the pace at which ``source`` is followed, if not the job's own. ``available-now`` catches up and ends.
+    sink: where a job that writes records sends them, instead of into its work_dir. Only files are read back, so
+        with Kafka or the console the job returns no rows.
+    keep_open: the stored table will grow, so do not close time after its end. Verdicts on the newest events wait.
+    crowds: the ids whose rows a stream join must spread over tasks. A backfill also finds bursts by itself.
+    crowd_rows: how many rows of one key in one time slot make such a burst.
     """
 
     work_dir: str | None = None
@@ -45,11 +48,15 @@ class Setup:
     stop_after: int | None = None
     source: TopicSource | None = None
     trigger: str | None = None
+    sink: TopicSink | None = None
+    keep_open: bool = False
+    crowds: Crowds = NO_CROWDS
+    crowd_rows: int = CROWD_ROWS
 
     def __post_init__(self):
         counts = [count for count in (self.batches, self.stop_after) if count is not None]
-        if min(counts, default=1) < 1:
-            raise ValueError("batches and stop_after must be at least 1")
+        if min([*counts, self.crowd_rows]) < 1:
+            raise ValueError("batches, stop_after and crowd_rows must be at least 1")
         if self.source and counts:
             raise ValueError("batches and stop_after apply to a stored table, not to a source")
         if self.trigger and not self.source:
@@ -66,9 +73,12 @@ class StreamJob:
     """The input, outputs and checkpoints of one streaming job, which runs inside a ``with`` block.
 
     A job without a work_dir cannot be resumed, so any copy of its input is removed when the block ends.
+    Rows that a watermark drops are reported in the log and in the job's folder ``late_drops``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, setup: Setup):
+    def __init__(self, spark: SparkSession, data_dir: str, setup: Setup, writes_records: bool = False):
+        if setup.sink and not writes_records:
+            raise ValueError("this job keeps tables in its work_dir and writes no records to a sink")
         self.spark = spark
         self.folder = work_folder(spark, setup.work_dir)
         self._data_dir = data_dir
@@ -77,6 +87,7 @@ class StreamJob:
         self._replay: Replay | None = None
         self._batches_left = setup.stop_after
         self._settings: dict[str, str] = {}
+        self._drops = DropReport(self.folder / "late_drops")
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -87,52 +98,60 @@ class StreamJob:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self._data_dir, name)
 
+    def stored(self, name: str = "event_records") -> DataFrame:
+        """What the job's input holds at this moment, as a batch."""
+        return self._setup.source.read(self.spark) if self._setup.source else self.table(name)
+
+    def delivered(self) -> DataFrame:
+        """The raw records that the job's stream has been offered so far, as a batch."""
+        return self._replay.source().read(self.spark) if self._replay else self.stored()
+
     def in_any_order(self, name: str = "event_records") -> DataFrame:
         """The input of a job whose result does not depend on order. A stored table is read in place."""
         if self._setup.source or self._setup.batches or self._setup.stop_after or "replay" in self._inputs.names():
-            return self.in_arrival_order(name)
+            return self.in_arrival_order(name, strict=False)
         self._claim_input("table")
         self._fit_state_to(name)
         return stream_table(self.spark, self._data_dir, name)
 
     def in_arrival_order(self, name: str = "event_records", **options) -> DataFrame:
-        """The input of a job with a watermark. A stored table is replayed, with the ``options`` of ``Replay``."""
+        """The input of a job with a watermark. A stored table is replayed, with the ``options`` of ``replay``."""
         if self._setup.source is None:
             return self.replay(name, **options).stream()
         self._claim_input("source")
         return self._setup.source.stream(self.spark)
 
-    def replay(self, name: str = "event_records", slices: int = 2, **options) -> Replay:
-        """Make a replay of the stored table the job's input."""
+    def replay(
+        self,
+        name: str = "event_records",
+        slices: int = 2,
+        close: bool = False,
+        identity: Sequence[str] = RECORD_IDENTITY,
+        **options,
+    ) -> Replay:
+        """Make a replay of the stored table the job's input, with the further ``options`` of ``InOrder``."""
+        slicing = InOrder(self._setup.batches or slices, close=close and not self._setup.keep_open, **options)
+        return self.replay_by(slicing, name, identity)
+
+    def replay_by(
+        self, slicing: Slicing, name: str = "event_records", identity: Sequence[str] = RECORD_IDENTITY
+    ) -> Replay:
         if self._setup.source:
             raise ValueError(f"this job reads the stored table {name} and cannot follow a source")
         rows = self.table(name).select(*TABLE_SCHEMAS[name].names)
-        self._replay = Replay(rows, self._claim_input("replay"), self._setup.batches or slices, **options)
+        self._replay = Replay(rows, self._claim_input("replay"), slicing, identity)
         self._fit_state_to(name)
         # The next slice follows at once and releases old state, so batches that only do that would be wasted.
         self._settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         return self._replay
 
-    def under_cap(self, batch_cap: int) -> DataFrame:
-        """The stored raw records as a waiting backlog, of which a batch admits at most ``batch_cap``."""
-        return capped_backlog(self.table("event_records"), self._claim_input("backlog"), batch_cap).stream(self.spark)
-
     def crowds(self, join_of: Callable[[DataFrame], IntervalJoin]) -> Crowds:
-        """The crowds of a join over the stored raw records. They are saved, so a restart finds the same ones."""
-        saved = self.folder / "crowds"
-
-        def find(path: str) -> None:
-            # A live topic cannot be examined in advance, and a small table fits into any task.
-            if self._setup.source or self._table_bytes("event_records") <= TABLE_BYTES_PER_PARTITION:
-                Location(self.spark, path).make_folder()
-                return
-            records = self.table("event_records")
-            sample = materialize(records.sample(min(1.0, SAMPLE_RECORDS / records.count()), seed=0))
-            join_of(sample).crowded_cells(CROWD_IN_SAMPLE).write.parquet(path)
-
-        saved.create_once(find)
-        cells = self.spark.read.parquet(saved.path).collect() if saved.names() else []
-        return Crowds(*(tuple(row.cell for row in cells if row.side == side) for side in ("first", "second")))
+        """The configured crowds of a join, and for a backfill those in the raw records at its first start."""
+
+        def find() -> Crowds:
+            return NO_CROWDS if self._setup.source else find_crowds(self.stored(), join_of, self._setup.crowd_rows)
+
+        return pinned_crowds(self.folder / "crowds", self._setup.crowds, find)
 
     def run(self, name: str = "job", pace: str = BACK_TO_BACK) -> Run:
         """How to run a query over the job's input. Each name has its own checkpoint; ``pace`` applies when live."""
@@ -143,16 +162,19 @@ class StreamJob:
         return Run((self.folder / "checkpoints" / name).path, trigger, settings=dict(self._settings))
 
     def sink(self, name: str) -> TopicSink:
-        return TopicSink(path=(self.folder / name).make_folder().path)
+        """The output of that name for records: in the configured sink, or else in the job's folder."""
+        return self._setup.sink.for_query(name) if self._setup.sink else self._own_output(name)
 
     def feed(self, *queries: StreamingQuery, batches: int | None = None) -> None:
         """Wait until the queries have handled the input; of a replay, at most the next ``batches``."""
+        report_drops = partial(self._drops.update, queries)
         if self._replay is None:
-            await_all(queries)
+            await_all(queries, report_drops)
         elif self._batches_left is None:
-            self._replay.play(queries, batches)
+            self._replay.play(queries, batches, report_drops)
         else:
-            self._batches_left -= self._replay.play(queries, min(batches or self._batches_left, self._batches_left))
+            allowed = min(batches or self._batches_left, self._batches_left)
+            self._batches_left -= self._replay.play(queries, allowed, report_drops)
 
     def finish(self, query: StreamingQuery) -> None:
         """Wait until the query has handled the input, and stop it."""
@@ -161,8 +183,7 @@ class StreamJob:
 
     def output(self, name: str, schema: T.StructType) -> DataFrame:
         """What the job has appended to its output of that name."""
-        folder = (self.folder / name).make_folder()
-        return self.spark.read.schema(plain_schema(schema)).parquet(folder.path).select(*schema.names)
+        return self.sink(name).read_back(self.spark, schema)
 
     def append_all(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append a stream to the table ``name`` until the input ends, and return the table."""
@@ -175,17 +196,17 @@ class StreamJob:
         self.finish(self.run().each_batch(rows, table.upsert, "update"))
         return table.read()
 
+    def _own_output(self, name: str) -> TopicSink:
+        return TopicSink(path=(self.folder / name).make_folder().path)
+
     def _claim_input(self, kind: str) -> Location:
         """The folder that ties the job to one kind of input. Positions in one kind mean nothing in another."""
         if others := set(self._inputs.names()) - {kind}:
             raise ValueError(f"the job in {self.folder.path} began on a {others.pop()} and cannot resume on a {kind}")
         return (self._inputs / kind).make_folder()
 
-    def _table_bytes(self, name: str) -> int:
-        return table_location(self.spark, self._data_dir, name).size()
-
     def _fit_state_to(self, name: str) -> None:
         """Adaptive execution cannot merge partitions of state, so a small table gets no more than it can fill."""
-        needed = math.ceil(self._table_bytes(name) / TABLE_BYTES_PER_PARTITION)
+        needed = math.ceil(table_location(self.spark, self._data_dir, name).size() / TABLE_BYTES_PER_PARTITION)
         partitions = min(shuffle_partitions(self.spark), max(needed, self.spark.sparkContext.defaultParallelism))
         self._settings["spark.sql.shuffle.partitions"] = str(partitions)

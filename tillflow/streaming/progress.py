@@ -1,8 +1,10 @@
 """Turning the progress events of running queries into table rows."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
+from itertools import takewhile
 from queue import SimpleQueue
 from threading import Condition
 from urllib.parse import unquote
@@ -17,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from tillflow.sources.topics import TopicSource
 from tillflow.storage import Location
 
+logger = logging.getLogger(__name__)
+
 # Spark's name for each phase of a batch.
 _PHASES = {
     "add_batch": "addBatch",
@@ -62,6 +66,34 @@ def batch_figures(progress: Mapping, records: int) -> dict:
     }
 
 
+class DropReport:
+    """Makes known what watermarks drop: a warning, and a line of JSON in ``folder``, for each batch that lost rows."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._last_seen: dict[str, int] = {}
+
+    def update(self, queries: Iterable[StreamingQuery]) -> None:
+        """Look at the batches that the queries have finished since the last call."""
+        for query in queries:
+            for progress in self._new_batches(query):
+                if dropped := sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"]):
+                    batch_id, watermark = progress["batchId"], progress["eventTime"]["watermark"]
+                    logger.warning("batch %d dropped %d late rows; its watermark is %s", batch_id, dropped, watermark)
+                    line = json.dumps({"batch_id": batch_id, "dropped_rows": dropped, "watermark": watermark})
+                    (self._folder / f"{progress['runId']}-{batch_id}.json").write_bytes(line.encode())
+
+    def _new_batches(self, query: StreamingQuery) -> list[Mapping]:
+        run_id = str(query.runId)
+        last_seen = self._last_seen.get(run_id, -1)
+        # PySpark's recentProgress would fetch a hundred reports, field by field, each time.
+        newest_first = (json.loads(report.json()) for report in reversed(query._jsq.recentProgress()))
+        unseen = takewhile(lambda progress: progress["batchId"] > last_seen, newest_first)
+        finished = [progress for progress in unseen if "addBatch" in progress["durationMs"]]
+        self._last_seen[run_id] = finished[0]["batchId"] if finished else last_seen
+        return finished[::-1]
+
+
 class ProgressLog(StreamingQueryListener):
     """A table with rows about every finished batch of the watched queries.
 

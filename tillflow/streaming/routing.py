@@ -22,7 +22,7 @@ from tillflow.schemas import (
     struct_of,
 )
 from tillflow.sinks.tables import VersionedTable
-from tillflow.sinks.topics import TopicSink
+from tillflow.sinks.topics import OrderedTopic, TopicSink
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.runtime import BACK_TO_BACK, Run
 
@@ -50,14 +50,19 @@ def route_everything(records: DataFrame) -> DataFrame:
 
 
 def start_counting_router(records: DataFrame, sink: TopicSink, counts: VersionedTable, run: Run) -> StreamingQuery:
-    """Write every record to its destination, and keep the records per destination so far in ``counts``."""
+    """Write every record to its destination, and keep the records per destination so far in ``counts``.
+
+    Files are counted once they are written, which reads only their footers. For any other sink the batch is cached.
+    """
+    routed = route_everything(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sink.write_batch(batch, batch_id)
-        so_far = counts.read_batch(batch_id - 1).unionByName(batch.select("topic", F.lit(1).alias("records")))
+        written = sink.read_back(records.sparkSession, routed.schema, batch_id) if sink.writes_files() else batch
+        so_far = counts.read_batch(batch_id - 1).unionByName(written.select("topic", F.lit(1).alias("records")))
         counts.commit(so_far.groupBy("topic").agg(F.sum("records").alias("records")), batch_id)
 
-    return run.each_batch(route_everything(records), write)
+    return run.write_batches(routed, write) if sink.writes_files() else run.each_batch(routed, write)
 
 
 def _run_route(job: StreamJob, topic: str) -> DataFrame:
@@ -74,25 +79,25 @@ def _run_route(job: StreamJob, topic: str) -> DataFrame:
 
 def route_orders_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every order event to the orders topic, and return what the topic then holds."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         return _run_route(job, "orders")
 
 
 def route_payments_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every payment event to the payments topic, and return what the topic then holds."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         return _run_route(job, "payments")
 
 
 def route_shipments_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every shipment event to the shipments topic, and return what the topic then holds."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         return _run_route(job, "shipments")
 
 
 def route_views_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Forward every product view to the views topic, and return what the topic then holds."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         return _run_route(job, "views")
 
 
@@ -105,7 +110,7 @@ def _route_and_count(job: StreamJob) -> tuple[DataFrame, DataFrame]:
 
 def route_all_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Send every record to exactly one of six destinations, so that none vanishes, and list where each went."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         routed, _ = _route_and_count(job)
     return routed.select(
         "partition_no",
@@ -118,30 +123,44 @@ def route_all_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL
 
 def route_counts_stream(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Route every record and return the router's own running count per destination, to reconcile with the source."""
-    with StreamJob(spark, data_dir, setup) as job:
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
         _, counts = _route_and_count(job)
     return counts
 
 
-def rekey(records: DataFrame, topic: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def rekey(records: DataFrame, topic: str, partitions: int) -> DataFrame:
     """The records for ``topic``, all with one form of key. It names the payload's customer, or else the old key's."""
+    unchanged = ("record_value", "broker_time", "timestamp_type")
     named = with_fields(records, "customer_id").select(
         F.col("partition_no").alias("source_partition"),
         F.col("record_offset").alias("source_offset"),
         F.coalesce("customer_id", key_customer("record_key")).alias("customer"),
-        "record_value",
+        *unchanged,
     )
     placement = keyed_by(F.col("customer"), F.col("source_offset"), partitions)
-    return named.select("source_partition", "source_offset", *placement, "record_value", F.lit(topic).alias("topic"))
+    return named.select("source_partition", "source_offset", *placement, *unchanged, F.lit(topic).alias("topic"))
+
+
+def _partition_count(records: DataFrame) -> int:
+    return records.agg(F.max("partition_no") + 1).first()[0] or TOPIC_PARTITIONS
 
 
 def rekey_events_stream(
-    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, partitions: int = TOPIC_PARTITIONS
+    spark: SparkSession, data_dir: str, setup: Setup = BACKFILL, partitions: int | None = None
 ) -> DataFrame:
-    """Copy the raw stream with one form of key, so that each customer lies in one partition, and list the copy."""
-    with StreamJob(spark, data_dir, setup) as job:
-        records = rekey(job.in_any_order(), REKEYED_TOPIC, partitions)
-        job.finish(job.run().to_topics(records, job.sink(REKEYED_TOPIC)))
+    """Copy the raw stream with one form of key, so that each customer lies in one partition, and list the copy.
+
+    The copy is a topic that any job can follow: its offsets rise in arrival order, and in files it keeps the arrival
+    times. It has as many ``partitions`` as the source at the first start, unless told otherwise then.
+    """
+    with StreamJob(spark, data_dir, setup, writes_records=True) as job:
+        pinned = (job.folder / "partitions").remember(lambda: partitions or _partition_count(job.stored()))
+        if partitions not in (None, pinned):
+            raise ValueError(f"the copy has {pinned} partitions; another number would split its customers")
+        records = rekey(job.in_arrival_order(strict=False), REKEYED_TOPIC, pinned)
+        arrival = ("broker_time", "source_partition", "source_offset")
+        copy = OrderedTopic(job.sink(REKEYED_TOPIC), job.folder / "lengths", arrival)
+        job.finish(job.run().write_batches(records, copy.append))
         return job.output(REKEYED_TOPIC, records.schema).select(
             "source_partition",
             "source_offset",

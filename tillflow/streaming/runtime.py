@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.session import runs_on_one_machine, scoped_settings
 from tillflow.sinks.topics import TopicSink
-from tillflow.storage import Location, cached
+from tillflow.storage import Location, cached, own_scratch
 
 # Triggers other than a period such as "5 seconds": start each batch when the last one ends; or work off what
 # is there and then stop.
@@ -64,16 +64,23 @@ class Run:
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle(batch, batch_id)`` per batch. After a failure the same batch can come again."""
+        """Call ``handle(batch, batch_id)`` with each batch computed and cached, for state or for several passes.
+
+        After a failure the same batch can come again. Scratch tables that the handler makes end with the batch.
+        """
 
         def evaluate_once(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            with cached(batch), own_scratch():
                 # State is saved only if the whole batch is computed, even when the handler skips a repeated one.
                 batch.count()
                 handle(batch, batch_id)
 
         return self._start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(evaluate_once))
 
+    def write_batches(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call ``write(batch, batch_id)`` with each batch of a stream without state. Nothing is cached."""
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(write))
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.trigger == AVAILABLE_NOW else {"processingTime": self.trigger}
         with scoped_settings(spark, {**self._defaults(spark), **self.settings}):
@@ -99,8 +106,9 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended. The failure of any one is raised at once."""
+def await_all(queries: Sequence[StreamingQuery], meanwhile: Callable[[], None]) -> None:
+    """Wait until every query has ended, calling ``meanwhile`` now and then. A failure is raised at once."""
     running = list(queries)
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
+        meanwhile()

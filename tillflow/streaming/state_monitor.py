@@ -1,99 +1,118 @@
-"""Watching the state of the live conversion join, to see that it stays bounded and what lateness costs."""
+"""Watching the state of the live conversion join, to see that it stays bounded and what lateness costs.
 
-from collections.abc import Mapping, Sequence
+Spark reports only entries, of both sides together and with the copies that time slots and salts make. So the monitor
+keeps a ledger of its own, with the number of held views and orders per millisecond, and applies each batch's
+watermarks to it as the join does to its state.
+"""
+
+import json
+from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import replace
-from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import LONG, ORDER, TIME, VIEW, struct_of
-from tillflow.storage import Location, materialize
+from tillflow.events import events_of, is_type
+from tillflow.functions.times import floor_div
+from tillflow.functions.totals import count_sum
+from tillflow.schemas import CONVERSION_KEY, CONVERSION_SECONDS, LONG, ORDER, TEXT, TIME, VIEW, struct_of
+from tillflow.sinks.tables import BatchTable
+from tillflow.storage import Location
 from tillflow.streaming.conversions import conversion_join, conversion_pairs
 from tillflow.streaming.job import BACKFILL, Setup, StreamJob
 from tillflow.streaming.progress import ProgressLog
 from tillflow.streaming.runtime import COUNT_STATE_ROWS, stopping
 
-STATE_SCHEMA = struct_of(
-    batch_id=LONG,
-    watermark=TIME,
-    conversions=LONG,
-    added_entries=LONG,
-    released_entries=LONG,
-    late_entries=LONG,
-    held_entries=LONG,
-    state_bytes=LONG,
+FLUSH_SECONDS = 5
+
+SIDES = {"views": VIEW, "orders": ORDER}
+FATES = ("held", "released", "late")
+COUNTS_SCHEMA = struct_of(
+    watermark=TIME, conversions=LONG, **{f"{what}_{side}": LONG for what in ("arrived", *FATES) for side in SIDES}
 )
 
-# Reading the state of a batch back takes a pass over it, so this is done for the most recent batches only.
-INSPECTED_BATCHES = 10
-FLUSH_SECONDS = 5
+# Spark's name for each of its own figures.
+_STORE_FIGURES = {
+    "added_entries": "numRowsUpdated",
+    "released_entries": "numRowsRemoved",
+    "late_entries": "numRowsDroppedByWatermark",
+    "held_entries": "numRowsTotal",
+    "state_bytes": "memoryUsedBytes",
+}
+STORE_SCHEMA = struct_of(batch_id=LONG, **dict.fromkeys(_STORE_FIGURES, LONG))
 
 
-def state_figures(progress: Mapping) -> list[dict]:
-    """The log row for one batch of a query over ``conversion_pairs``."""
+def store_figures(progress: Mapping) -> list[dict]:
+    """The size of the state store after one batch of a query over ``conversion_pairs``."""
     (join,) = progress["stateOperators"]
-    observed = {name: metrics["rows"] for name, metrics in progress.get("observedMetrics", {}).items()}
-    return [
-        {
-            "batch_id": progress["batchId"],
-            "watermark": datetime.fromisoformat(progress["eventTime"]["watermark"]),
-            "conversions": observed.get("conversions", 0),
-            "added_entries": join["numRowsUpdated"],
-            "released_entries": join["numRowsRemoved"],
-            "late_entries": join["numRowsDroppedByWatermark"],
-            "held_entries": join["numRowsTotal"],
-            "state_bytes": join["memoryUsedBytes"],
-        }
-    ]
-
-
-def _held_records(checkpoint: Location, batch_ids: Sequence[int]) -> DataFrame:
-    """How many views and how many orders the join held after each of some batches, read from its checkpoint."""
-
-    def side(batch_id: int, join_side: str, role: str) -> DataFrame:
-        reader = checkpoint.spark.read.format("statestore").options(joinSide=join_side, batchId=batch_id)
-        entries = reader.load(checkpoint.path).select(f"value.{role}_partition", f"value.{role}_offset")
-        return entries.withColumns({"batch_id": F.lit(batch_id).cast("long"), "role": F.lit(role)})
-
-    roles = {"left": "view", "right": "order"}
-    sides = (side(batch_id, *one) for batch_id in batch_ids for one in roles.items())
-    counts = (F.count_if(F.col("role") == role).alias(f"held_{role}s") for role in roles.values())
-    return reduce(DataFrame.union, sides).distinct().groupBy("batch_id").agg(*counts)
-
-
-def with_held_records(log: DataFrame, checkpoint: Location) -> DataFrame:
-    """Add ``held_views`` and ``held_orders`` to the state log. They are null for all but its most recent batches."""
-    recent = [row.batch_id for row in log.orderBy(F.desc("batch_id")).take(INSPECTED_BATCHES)]
-    counts = ("held_views", "held_orders")
-    if not recent:
-        return log.withColumns({name: F.lit(None).cast(LONG) for name in counts})
-    if_empty = F.when(F.col("batch_id").isin(recent), 0)
-    inspected = log.join(_held_records(checkpoint, recent), "batch_id", "left")
-    return inspected.withColumns({name: F.coalesce(name, if_empty) for name in counts})
+    return [{"batch_id": progress["batchId"], **{name: join[figure] for name, figure in _STORE_FIGURES.items()}}]
+
+
+class StateLedger:
+    """What became of the views and orders in each batch of the conversion join with the given checkpoint."""
+
+    def __init__(self, folder: Location, checkpoint: Location):
+        self.log = BatchTable(folder / "state_log", COUNTS_SCHEMA)
+        self._held = BatchTable(folder / "held", struct_of(event_type=TEXT, millis=LONG, records=LONG))
+        self._checkpoint = checkpoint
+
+    def book(self, arrivals: DataFrame, conversions: int, batch_id: int) -> None:
+        """Log a batch, given its views and orders (event_type, event_time). A repeated batch changes nothing."""
+        millis, is_new = F.col("millis"), F.col("is_new")
+        rounded_up = floor_div(F.unix_micros("event_time") + 999, 1000).alias("millis")
+        new = arrivals.select("event_type", rounded_up, F.lit(1).alias("records"), F.lit(True).alias("is_new"))
+        # Rows are late by the watermark of the batch before, and are released by that of their own.
+        too_late, watermark = self._watermark(batch_id - 1), self._watermark(batch_id)
+        last_chance = millis + F.when(is_type(VIEW), CONVERSION_SECONDS * 1000).otherwise(0)
+        fate = F.when(is_new & (millis <= too_late), "late").when(last_chance < watermark, "released").otherwise("held")
+        entries = new.unionByName(self._held.read_batch(batch_id - 1), allowMissingColumns=True)
+
+        held = entries.where(fate == "held").groupBy("event_type", "millis").agg(F.sum("records").alias("records"))
+        self._held.commit(held, batch_id)
+        conditions = {"arrived": is_new, **{name: fate == name for name in FATES}}
+        counts = (
+            count_sum(F.when(condition & is_type(event_type), F.col("records"))).alias(f"{what}_{side}")
+            for what, condition in conditions.items()
+            for side, event_type in SIDES.items()
+        )
+        facts = {"watermark": F.timestamp_millis(F.lit(watermark)), "conversions": F.lit(conversions).cast(LONG)}
+        self.log.commit(entries.agg(*counts).withColumns(facts), batch_id)
+
+    def _watermark(self, batch_id: int) -> int:
+        """In milliseconds. Spark fixes it in the second line of the batch's offset log, before the batch runs."""
+        if batch_id < 0:
+            return 0
+        return json.loads((self._checkpoint / f"offsets/{batch_id}").read_bytes().splitlines()[1])["batchWatermarkMs"]
 
 
 def conversion_state_monitor(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Log per batch how many views and orders the conversion join holds, releases and drops as late.
 
-    Spark reports entries: one per record, and copies for those that reach into a second time slot or meet a crowd.
-    ``held_views`` and ``held_orders`` count the records themselves, for the most recent batches.
+    The columns for views and for orders count records with both ids and a valid time, however the join is salted.
+    The ``_entries`` columns and ``state_bytes`` tell what that costs in the state store, copies included.
     """
     with StreamJob(spark, data_dir, setup) as job:
         records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)
         pairs = conversion_pairs(records, crowds=job.crowds(conversion_join))
-        pairs = pairs.observe("conversions", F.count("*").alias("rows"))
+        fields = [*CONVERSION_KEY, "event_time"]
+        arrivals = events_of(records, SIDES.values(), *fields).dropna(subset=fields).select("event_type", "event_time")
         run = replace(job.run(), settings={**job.run().settings, COUNT_STATE_ROWS: "true"})
+        conversions = BatchTable(job.folder / "conversions", pairs.schema)
+        ledger = StateLedger(job.folder, Location(spark, run.checkpoint))
+
+        def store_and_book(batch: DataFrame, batch_id: int) -> None:
+            is_pair = F.col("event_type").isNull()
+            conversions.commit(batch.where(is_pair), batch_id)
+            ledger.book(batch.where(~is_pair), conversions.read_batch(batch_id).count(), batch_id)
+
         with (
-            closing(ProgressLog(job.folder / "state_log", STATE_SCHEMA)) as log,
-            stopping(run.to_table(pairs, job.folder / "conversions")) as query,
+            closing(ProgressLog(job.folder / "store_log", STORE_SCHEMA)) as log,
+            stopping(run.each_batch(pairs.unionByName(arrivals, allowMissingColumns=True), store_and_book)) as query,
         ):
-            log.watch(query, state_figures)
+            log.watch(query, store_figures)
             # A live run may never end, so its log is written as it goes.
             while setup.source and not query.awaitTermination(FLUSH_SECONDS):
                 log.flush()
             job.feed(query)
-        # Stored at once, because reading state is slow and a later run will prune it.
-        return materialize(with_held_records(job.output("state_log", STATE_SCHEMA), Location(spark, run.checkpoint)))
+        return ledger.log.read().join(job.output("store_log", STORE_SCHEMA), "batch_id", "left")
