@@ -6,6 +6,7 @@ from tillflow.models.propensity import conversion_propensity_model
 from tillflow.models.recommendations import product_recommendations
 from tillflow.models.segments import customer_segments
 from tillflow.models.shipping_time import shipping_time_model
+from tillflow.plans.archive import archive_compaction
 from tillflow.plans.attribution import (
     conversion_last_touch,
     conversion_topic_audit,
@@ -55,6 +56,7 @@ from tillflow.streaming.dashboards import (
     trending_products_stream,
 )
 from tillflow.streaming.dead_letters import poison_dlq_stream
+from tillflow.streaming.inspector import topic_inspector_stream
 from tillflow.streaming.intake import (
     bad_record_alerts_stream,
     dedup_events_stream,
@@ -68,6 +70,8 @@ from tillflow.streaming.order_flow import (
     payment_shipment_stream,
     unpaid_orders_stream,
 )
+from tillflow.streaming.quarantine import quarantine_repair
+from tillflow.streaming.relay import outbox_to_consumers_stream
 from tillflow.streaming.routing import (
     rekey_events_stream,
     route_all_stream,
@@ -116,6 +120,9 @@ STREAMING_JOBS = (
     rekey_events_stream,
     conversion_state_monitor,
     browse_sessions_stream,
+    topic_inspector_stream,
+    outbox_to_consumers_stream,
+    quarantine_repair,
 )
 
 BATCH_JOBS = (
@@ -159,6 +166,7 @@ BATCH_JOBS = (
     customer_trace,
     event_log_lines,
     conversions_readback,
+    archive_compaction,
 )
 
 MODEL_JOBS = (
