@@ -38,7 +38,9 @@ PRODUCTS = [*["PROD-0001"] * 4, "prod-0001", "", None, 7, *(f"PROD-{number:04}"
 AMOUNTS = [*[10.5] * 6, 5.25, "10.50", 0.005, -3, 1e30, "ten", None]
 BROKEN = [None, b"", b"\xff\xfe\x80", b"null", b"[1]", b"gave up", b'{"event_type": "ORDER_CREATED", "custo']
 
-OUTBOX_SCHEMA = struct_of(**{one.name: one.dataType for one in TABLE_SCHEMAS["outbox_events"]}, page=TEXT, quantity=INT)
+OUTBOX_SCHEMA = struct_of(
+    **{one.name: one.dataType for one in TABLE_SCHEMAS["outbox_events"]}, order_id=TEXT, page=TEXT, quantity=INT
+)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
@@ -220,6 +222,7 @@ def _outbox(random: Random) -> list[dict]:
             "event_type": ORDER,
             "event_time": _busy_moment(random),
             "customer_id": random.choice(texts),
+            "order_id": f"O{number}",
             "page": random.choice(texts),
             "quantity": random.choice([1, -2, None]),
             "amount": random.choice([10.5, 1e300, -0.1, float("nan"), float("inf"), float("-inf"), None]),

@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from tillflow.schemas import PROGRESS_SCHEMA
 from tillflow.session import get_session
 from tillflow.storage import Location, scratch_folder
 from tillflow.streaming.progress import ProgressLog
+from tillflow.streaming.runtime import Run
 
 pytest.register_assert_rewrite("tests.trials")
 
@@ -72,12 +74,20 @@ def running_trials(request, shared_session, shops, tmp_path_factory):
     selected = (item.callspec.params["outcome"] for item in request.session.items if "outcome" in item.fixturenames)
     # PySpark sets up calls from the JVM into Python on first use, which is not safe from several threads at once.
     ProgressLog(scratch_folder(shared_session), PROGRESS_SCHEMA).close()
-    pool = ThreadPoolExecutor(4)
-    yield {
-        trial: pool.submit(trial.run, shared_session.newSession(), shops[trial.shop], tmp_path_factory.mktemp("work"))
-        for trial in dict.fromkeys(selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    pool, started, start = ThreadPoolExecutor(4), defaultdict(list), Run._start
+
+    def start_and_note(run, session, writer):
+        started[session].append(start(run, session, writer))
+        return started[session][-1]
+
+    def submit(trial):
+        session = shared_session.newSession()
+        return pool.submit(trial.run, session, shops[trial.shop], tmp_path_factory.mktemp("work"), started[session])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Run, "_start", start_and_note)
+        yield {trial: submit(trial) for trial in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

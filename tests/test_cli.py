@@ -1,7 +1,6 @@
 """The command line."""
 
-import subprocess
-import sys
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,8 +11,7 @@ from tillflow import cli, storage
 from tillflow.jobs import JOBS
 from tillflow.schemas import ORDER, VIEW
 
-ROOT = Path(__file__).parents[1]
-FILES_EXAMPLE = str(ROOT / "conf/files.toml")
+FILES_EXAMPLE = str(Path(__file__).parents[1] / "conf/files.toml")
 
 
 @pytest.fixture(autouse=True)
@@ -47,11 +45,18 @@ def test_run_follows_a_source_and_keeps_its_work_folder(spark, topic, tmp_path):
     assert values_of(spark.read.parquet(str(tmp_path / "work/orders")), "record_offset") == [1, 2]
 
 
-def test_tail_prints_what_the_application_has_routed(tmp_path):
+def test_tail_prints_every_record_that_the_application_has_routed(topic, tmp_path, capsys):
+    topic.send(*(event(ORDER, 50, order_id=f"O{number}") for number in range(250)))
     cli.main(["app", FILES_EXAMPLE, "--available-now"])
-    # The console sink prints from the JVM, so only a process of its own lets the test see the output.
-    tail = ["tail", "orders", "--path", str(tmp_path / "state/topics/orders"), "--available-now"]
-    assert ORDER in subprocess.check_output([sys.executable, "-m", "tillflow", *tail], cwd=ROOT, text=True, timeout=300)
+    cli.main(["tail", "orders", "--path", str(tmp_path / "state/topics/orders"), "--available-now"])
+    printed = capsys.readouterr().out
+    assert re.findall(r"^orders partition=0 offset=(\d+)$", printed, re.MULTILINE) == [str(n) for n in range(1, 252)]
+    assert printed.count(f'{{\n  "event_type": "{ORDER}",\n') == 251
+
+
+def test_run_publishes_to_the_sink_of_a_file(spark, topic, tmp_path):
+    cli.main(["run", "route_views_stream", "--data", topic.data_dir, "--publish", FILES_EXAMPLE])
+    assert values_of(spark.read.parquet(str(tmp_path / "state/topics/views")), "record_offset") == [0]
 
 
 def test_offsets_shows_the_range_of_each_partition(topic, capsys):

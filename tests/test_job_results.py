@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,21 +13,26 @@ import pytest
 from tests.records import rows_of
 from tests.trials import Outcome, outcomes_of, tally
 from tillflow.jobs import BATCH_JOBS, STREAMING_JOBS
+from tillflow.plans.archive import archive_compaction
 from tillflow.plans.audience import product_browse_rank, unique_viewers_approx
 from tillflow.plans.curation import decode_events
 from tillflow.plans.dead_letters import dlq_readback
 from tillflow.plans.lateness import ingest_delay_quantiles_approx
 from tillflow.plans.outbox import publish_outbox_events
-from tillflow.schemas import OUTPUTS
+from tillflow.schemas import OUTPUTS, POSITION, RECORD_SCHEMA
 from tillflow.streaming.app import event_streaming_app, live_progress_log
 from tillflow.streaming.consumers import rate_limited_catchup_stream
 from tillflow.streaming.conversions import conversions_late_repair, conversions_stream
 from tillflow.streaming.dead_letters import poison_dlq_stream
+from tillflow.streaming.inspector import topic_inspector_stream
+from tillflow.streaming.intake import validate_quarantine_stream
+from tillflow.streaming.relay import outbox_to_consumers_stream
 from tillflow.streaming.routing import rekey_events_stream
 from tillflow.streaming.state_monitor import conversion_state_monitor
 
 # These jobs estimate, or have columns that SQL cannot state. Each has a test of its own below.
 OPEN_JOBS = (
+    archive_compaction,
     conversion_state_monitor,
     conversions_late_repair,
     conversions_stream,
@@ -35,11 +41,13 @@ OPEN_JOBS = (
     event_streaming_app,
     ingest_delay_quantiles_approx,
     live_progress_log,
+    outbox_to_consumers_stream,
     poison_dlq_stream,
     product_browse_rank,
     publish_outbox_events,
     rate_limited_catchup_stream,
     rekey_events_stream,
+    topic_inspector_stream,
     unique_viewers_approx,
 )
 
@@ -124,6 +132,51 @@ def test_letters_are_shown_with_the_same_members_in_the_same_order(outcome):
             assert row["pretty"].isascii() and row["pretty"].count('\n  "') == len(members)
 
 
+@outcomes_of(topic_inspector_stream)
+def test_the_inspector_shows_each_payload_whole(outcome):
+    outcome.assert_as_stated()
+    decoder = json.JSONDecoder(object_pairs_hook=list, parse_float=str)
+    stored = {(one["topic"], *map(one.get, POSITION)): one for one in stored_rows(outcome, "downstream_records")}
+    for row in outcome.rows:
+        value = stored[row["topic"], *map(row.get, POSITION)]["record_value"]
+        text = None if value is None else value.decode(errors="replace")
+        if row["readable"]:
+            assert row["body"].isascii() and decoder.decode(row["body"]) == decoder.raw_decode(text.lstrip())[0]
+        else:
+            assert row["body"] == (text if value is None or text.encode() == value else value.hex().upper())
+
+
+@outcomes_of(validate_quarantine_stream, shops=["awkward"])
+def test_every_record_that_is_not_quarantined_is_accepted_unchanged(outcome):
+    quarantined = tally(outcome.rows, POSITION)
+    expected = (one for one in stored_rows(outcome, "event_records") if not quarantined[*map(one.get, POSITION)])
+    accepted = rows_of(pq.read_table(outcome.work_dir / "validated/verdict=accepted"))
+    assert accepted and tally(accepted, RECORD_SCHEMA.names) == tally(expected, RECORD_SCHEMA.names)
+
+
+@outcomes_of(archive_compaction)
+def test_compaction_leaves_one_file_for_a_small_closed_date(outcome):
+    outcome.assert_as_stated()
+    for row in outcome.rows:
+        assert row["files_after"] == (1 if row["compacted"] else row["files_before"]) and row["stored_bytes"] > 0
+
+
+@outcomes_of(outbox_to_consumers_stream)
+def test_both_groups_of_a_topic_receive_its_events_in_the_order_of_the_outbox(outcome):
+    facts = ["group_id", "topic", "event_id", "event_time", "order_id", "customer_id"]
+    assert tally(outcome.rows, facts) == tally(outcome.stated(), facts)
+    for shared in (["topic", *POSITION], outcome.columns[1:]):
+        assert set(tally(outcome.rows, shared).values()) <= {2}
+
+    def by_customer(rows: list[dict], order: str) -> list[tuple]:
+        named = (row for row in rows if row["customer_id"] is not None)
+        return [(*map(row.get, facts),) for row in sorted(named, key=itemgetter("group_id", "customer_id", order))]
+
+    assert by_customer(outcome.rows, "record_offset") == by_customer(outcome.stated(), "outbox_no")
+    keyed = [row for row in outcome.rows if row["record_key"]]
+    assert len(tally(keyed, ["record_key", "partition_no"])) == len(tally(keyed, ["record_key"]))
+
+
 @outcomes_of(publish_outbox_events)
 def test_published_records_parse_back_into_the_outbox_rows(outcome):
     queued = {row.pop("outbox_no"): row for row in stored_rows(outcome, "outbox_events")}

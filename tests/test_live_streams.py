@@ -1,9 +1,11 @@
 """What the streaming jobs emit, and when, as hand-made records come in. Every call is a restart from the checkpoint."""
 
+import json
 import logging
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.records import arrow_table, at, event, heartbeat, record, rows_of, values_of
 from tillflow.functions.times import DAY, HOUR
+from tillflow.operators.intervals import Crowds
 from tillflow.schemas import ORDER, PAYMENT, POISON, SHIPMENT, TABLE_SCHEMAS, VIEW
 from tillflow.sinks.tables import UpsertTable
+from tillflow.streaming.catalog import product_catalog_merge
 from tillflow.streaming.consumers import views_tail_stream
 from tillflow.streaming.conversions import abandoned_views_stream, conversions_stream
 from tillflow.streaming.dashboards import customer_profiles, store_revenue_hourly_stream
@@ -26,8 +30,8 @@ from tillflow.streaming.order_flow import (
     payment_shipments,
     unpaid_orders_stream,
 )
-from tillflow.streaming.routing import ROUTE_TRIGGERS, route_counts_stream
-from tillflow.streaming.runtime import AVAILABLE_NOW, BACK_TO_BACK, COUNT_STATE_ROWS, Run
+from tillflow.streaming.routing import route_counts_stream, route_orders_stream, route_views_stream
+from tillflow.streaming.runtime import AVAILABLE_NOW, COUNT_STATE_ROWS, Run
 from tillflow.streaming.state_monitor import conversion_state_monitor
 from tillflow.streaming.visits import browse_sessions_stream
 
@@ -70,6 +74,35 @@ def test_the_conversion_join_releases_old_records_and_drops_late_ones(after):
     assert sum(values_of(log, "late_entries")) == 1
     held = values_of(log, "batch_id", "held_views", "held_orders")
     assert (held[0][1:], held[-1][1:]) == ((2, 1), (1, 1))
+    totals = log.groupBy().sum("released_views", "released_orders", "late_views", "late_orders").first()
+    assert tuple(totals) == (2, 1, 0, 1)
+
+
+def test_the_monitor_counts_what_the_state_store_holds_in_every_batch_however_it_is_salted(spark, topic, tmp_path):
+    random, nudges = Random(0), (-0.001, -0.000001, 0, 0, 0.000001)
+    delays = [delay + nudge for delay in (0, 0, 0, 15, 20, 25) for nudge in nudges]
+    arrivals = [*range(0, 140, 5)] * 12
+    topic.send(*(event(random.choice([VIEW, ORDER]), time - random.choice(delays), time) for time in arrivals))
+    counts = [f"{what}_{side}" for what in ("held", "arrived", "released", "late") for side in ("views", "orders")]
+    logs = {}
+    for name, crowds in {"plain": Crowds(), "salted": Crowds(first_ids=("C1",), salts=4)}.items():
+        log = conversion_state_monitor(spark, topic.data_dir, Setup(str(tmp_path / name), batches=14, crowds=crowds))
+        logs[name] = values_of(log, "batch_id", *counts, "conversions")
+        assert values_of(log.where("(late_entries > 0) <> (late_views + late_orders > 0)"), "batch_id") == []
+    assert logs["plain"] == logs["salted"] and len(logs["plain"]) == 14 and all(map(sum, zip(*logs["plain"])))
+
+    state = spark.read.format("statestore").option("path", str(tmp_path / "salted/checkpoints/job"))
+    for batch_id, *held in (row[:3] for row in logs["salted"][::3]):
+        for side, role, count in zip(("left", "right"), ("view", "order"), held):
+            entries = state.options(joinSide=side, batchId=batch_id).load()
+            assert entries.select(f"value.{role}_offset").distinct().count() == count
+
+
+def test_what_the_watermark_drops_from_a_lagging_partition_is_reported(spark, topic, after, places, caplog):
+    after(store_revenue_hourly_stream, event(ORDER, 5 * HOUR))
+    assert after(store_revenue_hourly_stream, {**event(ORDER, 0), "partition_no": 1}).count() == 1
+    assert values_of(spark.read.json(f"{topic.catch_up.work_dir}/late_drops"), "dropped_rows") == [1]
+    assert "dropped 1 late rows" in caplog.text
 
 
 def test_one_view_from_next_year_makes_no_conversion_late(after):
@@ -77,16 +110,30 @@ def test_one_view_from_next_year_makes_no_conversion_late(after):
     assert after(conversions_stream, event(VIEW, 10), event(ORDER, 20)).count() == 1
 
 
-def test_a_backfill_splits_a_burst_of_resends_and_pairs_it_across_a_restart(spark, topic, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillflow.streaming.job.TABLE_BYTES_PER_PARTITION", 1)
+def test_a_backfill_splits_a_burst_of_resends_and_pairs_it_across_a_restart(spark, topic, tmp_path):
     topic.send(*[event(VIEW, 0)] * 300, event(ORDER, 10))
-    assert conversions_stream(spark, topic.data_dir, Setup(str(tmp_path), stop_after=1)).isEmpty()
-    monkeypatch.undo()
+    assert conversions_stream(spark, topic.data_dir, Setup(str(tmp_path), stop_after=1, crowd_rows=100)).isEmpty()
     messages = conversions_stream(spark, topic.data_dir, Setup(str(tmp_path)))
     assert messages.count() == 300
     assert messages.select(F.input_file_name()).distinct().count() == 3
 
 
+def test_a_burst_is_spread_however_small_its_share_of_the_table(spark, topic):
+    topic.send(*[event(VIEW, 0)] * 40, event(ORDER, 10), *[record(None)] * 200_000)
+    messages = conversions_stream(spark, topic.data_dir, Setup(crowd_rows=40))
+    assert messages.count() == 40 and messages.select(F.input_file_name()).distinct().count() == 3
+
+
+def test_a_live_join_is_salted_by_its_configuration_and_keeps_to_it(spark, topic):
+    salted = replace(topic.catch_up, crowds=Crowds(first_ids=("C1",), salts=16))
+    for records in ([event(VIEW, 0)] * 100, [event(ORDER, 10)]):
+        topic.send(*records)
+        messages = conversions_stream(spark, topic.data_dir, salted)
+    assert messages.count() == 100 and messages.select(F.input_file_name()).distinct().count() == 3
+    with pytest.raises(ValueError, match="began with other crowds"):
+        conversions_stream(spark, topic.data_dir, topic.catch_up)
+
+
 def test_a_view_is_abandoned_only_once_no_order_can_match(after):
     views = [event(VIEW, 0, customer_id=customer) for customer in ("buys", "leaves")]
     # The clock of these two is an hour ahead, and the order below arrives an hour late: the widest spread allowed.
@@ -97,11 +144,10 @@ def test_a_view_is_abandoned_only_once_no_order_can_match(after):
     assert values_of(after(abandoned_views_stream, late_order, heartbeat(DAY)), "customer_id") == ["leaves"]
 
 
-def test_a_backfill_splits_bursts_of_views_and_still_decides_each_one(spark, topic, monkeypatch):
-    monkeypatch.setattr("tillflow.streaming.job.TABLE_BYTES_PER_PARTITION", 1)
+def test_a_backfill_splits_bursts_of_views_and_still_decides_each_one(spark, topic):
     bursts = [event(VIEW, 119, customer_id=customer) for customer in ("buys", "leaves")] * 200
     topic.send(*bursts, event(ORDER, 149, customer_id="buys"))
-    abandoned = abandoned_views_stream(spark, topic.data_dir)
+    abandoned = abandoned_views_stream(spark, topic.data_dir, Setup(crowd_rows=100))
     assert values_of(abandoned, "customer_id") == ["leaves"] * 200
     assert abandoned.select(F.input_file_name()).distinct().count() == 3
 
@@ -160,6 +206,25 @@ def test_only_the_first_arrival_of_an_id_passes_however_late_the_others_come(aft
     assert values_of(kept, "record_offset", "event_id") == [(1, "E"), (2, None), (5, None)]
 
 
+def test_an_earlier_copy_from_a_lagging_partition_is_not_passed_on_again(after):
+    after(dedup_events_stream, event(VIEW, 0, arrives=9, event_id="E"))
+    assert values_of(after(dedup_events_stream, event(VIEW, 0, arrives=1, event_id="E")), "record_offset") == [0]
+
+
+def test_the_catalog_follows_a_topic_of_changes(after, topic):
+    pq.write_table(arrow_table([{"product_id": "P1"}], TABLE_SCHEMAS["products"]), f"{topic.data_dir}/products.parquet")
+
+    def change(number, product, **columns):
+        row = {"change_no": number, "product_id": product, "changed_at": at(number).isoformat(), "is_delete": False}
+        return record(json.dumps(row | columns).encode())
+
+    after(product_catalog_merge, change(2, "P2", list_price=1.5))
+    catalog = after(product_catalog_merge, change(1, "P2", list_price=9), change(3, "P1", is_delete=True))
+    assert values_of(catalog, "product_id", "list_price", "changed_at") == [("P2", Decimal("1.50"), at(2))]
+    with pytest.raises(StreamingQueryException, match="not a catalog change: record 0_3"):
+        after(product_catalog_merge, record(b"{}"))
+
+
 def test_dead_letters_are_counted_per_batch_and_written_only_if_there_are_any(after, topic, caplog):
     caplog.set_level(logging.INFO, "tillflow")
     assert after(poison_dlq_stream, event(VIEW, 0)).isEmpty()
@@ -174,6 +239,8 @@ def test_an_alert_is_raised_and_withdrawn_as_its_window_fills(after):
     good = [event(VIEW, 599.999999)] * 12
     windows = after(bad_record_alerts_stream, event(VIEW, 600), *good)
     assert values_of(windows, "window_start", "records", "alert") == [(at(0), 15, False), (at(600), 1, False)]
+    after(bad_record_alerts_stream, event(VIEW, 30 * DAY))
+    assert values_of(after(bad_record_alerts_stream, event(POISON, 3)), "records", "alert")[-1] == (16, True)
 
 
 def test_route_counts_run_on_across_restarts(after):
@@ -197,10 +264,18 @@ def test_a_backfill_keeps_its_copy_of_the_input_only_in_a_work_folder(spark, top
         assert copy.exists() == bool(work_dir)
 
 
-def test_live_orders_are_routed_every_five_seconds_and_the_rest_at_once(spark, topic):
-    job = StreamJob(spark, topic.data_dir, replace(topic.catch_up, trigger=None))
-    triggers = {name: job.run(pace=pace).trigger for name, pace in ROUTE_TRIGGERS.items()}
-    assert triggers == {"orders": "5 seconds", **dict.fromkeys(["payments", "shipments", "views"], BACK_TO_BACK)}
+@pytest.mark.parametrize("route, interval_ms", [(route_orders_stream, 5000), (route_views_stream, 0)])
+def test_live_orders_are_routed_every_five_seconds_and_the_rest_at_once(spark, topic, monkeypatch, route, interval_ms):
+    intervals = []
+
+    def look_and_stop(job, query):
+        query.processAllAvailable()
+        intervals.append(query._jsq.streamingQuery().trigger().intervalMs())
+
+    monkeypatch.setattr(StreamJob, "feed", look_and_stop)
+    topic.send(event(VIEW, 0), event(ORDER, 0))
+    assert route(spark, topic.data_dir, replace(topic.catch_up, trigger=None)).count() == 1
+    assert intervals == [interval_ms]
 
 
 @pytest.mark.parametrize("policy, expected", [("latest", [(1, 1), (2, 1)]), ("earliest", [(0, 0), (1, 0), (2, 0)])])

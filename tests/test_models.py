@@ -6,18 +6,21 @@ from random import Random
 from statistics import mean, median
 
 import numpy as np
+import pyarrow.parquet as pq
 
-from tests.records import at, event, record, rows_of
+from tests.records import at, event, record, rows_of, values_of
 from tests.trials import outcomes_of, tally
-from tillflow.functions.times import HOUR
+from tillflow.functions.times import DAY, HOUR
 from tillflow.models.anomalies import traffic_anomaly_model
-from tillflow.models.forecast import traffic_forecast
+from tillflow.models.forecast import forecast_arrivals, traffic_forecast
 from tillflow.models.propensity import conversion_propensity_model
 from tillflow.models.recommendations import product_recommendations
 from tillflow.models.segments import MEASURES, customer_segments
-from tillflow.models.shipping_time import shipping_time_model
-from tillflow.models.training import CUTOFF
-from tillflow.schemas import ORDER, ROUTES, VIEW
+from tillflow.models.shipping_time import shipping_time_model, timed_shipments, with_predicted_hours
+from tillflow.models.training import CUTOFF, arrived_before, load_model
+from tillflow.schemas import ORDER, POSITION, ROUTES, VIEW
+from tillflow.sources.tables import read_table
+from tillflow.storage import Location
 
 
 @outcomes_of(conversion_propensity_model)
@@ -48,6 +51,14 @@ def test_shipping_times_beat_the_median(outcome):
     assert error <= 0.85 * mean(abs(row["actual_hours"] - usual) for row in outcome.rows)
 
 
+@outcomes_of(shipping_time_model, shops=["awkward"])
+def test_the_saved_shipping_model_gives_the_same_predictions(spark, outcome):
+    later = timed_shipments(read_table(spark, str(outcome.data_dir), "event_records")).where(~arrived_before(CUTOFF))
+    predicted = with_predicted_hours(later, load_model(Location(spark, outcome.work_dir / "model")))
+    facts = [*POSITION, "predicted_hours"]
+    assert outcome.rows and tally(rows_of(predicted.select(*facts)), facts) == tally(outcome.rows, facts)
+
+
 def touched_products(touches: list[dict], in_training: bool) -> dict[str, set[str]]:
     products = defaultdict(set)
     for touch in touches:
@@ -100,6 +111,25 @@ def test_segments_are_tight_and_customers_lie_nearest_to_their_own(outcome):
         assert list(centres.sum(axis=1)) == sorted(centres.sum(axis=1))
 
 
+@outcomes_of(customer_segments, shops=["awkward"])
+def test_the_saved_segment_means_place_every_customer_as_returned(outcome):
+    saved = rows_of(pq.read_table(outcome.work_dir / "segments"))
+    for customer in outcome.rows:
+        distances = Counter()
+        for row in saved:
+            scaled = (np.log1p(customer[row["measure"]]) - row["log_mean"]) / row["log_deviation"]
+            distances[row["segment"]] += (scaled - row["segment_mean"]) ** 2
+        assert len(distances) == 4 and np.isclose(distances[customer["segment"]], min(distances.values()))
+
+
+def test_the_forecast_learns_from_all_history_and_lets_the_old_fade(spark):
+    hours = [("views", CUTOFF - timedelta(hours=age), 10 if age <= 28 * 24 else 50) for age in range(1, 100 * 24 + 1)]
+    arrivals = spark.createDataFrame(hours, "topic string, hour_start timestamp, actual_records long")
+    for half_life_days, expected in ((14, 10), (60, 50)):
+        views = forecast_arrivals(arrivals, CUTOFF, 24, half_life_days).where("topic = 'views'")
+        assert values_of(views, "forecast_records") == [expected] * 24
+
+
 @outcomes_of(traffic_forecast)
 def test_forecast_covers_every_topic_and_hour(outcome):
     arrivals = Counter({(row["topic"], row["hour_start"]): row["actual_records"] for row in outcome.stated()})
@@ -128,6 +158,25 @@ def test_anomaly_watch_judges_every_hour_of_every_partition_once(outcome):
         assert mean(row["is_anomaly"] for row in outcome.rows) < 0.05
 
 
+def test_a_lagging_partition_loses_no_record_and_its_hours_are_judged_again(spark, topic):
+    def hours(partition: int, numbers) -> list[dict]:
+        return [{**event(VIEW, hour * HOUR + n), "partition_no": partition} for hour in numbers for n in range(21)]
+
+    topic.send(*hours(0, range(100)), *hours(1, range(98)))
+    lagging = traffic_anomaly_model(spark, topic.data_dir, topic.catch_up)
+    assert values_of(lagging.where("is_anomaly"), "partition_no", "window_start") == [(1, at(98 * HOUR))]
+    topic.send(*hours(1, (98, 99)))
+    caught_up = traffic_anomaly_model(spark, topic.data_dir, topic.catch_up)
+    assert values_of(caught_up, "records", "is_anomaly") == [(21, False)] * 200
+
+
+def test_anomaly_watch_remembers_more_than_four_weeks(spark, topic):
+    usual = [event(VIEW, day * DAY + number) for day in range(3) for number in range(30)]
+    topic.send(*usual, *(record(None, 40 * DAY + number) for number in range(5)))
+    verdicts = traffic_anomaly_model(spark, topic.data_dir).where("is_anomaly AND records > 0")
+    assert values_of(verdicts, "window_start", "signal") == [(at(40 * DAY), "view_share")]
+
+
 def test_anomaly_watch_finds_planted_incidents_and_nothing_else(spark, topic):
     random, records = Random(5), []
     outage, burst, backlog, breakage = 101, 110, 125, 140

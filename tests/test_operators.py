@@ -44,11 +44,6 @@ def sixteen_tasks(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-def crowds_of(join: IntervalJoin, fewest_rows: int) -> Crowds:
-    cells = values_of(join.crowded_cells(fewest_rows), "side", "cell")
-    return Crowds(*(tuple(cell for side, cell in cells if side == name) for name in ("first", "second")))
-
-
 @pytest.mark.parametrize("seconds, crowd_size", [(0, 1000), (30, 1000), (30, 20)])
 def test_interval_join_gives_each_pair_once(spark, seconds, crowd_size):
     earlier, later = timed_rows(1), timed_rows(2)
@@ -56,7 +51,7 @@ def test_interval_join_gives_each_pair_once(spark, seconds, crowd_size):
     second = spark.createDataFrame(later, TIMED_SCHEMA).toDF("other_id", "key", "other_time")
     join = IntervalJoin(first, second, ["key"], ("event_time", "other_time"), seconds)
     expected = [(one[0], two[0]) for one in earlier for two in later if lies_within(one, two, 0, seconds)]
-    assert expected and values_of(join.pairs(crowds_of(join, crowd_size)), "id", "other_id") == expected
+    assert expected and values_of(join.pairs(join.crowds(crowd_size)), "id", "other_id") == expected
 
 
 def test_interval_join_spreads_one_key_over_tasks(spark, sixteen_tasks):
@@ -70,7 +65,9 @@ def test_interval_join_spreads_a_crowd_of_one_instant_over_tasks(spark, sixteen_
     first, second = materialize(first.toDF("id", "key", "a")), materialize(second.toDF("other_id", "key", "b"))
     join = IntervalJoin(first, second, ["key"], ("a", "b"), 30)
     assert largest_task(join.pairs()) == 20_000
-    assert largest_task(join.pairs(crowds_of(join, 100))) < 3_000
+    assert largest_task(join.pairs(join.crowds(100))) < 3_000
+    by_id = Crowds(first_ids=("hot",)) if sizes[0] > 1 else Crowds(second_ids=("hot",))
+    assert largest_task(join.pairs(by_id)) < 3_000 and join.pairs(by_id).count() == 20_000
 
 
 def test_followed_tells_whether_any_follower_is_in_the_interval(spark):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.records import event, rows_of
 from tests.trials import outcomes_of, tally
-from tillflow.jobs import JOBS
+from tillflow.jobs import JOBS, STREAMING_JOBS
+from tillflow.models.anomalies import traffic_anomaly_model
+from tillflow.models.propensity import conversion_propensity_model
 from tillflow.operators.lookup import lookup
 from tillflow.plans.attribution import conversion_window_sweep, conversions_backfill
 from tillflow.plans.consumer_groups import commit_latency_report, consumer_group_lag
@@ -17,12 +19,28 @@ from tillflow.plans.sales import payment_reconciliation, revenue_rollup
 from tillflow.plans.topics import conversions_readback, offset_gaps, partition_hot_keys, partition_offset_report
 from tillflow.schemas import ORDER, VIEW
 from tillflow.storage import materialize
+from tillflow.streaming.intake import validate_quarantine_stream
+from tillflow.streaming.routing import route_all_stream, route_orders_stream
 from tillflow.streaming.runtime import AVAILABLE_NOW, Run
 
+COSTLY_NODES = "CartesianProduct|NestedLoopJoin|EvalPython|BroadcastExchange"
+
 
 @outcomes_of(*JOBS.values(), shops=["awkward"])
 def test_no_result_needs_a_cross_join_row_wise_python_or_a_forced_broadcast(outcome):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|BroadcastExchange", outcome.plan)
+    assert not re.search(COSTLY_NODES, outcome.plan)
+
+
+@outcomes_of(*STREAMING_JOBS, conversion_propensity_model, traffic_anomaly_model, shops=["awkward"])
+def test_no_running_stream_needs_them_either(outcome):
+    assert any("FileScan" in plan for plan in outcome.stream_plans)
+    assert not re.search(COSTLY_NODES, "".join(outcome.stream_plans))
+
+
+@outcomes_of(route_orders_stream, route_all_stream, validate_quarantine_stream, shops=["sample"])
+def test_a_running_router_parses_once_and_never_shuffles(outcome):
+    (plan,) = outcome.stream_plans
+    assert plan.count("from_json(") == 1 and "Exchange" not in plan
 
 
 @outcomes_of(decode_events, conversion_window_sweep, payment_reconciliation, revenue_rollup, shops=["sample"])

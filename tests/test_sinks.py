@@ -9,12 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.records import event, frame_of, rows_of, values_of
-from tillflow.schemas import LONG, ORDER, TEXT, struct_of
+from tillflow.schemas import DATE, LONG, ORDER, TEXT, struct_of
 from tillflow.session import broadcast_limit, scoped_settings
 from tillflow.sinks.database import Database, TotalsTable
-from tillflow.sinks.tables import BatchTable, UpsertTable, publish
+from tillflow.sinks.tables import BatchTable, DatedTable, UpsertTable, publish
 from tillflow.sinks.topics import TopicSink, to_kafka_columns
-from tillflow.storage import scratch_folder
+from tillflow.storage import Location, materialize, own_scratch, scratch_folder, scratch_tables
 from tillflow.streaming.dashboards import DAILY_TOTALS_KEY, DAILY_TOTALS_SCHEMA
 
 SCHEMA = struct_of(key=TEXT, value=LONG)
@@ -41,6 +41,13 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, on_a_cluster
         scratch_folder(spark)
 
 
+def test_scratch_made_inside_a_block_ends_with_it(spark, rows):
+    outside = materialize(rows(("a", 1)))
+    with own_scratch(), scratch_tables(spark) as store:
+        files = [materialize(outside).inputFiles()[0], store(outside).inputFiles()[0]]
+    assert not any(Location(spark, file).exists() for file in files) and outside.count() == 1
+
+
 def test_scoped_settings_are_put_back(spark):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.shuffle.partitions": "77"}):
         assert broadcast_limit(spark) == 2048
@@ -62,9 +69,38 @@ def test_a_failed_batch_leaves_nothing_and_a_repeated_one_adds_nothing(folder, r
     assert folder.spark.read.parquet(folder.path).count() == 2
 
 
-def test_publishing_replaces_a_table_without_disturbing_its_readers(folder, rows):
-    old, new = publish(rows(("a", 1)), folder), publish(rows(("b", 2)), folder)
-    assert (values_of(old, "key"), values_of(new, "key")) == (["a"], ["b"])
+def test_publishing_replaces_a_table_and_keeps_the_old_one_out_of_sight(spark, folder, rows):
+    for content in (("a", 1), ("b", 2)):
+        assert values_of(publish(rows(content), folder / "table"), "key", "value") == [content]
+    assert values_of(spark.read.parquet((folder / "table").path), "key") == ["b"]
+    assert values_of(spark.read.parquet((folder / "_retired/*").path), "key") == ["a"]
+
+
+def test_replacing_dates_touches_no_other_and_an_interrupted_swap_is_finished(spark, folder, monkeypatch):
+    schema, days = struct_of(day=DATE, value=LONG), [date(2026, 3, day) for day in (1, 2, 3)]
+    table = DatedTable(folder, schema, "day")
+    table.replace_dates(spark.createDataFrame([(day, 0) for day in days], schema))
+    untouched, retire = table.read(days[:1]).inputFiles(), Location.retire
+
+    def retire_and_crash(location):
+        retire(location)
+        if "day=" in location.path:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "retire", retire_and_crash)
+        table.replace_dates(spark.createDataFrame([(day, 1) for day in days[1:]], schema))
+    assert DatedTable(folder, schema, "day").read(days[:1]).inputFiles() == untouched
+    assert values_of(spark.read.parquet(folder.path), "day", "value") == list(zip(days, (0, 1, 1)))
+
+
+def test_what_an_upsert_lists_and_reads_does_not_grow_with_the_past_batches(folder, rows):
+    table = UpsertTable(folder, SCHEMA, ["key"], compact_every=3)
+    for batch_id in range(14):
+        table.upsert(rows((str(batch_id), batch_id)).coalesce(1), batch_id)
+        assert len((folder / "changes").names()) <= 6 and len((folder / "snapshots").names()) <= 2
+        assert len(table.read().inputFiles()) <= 3
+    assert values_of(table.read(), "value") == list(range(14))
 
 
 @pytest.mark.parametrize("compact_every", [2, 50])

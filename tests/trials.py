@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.records import plan_of, rows_of
 from tillflow.schemas import TABLE_SCHEMAS
@@ -52,6 +53,8 @@ class Outcome:
     columns: list[str]
     plan: str
     rows: list[dict]
+    stream_plans: list[str]
+    work_dir: Path
 
     def stated(self, job: Callable | None = None) -> list[dict]:
         """The rows of this job's SQL statement, or of another's, for the same shop."""
@@ -74,15 +77,18 @@ class Trial:
     def __str__(self) -> str:
         return f"{self.job.__name__}-{self.shop}"
 
-    def run(self, spark: SparkSession, data_dir: Path, work_dir: Path) -> Outcome:
-        arguments = {}
+    def run(self, spark: SparkSession, data_dir: Path, work_dir: Path, started: list[StreamingQuery]) -> Outcome:
+        """``started`` receives the streaming queries of the session as they start."""
+        parameters = inspect.signature(self.job).parameters
+        arguments = {"work_dir": str(work_dir)} if self.shop == "awkward" and "work_dir" in parameters else {}
         if self.shop == "awkward":
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-            if "setup" in inspect.signature(self.job).parameters:
+            if "setup" in parameters:
                 self.job(spark, str(data_dir), Setup(str(work_dir), batches=4, stop_after=2))
                 arguments = {"setup": Setup(str(work_dir))}
         result = self.job(spark, str(data_dir), **arguments)
-        return Outcome(self.job, self.shop, data_dir, result.columns, plan_of(result), rows_of(result))
+        plans = [query._jsq.explainInternal(False) for query in started]
+        return Outcome(self.job, self.shop, data_dir, result.columns, plan_of(result), rows_of(result), plans, work_dir)
 
 
 def outcomes_of(*jobs: Callable, shops: Sequence[str] = SHOPS):
