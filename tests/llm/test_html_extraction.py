@@ -27,6 +27,12 @@ LAYOUTS = {
         <p hidden>{noise}</p><div style="display: none">{noise}</div></div><div class=c3><p>{noise}</div></div>""",
     "wrapped": """<form id=all><div class=content-sidebar-wrap><div class=story><h1>{title}</h1>{body}</div>
         <div class=widget>{noise}</div></div></form>""",
+    "beside": """<main><h1>{title}</h1><div class=k1>{body}</div><div class=k2><p>{noise}<p>{noise}</div></main>""",
+    "unnamed": """<div class=m1><h1>{title}</h1>{body}<div class=m2><h3>2 Comments</h3><div><p>{long}</div>
+        <div><p>{long}</div></div></div>""",
+    "misnamed": """<div class="comments-open"><div class="social story"><h1>{title}</h1>{body}</div></div>
+        <div class=header><h1>Site</h1></div>""",
+    "split": """<div class=n1><h1>{title}</h1>{pieces}</div><div class=n3><p>{noise}<p>{noise}</div>""",
     "sections": """<nav>{noise}</nav><div class=a><h1>{title}</h1>{sections}</div><div class=b>{noise}</div>""",
 }
 
@@ -58,6 +64,7 @@ def test_every_layout_gives_just_its_article(spark):
                 title=title,
                 body="".join(f"<p>{text}</p>" for text in paragraphs),
                 sections="".join(f"<section><p>{text}</section>" for text in paragraphs),
+                pieces="<div class=ad>Buy</div>".join(f"<div class=n2><p>{text}</div>" for text in paragraphs),
                 menu=MENU,
                 noise=prose("noise", 15),
                 long=prose("long", 400),

@@ -2,18 +2,27 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
-from tillflow.llm.html_tree import CONTAINERS, CONTENT, FURNITURE, SUSPECT, Element, Page
+from tillflow.llm.html_tree import CONTAINERS, CONTENT, FURNITURE, HEADINGS, SUSPECT, Element, Page
 
 # A container passes this share of its prose on to the one around it, so the tightest one around the article wins.
 HANDED_ON = 0.5
-# Factors for a container that is named like content, that has the headline, or that lies within a suspect.
-CONTENT_BONUS, HEADLINE_BONUS, SUSPECT_PENALTY = 1.8, 1.8, 0.1
+# Factors for a container that is named like content, for prose beside the headline, and for each suspect around it.
+CONTENT_BONUS, HEADLINE_BONUS, SUSPECT_PENALTY = 2.0, 2.0, 0.1
 # An element with several links is a menu if they make up this share of its text.
 MENU_LINK_SHARE = 0.7
+# A suspect can be the article itself if it has a headline and this many characters besides.
+LEAST_ARTICLE_LENGTH = 200
 
-_NUMBER = re.compile(r"(?<=[-_])[0-9a-f]*\d[0-9a-f]*\b|\d{3,}\b")
+_NUMBER = re.compile(r"(?<=[-_])(?=[a-f]*\d)[0-9a-f]++\b|(?<!\d)\d{3,}+\b")
+# Headings that announce what is not the article, whatever the names of the box that they open.
+_BOX_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|responses|replies)( \(\d+\))?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
 
 
 class ScoredPage:
@@ -21,12 +30,14 @@ class ScoredPage:
 
     def __init__(self, html: str):
         self._page = page = Page(html)
-        self._length, self._linked, self._headline = ([0] * len(page.elements) for _ in range(3))
+        self._length, self._linked, self._headline, self._handed_on = ([0] * len(page.elements) for _ in range(4))
         for element, text, linked in page.blocks:
-            self._length[element.first] += len(text)
-            self._linked[element.first] += linked
+            self._length[element.number] += len(text)
+            self._linked[element.number] += linked
             if element.tag == "h1":
-                self._headline[element.first] += len(text)
+                self._headline[element.number] += len(text)
+            elif element.tag in HEADINGS and _BOX_HEADING.fullmatch(text) and _opens_a_box(element):
+                element.parent.role = FURNITURE
         self._prose = [length - linked for length, linked in zip(self._length, self._linked)]
         self._links = [element.links for element in page.elements]
         for element in reversed(page.elements):
@@ -35,16 +46,11 @@ class ScoredPage:
         self._scores = self._score_containers()
 
     def best_container(self) -> Element:
-        """The container with the highest score, widened to its article or to its headline. The first wins a tie."""
-        best = max(self._scores, key=self._scores.get)
-        outer = best
+        """The container with the highest score, or the article element around it. The first wins a tie."""
+        best = outer = max(self._scores, key=self._scores.get)
         while outer.parent and outer.role < SUSPECT:
             if outer.tag == "article":
                 return outer
-            headline = self._headline[outer.first]
-            adds_only_headline = self._length[outer.first] - headline == self._length[best.first]
-            if headline and not self._headline[best.first] and adds_only_headline:
-                best = outer
             outer = outer.parent.block
         return best
 
@@ -76,48 +82,69 @@ class ScoredPage:
         return self.text_of(self.best_container()), None
 
     def text_of(self, container: Element) -> str:
-        """The container's blocks without the furniture and menus in it. Of a header, only the headline stays."""
-        wanted, pending = set(), [(container, False)]
+        """The container's blocks without the furniture and menus in it, and the headline if that stands before it."""
+        wanted, outer = set(self._readable(container)), container
+        if not any(element.tag == "h1" for element in wanted):
+            for _ in range(2):
+                outer = outer.parent.block if outer.parent and outer.parent.block.parent else outer
+            before = (one for one in self._readable(outer) if one.tag == "h1" and one.number < container.number)
+            wanted.add(max(before, key=attrgetter("number"), default=None))
+        return "\n\n".join(text for element, text, _ in self._page.blocks if element in wanted)
+
+    def _readable(self, container: Element) -> Iterator[Element]:
+        """The container and what it holds, without clutter. Of the header of some content, only the headline."""
+        pending = [(container, False)]
         while pending:
             element, in_header = pending.pop()
             if not in_header or element.tag == "h1":
-                wanted.add(element)
+                yield element
             for child in element.children:
-                if container.role == CONTENT and _is_header(child):
+                if element.role == CONTENT and _is_header(child):
                     pending.append((child, True))
                 elif not self._is_clutter(child):
                     pending.append((child, in_header))
-        return "\n\n".join(text for element, text, _ in self._page.blocks if element in wanted)
 
     def _is_clutter(self, element: Element) -> bool:
-        number = element.first
+        number = element.number
         mostly_links = self._links[number] > 1 and self._linked[number] >= MENU_LINK_SHARE * self._length[number]
         return element.role >= SUSPECT or mostly_links and element.tag != "p"
 
     def _add_children(self, element: Element) -> None:
-        own = element.first
+        own = element.number
         alike = Counter(_step(child) for child in element.children if child.tag in CONTAINERS)
         for child in element.children:
             if not self._is_clutter(child):
-                for totals in (self._length, self._linked, self._headline, self._links):
-                    totals[own] += totals[child.first]
-                stands_alone = child.tag in CONTAINERS and not (alike[_step(child)] > 1 and _is_passage(child))
-                self._prose[own] += self._prose[child.first] * (HANDED_ON if stands_alone else 1)
+                summed = [self._length, self._linked, self._headline, self._links]
+                if child.tag in CONTAINERS and not (alike[_step(child)] > 1 and _is_passage(child)):
+                    self._handed_on[own] += HANDED_ON * (self._prose[child.number] + self._handed_on[child.number])
+                else:
+                    summed += [self._prose, self._handed_on]
+                for totals in summed:
+                    totals[own] += totals[child.number]
 
     def _score_containers(self) -> dict[Element, float]:
+        """Bonuses apply to a container's own prose only, so they never lift a wrapper above what it wraps."""
         root = self._page.root
-        scores, trust = {root: self._prose[0]}, {root: 1.0}
-        for element in self._page.elements[1:]:
+        scores, trust = {root: self._prose[0] + self._handed_on[0]}, {root: 1.0}
+        for number, element in enumerate(self._page.elements[1:], 1):
             if element.children or element.tag in CONTAINERS:
                 doubt = {FURNITURE: 0, SUSPECT: SUSPECT_PENALTY}.get(element.role, 1)
                 trust[element] = trust[element.parent.block] * doubt
-                if element.tag in CONTAINERS and element.role < SUSPECT:
+                like_an_article = 0 < self._headline[number] <= self._length[number] - LEAST_ARTICLE_LENGTH
+                if element.tag in CONTAINERS and (element.role < SUSPECT or like_an_article):
                     bonus = CONTENT_BONUS if element.role == CONTENT else 1
-                    bonus *= HEADLINE_BONUS if any(child.tag == "h1" for child in element.children) else 1
-                    scores[element] = self._prose[element.first] * trust[element] * bonus
+                    bonus *= HEADLINE_BONUS if self._headline[number] else 1
+                    scores[element] = (bonus * self._prose[number] + self._handed_on[number]) * trust[element]
         return scores
 
 
+def _opens_a_box(heading: Element) -> bool:
+    """Whether the heading is the first thing in a container of further boxes or lists, not in a plain section."""
+    box = heading.parent
+    holds_items = (child.tag in CONTAINERS or child.tag in ("ol", "ul") for child in box.children)
+    return box.tag in CONTAINERS and box.children[0] is heading and any(holds_items)
+
+
 def _step(element: Element) -> str:
     return element.tag + "".join(element.names)
 

@@ -60,19 +60,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _READABLE_NAME = re.compile("(?<![A-Za-z0-9])[A-Za-z]++(?=[0-9]*+(?![A-Za-z]))")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a page or a state, and not the element itself.
-_MODIFIER = re.compile("(?:author|category|format|has|is|no|status|tag|with)[-_]")
+_MODIFIER = re.compile("(?:category|format|has|is|no|status|tag|with)[-_]|.*[-_](?:closed|disabled|enabled|open)$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers with thousands of digits. Eight are already beyond the last character.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Element:
-    """An element, with the range ``first:end`` of the page's elements that it and its descendants take."""
+    """An element. ``block`` is itself, or for an inline one the block around it; only blocks are ``children``."""
 
-    __slots__ = ("tag", "names", "role", "parent", "block", "in_link", "muted", "children", "first", "end", "links")
+    __slots__ = "tag names role number parent block children links in_link muted is_open".split()
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", number: int):
-        self.tag, self.parent, self.first, self.end = tag, parent, number, None
+        self.tag, self.parent, self.number, self.is_open = tag, parent, number, True
         self.names, self.role = _describe(tag, attributes)
         self.children: list[Element] = []
         self.links = 0
@@ -146,11 +146,11 @@ class Page:
             self._end_block()
 
     def _close(self, element: Element) -> None:
-        while element.end is None:
+        while element.is_open:
             closed = self._current
             if closed.block is closed:
                 self._end_block()
-            closed.end, self._current = len(self.elements), closed.parent
+            closed.is_open, self._current = False, closed.parent
             del self._open[closed.tag][-1:]
 
     def _end_block(self) -> None:
