@@ -61,8 +61,8 @@ def run(spark, name: str, data_dir: Path, work_dir: Path, keep_open: bool = Fals
 
 
 def before_after_and_fresh(spark, name: str, shop: Path, folder: Path) -> tuple:
-    data_dir = shutil.copytree(shop, folder / "shop", ignore=lambda *_: [f"{table}.parquet" for table in GROWING_TABLES])
-    results = []
+    growing = shutil.ignore_patterns(*(f"{table}.parquet" for table in GROWING_TABLES))
+    data_dir, results = shutil.copytree(shop, folder / "shop", ignore=growing), []
     for half in (0, 1):
         for table, order in GROWING_TABLES.items():
             rows = pq.read_table(shop / f"{table}.parquet").sort_by(order)
@@ -79,11 +79,10 @@ def runs(request, shared_session, shops, tmp_path_factory):
     selected = [item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames]
     # PySpark sets up calls from the JVM into Python on first use, which is not safe from several threads at once.
     ProgressLog(scratch_folder(shared_session), PROGRESS_SCHEMA).close()
+    shop, folder = shops["awkward"], tmp_path_factory.mktemp("growing")
     with ThreadPoolExecutor(4) as pool:
         yield {
-            name: pool.submit(
-                before_after_and_fresh, shared_session.newSession(), name, shops["awkward"], tmp_path_factory.mktemp(name)
-            )
+            name: pool.submit(before_after_and_fresh, shared_session.newSession(), name, shop, folder / name)
             for name in selected
         }
         pool.shutdown(cancel_futures=True)

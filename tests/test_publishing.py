@@ -127,7 +127,7 @@ def queue_events(folder: Path, numbers) -> None:
     write_tables(folder, {"outbox_events": [row | {"customer_id": "C1"} for row in rows]})
 
 
-def test_the_outbox_reaches_kafka_in_order_and_a_failed_batch_is_sent_again(spark, tmp_path, sent_to_kafka, monkeypatch):
+def test_the_outbox_reaches_kafka_in_order_and_a_failed_batch_is_resent(spark, tmp_path, sent_to_kafka, monkeypatch):
     def publish():
         return JOBS["publish_outbox_events"](spark, str(tmp_path), str(tmp_path / "work"), sink=KAFKA)
 
