@@ -20,6 +20,7 @@ TRICKY_TEXTS = [
     "It's DON'T we'll ''s !'s 'tis 2024 ½ x²",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endof text|>",
     "e\u0301 İstanbul ΟΔΟΣ ẞ ǅ \u212b 한국어 \u1112\u1161 中文。 👩‍👩‍👧 \U00011935\U00011930 \U0001e4d0\ua7cb",
+    "plain line\n\u0301 mark first\nΣ\n\nend",
     "a\x1cb\x85c\xa0d\u2028e\u200bf\ufeffg\u180eh",
     "a" * 1001 + " " + "!" * 777 + " " + prose(1, 3000).replace(" ", ""),
 ]

@@ -4,7 +4,7 @@ import json
 import re
 import unicodedata
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "igno
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 # Latin letters, common punctuation and the euro sign. They need no normalising, and all Unicode versions class them
-# alike. Texts with other characters are prepared by the tokenizers library, whose Unicode tables may not be Python's.
+# alike. Lines with other characters are prepared by the tokenizers library, whose Unicode tables may not be Python's.
 STABLE_CHARACTERS = "".join(map(chr, [*range(0x180), *range(0x2010, 0x2028), 0x20AC]))
 
 
@@ -78,13 +78,18 @@ class Vocabulary(NamedTuple):
         for part in parts:
             if part in self.special_ids:
                 words.append(part)
-            elif not _UNSTABLE.search(part):
-                words += _STABLE_WORD.findall(part.lower())
+            elif _UNSTABLE.search(part):
+                words += chain.from_iterable(map(self._words_of_line, part.split("\n")))
             else:
-                normal = self.preparer.normalizer.normalize_str(part)
-                words += [normal[start:end] for _, (start, end) in self.preparer.pre_tokenizer.pre_tokenize_str(normal)]
+                words += _STABLE_WORD.findall(part.lower())
         return words
 
+    def _words_of_line(self, line: str) -> list[str]:
+        if not _UNSTABLE.search(line):
+            return _STABLE_WORD.findall(line.lower())
+        normal = self.preparer.normalizer.normalize_str(line)
+        return [normal[start:end] for _, (start, end) in self.preparer.pre_tokenizer.pre_tokenize_str(normal)]
+
     def merge(self, word: str) -> list[int]:
         """The ids of one of the ``words``: merge the pair of lowest rank, the leftmost of equals, until none is left.
 
