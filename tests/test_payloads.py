@@ -49,6 +49,13 @@ def test_text_fields_are_neither_trimmed_nor_typed(spark):
     assert read_member(spark, "customer_id", expected) == expected
 
 
+def test_unquoted_decimals_keep_all_their_digits(spark):
+    expected = {spelling: spelling for spelling in ("12345678.0", "1.50", "-1e3", "0.1234567890123456789012")}
+    assert read_member(spark, "customer_id", expected | {'"1.50"': "1.50"}) == expected | {'"1.50"': "1.50"}
+    amounts = {"1.0049999999999999999": Decimal("1.00"), "99999999.00499999999": Decimal("99999999.00")}
+    assert read_member(spark, "amount", amounts) == amounts
+
+
 def test_times_keep_microseconds_and_default_to_utc(spark):
     expected = {
         '"2026-09-01T10:05:23.743186+00:00"': datetime(2026, 9, 1, 10, 5, 23, 743186, UTC),

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.payloads import digest_of, field, may_spell, members_of
+from tillflow.functions.payloads import digest_of, field, may_spell, member_text, members_of
 from tillflow.operators.copies import thin_copies
 from tillflow.schemas import ORDER, PAYMENT, RECORD_SCHEMA, SHIPMENT, check_schema
 
@@ -25,9 +25,10 @@ def with_fields(records: DataFrame, *names: str, typed: bool = True) -> DataFram
 
     Without ``typed``, times and numbers stay the text that the payload gives.
     """
+    read = field if typed else member_text
 
     def pick(members: Column) -> Column:
-        fields = ((field(members, name) if typed else members[name]).alias(name) for name in names)
+        fields = (read(F.col("record_value"), members, name).alias(name) for name in names)
         return F.struct(members.isNotNull().alias("readable"), *fields)
 
     # Catalyst copies a projected expression into every filter on it, but never looks inside a generator.

@@ -19,6 +19,10 @@ _ANY_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d{1,3})?\z"
 _NUMBER_FIELDS = {"amount": MONEY, "quantity": INT, "partition": LONG, "offset": LONG}
 _TIME_FIELDS = ("event_time", "processing_time")
 
+# How Java prints a double, and one whose rounding to two decimals could differ from that of its source.
+_ANY_DOUBLE = r"^-?\d+\.\d+(E-?\d+)?\z"
+_FINE_DOUBLE = r"\.\d{3}|E"
+
 
 def as_text(raw: Column | str) -> Column:
     """Bytes shown as UTF-8 text, with U+FFFD in place of bad ones."""
@@ -33,14 +37,26 @@ def members_of(payload: Column) -> Column:
     return F.from_json(payload.cast("string"), "map<string,string>", _STRICT_JSON)
 
 
-def field(members: Column, name: str) -> Column:
-    """One member with the type that its name calls for; null if it is absent or not valid for that type."""
-    text = members[name]
+def field(payload: Column, members: Column, name: str) -> Column:
+    """One of the payload's members with the type that its name calls for; null if absent or not valid for that type."""
     if name in _TIME_FIELDS:
-        return parse_time(text)
-    if name in _NUMBER_FIELDS:
-        return _parse_number(text, _NUMBER_FIELDS[name])
-    return text
+        return parse_time(members[name])
+    if name not in _NUMBER_FIELDS:
+        return member_text(payload, members, name)
+    data_type = _NUMBER_FIELDS[name]
+    is_whole = isinstance(data_type, T.IntegralType)
+    return _parse_number(members[name] if is_whole else member_text(payload, members, name, _FINE_DOUBLE), data_type)
+
+
+def member_text(payload: Column, members: Column, name: str, doubtful: str = _ANY_DOUBLE) -> Column:
+    """One of the payload's members as it is spelled there.
+
+    Spark passes an unquoted decimal through a double. So the rare text that looks like one is read once more, from
+    the payload with all its numbers quoted.
+    """
+    text = members[name]
+    quoted = F.regexp_replace(payload.cast("string"), r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)', '"$1$2"')
+    return F.when(text.contains(".") & text.rlike(doubtful), F.get_json_object(quoted, f"$.{name}")).otherwise(text)
 
 
 def _parse_number(text: Column, data_type: T.DataType) -> Column:
