@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     bag,
@@ -22,7 +23,7 @@ from tillflow.llm.components import smallest_reachable
 from tillflow.llm.hyperminhash import band_width, densified, estimate_jaccard, expected_collisions, shingle_sets, sketch
 from tillflow.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillflow.llm.queries import near_duplicate_groups
-from tillflow.llm.tiles import Resemblance
+from tillflow.llm.tiles import Resemblance, shared_counts
 from tillflow.storage import materialize
 
 
@@ -43,9 +44,9 @@ def tile_sizes(monkeypatch):
     """The number of texts in each tile, one list per pass."""
     passes, link_tiles = [], near_dedup._Search._link_tiles
 
-    def counted(search, seats):
+    def counted(search, seats, link):
         passes.append(list(bag(seats, "leader", "tile").values()))
-        return link_tiles(search, seats)
+        return link_tiles(search, seats, link)
 
     monkeypatch.setattr(near_dedup._Search, "_link_tiles", counted)
     return passes
@@ -59,7 +60,8 @@ def test_the_sample_equals_all_pairs(spark, sample, sample_dir):
 
 
 @pytest.mark.parametrize("words, percent, block_texts", [(3, 85, 8), (5, 80, 24)])
-def test_crowds_chains_and_shared_passages_lose_no_link(spark, tile_sizes, words, percent, block_texts):
+def test_crowds_chains_and_shared_passages_lose_no_link(spark, tile_sizes, monkeypatch, words, percent, block_texts):
+    monkeypatch.setattr(near_dedup, "LARGE_BLOCK_FACTOR", 1)
     base, chain = prose("crowd", 150), [prose("chain", 150)]
     for step in range(40):
         chain.append(edited(chain[-1], 2, step))
@@ -74,6 +76,25 @@ def test_crowds_chains_and_shared_passages_lose_no_link(spark, tile_sizes, words
     assert len(tile_sizes) == 2 and max(map(max, tile_sizes)) <= 4 * block_texts
 
 
+def test_a_link_is_found_even_if_its_texts_share_no_block(spark, monkeypatch):
+    def one_crowd(classes, width, store):
+        return classes.select(F.lit(-1).cast("long").alias("leader"), "doc_id")
+
+    monkeypatch.setattr(near_dedup, "_group_members", one_crowd)
+    rows = shuffled_ids([edited(prose(n % 50, 200), n // 50, n) for n in range(150)])
+    found = components(near_duplicates(documents(spark, rows), block_texts=2))
+    assert found == components_by_all_pairs(rows, 5, 80) and len(set(found.values())) == 50
+
+
+def test_rare_and_common_shingles_add_up_to_the_intersections(monkeypatch):
+    monkeypatch.setattr("tillflow.llm.tiles.COMMON_SHINGLES_AT_ONCE", 50)
+    monkeypatch.setattr("tillflow.llm.tiles.RARE_SHINGLES_AT_ONCE", 50)
+    texts = [f"{edited(prose('crowd'), n % 5, n)} {prose(n % 7, 20)}" for n in range(120)]
+    found = shared_counts(shingle_sets(pa.array(texts[:40]), 3), shingle_sets(pa.array(texts[40:]), 3))
+    sets = [shingles_of(text, 3) for text in texts]
+    assert found.tolist() == [[len(one & other) for other in sets[40:]] for one in sets[:40]]
+
+
 def test_a_dense_crowd_takes_linear_work(spark, tile_sizes):
     rows = shuffled_ids([edited(prose("crowd", 300), 1, n) for n in range(2000)])
     assert set(components(near_duplicates(documents(spark, rows))).values()) == {min(rows)[0]}

@@ -5,33 +5,36 @@
    member, their leader, form a group.
 3. Each group is dealt into blocks of bounded size. A task estimates the similarities in a block from the sketches,
    confirms the plausible ones, and emits one link per text, never pairs. A few anchors visit every block of their
-   group, which joins a crowd of near copies into one core in linear time.
-4. In groups of several blocks, the texts outside the core may still have a partner in another block. Those with too
-   many shingles of their own cannot. All others meet every block, so no candidate is given up.
-5. The links are closed into connected components.
+   group, which joins a crowd of near copies in linear time.
+4. The links are closed into connected components.
+5. In a crowd, which is a group of several blocks, texts outside the largest component may still have a partner in
+   another block. Those with too many shingles of their own cannot. The others are compared exactly with the whole
+   crowd, in large blocks, so no candidate is given up. This step alone grows faster than its input.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import smallest_reachable
 from tillflow.llm.documents import distinct_documents, document_key, keep_documents, text_or_empty
 from tillflow.llm.hyperminhash import BUCKETS, REGISTER_BYTES, band_width
 from tillflow.llm.tiles import Resemblance
+from tillflow.session import shuffle_partitions
 from tillflow.storage import materialize, scratch_tables
 
 # How often a pair exactly at the threshold may share no band. More similar pairs are missed far less often.
 MISS_RATE = 1e-5
 BLOCK_TEXTS = 128
-# A longer text takes several places in its block, so that a block's bytes are bounded too.
-BYTES_PER_PLACE = 64 * 1024
-PLACES_PER_ANCHOR = 8
+# The exact comparison of two blocks is a matrix product, which pays with this many times as many texts.
+LARGE_BLOCK_FACTOR = 16
+BLOCK_BYTES = 4 * 1024 * 1024
+TEXTS_PER_ANCHOR = 8
 
-_SKETCHES = "key string, doc_id long, places long, n_shingles long, set_digest binary, registers binary"
-_LINKED = "leader long, doc_id long, root long, core boolean"
+_SKETCHES = "key string, doc_id long, n_bytes int, n_shingles long, set_digest binary, registers binary"
 
 
 def near_duplicates(
@@ -47,20 +50,16 @@ def near_duplicates(
     ignored, and an empty table gives an empty result. ``key`` is the row's ``document_key``.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    places = F.ceil(F.octet_length("text") / BYTES_PER_PLACE).alias("places")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with scratch_tables(documents.sparkSession) as store:
-        keyed = rows.select(document_key().alias("key"), "doc_id", places, "text")
+        keyed = rows.select(document_key().alias("key"), "doc_id", F.octet_length("text").alias("n_bytes"), "text")
         sketches = store(keyed.mapInArrow(resemblance.sketch_batches, _SKETCHES))
-        first = F.min(F.struct("doc_id", "key", "places", "n_shingles", "registers")).alias("first")
+        first = F.min(F.struct("doc_id", "key", "n_bytes", "n_shingles", "registers")).alias("first")
         classes = store(sketches.where(linkable).groupBy("set_digest").agg(first).select("set_digest", "first.*"))
 
-        search = _Search.of(rows, classes, resemblance, block_texts, store)
-        components = smallest_reachable(search.links(), store).withColumnRenamed("node", "doc_id")
-        names = classes.join(components, "doc_id", "left").select(
-            "set_digest", F.coalesce("smallest", "doc_id").alias("name")
-        )
-        component = F.when(linkable, F.col("name")).otherwise(F.col("doc_id"))
+        components = _Search.of(rows, classes, resemblance, block_texts, store).components()
+        names = _with_component(classes, components).select("set_digest", "component")
+        component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
         kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
         named = sketches.join(names, "set_digest", "left")
         return materialize(named.select("doc_id", "n_shingles", component.alias("component_id"), kept, "key"))
@@ -82,7 +81,7 @@ def _group_members(classes: DataFrame, width: int, store: Callable[[DataFrame],
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds the links among ``members`` (leader, doc_id, places, n_shingles), whose ``texts`` are stored apart."""
+    """Finds the links among ``members`` (leader, doc_id, n_bytes, n_shingles), whose ``texts`` are stored apart."""
 
     members: DataFrame
     texts: DataFrame
@@ -100,38 +99,38 @@ class _Search:
         store: Callable[[DataFrame], DataFrame],
     ) -> "_Search":
         grouped = _group_members(classes, band_width(resemblance.percent / 100, MISS_RATE), store)
-        members = store(grouped.join(classes.select("doc_id", "key", "places", "n_shingles"), "doc_id"))
+        members = store(grouped.join(classes.select("doc_id", "key", "n_bytes", "n_shingles"), "doc_id"))
         texts = store(distinct_documents(rows).join(members, "key", "left_semi").select("row.*"))
         return cls(members.drop("key"), texts, resemblance, block_texts, store)
 
-    def links(self) -> DataFrame:
-        """(high, low): links that connect whatever the similar pairs within the groups connect."""
+    def components(self) -> DataFrame:
+        """(node, smallest) as in ``smallest_reachable``, for the graph of all similar pairs within the groups."""
         sizes = self.members.groupBy("leader").agg(
-            self._blocks(F.col("places")).alias("blocks"), F.min("n_shingles").alias("smallest_set")
+            F.ceil(_load(self.block_texts)).alias("blocks"), F.min("n_shingles").alias("smallest_set")
         )
         crowds = self.store(sizes.where("blocks > 1"))
-        linked = self.store(self._within_blocks(crowds))
-        if not crowds.isEmpty():
-            linked = linked.union(self._across_blocks(self._possible_partners(crowds, linked)))
-        return linked.where("root < doc_id").select(F.col("doc_id").alias("high"), F.col("root").alias("low"))
+        components = smallest_reachable(self._within_blocks(crowds), self.store)
+        if crowds.isEmpty():
+            return components
+        further = self._across_blocks(self._possible_partners(crowds, components))
+        return components if further.isEmpty() else smallest_reachable(further.union(components), self.store)
 
     def _within_blocks(self, crowds: DataFrame) -> DataFrame:
         blocks = F.coalesce("blocks", F.lit(1))
-        anchor = (blocks > 1) & (F.pmod(F.xxhash64("leader", "doc_id"), PLACES_PER_ANCHOR * blocks) == 0)
+        anchor = F.pmod(F.hash("leader", "doc_id"), TEXTS_PER_ANCHOR * blocks) == 0
         visits = F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt(blocks)))
-        seats = self.members.join(crowds, "leader", "left").select(
-            "leader", "doc_id", anchor.alias("anchor"), F.lit(False).alias("core"), F.explode(visits).alias("tile")
-        )
-        return self._link_tiles(seats)
+        seats = self.members.join(crowds, "leader", "left").select("leader", "doc_id", F.explode(visits).alias("tile"))
+        return self._link_tiles(seats, self.resemblance.link_block)
 
-    def _possible_partners(self, crowds: DataFrame, linked: DataFrame) -> DataFrame:
-        """(leader, doc_id, places, core) for the members of crowds, without those that provably have no link.
+    def _possible_partners(self, crowds: DataFrame, components: DataFrame) -> DataFrame:
+        """(leader, doc_id, n_bytes, component) for the members of crowds, without those that provably have no link.
 
         A text shares at most the shingles that some other text has too, and its partner is no smaller than the
-        smallest set of the group. That clears texts which merely have a passage in common, in linear time.
+        smallest set of the crowd. That clears texts which merely have a passage in common, in linear time.
+
+        Many bands find much the same crowd. So each takes the smallest leader that any of its members has.
         """
-        in_core = linked.where("core").select("leader", "doc_id", "core")
-        members = self.store(self.members.join(crowds, "leader").join(in_core, ["leader", "doc_id"], "left"))
+        members = self.members.join(crowds, "leader")
         owners = self.texts.join(members, "doc_id", "left_semi").mapInArrow(
             self.resemblance.shingle_owners, "shingle long, first long, last long"
         )
@@ -140,32 +139,47 @@ class _Search:
         own = F.coalesce("own", F.lit(0))
         shared = F.col("n_shingles") - own
         possible = 100 * shared >= self.resemblance.percent * (own + F.greatest("smallest_set", shared))
-        partners = members.join(alone, "doc_id", "left").where(possible).fillna(False, "core")
-        return self.store(partners.select("leader", "doc_id", "places", "core"))
+        partners = _with_component(members.join(alone, "doc_id", "left").where(possible), components)
+
+        partners = self.store(partners.withColumn("first", F.min("leader").over(Window.partitionBy("doc_id"))))
+        merged = partners.join(self.store(partners.groupBy("leader").agg(F.min("first").alias("crowd"))), "leader")
+        return self.store(merged.select(F.col("crowd").alias("leader"), "doc_id", "n_bytes", "component").distinct())
 
     def _across_blocks(self, partners: DataFrame) -> DataFrame:
-        """Let each block of texts outside the core meet every block. Blocks of the core need not meet each other."""
-        core, outer, inner = F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
-        counts = partners.groupBy("leader").agg(
-            self._blocks(F.when(core, 0).otherwise(F.col("places"))).alias("outer_blocks"),
-            self._blocks(F.when(core, F.col("places")).otherwise(0)).alias("core_blocks"),
+        """Let each block outside a crowd's largest component, its core, meet every block. Core blocks need not meet."""
+        parts = partners.groupBy("leader", "component").agg(_load(self.block_texts * LARGE_BLOCK_FACTOR).alias("load"))
+        crowds = parts.groupBy("leader").agg(
+            F.max_by("component", "load").alias("core"),
+            F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
+            F.ceil(F.max("load")).alias("core_blocks"),
         )
-        home = F.when(core, outer + _dealt(inner)).otherwise(_dealt(outer))
-        met = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)
-        tiles = F.transform(met, lambda other: F.greatest(home, other) * outer + F.least(home, other))
-        seats = partners.join(self.store(counts.where(outer > 0)), "leader").select(
-            "leader", "doc_id", F.lit(False).alias("anchor"), "core", F.explode(tiles).alias("tile")
-        )
-        return self.store(self._link_tiles(seats))
+        in_core, outer, inner = F.col("component") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
+        home, other = F.when(in_core, outer + _dealt(inner)).otherwise(_dealt(outer)), F.col("other")
+        others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+        meetings = partners.join(self.store(crowds.where(outer > 0)), "leader").withColumn("other", F.explode(others))
+        tile = (F.greatest(home, other) * outer + F.least(home, other)).alias("tile")
+        sides = ((home <= other).alias("is_left"), (home >= other).alias("is_right"))
+        seats = meetings.select("leader", "doc_id", "component", tile, *sides)
+        return self._link_tiles(seats, self.resemblance.link_two_blocks)
+
+    def _link_tiles(self, seats: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        # A group's tiles go to consecutive tasks. By hash, several of them would meet in one.
+        tasks = shuffle_partitions(seats.sparkSession)
+        task = F.pmod(F.hash("leader") + F.col("tile"), F.lit(tasks)).cast("int")
+        dealt = seats.join(self.texts, "doc_id").withColumn("task", task).repartitionById(tasks, "task")
+        tiles = dealt.groupBy("task", "leader", "tile")
+        return self.store(tiles.applyInArrow(lambda tile: link(tile), "high long, low long"))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    named = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    return named.withColumn("component", F.coalesce("component", "doc_id"))
 
-    def _link_tiles(self, seats: DataFrame) -> DataFrame:
-        tiles = seats.join(self.texts, "doc_id").groupBy("leader", "tile")
-        link_tile = self.resemblance.link_tile
-        return tiles.applyInArrow(lambda tile: link_tile(tile), _LINKED)
 
-    def _blocks(self, places: Column) -> Column:
-        return F.ceil(F.sum(places) / self.block_texts)
+def _load(block_texts: int) -> Column:
+    """An aggregate: how many blocks the texts fill, where a block ends at that many texts or at BLOCK_BYTES."""
+    return F.sum(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts)))
 
 
 def _dealt(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("leader", "doc_id"), blocks)

@@ -7,11 +7,15 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 
-from tillflow.llm.batches import Ragged, small_batches
+from tillflow.llm.batches import Ragged, ranges, small_batches
 from tillflow.llm.hyperminhash import densified, estimate_jaccard, shingle_sets, sketch
 
 # An estimate rules a pair out only if it lies this many standard errors, and one register, below the threshold.
 SAFE_ERRORS = 6
+# A shingle in more texts of a block than this is counted by a matrix product, a rarer one text by text.
+COMMON_SHINGLE_TEXTS = 32
+COMMON_SHINGLES_AT_ONCE = 2048
+RARE_SHINGLES_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True)
@@ -47,27 +51,16 @@ class Resemblance:
             first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
             yield pa.record_batch({"shingle": shingles.view(np.int64), "first": first, "last": last})
 
-    def link_tile(self, tile: pa.Table) -> pa.Table:
-        """(leader, doc_id, root, core) for the rows (leader, doc_id, text, anchor, core) of a tile.
+    def link_block(self, tile: pa.Table) -> pa.Table:
+        """(high, low): each id of the rows (doc_id, text) with the smallest one that it reaches, if that is another.
 
-        ``root`` is the smallest id that the row reaches inside the tile. Rows that come as ``core`` are known to be
-        connected. Rows leave as ``core`` if they reach the most central anchor, which all blocks of a group agree on.
+        Sketches choose the pairs that are confirmed. Texts that are connected already are not compared.
         """
-        tile = tile.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, anchor, core = (tile[name].to_numpy() for name in ("doc_id", "anchor", "core"))
-        sets = shingle_sets(tile["text"].combine_chunks(), self.words)
-        registers = sketch(sets)
-        roots = self._connect(sets, registers, np.where(core, ids[core.argmax()], ids))
-        if anchor.any():
-            centrality = [np.count_nonzero(registers[anchor] == own) for own in registers[anchor]]
-            core = roots == roots[anchor][np.argmax(centrality)]
-        return pa.table({"leader": tile["leader"], "doc_id": ids, "root": roots, "core": core})
-
-    def _connect(self, sets: Ragged, registers: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """Merge ``roots`` along every link. Texts that are connected already are not compared."""
-        parts, sizes, threshold = sets.parts(), sets.sizes(), self.percent / 100
-        for row, (own, size) in enumerate(zip(parts, sizes)):
-            sizes_allow = 100 * np.minimum(sizes[:row], size) >= self.percent * np.maximum(sizes[:row], size)
+        ids, sets = tile["doc_id"].to_numpy(), shingle_sets(tile["text"].combine_chunks(), self.words)
+        roots, registers, parts, sizes = ids.copy(), sketch(sets), sets.parts(), sets.sizes()
+        threshold = self.percent / 100
+        for row, size in enumerate(sizes):
+            sizes_allow = self._is_link(np.minimum(sizes[:row], size), size, sizes[:row])
             others = np.flatnonzero(sizes_allow & (roots[:row] != roots[row]))
             if not len(others):
                 continue
@@ -79,14 +72,69 @@ class Resemblance:
             for partners in (others[:1], others[1:]):
                 partners = partners[roots[partners] != roots[row]]
                 if len(partners):
-                    linked = partners[self._confirm(own, [parts[partner] for partner in partners])]
-                    merged = np.append(roots[linked], roots[row])
-                    roots[np.isin(roots, merged)] = merged.min()
-        return roots
-
-    def _confirm(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        """Which of the other full sets are linked with this one."""
-        sizes, theirs = np.array([len(other) for other in others]), np.concatenate(others)
-        found = own.take(own.searchsorted(theirs), mode="clip") == theirs
-        shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return 100 * shared >= self.percent * (len(own) + sizes - shared)
+                    shared = _shared_with_one(parts[row], [parts[partner] for partner in partners])
+                    _unite(roots, row, partners[self._is_link(shared, size, sizes[partners])])
+        return _links(ids, roots)
+
+    def link_two_blocks(self, tile: pa.Table) -> pa.Table:
+        """(high, low) likewise for the components of the rows (component, text, is_left, is_right).
+
+        Every left text is compared with every right one, on the full sets.
+        """
+        known, sets = tile["component"].to_numpy(), shingle_sets(tile["text"].combine_chunks(), self.words)
+        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+        roots, sizes = known.copy(), sets.sizes()
+        linked = self._is_link(shared_counts(sets.take(left), sets.take(right)), sizes[left, None], sizes[right])
+        linked &= known[left, None] != known[right]
+        for row in np.flatnonzero(linked.any(axis=1)):
+            _unite(roots, left[row], right[linked[row]])
+        return _links(known, roots)
+
+    def _is_link(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        return (100 + self.percent) * shared >= self.percent * (size + other_size)
+
+
+def shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
+    """The size of the intersection of each left set with each right one."""
+    order = right.values.argsort()
+    shingles, holders, askers = right.values[order], right.owners()[order], left.owners()
+    starts = shingles.searchsorted(left.values)
+    counts = shingles.searchsorted(left.values, "right") - starts
+    shared = np.zeros((len(left.sizes()), len(right.sizes())), np.int64)
+
+    rare = np.flatnonzero((counts > 0) & (counts <= COMMON_SHINGLE_TEXTS))
+    for some in _pieces(rare, RARE_SHINGLES_AT_ONCE):
+        cells = askers[some].repeat(counts[some]) * shared.shape[1] + holders[ranges(starts[some], counts[some])]
+        np.add.at(shared.ravel(), cells, 1)
+    for some in _pieces(np.unique(left.values[counts > COMMON_SHINGLE_TEXTS]), COMMON_SHINGLES_AT_ONCE):
+        shared += (_incidence(left, some) @ _incidence(right, some).T).astype(np.int32)
+    return shared
+
+
+def _pieces(values: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    return (values[start : start + length] for start in range(0, len(values), length))
+
+
+def _incidence(sets: Ragged, shingles: np.ndarray) -> np.ndarray:
+    places = shingles.searchsorted(sets.values)
+    found = shingles.take(places, mode="clip") == sets.values
+    matrix = np.zeros((len(sets.sizes()), len(shingles)), np.float32)
+    matrix[sets.owners()[found], places[found]] = 1
+    return matrix
+
+
+def _shared_with_one(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    theirs = Ragged.of_sizes(np.concatenate(others), [len(other) for other in others])
+    found = own.take(own.searchsorted(theirs.values), mode="clip") == theirs.values
+    return np.add.reduceat(found, theirs.offsets[:-1], dtype=np.int64)
+
+
+def _unite(roots: np.ndarray, row: int, partners: np.ndarray) -> None:
+    if len(partners):
+        merged = np.append(roots[partners], roots[row])
+        roots[np.isin(roots, merged)] = merged.min()
+
+
+def _links(names: np.ndarray, roots: np.ndarray) -> pa.Table:
+    renamed, rows = np.unique(names[roots < names], return_index=True)
+    return pa.table({"high": renamed, "low": roots[roots < names][rows]})
