@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_shop import write_tables
 from tests.records import event, rows_of, values_of
 from tests.trials import tally
 from tillflow.jobs import JOBS
@@ -94,6 +95,13 @@ def test_a_second_run_takes_in_the_new_file_and_ends_like_a_fresh_one(runs, name
     assert after == fresh != before
 
 
+def test_a_table_that_is_one_file_may_grow_by_being_rewritten(spark, tmp_path):
+    for size in (2, 5):
+        write_tables(tmp_path, {"event_records": [event(VIEW, n) | {"record_offset": n} for n in range(size)]})
+        routed = JOBS["route_views_stream"](spark, str(tmp_path), Setup(str(tmp_path / "work")))
+        assert values_of(routed, "source_offset") == list(range(size))
+
+
 def test_a_new_pair_that_is_on_time_is_streamed_and_not_repaired(spark, topic, tmp_path):
     for records in ([event(VIEW, 0), event(ORDER, 1), event(VIEW, 100)], [event(ORDER, 110)]):
         topic.send(*records)

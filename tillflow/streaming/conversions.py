@@ -93,7 +93,7 @@ def repair_conversions(history: DataFrame, streamed: DataFrame, repairs: BatchTa
 def conversions_late_repair(spark: SparkSession, data_dir: str, setup: Setup = BACKFILL) -> DataFrame:
     """Stream conversions into a table, add the pairs that lateness made the stream miss, and count both kinds.
 
-    The repair looks only at records that the stream has been given, so it never takes a pair that is on time.
+    The repair looks only at the records that the stream has been offered, not at those of a backfill still to come.
     """
     with StreamJob(spark, data_dir, setup) as job:
         records = job.in_arrival_order(event_types=[VIEW, ORDER], slices=4)

@@ -107,8 +107,11 @@ class StreamJob:
         return self._replay.source().read(self.spark) if self._replay else self.stored()
 
     def in_any_order(self, name: str = "event_records") -> DataFrame:
-        """The input of a job whose result does not depend on order. A stored table is read in place."""
-        if self._setup.source or self._setup.batches or self._setup.stop_after or "replay" in self._inputs.names():
+        """The input of a job whose result does not depend on order. A stored table is read in place if possible."""
+        setup = self._setup
+        # A table that is one file can grow only by being rewritten, which a file stream would not notice.
+        may_be_rewritten = setup.work_dir and table_location(self.spark, self._data_dir, name).is_file()
+        if setup.source or setup.batches or setup.stop_after or may_be_rewritten or "replay" in self._inputs.names():
             return self.in_arrival_order(name, strict=False)
         self._claim_input("table")
         self._fit_state_to(name)
