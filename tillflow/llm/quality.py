@@ -35,6 +35,7 @@ CHARACTER_CLASSES = (
 )
 # The number of terms for words, bytes, class patterns and recurrences. Each family weighs the same.
 TERM_FAMILIES = (WORD_TERMS, 256, 8**3, 2 * DISTANCE_TERMS)
+TERMS = sum(TERM_FAMILIES)
 
 BLOCK_ROWS = 256
 # Cosines that differ by less than this are a tie, so that rounding never decides who votes.
@@ -95,14 +96,19 @@ def fit_quality_model(
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.min(text_or_empty()).alias("text"))
     counted = examples.mapInArrow(_count_examples, "doc_id long, label double, counts array<float>").toArrow()
-    counted = counted.sort_by("doc_id")
-
-    counts = counted["counts"].combine_chunks().flatten().to_numpy().reshape(-1, sum(TERM_FAMILIES))
-    term_weights = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    terms = _weighted(counts, term_weights)
-    basis = np.linalg.eigh(terms.T @ terms)[1][:, -dimensions:].copy()
-    votes = counted["label"].to_numpy()
-    return QualityModel(term_weights, basis, _unit_rows(terms @ basis), votes, neighbours, sharpness)
+    order = counted["doc_id"].to_numpy().argsort()
+
+    def count_blocks() -> Iterator[np.ndarray]:
+        rows = [row for chunk in counted["counts"].chunks for row in chunk.flatten().to_numpy().reshape(-1, TERMS)]
+        for block in np.array_split(order, 1 + len(order) // BLOCK_ROWS):
+            yield np.array([rows[number] for number in block]).reshape(-1, TERMS)
+
+    holders = sum(np.count_nonzero(counts, axis=0) for counts in count_blocks())
+    term_weights = 1 + np.log((1 + len(order)) / (1 + holders))
+    products = sum((terms := _weighted(counts, term_weights)).T @ terms for counts in count_blocks())
+    basis = np.linalg.eigh(products)[1][:, -dimensions:].copy()
+    vectors = np.vstack([_unit_rows(_weighted(counts, term_weights) @ basis) for counts in count_blocks()])
+    return QualityModel(term_weights, basis, vectors, counted["label"].to_numpy()[order], neighbours, sharpness)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
