@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.documents import WHITE_SPACE, document_key, keep_documents, text_or_empty
 from tillflow.llm.splitters import Splitters, sample_splitters
-from tillflow.operators.lookup import lookup
 from tillflow.storage import materialize
 
 # Splitters must stay short. They hold this many leading bytes; a hash of all bytes orders the texts that share them.
@@ -44,7 +43,7 @@ def exact_duplicates(documents: DataFrame, ranges: int | None = None) -> DataFra
         F.sum("run_size").over(same_text).alias("size_of_all"),
     )
     keeper = F.coalesce("first_of_all", "first")
-    return lookup(runs.drop("border_content"), materialize(united), ["range", "run"]).select(
+    return runs.join(materialize(united), ["range", "run"], "left").select(
         "doc_id",
         keeper["doc_id"].alias("keep_id"),
         F.coalesce("size_of_all", "run_size").alias("group_size"),
