@@ -12,6 +12,7 @@
    crowd, in large blocks, so no candidate is given up. This step alone grows faster than its input.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -147,11 +148,17 @@ class _Search:
 
     def _across_blocks(self, partners: DataFrame) -> DataFrame:
         """Let each block outside a crowd's largest component, its core, meet every block. Core blocks need not meet."""
+        enough = math.isqrt(shuffle_partitions(partners.sparkSession))
+
+        def blocks(load: Column) -> Column:
+            """Blocks grow beyond the usual size only once there are enough tiles to keep every task busy."""
+            return F.ceil(F.greatest(load, F.least(load * LARGE_BLOCK_FACTOR, F.lit(enough))))
+
         parts = partners.groupBy("leader", "component").agg(_load(self.block_texts * LARGE_BLOCK_FACTOR).alias("load"))
         crowds = parts.groupBy("leader").agg(
             F.max_by("component", "load").alias("core"),
-            F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
-            F.ceil(F.max("load")).alias("core_blocks"),
+            blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
+            blocks(F.max("load")).alias("core_blocks"),
         )
         in_core, outer, inner = F.col("component") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
         home, other = F.when(in_core, outer + _dealt(inner)).otherwise(_dealt(outer)), F.col("other")
