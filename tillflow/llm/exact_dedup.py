@@ -72,7 +72,7 @@ def _runs_of_equals(documents: DataFrame, splitters: Splitters) -> DataFrame:
     content, number = F.col("content"), F.col("range")
     rows = documents.select("doc_id", document_key().alias("key"), normalised().cast("binary").alias("content"))
     in_order = Window.partitionBy("range").orderBy("content", F.asc_nulls_last("doc_id"), "key")
-    compared = rows.withColumn("range", splitters.range_of(_place(content))).withColumns(
+    compared = splitters.deal(rows.withColumn("range", splitters.range_of(_place(content)))).withColumns(
         {"opens_run": ~F.lag(content).over(in_order).eqNullSafe(content), "position": F.row_number().over(in_order)}
     )
     below, above = (splitters.at(border).startswith(_text_place(content)) for border in (number - 1, number))

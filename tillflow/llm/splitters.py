@@ -10,10 +10,8 @@ from pyspark.sql.types import ArrayType
 from tillflow.functions.arrays import let
 from tillflow.session import shuffle_partitions
 
-# Ranges are dealt to tasks by hash, so it takes several per task to load them evenly.
-RANGES_PER_TASK = 16
-MOST_RANGES = 200_000
-SAMPLES_PER_RANGE = 4
+SAMPLES_PER_RANGE = 200
+MOST_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,17 +37,21 @@ class Splitters:
 
         return let(key, search)
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each value of their column ``range`` has a task to itself."""
+        return rows.repartitionById(self.count + 1, "range")
+
 
 def sample_splitters(frame: DataFrame, key: Column, ranges: int | None = None) -> Splitters:
     """Splitters that cut ``frame`` into ranges of similar size, by a ``key`` that is short and never null.
 
-    About SAMPLES_PER_RANGE keys per range are collected. Being constants, the splitters stay the same when a lost
-    task runs again. By default the number of ranges follows the session's shuffle partitions.
+    About SAMPLES_PER_RANGE keys per range are collected, up to MOST_SAMPLES. Being constants, the splitters stay the
+    same when a lost task runs again. By default there is one range per shuffle partition of the session.
     """
-    ranges = ranges or min(RANGES_PER_TASK * shuffle_partitions(frame.sparkSession), MOST_RANGES)
-    share = min(1.0, SAMPLES_PER_RANGE * ranges / max(frame.count(), 1))
+    ranges = ranges or shuffle_partitions(frame.sparkSession)
+    share = min(1.0, min(SAMPLES_PER_RANGE * ranges, MOST_SAMPLES) / max(frame.count(), 1))
     sample = frame.sample(share, seed=0).select(key.alias("key"))
     keys = sorted(row.key for row in sample.collect())
-    chosen = sorted(set(keys[:: max(1, round(len(keys) / ranges))]))
+    chosen = sorted({keys[number * len(keys) // ranges] for number in range(1, ranges)}) if keys else []
     # One JSON literal, which Catalyst folds, spares a call to the JVM for every element.
     return Splitters(F.from_json(F.lit(json.dumps(chosen)), ArrayType(sample.schema["key"].dataType)), len(chosen))
