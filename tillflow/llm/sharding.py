@@ -54,19 +54,18 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
 
     Columns named like the added ones are replaced, all others pass through, and an empty table stays empty.
     """
-    rows = documents.drop(*SHARD_COLUMNS).select(F.struct("*").alias("row"), _hash().alias("hash"))
-    tiers = shard_directory(documents, max_bytes)
-    for bits, tier in tiers.items():
-        entries = tier.select("slot", F.struct(*SHARD_COLUMNS).alias(f"entry_{bits}"))
-        rows = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - bits)).join(entries, "slot", "left")
-    entry = F.coalesce(*(f"entry_{bits}" for bits in tiers))
-    return rows.select("row.*", *(entry[name].alias(name) for name in SHARD_COLUMNS))
+    return _looked_up(documents, shard_directory(documents, max_bytes))
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write ``assign_shards`` to the new folder ``path``, as one Parquet file per shard, and read it back."""
-    assigned = assign_shards(documents, max_bytes)
-    assigned.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+    tiers = shard_directory(documents, max_bytes)
+    assigned = _looked_up(documents, tiers)
+    # There are as many tasks as shards. Each takes those that begin in its equal part of the hash range.
+    tasks = max(1, sum(tier.select("shard").distinct().count() for tier in tiers.values()))
+    bits = F.conv(F.translate("shard", "s", "0"), 2, 10).cast("double")
+    dealt = assigned.repartitionById(tasks, (bits / F.pow(F.lit(2), "depth") * tasks).cast("int"))
+    dealt.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
     return documents.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
@@ -78,6 +77,15 @@ def _hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", text_or_empty()), 64 - HASH_BITS)
 
 
+def _looked_up(documents: DataFrame, tiers: dict[int, DataFrame]) -> DataFrame:
+    rows = documents.drop(*SHARD_COLUMNS).select(F.struct("*").alias("row"), _hash().alias("hash"))
+    for bits, tier in tiers.items():
+        entries = tier.select("slot", F.struct(*SHARD_COLUMNS).alias(f"entry_{bits}"))
+        rows = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - bits)).join(entries, "slot", "left")
+    entry = F.coalesce(*(f"entry_{bits}" for bits in tiers))
+    return rows.select("row.*", *(entry[name].alias(name) for name in SHARD_COLUMNS))
+
+
 def _extent(lowest: str, highest: str) -> list[Column]:
     return [F.sum("bytes").alias("bytes"), F.min(lowest).alias("lowest"), F.max(highest).alias("highest")]
 
