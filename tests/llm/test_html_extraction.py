@@ -90,6 +90,13 @@ def test_the_host_corrects_a_page_that_misleads(spark, broadcast_limit):
     assert consensus_paths(pages(spark, rows)).collect() == [("a.test", winners)]
 
 
+def test_among_boxes_without_names_the_host_prefers_the_one_with_the_headline(spark):
+    articles = ["Just a line.", *(prose(n, 200) for n in range(4))]
+    layout = "<div><p>" + prose("side", 60) + "</div><div><h1>Title</h1><p>{}</div>"
+    found = extract_main_text(pages(spark, [(0, "http://a.test/", layout.format(text)) for text in articles]))
+    assert bag(found, "text", "path") == Counter((f"Title\n\n{text}", "div:has(h1)") for text in articles)
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
@@ -101,11 +108,15 @@ def test_the_host_corrects_a_page_that_misleads(spark, broadcast_limit):
         ("<article><p><a href=x>all</a> <a href=y>links</a><ul><li>one<li>two</ul>", "all links\n\none\n\ntwo"),
         ("<article><h2 id=comments>On comments</h2><svg/><p>kept<button>no</button>", "On comments\n\nkept"),
         ("<article><table><tr><th>a<td>b</table><pre>x\n  y</pre><blockquote>q", "a\n\nb\n\nx y\n\nq"),
+        (
+            "<div><h1>Title</h1><p class=byline>Ann<p>Lead<div class=story><p>" + "long " * 30,
+            "Title\n\nLead\n\n" + " ".join(["long"] * 30),
+        ),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<p>cut off<a href='x", "cut off"),
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_read_like_a_browser(markup, text):
     assert own_text(markup) == text

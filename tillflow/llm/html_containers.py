@@ -16,6 +16,7 @@ MENU_LINK_SHARE = 0.7
 # A suspect can be the article itself if it has a headline and this many characters besides.
 LEAST_ARTICLE_LENGTH = 200
 
+_WITH_HEADLINE = ":has(h1)"
 _NUMBER = re.compile(r"(?<=[-_])(?=[a-f]*\d)[0-9a-f]++\b|(?<!\d)\d{3,}+\b")
 # Headings that announce what is not the article, whatever the names of the box that they open.
 _BOX_HEADING = re.compile(
@@ -57,22 +58,24 @@ class ScoredPage:
     def path_of(self, element: Element) -> str:
         """The steps (tag, classes, id) from the body down to the element, joined by spaces.
 
-        Numbers in names usually differ from page to page. They are masked, unless they tell siblings apart.
+        Numbers in names usually differ from page to page. They are masked, unless they tell siblings apart. If the
+        steps fit several elements, the path also says that it means one with a headline.
         """
-        steps = []
-        while element.parent:
-            step, outer = _step(element), element.parent.block
-            rivals = {_masked(other) for other in set(map(_step, outer.children)) - {step}}
+        steps, inner = [], element
+        while inner.parent:
+            step, inner = _step(inner), inner.parent.block
+            rivals = {_masked(other) for other in set(map(_step, inner.children)) - {step}}
             steps.append(step if _masked(step) in rivals else _masked(step))
-            element = outer
-        return " ".join(reversed(steps))
+        path = " ".join(reversed(steps))
+        return path + _WITH_HEADLINE if self._headline[element.number] and len(self._all_at(path)) > 1 else path
 
     def container_at(self, path: str) -> Element | None:
         """The element at that path; the one with the highest score if there are several."""
-        found = [self._page.root]
-        for step in path.split(" "):
-            found = [inner for outer in found for inner in outer.children if _is_at(inner, step)]
-        return max(found, key=lambda element: self._scores.get(element, 0), default=None)
+
+        def merit(element: Element) -> tuple[bool, float]:
+            return path.endswith(_WITH_HEADLINE) and self._headline[element.number] > 0, self._scores.get(element, 0)
+
+        return max(self._all_at(path.removesuffix(_WITH_HEADLINE)), key=merit, default=None)
 
     def main_text(self, paths: Sequence[str]) -> tuple[str, str | None]:
         """The text at the first of ``paths`` that the page has, and that path; else that of its best container."""
@@ -82,15 +85,29 @@ class ScoredPage:
         return self.text_of(self.best_container()), None
 
     def text_of(self, container: Element) -> str:
-        """The container's blocks without the furniture and menus in it, and the headline if that stands before it."""
-        wanted, outer = set(self._readable(container)), container
+        """The container's blocks without the furniture and menus in it, after its headline if that lies outside."""
+        wanted = set(self._readable(container))
         if not any(element.tag == "h1" for element in wanted):
-            for _ in range(2):
-                outer = outer.parent.block if outer.parent and outer.parent.block.parent else outer
-            before = (one for one in self._readable(outer) if one.tag == "h1" and one.number < container.number)
-            wanted.add(max(before, key=attrgetter("number"), default=None))
+            wanted.update(self._opening(container))
         return "\n\n".join(text for element, text, _ in self._page.blocks if element in wanted)
 
+    def _all_at(self, path: str) -> list[Element]:
+        found = [self._page.root]
+        for step in path.split(" "):
+            found = [inner for outer in found for inner in outer.children if _is_at(inner, step)]
+        return found
+
+    def _opening(self, container: Element) -> list[Element]:
+        """The last headline before the container, within two levels around it, and the lead that follows it there."""
+        outer = container
+        for _ in range(2):
+            if outer.parent and outer.parent.block is not self._page.root:
+                outer = outer.parent.block
+        before = [element for element in self._readable(outer) if element.number < container.number]
+        headline = max((element for element in before if element.tag == "h1"), key=attrgetter("number"), default=None)
+        beside = (one for one in before if headline and one.parent is headline.parent and one.number >= headline.number)
+        return [element for element in beside if element.tag == "p" or element.tag in HEADINGS]
+
     def _readable(self, container: Element) -> Iterator[Element]:
         """The container and what it holds, without clutter. Of the header of some content, only the headline."""
         pending = [(container, False)]

@@ -32,14 +32,12 @@ ENDS = {
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
-DISCUSSION_WORDS = frozenset(
-    "comment commentlist comments discussion disqus replies reply respond responses".split()
-)
+DISCUSSION_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary
-    consent contentinfo cookie cookies copyright foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline complementary
+    consent contentinfo cookie cookies copyright foot footer gdpr header login masthead menu meta modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
