@@ -14,7 +14,7 @@ from tillflow.session import broadcast_limit, scoped_settings
 from tillflow.sinks.database import Database, TotalsTable
 from tillflow.sinks.tables import BatchTable, DatedTable, UpsertTable, publish
 from tillflow.sinks.topics import TopicSink, to_kafka_columns
-from tillflow.storage import Location, materialize, own_scratch, scratch_folder, scratch_tables
+from tillflow.storage import Location, in_few_files, materialize, own_scratch, scratch_folder, scratch_tables
 from tillflow.streaming.dashboards import DAILY_TOTALS_KEY, DAILY_TOTALS_SCHEMA
 
 SCHEMA = struct_of(key=TEXT, value=LONG)
@@ -48,6 +48,13 @@ def test_scratch_made_inside_a_block_ends_with_it(spark, rows):
     assert not any(Location(spark, file).exists() for file in files) and outside.count() == 1
 
 
+def test_files_follow_the_size_of_the_input_but_leave_no_core_idle(spark, monkeypatch):
+    scattered = materialize(spark.range(5000)).repartition(50)
+    assert len(materialize(in_few_files(scattered)).inputFiles()) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tillflow.storage.FILE_BYTES", 10)
+    assert len(materialize(in_few_files(scattered)).inputFiles()) == 50
+
+
 def test_scoped_settings_are_put_back(spark):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.shuffle.partitions": "77"}):
         assert broadcast_limit(spark) == 2048

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import runs_on_one_machine
 
+FILE_BYTES = 16 * 1024 * 1024
+
 _scratch_made: list["Location"] = []
 _made_in_block: ContextVar[list["Location"]] = ContextVar("made_in_block")
 
@@ -166,6 +168,17 @@ def own_scratch() -> Iterator[None]:
             discard(folder)
 
 
+def in_few_files(frame: DataFrame) -> DataFrame:
+    """``frame`` in at most one task per FILE_BYTES of the tables that it reads, but in no fewer than there are cores.
+
+    Where adaptive execution does not merge partitions, a small result would otherwise be stored as many tiny files.
+    """
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(min(max(cores, 1 + size // FILE_BYTES), 2**31 - 1))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back.
 
