@@ -18,7 +18,7 @@ from tillflow.llm.queries import (
     quality_model,
     read_corpus_table,
 )
-from tillflow.storage import materialize, scratch_tables
+from tillflow.storage import in_few_files, materialize, scratch_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,17 +28,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in white space, keep one row: that with the smallest id, a null id last."""
-    return drop_exact_duplicates(docs)
+    return in_few_files(drop_exact_duplicates(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles agree to 80 percent, and the rows without an id."""
-    return drop_near_duplicates(docs)
+    return in_few_files(drop_near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each row zero to three times, so that the words of the sources, null among them, follow their weights."""
-    return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    return in_few_files(mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

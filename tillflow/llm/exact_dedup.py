@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.documents import WHITE_SPACE, document_key, keep_documents, text_or_empty
 from tillflow.llm.splitters import Splitters, sample_splitters
-from tillflow.storage import materialize
+from tillflow.storage import in_few_files, materialize
 
 # Splitters must stay short. They hold this many leading bytes; a hash of all bytes orders the texts that share them.
 SPLITTER_BYTES = 16
@@ -34,7 +34,7 @@ def exact_duplicates(documents: DataFrame, ranges: int | None = None) -> DataFra
     Other columns are ignored, and an empty table gives an empty result. ``key`` is the row's ``document_key``.
     """
     splitters = sample_splitters(documents, _place(normalised().cast("binary")), ranges)
-    runs = materialize(_runs_of_equals(documents, splitters))
+    runs = materialize(in_few_files(_runs_of_equals(documents, splitters)))
     same_text = Window.partitionBy("border_content")
     united = runs.where(F.col("border_content").isNotNull()).select(
         "range",
@@ -43,7 +43,7 @@ def exact_duplicates(documents: DataFrame, ranges: int | None = None) -> DataFra
         F.sum("run_size").over(same_text).alias("size_of_all"),
     )
     keeper = F.coalesce("first_of_all", "first")
-    return runs.join(materialize(united), ["range", "run"], "left").select(
+    return runs.join(materialize(in_few_files(united)), ["range", "run"], "left").select(
         "doc_id",
         keeper["doc_id"].alias("keep_id"),
         F.coalesce("size_of_all", "run_size").alias("group_size"),

@@ -25,7 +25,7 @@ from tillflow.llm.documents import distinct_documents, document_key, keep_docume
 from tillflow.llm.hyperminhash import BUCKETS, REGISTER_BYTES, band_width
 from tillflow.llm.tiles import Resemblance
 from tillflow.session import shuffle_partitions
-from tillflow.storage import materialize, scratch_tables
+from tillflow.storage import in_few_files, materialize, scratch_tables
 
 # How often a pair exactly at the threshold may share no band. More similar pairs are missed far less often.
 MISS_RATE = 1e-5
@@ -52,7 +52,11 @@ def near_duplicates(
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    with scratch_tables(documents.sparkSession) as store:
+    with scratch_tables(documents.sparkSession) as scratch:
+
+        def store(frame: DataFrame) -> DataFrame:
+            return scratch(in_few_files(frame))
+
         keyed = rows.select(document_key().alias("key"), "doc_id", F.octet_length("text").alias("n_bytes"), "text")
         sketches = store(keyed.mapInArrow(resemblance.sketch_batches, _SKETCHES))
         first = F.min(F.struct("doc_id", "key", "n_bytes", "n_shingles", "registers")).alias("first")
@@ -62,7 +66,7 @@ def near_duplicates(
         names = _with_component(classes, components).select("set_digest", "component")
         component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
         kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-        named = sketches.join(names, "set_digest", "left")
+        named = in_few_files(sketches.join(names, "set_digest", "left"))
         return materialize(named.select("doc_id", "n_shingles", component.alias("component_id"), kept, "key"))
 
 

@@ -38,7 +38,7 @@ class Splitters:
         return let(key, search)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each value of their column ``range`` has a task to itself."""
+        """Shuffle rows so that each value of their column ``range`` has a partition to itself."""
         return rows.repartitionById(self.count + 1, "range")
 
 
