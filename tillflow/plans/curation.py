@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.events import HEADER_FIELDS, decode, events_of, is_type, with_fields
-from tillflow.functions.arrays import is_among
 from tillflow.functions.payloads import digest_of, member_types, shape_of
 from tillflow.functions.times import utc_date
 from tillflow.operators.lookup import lookup
@@ -95,9 +94,8 @@ class DailySummary:
     def read(self) -> DataFrame:
         return self._summary.read()
 
-    def _events_on(self, dates: list[date]) -> DataFrame:
-        days = [(day - date(1970, 1, 1)).days for day in dates]
-        return self._events.read().where(is_among("unix_date(event_date)", days)).drop("batch_id")
+    def _events_on(self, dates: list[str]) -> DataFrame:
+        return self._events.read().where(F.col("event_date").cast("string").isin(dates)).drop("batch_id")
 
 
 def _first_arrivals(events: DataFrame) -> DataFrame:

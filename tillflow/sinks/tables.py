@@ -102,7 +102,7 @@ class DatedTable:
         self._incoming.create_once(write)
         self._swap_in()
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[date | str] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""
         folders = [self._folder] if dates is None else (self._folder / f"{self._column}={day}" for day in dates)
         if not (paths := [folder.path for folder in folders if folder.exists()]):
@@ -117,9 +117,10 @@ class DatedTable:
         self._incoming.retire()
 
 
-def dates_of(rows: DataFrame, column: Column | str) -> list[date]:
-    """The distinct dates in a column: one value per calendar day, however many rows there are."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def dates_of(rows: DataFrame, column: Column | str) -> list[str]:
+    """The distinct dates in a column, one per calendar day. They come as text, since Python's years end at 9999."""
+    dates = rows.select(column).distinct().toDF("day")
+    return [row.day for row in dates.select(F.col("day").cast("string")).collect()]
 
 
 class UpsertTable:
@@ -138,17 +139,18 @@ class UpsertTable:
         schema: T.StructType,
         key: Sequence[str],
         version: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         compact_every: int = 50,
     ):
-        self._changes = BatchTable(folder / "changes", schema, partition_by)
-        self._snapshots = BatchTable(folder / "snapshots", schema, partition_by)
+        self._changes = BatchTable(folder / "changes", schema)
+        self._snapshots = BatchTable(folder / "snapshots", schema)
         self._key = key
         self._version = version
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch in. Ids must rise; a batch that is repeated changes nothing."""
+        if batch_id <= max(self._snapshots.batch_ids(), default=-1):
+            return
         self._changes.commit(rows, batch_id)
         if (batch_id + 1) % self._compact_every == 0:
             self._snapshots.commit(self.read(), batch_id)
