@@ -14,7 +14,7 @@ from tillflow.session import broadcast_limit, scoped_settings
 from tillflow.sinks.database import Database, TotalsTable
 from tillflow.sinks.tables import BatchTable, DatedTable, UpsertTable, publish
 from tillflow.sinks.topics import TopicSink, to_kafka_columns
-from tillflow.storage import Location, in_few_files, materialize, own_scratch, scratch_folder, scratch_tables
+from tillflow.storage import Location, in_few_files, materialize, own_scratch, scratch_folder, scratch_tables, tasks_for
 from tillflow.streaming.dashboards import DAILY_TOTALS_KEY, DAILY_TOTALS_SCHEMA
 
 SCHEMA = struct_of(key=TEXT, value=LONG)
@@ -55,6 +55,14 @@ def test_files_follow_the_size_of_the_input_but_leave_no_core_idle(spark, monkey
     assert len(materialize(in_few_files(scattered)).inputFiles()) == 50
 
 
+def test_tasks_grow_with_the_tables_of_known_size(spark, monkeypatch):
+    table = materialize(spark.range(5000))
+    assert tasks_for(table) == 3
+    monkeypatch.setattr("tillflow.storage.TASK_BYTES", 100)
+    assert tasks_for(table) > 100 and tasks_for(table.union(table)) == pytest.approx(2 * tasks_for(table), abs=1)
+    assert tasks_for(spark.createDataFrame([(1,)], "id long")) == 3
+
+
 def test_scoped_settings_are_put_back(spark):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.shuffle.partitions": "77"}):
         assert broadcast_limit(spark) == 2048

@@ -11,9 +11,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.session import runs_on_one_machine
+from tillflow.session import runs_on_one_machine, shuffle_partitions
 
 FILE_BYTES = 16 * 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
+# The size that Spark gives a table of which it knows none.
+_UNKNOWN_BYTES = 2**63 - 1
 
 _scratch_made: list["Location"] = []
 _made_in_block: ContextVar[list["Location"]] = ContextVar("made_in_block")
@@ -173,10 +176,22 @@ def in_few_files(frame: DataFrame) -> DataFrame:
 
     Where adaptive execution does not merge partitions, a small result would otherwise be stored as many tiny files.
     """
-    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.coalesce(min(max(cores, 1 + size // FILE_BYTES), 2**31 - 1))
+    return frame.coalesce(min(max(cores, 1 + sum(_table_sizes(frame)) // FILE_BYTES), 2**31 - 1))
+
+
+def tasks_for(frame: DataFrame) -> int:
+    """One task per TASK_BYTES of the tables that ``frame`` reads, but no fewer than the session's shuffle partitions.
+
+    This is for shuffles with a fixed number of partitions, which adaptive execution neither merges nor splits.
+    """
+    known = sum(size for size in _table_sizes(frame) if size < _UNKNOWN_BYTES)
+    return max(shuffle_partitions(frame.sparkSession), 1 + known // TASK_BYTES)
+
+
+def _table_sizes(frame: DataFrame) -> list[int]:
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size())]
 
 
 def materialize(frame: DataFrame) -> DataFrame:
