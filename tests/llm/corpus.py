@@ -11,7 +11,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "key row place content range run first hash slot size words copies weight target source_key count leader root "
-    "core tile places registers word label counts bad pages paths votes _salt _block col a.b"
+    "core tile places registers word label counts bad pages paths votes _salt _block col a.b "
+    "origin salt at_border _metadata"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

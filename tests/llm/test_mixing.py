@@ -82,3 +82,13 @@ def test_rows_are_emitted_as_often_as_planned(spark):
         planned[row.doc_id, row.source] += row.copies
     assert bag(mixed, "doc_id", "source") == +planned
     assert mixed.columns == table.columns and keeps_clashing_columns(mixed, table)
+
+
+def test_a_row_that_makes_a_third_of_the_table_is_sampled_like_the_others(spark):
+    rows = [(7, prose(0, 50), "b")] * 300 + [(n, prose(n, 50), "aaab"[n % 4]) for n in range(10, 610)]
+    table = documents(spark, rows)
+    weights = cyclic_weights(table, SOURCE_WEIGHTS)
+    plan = mix_plan(table, weights)
+    assert_is_plan_for(plan, rows)
+    planned = Counter((row.doc_id,) for row in plan.collect() for _ in range(row.copies))
+    assert bag(mix_documents(table, weights), "doc_id") == planned

@@ -1,8 +1,11 @@
 """What all corpus operators mean by a text, a word and the same document."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.storage import materialize
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
 
@@ -20,6 +23,30 @@ def document_key() -> Column:
     return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(text_or_empty())))
 
 
+def with_origins(documents: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents, and a 64-bit hash of each row's Parquet file and of its place there.
+
+    It tells repeated rows apart, so that any number of them can be spread. Unlike a random or a serial number, it is
+    the same in every pass and when a lost task runs again. Rows that come from no such file are stored first.
+    """
+
+    def origin(frame: DataFrame) -> Column:
+        file = frame.metadataColumn("_metadata")
+        return F.xxhash64(file["file_path"], file["row_index"])
+
+    try:
+        documents.select(origin(documents))
+    except AnalysisException:
+        numbered = documents.toDF(*(f"column_{number}" for number in range(len(documents.columns))))
+        documents = materialize(numbered).toDF(*documents.columns)
+    return documents, origin(documents)
+
+
+def other_columns(row: str = "row") -> Column:
+    """The fields of a packed row but its text, as one text. It decides between rows with the same ``document_key``."""
+    return F.col(row).dropFields("text").cast("string")
+
+
 def distinct_documents(documents: DataFrame) -> DataFrame:
     """(key, row) with one row per ``document_key``: the one whose other columns, as text, sort first.
 
@@ -27,7 +54,7 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     Repeated rows are thinned before the shuffle.
     """
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    repeats = Window.partitionBy("key").orderBy(other_columns())
     return rows.withColumn("place", F.row_number().over(repeats)).where("place = 1").drop("place")
 
 

@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.documents import document_key, word_count
+from tillflow.llm.documents import document_key, with_origins, word_count
 from tillflow.operators.lookup import lookup
 from tillflow.operators.running import running_sum, with_row_number, with_running
 from tillflow.storage import materialize
 
 _DECIMALS = 15
 _EXACT = f"decimal(30, {_DECIMALS})"
-_DOCUMENT = ["source_key", "key"]
+_DOCUMENT = ["source_key", "key", "origin"]
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -40,10 +40,10 @@ def mix_plan(
 
     A null or empty text has size 0, and a text of any length is counted whole. Null is a source like any other.
     A source without words, or without a positive weight, gets no copies; weights listed twice add up. Equal sizes
-    are ordered by a seeded hash. Rows that agree in source, ``doc_id`` (null too) and text all count, and get the
-    same number of copies. Other columns are ignored, and an empty table gives an empty plan.
+    are ordered by a seeded hash. Rows that agree in source, ``doc_id`` (null too) and text are sampled one after
+    the other, like any others. Other columns are ignored, and an empty table gives an empty plan.
     """
-    rows = _sized_rows(documents)
+    rows = _sized_rows(*with_origins(documents))
     planned = rows.join(_copies(rows, weights, budget_share, max_copies, seed), _DOCUMENT)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
@@ -53,8 +53,9 @@ def mix_documents(
     documents: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
     """Every row as often as ``mix_plan`` says, unchanged and with all its columns, whatever their names."""
-    copies = _copies(_sized_rows(documents), weights, budget_share, max_copies, seed).where("copies > 0")
-    rows = documents.select(_source_key(), document_key().alias("key"), F.struct("*").alias("row"))
+    documents, origin = with_origins(documents)
+    copies = _copies(_sized_rows(documents, origin), weights, budget_share, max_copies, seed).where("copies > 0")
+    rows = documents.select(*_identity(origin), F.struct("*").alias("row"))
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
     return rows.join(copies, _DOCUMENT).select("row", each_copy).select("row.*")
 
@@ -79,14 +80,16 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
 
 
-def _sized_rows(documents: DataFrame) -> DataFrame:
-    return materialize(
-        documents.select("doc_id", "source", _source_key(), document_key().alias("key"), word_count().alias("size"))
-    )
+def _identity(origin: Column) -> list[Column]:
+    return [_source_key(), document_key().alias("key"), origin.alias("origin")]
+
+
+def _sized_rows(documents: DataFrame, origin: Column) -> DataFrame:
+    return materialize(documents.select("doc_id", "source", *_identity(origin), word_count().alias("size")))
 
 
 def _copies(rows: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int) -> DataFrame:
-    """(source_key, key, source_size, target, copies) for every distinct document."""
+    """(source_key, key, origin, source_size, target, copies) for every stored row."""
     sizes = rows.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     weighed = sizes.join(weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight")), "source_key", "left")
     sources = materialize(weighed.withColumn("weight", F.greatest("weight", F.lit(0.0))))
@@ -96,7 +99,7 @@ def _copies(rows: DataFrame, weights: DataFrame, budget_share: float, max_copies
     lined_up = with_running(
         lookup(distinct, capped_targets(sources, budget_share, max_copies), ["source_key"]),
         ["source_key"],
-        ["words", F.xxhash64(F.lit(seed), "key"), "key"],
+        ["words", F.xxhash64(F.lit(seed), "key"), "key", "origin"],
         {"expected_so_far": running_sum(expected)},
     )
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**_DECIMALS)) / 10**_DECIMALS).cast(_EXACT)
