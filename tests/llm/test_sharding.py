@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import bag, documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
 from tillflow.llm import sharding
+from tillflow.llm.documents import with_origins
 from tillflow.llm.queries import document_shards
 from tillflow.llm.sharding import HASH_BITS, assign_shards, shard_directory, text_size, write_shards
 
@@ -30,8 +31,8 @@ def uneven_rows(count=400):
     ids=["all in one", "even", "deep", "odd", "empty"],
 )
 def test_shards_are_those_of_splitting_bit_by_bit(spark, rows, limit):
-    table = documents(spark, rows)
-    hashed = table.select("doc_id", sharding._hash(), text_size()).collect()
+    table, origin = with_origins(documents(spark, rows))
+    hashed = table.select("doc_id", sharding._hash(origin), text_size()).collect()
     assert bag(assign_shards(table, limit).drop("text", "source")) == Counter(split_one_bit_at_a_time(hashed, limit))
 
 
@@ -59,6 +60,16 @@ def test_each_shard_is_one_file_with_whole_rows(spark, tmp_path):
     assert folders == {f"shard={shard}": 1 for (shard,) in bag(written, "shard")}
 
 
+def test_a_row_that_makes_a_third_of_the_table_is_split_over_shards_and_tasks(spark, tmp_path):
+    table = documents(spark, [(None, prose("again"))] * 200 + uneven_rows())
+    written = write_shards(table, str(tmp_path / "shards"), 20_000)
+    assert bag(written, "doc_id", "text") == bag(table, "doc_id", "text")
+    sizes = written.select("shard", text_size().alias("bytes")).groupBy("shard").sum("bytes")
+    assert max(size for _, size in sizes.collect()) <= 20_000
+    writers = {name.split("-")[1] for (name,) in bag(written.where("doc_id IS NULL"), "_metadata.file_name")}
+    assert len(writers) >= 4
+
+
 def test_an_empty_table_is_written_too(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).collect() == []
 

@@ -13,11 +13,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.documents import text_or_empty
+from tillflow.llm.documents import text_or_empty, with_origins
 from tillflow.storage import materialize, scratch_tables
 
 SHARD_BYTES = 64 * 1024 * 1024
 HASH_BITS = 62
+# The last bits of a hash come from where the row is stored. Only a bucket of repeated rows splits that far.
+ORIGIN_BITS = 22
 # Slots are this many bits longer than an even split would need, so that one tier is usually enough.
 SPARE_BITS = 3
 
@@ -28,18 +30,20 @@ def shard_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> dict[
     """The directory's tiers by the bits of their slots. Each has (slot, shard, depth, shard_bytes, oversized)."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
+    documents, origin = with_origins(documents)
     settled = (F.col("bytes") <= max_bytes) | (F.col("lowest") == F.col("highest"))
-    tiers, bits = {}, 0
+    common_bits = HASH_BITS - F.length(F.bin(F.col("lowest").bitwiseXOR(F.col("highest"))))
+    tiers, bits, common = {}, 0, 0
     with scratch_tables(documents.sparkSession) as store:
-        rows = store(documents.select(_hash().alias("hash"), text_size().alias("bytes")))
+        rows = store(documents.select(_hash(origin).alias("hash"), text_size().alias("bytes")))
         largest = rows.agg(F.sum("bytes")).first()[0] or 0
         while largest is not None:
             first_depth = bits
-            bits = min(bits + math.ceil(math.log2(max(largest / max_bytes, 1))) + SPARE_BITS, HASH_BITS)
+            bits = min(common + math.ceil(math.log2(max(largest / max_bytes, 1))) + SPARE_BITS, HASH_BITS)
             rows = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - bits))
             slots = store(rows.groupBy("slot").agg(*_extent("hash", "hash")))
             tiers[bits] = materialize(_shards_of_slots(slots, first_depth, bits, settled, max_bytes))
-            largest = slots.where(~settled).agg(F.max("bytes")).first()[0]
+            largest, common = slots.where(~settled).agg(F.max("bytes"), F.min(common_bits)).first()
             if largest is not None:
                 rows = store(rows.join(slots.where(~settled), "slot", "left_semi"))
     return tiers
@@ -49,22 +53,22 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     """Add ``shard`` ("s" and its hash bits), their number ``depth``, ``shard_bytes`` and ``oversized`` to every row.
 
     Sizes are the UTF-8 bytes of the texts; a null or empty text has none. The hash covers ``doc_id`` and text, so
-    rows with null or repeated ids spread, and so do copies of a text. Only rows that agree in both cannot be parted:
-    if they, or one very long text, exceed the limit, they get a shard of their own that is marked ``oversized``.
+    rows with null or repeated ids spread, and so do copies of a text. Rows that agree in both stay together
+    as long as they fit. A text that alone exceeds the limit gets a shard of its own, which is marked ``oversized``.
 
     Columns named like the added ones are replaced, all others pass through, and an empty table stays empty.
     """
-    return _looked_up(documents, shard_directory(documents, max_bytes))
+    documents, origin = with_origins(documents)
+    return _looked_up(documents, origin, shard_directory(documents, max_bytes))
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write ``assign_shards`` to the new folder ``path``, as one Parquet file per shard, and read it back."""
+    documents, origin = with_origins(documents)
     tiers = shard_directory(documents, max_bytes)
-    assigned = _looked_up(documents, tiers)
-    # There are as many tasks as shards. Each takes those that begin in its equal part of the hash range.
+    assigned = _looked_up(documents, origin, tiers)
     tasks = max(1, sum(tier.select("shard").distinct().count() for tier in tiers.values()))
-    bits = F.conv(F.translate("shard", "s", "0"), 2, 10).cast("double")
-    dealt = assigned.repartitionById(tasks, (bits / F.pow(F.lit(2), "depth") * tasks).cast("int"))
+    dealt = assigned.repartitionById(tasks, _task(tasks))
     dealt.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
     return documents.sparkSession.read.schema(assigned.schema).parquet(path)
 
@@ -73,12 +77,23 @@ def text_size() -> Column:
     return F.octet_length(text_or_empty()).cast("long")
 
 
-def _hash() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id", text_or_empty()), 64 - HASH_BITS)
+def _hash(origin: Column) -> Column:
+    leading = F.shiftrightunsigned(F.xxhash64("doc_id", text_or_empty()), 64 - HASH_BITS + ORIGIN_BITS)
+    return F.shiftleft(leading, ORIGIN_BITS) + F.shiftrightunsigned(origin, 64 - ORIGIN_BITS)
 
 
-def _looked_up(documents: DataFrame, tiers: dict[int, DataFrame]) -> DataFrame:
-    rows = documents.drop(*SHARD_COLUMNS).select(F.struct("*").alias("row"), _hash().alias("hash"))
+def _task(tasks: int) -> Column:
+    """Each task writes the shards that begin in its part of the hash range. Those of a repeated row take turns."""
+
+    def number(skipped_bits: int) -> Column:
+        return F.conv(F.concat(F.lit("0"), F.substring("shard", 2 + skipped_bits, HASH_BITS)), 2, 10).cast("long")
+
+    start = F.floor(number(0) / F.pow(F.lit(2), "depth") * tasks)
+    return ((start + number(HASH_BITS - ORIGIN_BITS)) % tasks).cast("int")
+
+
+def _looked_up(documents: DataFrame, origin: Column, tiers: dict[int, DataFrame]) -> DataFrame:
+    rows = documents.drop(*SHARD_COLUMNS).select(F.struct("*").alias("row"), _hash(origin).alias("hash"))
     for bits, tier in tiers.items():
         entries = tier.select("slot", F.struct(*SHARD_COLUMNS).alias(f"entry_{bits}"))
         rows = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - bits)).join(entries, "slot", "left")
