@@ -25,7 +25,7 @@ from tillflow.llm.documents import distinct_documents, document_key, keep_docume
 from tillflow.llm.hyperminhash import BUCKETS, REGISTER_BYTES, band_width
 from tillflow.llm.tiles import Resemblance
 from tillflow.session import shuffle_partitions
-from tillflow.storage import in_few_files, materialize, scratch_tables
+from tillflow.storage import in_few_files, materialize, scratch_tables, tasks_for
 
 # How often a pair exactly at the threshold may share no band. More similar pairs are missed far less often.
 MISS_RATE = 1e-5
@@ -175,7 +175,7 @@ class _Search:
 
     def _link_tiles(self, seats: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
         # A group's tiles go to consecutive tasks. By hash, several of them would meet in one.
-        tasks = shuffle_partitions(seats.sparkSession)
+        tasks = tasks_for(self.texts)
         task = F.pmod(F.hash("leader") + F.col("tile"), F.lit(tasks)).cast("int")
         dealt = seats.join(self.texts, "doc_id").withColumn("task", task).repartitionById(tasks, "task")
         tiles = dealt.groupBy("task", "leader", "tile")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillflow.functions.arrays import let
-from tillflow.session import shuffle_partitions
+from tillflow.storage import tasks_for
 
 SAMPLES_PER_RANGE = 200
 MOST_SAMPLES = 1_000_000
+# With fewer than twenty samples each, ranges would be uneven. So beyond this number they grow instead.
+MOST_RANGES = MOST_SAMPLES // 20
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ def sample_splitters(frame: DataFrame, key: Column, ranges: int | None = None) -
     """Splitters that cut ``frame`` into ranges of similar size, by a ``key`` that is short and never null.
 
     About SAMPLES_PER_RANGE keys per range are collected, up to MOST_SAMPLES. Being constants, the splitters stay the
-    same when a lost task runs again. By default there is one range per shuffle partition of the session.
+    same when a lost task runs again. By default the number of ranges follows the size of the input.
     """
-    ranges = ranges or shuffle_partitions(frame.sparkSession)
+    ranges = ranges or min(tasks_for(frame), MOST_RANGES)
     share = min(1.0, min(SAMPLES_PER_RANGE * ranges, MOST_SAMPLES) / max(frame.count(), 1))
     sample = frame.sample(share, seed=0).select(key.alias("key"))
     keys = sorted(row.key for row in sample.collect())
