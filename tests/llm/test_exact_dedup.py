@@ -8,7 +8,6 @@ from tests.llm.corpus import bag, documents, keeps_clashing_columns, odd_rows, p
 from tillflow.llm import exact_dedup
 from tillflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillflow.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups, read_corpus_table
-from tillflow.llm.splitters import sample_splitters
 
 
 def stated(table):
@@ -23,11 +22,18 @@ def crowded_rows():
     return [(n * 7919 % 1009, (start, f"{start} {n % 40}", prose(n))[n % 3]) for n in range(900)]
 
 
+def repeated_rows():
+    """A third are one row, without an id, over and over."""
+    return [(n, prose(n)) if n % 3 else (None, prose("again")) for n in range(900)]
+
+
 def test_the_sample_gives_the_stated_groups(spark, sample_dir):
     assert bag(exact_duplicate_groups(spark, sample_dir)) == stated(read_corpus_table(spark, sample_dir, "documents"))
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), crowded_rows(), []], ids=["odd", "crowded", "empty"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows(), crowded_rows(), repeated_rows(), []], ids=["odd", "crowded", "repeated", "empty"]
+)
 @pytest.mark.parametrize("ranges", [1, 50])
 def test_groups_do_not_depend_on_the_ranges(spark, rows, ranges):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -47,11 +53,17 @@ def test_texts_are_told_apart_even_if_all_their_hashes_collide(spark, monkeypatc
     assert bag(exact_duplicates(table, 20).drop("key")) == stated(table)
 
 
-def test_a_large_group_of_copies_spreads_over_the_ranges(spark):
-    table = documents(spark, crowded_rows())
-    place = exact_dedup._place(exact_dedup.normalised().cast("binary"))
-    sizes = bag(table.select(sample_splitters(table, place, 30).range_of(place)))
-    assert max(sizes.values()) < 900 / 8
+@pytest.mark.parametrize("rows", [crowded_rows(), repeated_rows()], ids=["own ids", "no ids"])
+def test_a_large_group_of_copies_spreads_over_the_ranges(spark, rows):
+    placed, _ = exact_dedup._in_ranges(documents(spark, rows), 30, "doc_id")
+    assert max(bag(placed, "range").values()) < 900 / 8
+
+
+def test_the_ranges_grow_in_number_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.storage.TASK_BYTES", 5000)
+    tables = (documents(spark, [(n, prose(n)) for n in range(count)]) for count in (100, 400))
+    few, many = (exact_dedup._in_ranges(table, None, "doc_id")[1].count for table in tables)
+    assert 3 < few < many / 2
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):

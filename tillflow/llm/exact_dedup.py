@@ -3,14 +3,15 @@
 Sampled splitters cut the normalised texts into ranges. Spark's external sort makes equal texts neighbours within a
 range, and each text is compared in full with the one before it. No hash ever decides that two texts are equal.
 
-A splitter can fall inside a large group of copies, which then spreads over many ranges. Each range reports its part
-of such a group as one row, and these rows are united, again by their full texts.
+A splitter can fall inside a large group of copies, which then spreads over many ranges, even if they share one id.
+Each range reports its part of such a group as one row, and these rows are united, again by their full texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.documents import WHITE_SPACE, document_key, keep_documents, text_or_empty
+from tillflow.functions.arrays import let
+from tillflow.llm.documents import WHITE_SPACE, document_key, keep_documents, text_or_empty, with_origins
 from tillflow.llm.splitters import Splitters, sample_splitters
 from tillflow.storage import in_few_files, materialize
 
@@ -33,21 +34,21 @@ def exact_duplicates(documents: DataFrame, ranges: int | None = None) -> DataFra
     A null id counts as the largest. A null text equals the empty text, and texts of any length are compared whole.
     Other columns are ignored, and an empty table gives an empty result. ``key`` is the row's ``document_key``.
     """
-    splitters = sample_splitters(documents, _place(normalised().cast("binary")), ranges)
-    runs = materialize(in_few_files(_runs_of_equals(documents, splitters)))
+    rows, splitters = _in_ranges(documents.select("doc_id", "text"), ranges, "doc_id")
+    runs = materialize(in_few_files(_runs_of_equals(splitters.deal(rows))))
     same_text = Window.partitionBy("border_content")
     united = runs.where(F.col("border_content").isNotNull()).select(
         "range",
         "run",
         F.min("first").over(same_text).alias("first_of_all"),
         F.sum("run_size").over(same_text).alias("size_of_all"),
+        (F.row_number().over(same_text.orderBy("first", "key", "range")) == 1).alias("opens_group"),
     )
-    keeper = F.coalesce("first_of_all", "first")
     return runs.join(materialize(in_few_files(united)), ["range", "run"], "left").select(
         "doc_id",
-        keeper["doc_id"].alias("keep_id"),
+        F.coalesce("first_of_all", "first")["doc_id"].alias("keep_id"),
         F.coalesce("size_of_all", "run_size").alias("group_size"),
-        (F.col("opens_run") & (F.col("first") == keeper)).alias("kept"),
+        (F.col("opens_run") & F.coalesce("opens_group", F.lit(True))).alias("kept"),
         "text_sha256",
         "key",
     )
@@ -58,27 +59,44 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return keep_documents(documents, exact_duplicates(documents).where("kept").select("key"))
 
 
+def _content(text: str = "text") -> Column:
+    return normalised(text).cast("binary")
+
+
 def _text_place(content: Column) -> Column:
     leading = F.rpad(F.hex(F.substring(content, 1, SPLITTER_BYTES)), 2 * SPLITTER_BYTES, "0")
     return F.concat(leading, F.lpad(F.hex(F.xxhash64(content)), 16, "0"))
 
 
-def _place(content: Column) -> Column:
-    return F.concat(_text_place(content), F.hex(F.hash("doc_id")))
+def _in_ranges(documents: DataFrame, ranges: int | None, carried: Column | str) -> tuple[DataFrame, Splitters]:
+    """(carried, key, content, range, at_border) for every row. Only a text at a border has copies in other ranges."""
+    documents, origin = with_origins(documents)
+    salt = F.hex(F.hash(origin))
+    splitters = sample_splitters(documents, F.concat(_text_place(_content()), salt), ranges)
+
+    def located(place: Column) -> Column:
+        def with_border(number: Column) -> Column:
+            below, above = (splitters.at(border).startswith(place) for border in (number - 1, number))
+            return F.struct(number.alias("range"), (below | above).eqNullSafe(True).alias("at_border"))
+
+        return let(splitters.range_of(F.concat(place, "salt")), with_border)
+
+    rows = documents.select(carried, document_key().alias("key"), _content().alias("content"), salt.alias("salt"))
+    # Catalyst copies no generator into a filter, so a text is normalised once, however the rows are divided later.
+    location = F.inline(F.transform(F.array(_text_place(F.col("content"))), located))
+    return rows.select("*", location).drop("salt"), splitters
 
 
-def _runs_of_equals(documents: DataFrame, splitters: Splitters) -> DataFrame:
+def _runs_of_equals(rows: DataFrame) -> DataFrame:
     """Every row with its run of equal texts within its range. Only runs that may cross a border keep a text."""
-    content, number = F.col("content"), F.col("range")
-    rows = documents.select("doc_id", document_key().alias("key"), normalised().cast("binary").alias("content"))
+    content = F.col("content")
     in_order = Window.partitionBy("range").orderBy("content", F.asc_nulls_last("doc_id"), "key")
-    compared = splitters.deal(rows.withColumn("range", splitters.range_of(_place(content)))).withColumns(
+    compared = rows.withColumns(
         {"opens_run": ~F.lag(content).over(in_order).eqNullSafe(content), "position": F.row_number().over(in_order)}
     )
-    below, above = (splitters.at(border).startswith(_text_place(content)) for border in (number - 1, number))
-    slim = compared.withColumns(
-        {"text_sha256": F.sha2(content, 256), "border_content": F.when(F.col("opens_run") & (below | above), content)}
-    ).drop("content")
+    border_content = F.when(F.col("opens_run") & F.col("at_border"), content)
+    digested = compared.withColumns({"text_sha256": F.sha2(content, 256), "border_content": border_content})
+    slim = digested.drop("content", "at_border")
 
     so_far = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_run = Window.partitionBy("range", "run")
