@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, final_plan, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
 from tillflow.llm import exact_dedup
 from tillflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillflow.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups, read_corpus_table
@@ -16,6 +16,10 @@ def stated(table):
         return Counter(database.sql(EXACT_DUPLICATE_GROUPS_SQL).fetchall())
 
 
+def stated_keepers(table):
+    return Counter((doc_id,) for doc_id, _, _, kept, _ in stated(table).elements() if kept)
+
+
 def crowded_rows():
     """A third are copies of one text, and a third differ only after a long common start."""
     start = prose("start")
@@ -51,6 +55,7 @@ def test_texts_are_told_apart_even_if_all_their_hashes_collide(spark, monkeypatc
     monkeypatch.setattr(exact_dedup, "_text_place", lambda content: F.lit("00"))
     table = documents(spark, crowded_rows())
     assert bag(exact_duplicates(table, 20).drop("key")) == stated(table)
+    assert bag(drop_exact_duplicates(table, 20), "doc_id") == stated_keepers(table)
 
 
 @pytest.mark.parametrize("rows", [crowded_rows(), repeated_rows()], ids=["own ids", "no ids"])
@@ -66,6 +71,15 @@ def test_the_ranges_grow_in_number_with_the_input(spark, monkeypatch):
     assert 3 < few < many / 2
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), crowded_rows(), repeated_rows()], ids=["odd", "crowded", "repeated"])
+def test_dropping_keeps_the_stated_rows_without_a_join(spark, rows):
+    table = documents(spark, rows)
+    kept = drop_exact_duplicates(table, 7)
+    assert bag(kept, "doc_id") == stated_keepers(table)
+    plan = final_plan(kept)
+    assert "Join" not in plan and "row_number(), 1, Partial" in plan
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     table = with_clashing_columns(documents(spark, odd_rows()), "kept", "keep_id")
     kept = drop_exact_duplicates(table)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.arrays import let
-from tillflow.llm.documents import WHITE_SPACE, document_key, keep_documents, text_or_empty, with_origins
+from tillflow.llm.documents import WHITE_SPACE, document_key, other_columns, text_or_empty, with_origins
 from tillflow.llm.splitters import Splitters, sample_splitters
 from tillflow.storage import in_few_files, materialize
 
@@ -54,9 +54,15 @@ def exact_duplicates(documents: DataFrame, ranges: int | None = None) -> DataFra
     )
 
 
-def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns, whatever their names."""
-    return keep_documents(documents, exact_duplicates(documents).where("kept").select("key"))
+def drop_exact_duplicates(documents: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns, whatever their names.
+
+    The rows themselves go through the sort, so each text is shuffled once. No group has to be counted here, so one
+    that a splitter cuts is sorted and thinned where it is read, and only one row of it per task is shuffled.
+    """
+    rows, splitters = _in_ranges(documents, ranges, F.struct("*").alias("row"))
+    inside = splitters.deal(rows.where(~F.col("at_border")).drop("content"))
+    return _first_of_equals(inside, "range").union(_first_of_equals(rows.where("at_border")))
 
 
 def _content(text: str = "text") -> Column:
@@ -87,6 +93,13 @@ def _in_ranges(documents: DataFrame, ranges: int | None, carried: Column | str)
     return rows.select("*", location).drop("salt"), splitters
 
 
+def _first_of_equals(rows: DataFrame, *within: str) -> DataFrame:
+    """Spark sorts the rows and compares neighbours for this limit, before a shuffle too, and buffers no group."""
+    in_order = Window.partitionBy(*within, "content").orderBy(F.asc_nulls_last("row.doc_id"), "key", other_columns())
+    ranked = rows.withColumn("content", _content("row.text")).withColumn("place", F.row_number().over(in_order))
+    return ranked.where("place = 1").select("row.*")
+
+
 def _runs_of_equals(rows: DataFrame) -> DataFrame:
     """Every row with its run of equal texts within its range. Only runs that may cross a border keep a text."""
     content = F.col("content")
