@@ -14,3 +14,18 @@ def test_origins_tell_repeated_rows_apart_in_every_pass(spark, tmp_path, form):
     assert table.dtypes == given.dtypes
     assert len(bag(table, origin)) == 40 and bag(table, origin) == bag(table.repartition(5), origin)
     assert (table is given) == (form == "parquet")
+
+
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        ("SELECT DISTINCT * FROM {}", 2),
+        ("SELECT *, explode(array(1, 1, 1)) AS copy FROM {}", 120),
+        ("SELECT * FROM (SELECT text FROM {} WHERE doc_id = 1) AS some", 20),
+    ],
+    ids=["merged", "multiplied", "nested"],
+)
+def test_derived_rows_get_origins_of_their_own(spark, tmp_path, query, rows):
+    documents(spark, [(1, "again"), (2, "again")] * 20).write.parquet(str(tmp_path / "table"))
+    table, origin = with_origins(spark.sql(query.format(f"parquet.`{tmp_path / 'table'}`")))
+    assert list(bag(table, origin).values()) == [1] * rows

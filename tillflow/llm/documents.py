@@ -1,6 +1,5 @@
 """What all corpus operators mean by a text, a word and the same document."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +26,14 @@ def with_origins(documents: DataFrame) -> tuple[DataFrame, Column]:
     """The documents, and a 64-bit hash of each row's Parquet file and of its place there.
 
     It tells repeated rows apart, so that any number of them can be spread. Unlike a random or a serial number, it is
-    the same in every pass and when a lost task runs again. Rows that come from no such file are stored first.
+    the same in every pass and when a lost task runs again. Rows that do not come from such files one for one are
+    stored first.
     """
-
-    def origin(frame: DataFrame) -> Column:
-        file = frame.metadataColumn("_metadata")
-        return F.xxhash64(file["file_path"], file["row_index"])
-
-    try:
-        documents.select(origin(documents))
-    except AnalysisException:
+    if not _are_stored_rows(documents):
         numbered = documents.toDF(*(f"column_{number}" for number in range(len(documents.columns))))
         documents = materialize(numbered).toDF(*documents.columns)
-    return documents, origin(documents)
+    file = documents.metadataColumn("_metadata")
+    return documents, F.xxhash64(file["file_path"], file["row_index"])
 
 
 def other_columns(row: str = "row") -> Column:
@@ -61,3 +55,12 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
 def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``documents``, with all its columns, for each of the distinct ``keys`` (key)."""
     return distinct_documents(documents).join(keys, "key").select("row.*")
+
+
+def _are_stored_rows(frame: DataFrame) -> bool:
+    """Spark offers file positions even above steps that merge or multiply rows, so the steps have to be looked at."""
+    step = plan = frame._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Filter", "Project", "SubqueryAlias"):
+        step = step.child()
+    reads_parquet = step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+    return reads_parquet and plan.metadataOutput().nonEmpty()
