@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import bag, prose, with_clashing_columns
+from tests.llm.corpus import bag, final_plan, prose, with_clashing_columns
 from tillflow.llm.html_containers import ScoredPage
 from tillflow.llm.html_extraction import consensus_paths, extract_main_text
 from tillflow.llm.queries import main_texts
@@ -30,6 +30,9 @@ LAYOUTS = {
     "beside": """<main><h1>{title}</h1><div class=k1>{body}</div><div class=k2><p>{noise}<p>{noise}</div></main>""",
     "unnamed": """<div class=m1><h1>{title}</h1>{body}<div class=m2><h3>2 Comments</h3><div><p>{long}</div>
         <div><p>{long}</div></div></div>""",
+    "nested": """<article><h1>{title}</h1>{body}<section><h2>What you think</h2><article><p>{long}</article>
+        <article><p>{noise}</article></section></article>""",
+    "doubled": """<article><p class=notice>{noise}</p><article><h1>{title}</h1>{body}</article></article>""",
     "misnamed": """<div class="comments-open"><div class="social story"><h1>{title}</h1>{body}</div></div>
         <div class=header><h1>Site</h1></div>""",
     "split": """<div class=n1><h1>{title}</h1>{pieces}</div><div class=n3><p>{noise}<p>{noise}</div>""",
@@ -90,6 +93,17 @@ def test_the_host_corrects_a_page_that_misleads(spark, broadcast_limit):
     assert consensus_paths(pages(spark, rows)).collect() == [("a.test", winners)]
 
 
+def test_a_host_with_a_third_of_the_pages_is_split_where_the_winners_cannot_be_broadcast(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", 30)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = [(n, f"http://h{n % 150 if n % 3 else 0}.test/", f"<div class=a><p>{prose(n)}") for n in range(900)]
+    found = extract_main_text(pages(spark, rows))
+    assert "skew=true" in final_plan(found)
+    assert bag(found, "text", "path") == Counter((prose(n), "div.a") for n in range(900))
+
+
 def test_among_boxes_without_names_the_host_prefers_the_one_with_the_headline(spark):
     articles = ["Just a line.", *(prose(n, 200) for n in range(4))]
     layout = "<div><p>" + prose("side", 60) + "</div><div><h1>Title</h1><p>{}</div>"

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from operator import attrgetter
 
-from tillflow.llm.html_tree import CONTAINERS, CONTENT, FURNITURE, HEADINGS, SUSPECT, Element, Page
+from tillflow.llm.html_tree import CONTAINERS, CONTENT, CONTENT_WORDS, FURNITURE, HEADINGS, SUSPECT, Element, Page
 
 # A container passes this share of its prose on to the one around it, so the tightest one around the article wins.
 HANDED_ON = 0.5
@@ -39,6 +39,7 @@ class ScoredPage:
                 self._headline[element.number] += len(text)
             elif element.tag in HEADINGS and _BOX_HEADING.fullmatch(text) and _opens_a_box(element):
                 element.parent.role = FURNITURE
+        _mark_replies(page)
         self._prose = [length - linked for length, linked in zip(self._length, self._linked)]
         self._links = [element.links for element in page.elements]
         for element in reversed(page.elements):
@@ -155,6 +156,35 @@ class ScoredPage:
         return scores
 
 
+def _mark_replies(page: Page) -> None:
+    """HTML's own markup for a reader's comment is an article within the article, after its headline and some text.
+
+    Such an article is furniture, unless it has a headline itself. So is a box of nothing but these and their heading.
+    """
+    article_of = {page.root: None}
+    for element in page.elements[1:]:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent.block]
+    titled, first_text = set(), {}
+    for element, _, _ in page.blocks:
+        if (article := article_of[element]) and element.tag == "h1":
+            titled.add(article)
+        elif article in titled and element.tag == "p" and max(element.role, element.parent.role) < SUSPECT:
+            first_text.setdefault(article, element.number)
+
+    boxes = set()
+    for inner in set(article_of.values()) - titled - {None}:
+        if first_text.get(article_of[inner.parent.block], inner.number) < inner.number and not _is_body(inner):
+            inner.role = FURNITURE
+            boxes.add(inner.parent.block)
+    for box in boxes - titled:
+        if all(child.role == FURNITURE or child.tag in HEADINGS for child in box.children):
+            box.role = FURNITURE
+
+
+def _is_body(element: Element) -> bool:
+    return any(word in name.lower() for name in element.names for word in CONTENT_WORDS)
+
+
 def _opens_a_box(heading: Element) -> bool:
     """Whether the heading is the first thing in a container of further boxes or lists, not in a plain section."""
     box = heading.parent
